@@ -28,9 +28,9 @@ def split_fields(line: Column, first: int | None = None) -> Column:
     return F.when(~line.contains('"'), plain).when(line.rlike(_WELL_FORMED), quoted)
 
 
-def field_text(fields: str, position: int) -> Column:
-    """One field of the array column ``fields`` with its quoting undone; null when it is empty or absent."""
-    return F.expr(f"""nullif(replace(get({fields}, {position}), '""', '"'), '')""")
+def field_text(field: Column) -> Column:
+    """A split field with its inner quotes undone; null when it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def line_verdict(line: Column, fields: Column) -> Column:

@@ -33,9 +33,7 @@ def tenure_text(column: str = "work_year") -> Column:
 
 def label(column: str = OUTCOME) -> Column:
     """1 for a default and 0 for a good loan. Any other outcome leaves the row unlabelled, which is null."""
-    text, outcome = F.col(column).cast("string"), number(column)
-    # Nearly all outcomes are a bare digit, and those need no parsing.
-    return F.when(text == "0", 0).when(text == "1", 1).when(outcome.isin(0.0, 1.0), outcome.cast("int"))
+    return F.try_element_at(F.expr("map(0D, 0, 1D, 1)"), number(column))
 
 
 def interest_payable() -> Column:

@@ -19,10 +19,14 @@ LARGEST_BINNED_AMOUNT = 1e15
 
 
 def number_sql(value: str) -> str:
-    """Spark SQL for the number in the expression ``value``. Adding zero makes ``-0`` and ``0`` one value."""
+    """Spark SQL for the number in the expression ``value``."""
     text = f"CAST({value} AS STRING)"
     parsed = f"try_cast(if(btrim({text}, '{_NUMBER_CHARACTERS}') = '', {text}, NULL) AS DOUBLE)"
-    return f"if(abs({parsed}) < double('Infinity'), {parsed} + 0D, NULL)"
+    # The remainder by infinity keeps finite values and makes infinite ones NaN; adding zero makes -0 plain 0.
+    finite = f"nanvl({parsed} % double('Infinity') + 0D, NULL)"
+    # Spark gives a repeated expression a method of its own and evaluates it once. Twenty readings inlined into one
+    # generated method would be too large for the JVM to compile, and would run interpreted.
+    return f"least({finite}, {finite})"
 
 
 def number(column: str) -> Column:
@@ -56,3 +60,13 @@ def bin_start(amount: Column, width: int) -> Column:
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or null when the whole is zero."""
     return F.try_divide(part, whole)
+
+
+def precise_sum(amount: Column | str) -> Column:
+    """A sum of doubles that keeps the cents next to very large amounts, in whatever order the rows come.
+
+    The whole parts add up exactly as far as 2**53, and the small remainders are summed on their own.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    whole = F.rint(amount)
+    return F.sum(whole) + F.sum(F.nanvl(amount - whole, F.lit(0.0)))

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.constants import constant_array
 from loanlens.model.logistic import ClassMoments, Penalty, as_vectors, fit_logistic, sigmoid
 from loanlens.model.training import TrainingSet, encode_labelled, training_set
 from loanlens.schema import CATEGORIES, NUMERIC_FEATURES
@@ -34,7 +35,7 @@ def predict_with_indicators(train: DataFrame, test: DataFrame, penalty: Penalty
 
     log_odds, start = model.log_odds(NUMERIC_FEATURES), len(NUMERIC_FEATURES)
     for name, kept in ranks.items():
-        log_odds += F.get(F.lit([*model.coefficients[start : start + len(kept)], 0.0]), slots[name])
+        log_odds += F.get(constant_array([*model.coefficients[start : start + len(kept)], 0.0], "double"), slots[name])
         start += len(kept)
     rows = encode_labelled(test, training.encoder, ["loan_id"])
     return rows.select("loan_id", "label", sigmoid(log_odds).alias("probability"))
@@ -61,7 +62,8 @@ def _ranks_that_can_matter(training: TrainingSet, penalty: Penalty) -> dict[str,
 
 def _slot(name: str, ranks: list[float]) -> Column:
     """The place of a row's rank among ``ranks``, or the place after the last for any other."""
-    return F.coalesce(F.nullif(F.array_position(F.lit(ranks), F.col(name)), F.lit(0)) - 1, F.lit(len(ranks))).cast("int")
+    place = F.array_position(constant_array(ranks, "double"), F.col(name)) - 1
+    return F.pmod(place, F.lit(len(ranks) + 1)).cast("int")
 
 
 def predict_with_boosted_trees(
@@ -72,6 +74,6 @@ def predict_with_boosted_trees(
         weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=30, seed=seed
     )
     with training_set(train) as training:
-        model = estimator.fit(as_vectors(training.rows).withColumn("weight", training.moments.counts.weight()))
+        model = estimator.fit(training.vectors.withColumn("weight", training.moments.counts.weight()))
     vectors = as_vectors(encode_labelled(test, training.encoder, ["loan_id"]), ["loan_id", "label"])
     return model.transform(vectors).select("loan_id", "label", vector_to_array("probability")[1].alias("probability"))

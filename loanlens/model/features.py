@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens import settings
-from loanlens.functions.loans import tenure
-from loanlens.functions.numbers import number
-from loanlens.functions.text import quote_name
+from loanlens.functions.constants import position_among
+from loanlens.functions.loans import tenure, tenure_sql
+from loanlens.functions.numbers import number, number_sql
 from loanlens.operators.counting import count_values, top_per_group
-from loanlens.operators.joins import look_up
+from loanlens.operators.joins import look_up, sampled_key_counts
 from loanlens.operators.ordering import with_row_number
 from loanlens.operators.profiling import for_every_name
 from loanlens.schema import CATEGORIES, FEATURE_SOURCES, FEATURES, MEASURES, NUMERIC_FEATURES, TENURE
-from loanlens.sources.workspace import materialize
+from loanlens.sources.workspace import materialize, small_frame
 
 NUMERIC_SOURCES = (*MEASURES, "work_year")
 
@@ -33,7 +33,7 @@ def count_feature_values(
 
     One scan serves all features. Rows are counted by raw text first, so only distinct texts are parsed.
     """
-    absent = [name for name in sources if name not in loans.columns]
+    absent = sorted(set(sources) - set(loans.columns))
     if absent:
         raise ValueError(f"the input has no column {', '.join(absent)}")
     source = F.col("column_name")
@@ -77,16 +77,18 @@ def _require_modes(modes: dict[str, float | None]) -> dict[str, float]:
     return {name: modes[name] for name in NUMERIC_FEATURES}
 
 
-def impute(loans: DataFrame, modes: dict[str, float], keep: Sequence[Column | str] = ()) -> DataFrame:
+def impute(loans: DataFrame, modes: dict[str, float], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, the numeric features with their gaps filled, and ``n_filled``."""
-    parsed = loans.select(*keep, *[number(name).alias(name) for name in MEASURES], tenure().cast("double").alias(TENURE))
-    gaps = " + ".join(f"int({quote_name(name)} IS NULL)" for name in NUMERIC_FEATURES)
-    return parsed.withColumn("n_filled", F.expr(gaps)).fillna(modes)
+    readings = {name: number_sql(name) for name in MEASURES} | {TENURE: f"double({tenure_sql('work_year')})"}
+    parsed = loans.selectExpr(*keep, *[f"{reading} AS {name}" for name, reading in readings.items()])
+    gaps = " + ".join(f"int({name} IS NULL)" for name in readings)
+    filled = [f"coalesce({name}, {modes[name]!r}D) AS {name}" for name in readings]
+    return parsed.selectExpr(*keep, *filled, f"{gaps} AS n_filled")
 
 
-def feature_array(features: Sequence[str] = FEATURES) -> Column:
+def feature_array() -> Column:
     """The feature columns as one array."""
-    return F.expr(f"array({', '.join(map(quote_name, features))})")
+    return F.expr(f"array({', '.join(FEATURES)})")
 
 
 @dataclass(frozen=True)
@@ -128,40 +130,31 @@ class FeatureEncoder:
         n_ranked |= dict(dictionary.groupBy("feature").count().collect())
         return cls(modes, n_ranked, short_lists, dictionary)
 
-    def transform(self, loans: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    def transform(self, loans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns, one double column per feature, and the counters ``n_filled`` and ``n_unranked``.
 
-        No other column of the input gets through. Give a kept column an alias if it shares a feature's name.
+        No other column of the input gets through. To keep the text of a feature, copy it to another name first.
         """
-        rows = impute(loans, self.modes, [*keep, *CATEGORIES])
-        kept = rows.columns[: len(keep)]
-        rows = rows.withColumns(self._short_ranks)
+        rows = impute(loans, self.modes, [*keep, *CATEGORIES]).withColumns(self._short_ranks)
         for name in CATEGORIES:
             if name not in self.short_lists:
-                rows = self._join_rank(rows, name)
-        unranked = " + ".join(f"int(_rank_{name} IS NULL)" for name in CATEGORIES)
+                rows = self._join_rank(rows, name, loans)
         ranks = {name: f"double(coalesce(_rank_{name}, {self.n_ranked[name]})) AS {name}" for name in CATEGORIES}
-        return rows.selectExpr(
-            *map(quote_name, kept),
-            *[ranks.get(name, quote_name(name)) for name in FEATURES],
-            "n_filled",
-            f"{unranked} AS n_unranked",
-        )
+        unranked = " + ".join(f"int(_rank_{name} IS NULL)" for name in CATEGORIES)
+        return rows.selectExpr(*keep, *[ranks.get(name, name) for name in FEATURES], "n_filled", f"{unranked} AS n_unranked")
 
     @cached_property
     def _short_ranks(self) -> dict[str, Column]:
-        def rank(name: str, values: list[str]) -> Column:
-            position = F.array_position(F.lit(values).cast("array<string>"), F.col(name).cast("string"))
-            return F.nullif(position, F.lit(0)) - 1
-
-        return {f"_rank_{name}": rank(name, values) for name, values in self.short_lists.items()}
+        lists = self.short_lists.items()
+        return {f"_rank_{name}": position_among(values, F.col(name).cast("string")) for name, values in lists}
 
-    def _join_rank(self, rows: DataFrame, name: str) -> DataFrame:
+    def _join_rank(self, rows: DataFrame, name: str, loans: DataFrame) -> DataFrame:
         entries = self.dictionary.where(F.col("feature") == name).withColumnRenamed("value", name)
-        ranks = entries.select(name, F.col("category_index").alias(f"_rank_{name}"))
-        key_counts = None
-        if rows.isStreaming:
+        if loans.isStreaming:
             # What was frequent in training is expected to be frequent in the stream, and so is null.
-            null = rows.sparkSession.range(1).select(F.lit(None).alias(name), F.lit(2**62).alias("n"))
+            null = small_frame(loans.sparkSession, [(None, 2**62)], f"{name} string, n long")
             key_counts = entries.select(name, "n").unionByName(null)
+        else:
+            key_counts = sampled_key_counts(loans, [name])
+        ranks = entries.select(name, F.col("category_index").alias(f"_rank_{name}"))
         return look_up(rows, ranks, [name], key_counts=key_counts)

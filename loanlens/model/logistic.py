@@ -16,7 +16,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.text import quote_name
 from loanlens.model.features import feature_array
 from loanlens.operators.sampling import ClassCounts
 from loanlens.schema import FEATURES
@@ -86,8 +85,12 @@ class ClassMoments:
 
     def deviation(self, balanced: bool = True) -> np.ndarray:
         """The weighted standard deviations, without a sample correction; exactly 0 for a constant feature."""
-        spread = self.variances + (self.means - self.mean(balanced)) ** 2
-        return np.where(self.varies, np.sqrt(self.class_shares(balanced) @ spread), 0.0)
+        with np.errstate(over="ignore", invalid="ignore"):
+            spread = self.class_shares(balanced) @ (self.variances + (self.means - self.mean(balanced)) ** 2)
+        too_large = np.flatnonzero(~np.isfinite(spread))
+        if too_large.size:
+            raise ValueError(f"the features at positions {too_large.tolist()} hold values too large to be squared")
+        return np.where(self.varies, np.sqrt(spread), 0.0)
 
     def correlation(self) -> np.ndarray:
         """Each feature's correlation with the label under balanced weights; NaN for a constant feature."""
@@ -115,7 +118,7 @@ class LinearModel:
 
     def log_odds(self, features: Sequence[str] = FEATURES) -> Column:
         """The log odds of default over the leading ``features``. Those without effect are not even read."""
-        terms = [f"{value!r}D * {quote_name(name)}" for name, value in zip(features, self.coefficients) if value]
+        terms = [f"{value!r}D * {name}" for name, value in zip(features, self.coefficients) if value]
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
     def probability(self) -> Column:
@@ -131,6 +134,13 @@ def as_vectors(rows: DataFrame, keep: Sequence[str] = ("label",)) -> DataFrame:
     return rows.select(*keep, array_to_vector(feature_array()).alias("features"))
 
 
+def as_columns(vectors: DataFrame) -> DataFrame:
+    """The inverse of :func:`as_vectors`."""
+    keep = [name for name in vectors.columns if name != "features"]
+    values = vectors.withColumn("features", F.unwrap_udt("features")["values"])
+    return values.selectExpr(*keep, *[f"features[{index}] AS {name}" for index, name in enumerate(FEATURES)])
+
+
 def fit_logistic(
     vectors: DataFrame,
     moments: ClassMoments,
@@ -141,10 +151,13 @@ def fit_logistic(
     """Fit on all rows. With ``balanced`` each class carries half the weight; without, all rows weigh the same."""
     counts, shares, deviations = moments.counts, moments.class_shares(balanced), moments.deviation(balanced)
     coefficients = np.zeros(len(deviations))
-    usable = np.flatnonzero((deviations > 0) & np.isfinite(deviations))
-    if not usable.size:
+    usable = np.flatnonzero(deviations)
+
+    # If no feature's gradient at zero outweighs the L1 penalty, the constant model is the minimum: nothing to fit.
+    gradients = shares.prod() * np.diff(moments.means, axis=0)[0, usable] / deviations[usable]
+    if np.all(np.abs(gradients) <= penalty.l1):
         entropy = -float(shares @ np.log(shares))
-        return LinearModel(math.log(shares[1] / shares[0]), coefficients.tolist(), coefficients.tolist(), [entropy])
+        return LinearModel(math.log(shares[1] / shares[0]), coefficients.tolist(), deviations.tolist(), [entropy])
     if usable.size < len(deviations):
         # Rounding can give a constant feature a tiny variance inside the solver, so it never gets there.
         slicer = VectorSlicer(inputCol="features", outputCol="usable", indices=usable.tolist())
@@ -164,9 +177,4 @@ def fit_logistic(
     )
     fitted = estimator.fit(vectors.withColumn("weight", counts.weight() if balanced else F.lit(1.0)))
     coefficients[usable] = fitted.coefficients.toArray()
-    return LinearModel(
-        fitted.intercept,
-        coefficients.tolist(),
-        np.where(np.isfinite(deviations), deviations, 0.0).tolist(),
-        list(fitted.summary.objectiveHistory),
-    )
+    return LinearModel(fitted.intercept, coefficients.tolist(), deviations.tolist(), fitted.summary.objectiveHistory)

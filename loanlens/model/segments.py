@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens import settings
+from loanlens.functions.constants import constant_array
 from loanlens.model.features import FeatureEncoder
 from loanlens.model.logistic import ClassMoments, Penalty, as_vectors, fit_logistic, sigmoid
 from loanlens.model.newton import fit_arrays
@@ -26,7 +27,8 @@ _MODEL_SCHEMA = "segment string, objective double, intercept double, coefficient
 
 def segment_rows(loans: DataFrame, column: str) -> DataFrame:
     """The labelled loans with ``column`` as ``segment``, encoded with the modes and ranks of the whole table."""
-    return encode_labelled(loans, FeatureEncoder.fit(loans), [F.col(column).cast("string").alias("segment")])
+    segmented = loans.withColumn("segment", F.col(column).cast("string"))
+    return encode_labelled(segmented, FeatureEncoder.fit(loans), ["segment"])
 
 
 def segment_sizes(rows: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def _fit_large(rows: DataFrame, segments: list[str | None], penalty: Penalty) ->
 
 def segment_auc(rows: DataFrame, models: DataFrame) -> DataFrame:
     """The AUC of each stored segment model on that segment's rows."""
-    terms = [F.col("coefficients")[index] * F.col(name) for index, name in enumerate(FEATURES)]
-    score = sigmoid(sum(terms, F.col("intercept"))).alias("score")
+    terms = [f"coefficients[{index}] * {name}" for index, name in enumerate(FEATURES)]
+    score = sigmoid(F.expr(" + ".join(["intercept", *terms]))).alias("score")
     scored = look_up(rows, models, ["segment"], "inner").select("segment", "label", score)
     return Curve.of(scored, ["segment"]).auc().select("segment", "auc")
 
@@ -80,5 +82,5 @@ def segment_auc(rows: DataFrame, models: DataFrame) -> DataFrame:
 def coefficient_rows(models: DataFrame) -> DataFrame:
     """One row of ``segment``, ``term`` and ``coefficient`` for each feature and the intercept."""
     values = F.concat("coefficients", F.array("intercept"))
-    named = F.map_from_arrays(F.lit([*FEATURES, "intercept"]), values)
+    named = F.map_from_arrays(constant_array([*FEATURES, "intercept"], "string"), values)
     return models.select("segment", F.explode(named).alias("term", "coefficient"))

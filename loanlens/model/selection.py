@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import borrower_fold
 from loanlens.functions.numbers import ratio
 from loanlens.model.features import FeatureEncoder, count_feature_values
-from loanlens.model.logistic import LinearModel, Penalty
+from loanlens.model.logistic import LinearModel, Penalty, as_vectors
 from loanlens.model.training import TrainingSet, encode_labelled, training_set
 from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, with_accuracy
 from loanlens.operators.sampling import undersample
@@ -88,7 +88,7 @@ def compare_balancing(train: DataFrame, test: DataFrame, penalty: Penalty = Pena
             rows = training
             if strategy == "undersample":
                 sample = undersample(training.rows, seed, training.moments.counts)
-                rows = TrainingSet(training.encoder, materialize(sample, "undersample"))
+                rows = TrainingSet(training.encoder, as_vectors(materialize(sample, "undersample")))
             return rows.moments.counts.n_rows, rows.fit(penalty, balanced=strategy == "weights")
 
         strategies = ("weights", "none", "undersample")

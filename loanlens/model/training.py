@@ -6,14 +6,21 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.model.features import FeatureEncoder
-from loanlens.model.logistic import UNTIL_CONVERGED, ClassMoments, LinearModel, Penalty, as_vectors, fit_logistic
-from loanlens.operators.curves import STANDARD_THRESHOLD, flagged
+from loanlens.model.logistic import (
+    UNTIL_CONVERGED,
+    ClassMoments,
+    LinearModel,
+    Penalty,
+    as_columns,
+    as_vectors,
+    fit_logistic,
+)
+from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, flagged
 from loanlens.operators.sampling import labelled_rows
-from loanlens.operators.sketches import estimate_auc_and_threshold
 from loanlens.schema import FEATURES
 from loanlens.sources import filesystem
 from loanlens.sources.stored import VersionedFolder
@@ -23,46 +30,45 @@ _DICTIONARY_FOLDER = "category_ranks"
 
 
 class TrainingSet:
-    """Labelled rows with their features, and the encoder that made them."""
+    """Labelled rows as feature vectors, their moments, and the encoder that made them."""
 
-    def __init__(self, encoder: FeatureEncoder, rows: DataFrame):
+    def __init__(self, encoder: FeatureEncoder, vectors: DataFrame):
         self.encoder = encoder
-        self.rows = rows
+        self.vectors = vectors
+        self.moments = ClassMoments.of(vectors)
 
     @cached_property
-    def moments(self) -> ClassMoments:
-        return ClassMoments.of(as_vectors(self.rows))
+    def rows(self) -> DataFrame:
+        """The same rows with a column per feature."""
+        return as_columns(self.vectors)
 
     def fit(
         self, penalty: Penalty = Penalty(), max_iterations: int = UNTIL_CONVERGED, balanced: bool = True
     ) -> LinearModel:
-        return fit_logistic(as_vectors(self.rows), self.moments, penalty, max_iterations, balanced)
+        return fit_logistic(self.vectors, self.moments, penalty, max_iterations, balanced)
 
     def tune_threshold(self, linear: LinearModel) -> float:
-        """A threshold whose class-weighted F1 on these rows is within about 0.001 of the best, from one scan."""
-        scored = self.rows.select("label", linear.probability().alias("score"))
-        return estimate_auc_and_threshold(scored, []).first().threshold
+        """The probability with the highest class-weighted F1 on these rows."""
+        return Curve.of(self.rows.select("label", linear.probability().alias("score"))).best_f1().first().threshold
 
 
 @contextmanager
 def training_set(
-    loans: DataFrame, keep: Sequence[Column | str] = (), encoder: FeatureEncoder | None = None
+    loans: DataFrame, keep: Sequence[str] = (), encoder: FeatureEncoder | None = None
 ) -> Iterator[TrainingSet]:
     """Encode the labelled loans and keep them cached for the block, however many fits it runs.
 
     The cache keeps its lineage, so the share of a lost executor is computed again.
     """
     encoder = encoder or FeatureEncoder.fit(loans)
-    rows = encode_labelled(loans, encoder, keep).persist()
+    vectors = as_vectors(encode_labelled(loans, encoder, keep), [*keep, "label"]).persist()
     try:
-        training = TrainingSet(encoder, rows)
-        training.moments.counts.require_both()
-        yield training
+        yield TrainingSet(encoder, vectors)
     finally:
-        rows.unpersist()
+        vectors.unpersist()
 
 
-def encode_labelled(loans: DataFrame, encoder: FeatureEncoder, keep: Sequence[Column | str] = ()) -> DataFrame:
+def encode_labelled(loans: DataFrame, encoder: FeatureEncoder, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, ``label`` and the features of the labelled loans."""
     return encoder.transform(labelled_rows(loans), [*keep, "label"]).drop("n_filled", "n_unranked")
 
@@ -82,10 +88,9 @@ class DefaultModel:
             linear = training.fit(penalty)
             return cls(training.encoder, linear, training.tune_threshold(linear) if tune else STANDARD_THRESHOLD)
 
-    def score(self, loans: DataFrame, keep: Sequence[Column | str] = ("loan_id",)) -> DataFrame:
+    def score(self, loans: DataFrame, keep: Sequence[str] = ("loan_id",)) -> DataFrame:
         """The ``keep`` columns, ``probability``, ``threshold`` and ``prediction`` for every row; streams too."""
-        rows = self.encoder.transform(loans, keep)
-        scored = rows.select(*rows.columns[: len(keep)], self.linear.probability().alias("probability"))
+        scored = self.encoder.transform(loans, keep).select(*keep, self.linear.probability().alias("probability"))
         return scored.withColumns(
             {"threshold": F.lit(self.threshold), "prediction": flagged(F.col("probability"), self.threshold)}
         )

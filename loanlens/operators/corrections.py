@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import look_up
+from loanlens.sources.stored import UpsertTable
 from loanlens.sources.workspace import materialize
 
 VERSION_COLUMNS = ("recorded_at", "message_id")
@@ -59,17 +60,17 @@ def as_unversioned(export: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def signed_changes(incoming: DataFrame, applied: DataFrame | None, export: DataFrame) -> tuple[DataFrame, DataFrame]:
+def signed_changes(incoming: DataFrame, ledger: UpsertTable, export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What stored ``incoming`` versions change, for keeping a sum over the loan book current.
 
-    ``applied`` has the versions that earlier feeds brought for the same loans, if there were any, and ``export``
-    is the book before any feed; both have the columns of ``incoming``. Returns the versions that take effect, and
-    the rows that enter the book with ``sign`` 1 together with the rows that leave it with ``sign`` -1.
+    ``ledger`` has the versions in force from earlier feeds and ``export`` is the book before any feed; both have
+    the columns of ``incoming``. Returns the versions that take effect, and the rows that enter the book with
+    ``sign`` 1 together with the rows that leave it with ``sign`` -1.
     """
-    if applied is None:
+    if ledger.versions.latest() is None:
         entering, leaving = incoming, rows_of_loans(export, incoming)
     else:
-        applied = materialize(applied, "applied")
+        applied = materialize(ledger.read(lambda rows: rows_of_loans(rows, incoming)), "applied")
         accepted = materialize(newer_versions(incoming, applied), "accepted")
         corrected_again, first_seen = accepted.where(F.col("was_held")), accepted.where(~F.col("was_held"))
         entering = accepted.drop("was_held")

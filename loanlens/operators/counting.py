@@ -1,12 +1,12 @@
 """Counts, shares and histograms. Values compare exactly, and null is a group of its own."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import bin_start
-from loanlens.functions.text import tokens
+from loanlens.functions.text import quote_name, tokens
 from loanlens.operators.joins import join_on
 
 BIN_WIDTH = 1000
@@ -49,18 +49,14 @@ def histogram(frame: DataFrame, amount: Column, width: int = BIN_WIDTH, keys: Se
     return with_bin_end(counts.where(F.col("lo").isNotNull()), width, keys)
 
 
-def stack_columns(
-    frame: DataFrame, columns: Sequence[str] | Mapping[str, Column], keep: Sequence[str] = ()
-) -> DataFrame:
+def stack_columns(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and text ``value`` per row and column, so that one scan serves all columns."""
-    named = columns if isinstance(columns, Mapping) else {name: F.col(name) for name in columns}
-    text = frame.select(*keep, *[value.cast("string").alias(name) for name, value in named.items()])
-    return text.unpivot(list(keep), list(named), "column_name", "value")
+    names = [quote_name(name) for name in columns]
+    text = frame.selectExpr(*keep, *[f"CAST({name} AS STRING) AS {name}" for name in names])
+    return text.unpivot(list(keep), None, "column_name", "value")
 
 
-def count_values(
-    frame: DataFrame, columns: Sequence[str] | Mapping[str, Column], keys: Sequence[str] = ()
-) -> DataFrame:
+def count_values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``n`` for every ``column_name`` and text ``value``, within ``keys``."""
     return count_by(stack_columns(frame, columns, keys), *keys, "column_name", "value")
 

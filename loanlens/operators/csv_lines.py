@@ -32,13 +32,15 @@ def route_lines(lines: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> Data
         raise ValueError(f"loan files have no column {', '.join(unknown)}")
     is_record, is_header = F.col("verdict") == "record", F.col("verdict") == "header"
     is_damaged = ~is_record & ~is_header
+    positions = ", ".join(f"fields[{LOAN_COLUMNS.index(name)}]" for name in columns)
+    wanted = F.col("fields") if tuple(columns) == LOAN_COLUMNS else F.expr(f"array({positions})")
     return (
         classify_lines(lines)
-        .withColumn("record", F.when(is_record, F.col("fields")))
+        .withColumn("record", F.when(is_record, F.transform(wanted, field_text)))
         .select(
             "line_id",
             "file_name",
-            *[field_text("record", LOAN_COLUMNS.index(name)).alias(name) for name in columns],
+            *[F.expr(f"record[{index}] AS {name}") for index, name in enumerate(columns)],
             F.when(is_damaged, F.col("line")).alias("line"),
             F.when(is_damaged, F.col("verdict")).alias("reason"),
             F.when(is_record, RECORDS).when(is_header, HEADERS).otherwise(QUARANTINE).alias("destination"),
@@ -49,7 +51,7 @@ def route_lines(lines: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> Data
 def field_at(lines: DataFrame, position: int, name: str) -> DataFrame:
     """Add the field at ``position`` as the column ``name``; null if it is empty or the line is not well formed."""
     split = lines.withColumn("fields", split_fields(F.col("line"), first=position + 1))
-    return split.withColumn(name, field_text("fields", position)).drop("fields")
+    return split.withColumn(name, field_text(F.get("fields", position))).drop("fields")
 
 
 class RoutedLines(NamedTuple):

@@ -34,13 +34,16 @@ def look_up(
 
     The table is measured first, so it should be a stored one. If it is small it is broadcast and ``rows`` stay
     where they are. Otherwise both sides are shuffled, with the most frequent keys spread over many tasks.
-    Those keys are found in a sample of ``rows``; a stream cannot be sampled and needs ``key_counts`` (keys, ``n``).
+    Those are taken from ``key_counts`` if it is given, as it must be for a stream, and else from a sample of ``rows``.
     """
     if measured_bytes(table) <= settings.BROADCAST_BYTES.read(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how)
-    if key_counts is None:
-        key_counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("n"))
-    return _salted_join(rows, table, keys, how, key_counts)
+    return _salted_join(rows, table, keys, how, sampled_key_counts(rows, keys) if key_counts is None else key_counts)
+
+
+def sampled_key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``n`` of a sample of the rows, which is enough to tell the most frequent ones."""
+    return rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("n"))
 
 
 def measured_bytes(table: DataFrame) -> int:

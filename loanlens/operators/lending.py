@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import LONG_TENURE_YEARS, interest_payable, label, tenure, tenure_text
-from loanlens.functions.numbers import number, ratio
+from loanlens.functions.numbers import number, precise_sum, ratio
 from loanlens.operators.counting import (
     BIN_WIDTH,
     count_by,
@@ -44,7 +44,7 @@ def interest_per_borrower(loans: DataFrame) -> DataFrame:
     return interest_per_loan(loans).groupBy("user_id").agg(
         F.count("*").alias("n_loans"),
         F.count("total_money").alias("n_priced"),
-        F.sum("total_money").alias("total_money"),
+        precise_sum("total_money").alias("total_money"),
     )
 
 
@@ -56,8 +56,8 @@ def interest_per_class_and_term(loans: DataFrame) -> DataFrame:
     is_priced = F.col("money").isNotNull()
     sums = priced.groupBy("class", "term").agg(
         F.count("money").alias("n"),
-        F.sum(F.when(is_priced, F.col("amount"))).alias("principal"),
-        F.sum("money").alias("total_money"),
+        precise_sum(F.when(is_priced, F.col("amount"))).alias("principal"),
+        precise_sum("money").alias("total_money"),
         F.count_if(F.col("money") < 0).alias("n_negative"),
     )
     return sums.where(F.col("n") > 0)
@@ -91,7 +91,7 @@ def top_borrowers(loans: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the greatest principal in each group, ties going to the smaller id."""
     amounts = loans.where(F.col("user_id").isNotNull()).select(key, "user_id", number(AMOUNT).alias("amount"))
     accounts = amounts.groupBy(key, "user_id").agg(
-        F.count("amount").alias("n_loans"), F.round(F.sum("amount"), 2).alias("principal")
+        F.count("amount").alias("n_loans"), F.round(precise_sum("amount"), 2).alias("principal")
     )
     top = top_per_group(accounts.where(F.col("n_loans") > 0), [key], [F.desc("principal"), F.asc("user_id")], k)
     return top.select(key, "position", "user_id", "n_loans", "principal")
@@ -106,8 +106,8 @@ def mix_within(loans: DataFrame, group: str, column: str) -> DataFrame:
 
 def default_rates(loans: DataFrame) -> DataFrame:
     """The default rate of the whole book and of every category value and tenure, from one scan."""
-    dimensions = {name: F.col(name) for name in CATEGORIES} | {TENURE: tenure(), "all": F.lit("all")}
-    counts = count_values(loans.withColumn("label", label()), dimensions, keys=["label"])
+    described = loans.withColumns({"label": label(), TENURE: tenure(), "all": F.lit("all")})
+    counts = count_values(described, [*CATEGORIES, TENURE, "all"], keys=["label"])
     return _with_default_rate(counts.withColumnRenamed("column_name", "dimension"), ["dimension", "value"])
 
 
@@ -143,8 +143,8 @@ def flagged_exposure(scored: DataFrame, key: str) -> DataFrame:
     is_flagged = F.col("prediction") == 1
     return scored.groupBy(key).agg(
         F.count("*").alias("n"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("principal"),
+        F.coalesce(precise_sum("amount"), F.lit(0.0)).alias("principal"),
         F.avg("probability").alias("mean_probability"),
         F.count_if(is_flagged).alias("n_flagged"),
-        F.coalesce(F.sum(F.when(is_flagged, F.col("amount"))), F.lit(0.0)).alias("flagged_principal"),
+        F.coalesce(precise_sum(F.when(is_flagged, F.col("amount"))), F.lit(0.0)).alias("flagged_principal"),
     )

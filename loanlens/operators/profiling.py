@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import label, tenure
-from loanlens.functions.numbers import number, ratio, reject_value, strict_number, why_missing
+from loanlens.functions.numbers import number, precise_sum, ratio, reject_value, strict_number, why_missing
 from loanlens.operators.counting import count_values, stack_columns
 from loanlens.operators.curves import Curve
 from loanlens.operators.sampling import labelled_rows
@@ -35,9 +35,10 @@ def typed_loans(loans: DataFrame, measure_type: str = "double", strict: bool = F
 
 def number_violations(loans: DataFrame, columns: Sequence[str] = MEASURES, strict: bool = False) -> DataFrame:
     """One row per value that is not a number, with the reason. With ``strict``, the first one fails the job."""
-    rejected = stack_columns(loans, columns, keep=["loan_id"]).where(number("value").isNull())
+    is_rejected = number("value").isNull()
     if strict:
-        rejected = rejected.where(reject_value(F.col("column_name"), F.col("value")).cast("boolean"))
+        is_rejected = F.when(is_rejected, reject_value(F.col("column_name"), F.col("value"))).otherwise(False)
+    rejected = stack_columns(loans, columns, keep=["loan_id"]).where(is_rejected)
     return rejected.select(
         "loan_id", "column_name", F.col("value").alias("raw_value"), why_missing(F.col("value")).alias("reason")
     )
@@ -60,7 +61,7 @@ def profile_columns(loans: DataFrame, columns: Sequence[str] = MEASURES) -> Data
         F.count("number").alias("n_distinct"),
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
-        ratio(F.sum(F.col("number") * F.col("n")), rows_where(is_number)).alias("mean_value"),
+        ratio(precise_sum(F.col("number") * F.col("n")), rows_where(is_number)).alias("mean_value"),
     )
     return for_every_name(profile, "column_name", columns, zero=["n_null", "n_invalid", "n_numbers", "n_distinct"])
 
@@ -77,6 +78,6 @@ def column_auc(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def for_every_name(summary: DataFrame, key: str, names: Sequence[str], zero: Sequence[str]) -> DataFrame:
-    """A per-column summary with a row for each of ``names``; those it lacks get 0 in ``zero`` and null elsewhere."""
+    """Complete a summary that has at most one row per name: absent names get 0 in ``zero`` and null elsewhere."""
     every = small_frame(summary.sparkSession, [(name,) for name in names], f"{key} string")
-    return every.join(summary, key, "left").fillna(0, subset=list(zero))
+    return every.join(F.broadcast(summary), key, "left").fillna(0, subset=list(zero))

@@ -1,18 +1,19 @@
 """Estimates from mergeable summaries of bounded size. Only summaries are shuffled, never the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.constants import constant_array
 from loanlens.functions.numbers import number, ratio
 from loanlens.operators.counting import stack_columns
 from loanlens.operators.curves import class_counts, weighted_f1, with_origin
 from loanlens.operators.joins import look_up
 from loanlens.sources.workspace import materialize
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile summary of this size is exact for as many values, and beyond that right to about 0.02% of the rank.
+_QUANTILE_SIZE = 16_384
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _DISTINCT_LOG_REGISTERS = 14
@@ -20,52 +21,71 @@ _DISTINCT_LOG_REGISTERS = 14
 # With this many counters a frequent-items summary overestimates by at most 0.022% of all items.
 _TRACKED_ITEMS = 10_000
 
-# Frequent-items summaries are merged in this many groups first, so no task receives one per input partition.
-_MERGE_GROUPS = 64
+# Summaries are merged in this many groups first.
+_MERGE_GROUPS = 1024
 
 # Points that stand for each class's scores, and the halvings that place a score among the cuts of a plotted curve.
 _SCORES_PER_CLASS = 2_000
 _CURVE_HALVINGS = 10
 
+# An aggregate over rows, and the aggregate that merges its results.
+Summary = tuple[Column, Callable[[str], Column]]
+
+
+def _summarise(frame: DataFrame, keys: Sequence[str], summaries: Mapping[str, Summary]) -> DataFrame:
+    """Aggregate in two steps. In one, a key's task would receive a summary from every input partition."""
+    groups = frame.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "_group")
+    partial = groups.agg(*[build.alias(name) for name, (build, _) in summaries.items()])
+    return partial.groupBy(*keys).agg(*[merge(name).alias(name) for name, (_, merge) in summaries.items()])
+
+
+def _count(value: Column | str) -> Summary:
+    return F.count(value), F.sum
+
+
+def _ranks(value: Column | str) -> Summary:
+    return F.kll_sketch_agg_double(value, _QUANTILE_SIZE), lambda name: F.kll_merge_agg_double(name, _QUANTILE_SIZE)
+
+
+def _values_at(ranks: str, count: str, levels: Sequence[float]) -> Column:
+    """The quantiles of a :func:`_ranks` summary; null if it has seen no value."""
+    return F.when(F.col(count) > 0, F.kll_sketch_get_quantile_double(ranks, constant_array(levels, "double")))
+
+
+def _merge_distinct(name: str) -> Column:
+    return F.hll_union_agg(name, True)
+
+
+def _frequent(value: str) -> Summary:
+    tracked = F.lit(_TRACKED_ITEMS)
+    build = F.call_function("approx_top_k_accumulate", F.col(value), tracked)
+    return build, lambda name: F.call_function("approx_top_k_combine", F.col(name), tracked)
+
+
+def _most_frequent(summary: str, k: int) -> Column:
+    return F.call_function("approx_top_k_estimate", F.col(summary), F.lit(k))
+
 
 def quantiles(frame: DataFrame, value: Column, keys: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """Per group and ``percentile``: the exact count ``n`` of non-null values, and one of them as ``value``."""
-    levels = [percentile / 100 for percentile in percentiles]
-    groups = frame.select(*keys, value.alias("value")).groupBy(*keys)
-    summary = groups.agg(
-        F.count("value").alias("n"), F.percentile_approx("value", levels, QUANTILE_ACCURACY).alias("values")
+    values = frame.select(*keys, value.alias("value"))
+    summary = _summarise(values, keys, {"n": _count("value"), "ranks": _ranks("value")})
+    found = _values_at("ranks", "n", [percentile / 100 for percentile in percentiles])
+    by_percentile = F.map_from_arrays(constant_array(percentiles, "int"), found)
+    return summary.select(*keys, "n", F.explode(by_percentile).alias("percentile", "value")).select(
+        *keys, "percentile", "n", "value"
     )
-    rows = summary.select(*keys, "n", F.posexplode("values").alias("index", "value"))
-    return rows.select(*keys, F.get(F.lit(list(percentiles)), F.col("index")).alias("percentile"), "n", "value")
 
 
 def distinct_counts(frame: DataFrame, column: str, key: str) -> DataFrame:
     """Exact rows ``n`` and estimated ``n_distinct`` values per key, and for the whole frame where ``is_total``."""
-    per_key = frame.groupBy(key).agg(
-        F.count("*").alias("n"), F.hll_sketch_agg(column, _DISTINCT_LOG_REGISTERS).alias("sketch")
-    )
-    aggregates = [F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.hll_union_agg("sketch", True).alias("sketch")]
-    total = per_key.agg(*aggregates).withColumn("is_total", F.lit(True))
-    both = per_key.withColumn("is_total", F.lit(False)).unionByName(total, allowMissingColumns=True)
-    return both.select("is_total", key, "n", F.hll_sketch_estimate("sketch").alias("n_distinct"))
-
-
-def _frequent_items(items: DataFrame, column: str, keys: Sequence[str], k: int) -> DataFrame:
-    """Per group: the exact count ``n``, the ``smallest`` item, and up to ``k`` ``frequent`` items with estimates."""
-    spread = items.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).where(F.col(column).isNotNull())
-    tracked = F.lit(_TRACKED_ITEMS)
-    partial = spread.groupBy(*keys, "_group").agg(
-        F.count("*").alias("n"),
-        F.min(column).alias("smallest"),
-        F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
-    )
-    merged = partial.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.min("smallest").alias("smallest"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+    registers = F.hll_sketch_agg(column, _DISTINCT_LOG_REGISTERS), _merge_distinct
+    per_key = _summarise(frame, [key], {"n": _count("*"), "registers": registers})
+    total = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), _merge_distinct("registers").alias("registers"))
+    both = per_key.withColumn("is_total", F.lit(False)).unionByName(
+        total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))
-    return merged.where(F.col("n") > 0).select(*keys, "n", "smallest", frequent.alias("frequent"))
+    return both.select("is_total", key, "n", F.hll_sketch_estimate("registers").alias("n_distinct"))
 
 
 def heavy_hitters(items: DataFrame, column: str, share: float = 0.001) -> DataFrame:
@@ -75,17 +95,22 @@ def heavy_hitters(items: DataFrame, column: str, share: float = 0.001) -> DataFr
     """
     if not 0.0005 <= share <= 1:
         raise ValueError("the share must lie between 0.0005 and 1")
-    summary = _frequent_items(items.withColumn("_all", F.lit(0)), column, ["_all"], k=int(2 / share))
-    estimates = summary.select("n", F.inline("frequent")).where(F.col("count") / F.col("n") >= share)
-    return estimates.select(F.col("item").alias(column), F.col("count").alias("n_estimate"))
+    # The constant key makes an empty input give no row, where a global aggregate would give an unusable summary.
+    present = items.where(F.col(column).isNotNull()).withColumn("_all", F.lit(0))
+    summary = _summarise(present, ["_all"], {"n": _count("*"), "frequent": _frequent(column)})
+    estimates = summary.select("n", F.inline(_most_frequent("frequent", int(2 / share))))
+    heavy = estimates.where(F.col("count") / F.col("n") >= share)
+    return heavy.select(F.col("item").alias(column), F.col("count").alias("n_estimate"))
 
 
 def near_modes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: ``n_numbers``, and a nearly most frequent ``mode_value`` with its ``n_estimate``."""
-    numbers = stack_columns(frame, columns).select("column_name", number("value").alias("number"))
-    summary = _frequent_items(numbers, "number", ["column_name"], k=1).withColumn("top", F.get("frequent", 0))
+    # Exploding the reading keeps the null filter above it, so each value is parsed once.
+    read = stack_columns(frame, columns).select("column_name", F.explode(F.array(number("value"))).alias("number"))
+    summaries = {"n": _count("*"), "smallest": (F.min("number"), F.min), "frequent": _frequent("number")}
+    summary = _summarise(read.where(F.col("number").isNotNull()), ["column_name"], summaries)
     # If no value stands out from the summary's error, all are about equally rare and any of them will do.
-    return summary.select(
+    return summary.withColumn("top", F.get(_most_frequent("frequent", 1), 0)).select(
         "column_name",
         F.col("n").alias("n_numbers"),
         F.coalesce("top.item", "smallest").alias("mode_value"),
@@ -93,32 +118,21 @@ def near_modes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _class_quantiles(label: int, levels: Column) -> Column:
-    return F.percentile_approx(F.when(F.col("label") == label, F.col("score")), levels, QUANTILE_ACCURACY)
-
-
-def _levels(count: int, offset: float, steps: int) -> Column:
-    """The constant array of ``(i + offset) / steps`` for ``i`` below ``count``."""
-    return F.split(F.lit(",".join(repr((i + offset) / steps) for i in range(count))), ",").cast("array<double>")
-
-
 def estimate_auc_and_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model, in one scan: ``n``, and ``auc``, best ``threshold`` and class-weighted ``f1`` to about 0.001.
 
     Evenly spaced quantiles stand in for each class's scores, and the exact formulas are applied to those.
     """
-    levels = _levels(_SCORES_PER_CLASS, 0.5, _SCORES_PER_CLASS)
-    summary = scored.groupBy(*keys).agg(
-        F.count("*").alias("n"), _class_quantiles(1, levels).alias("defaults"), _class_quantiles(0, levels).alias("good")
-    )
-    both_classes = summary.where(F.col("defaults").isNotNull() & F.col("good").isNotNull())
-    stand_ins = both_classes.select(*keys, "n", F.posexplode(F.concat("defaults", "good")).alias("index", "score"))
-    labelled = stand_ins.withColumn("label", (F.col("index") < _SCORES_PER_CLASS).cast("int"))
-    points = _bounded_curve(labelled.groupBy(*keys, "n", "score").agg(*class_counts()), keys)
+    classes = _summarise(scored, [*keys, "label"], {"n": _count("*"), "ranks": _ranks(F.col("score") + 0.0)})
+    levels = [(index + 0.5) / _SCORES_PER_CLASS for index in range(_SCORES_PER_CLASS)]
+    stand_ins = classes.select(*keys, "label", "n", F.posexplode(_values_at("ranks", "n", levels)).alias("index", "score"))
+    # Each class's size rides on its first stand-in.
+    size = F.sum(F.when(F.col("index") == 0, F.col("n"))).alias("n")
+    points = _bounded_curve(stand_ins.groupBy(*keys, "score").agg(size, *class_counts()), keys)
 
     pairs_won = F.col("n_good") * (F.col("tp") - F.col("n_default") / 2)
-    best = F.max(F.struct(weighted_f1(F.col("tpr"), F.col("fpr")).alias("f1"), "score"))
-    result = points.groupBy(*keys, "n").agg((F.sum(pairs_won) / _SCORES_PER_CLASS**2).alias("auc"), best.alias("best"))
+    best = F.max(F.struct(weighted_f1(F.col("tpr"), F.col("fpr")).alias("f1"), "score")).alias("best")
+    result = points.groupBy(*keys).agg(F.sum("n").alias("n"), (F.sum(pairs_won) / _SCORES_PER_CLASS**2).alias("auc"), best)
     return result.select(*keys, "n", "auc", F.col("best.score").alias("threshold"), "best.f1")
 
 
@@ -126,32 +140,32 @@ def thinned_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """About a thousand exact points of each model's ROC curve, whose area is within 0.0012 of the whole curve's.
 
     Scores are counted between quantiles of the good loans' scores. A score that fills several quantiles is
-    counted on its own, so no step between points hides more than 0.22% of the good loans.
+    counted on its own, so no step between points hides more than 0.24% of the good loans.
     """
     cells = 2**_CURVE_HALVINGS
-    cuts = scored.groupBy(*keys).agg(_class_quantiles(0, _levels(cells - 1, 1, cells)).alias("cuts"))
-    cuts = materialize(cuts.where(F.col("cuts").isNotNull()), "score-cuts")
-    placed = look_up(scored.select(*keys, "score", "label"), cuts, keys, "inner").withColumn("cell", F.lit(0))
-    for halving in reversed(range(_CURVE_HALVINGS)):
-        further = F.col("cell") + 2**halving
-        placed = placed.withColumn("cell", F.when(F.get("cuts", further - 1) <= F.col("score"), further).otherwise(F.col("cell")))
-    is_common_score = F.get("cuts", F.col("cell") - 2).eqNullSafe(F.col("score"))
-    counts = placed.groupBy(*keys, "cell", is_common_score.alias("is_common")).agg(
-        F.min("score").alias("score"), *class_counts()
-    )
-    points = _bounded_curve(counts, keys).where(F.col("tpr").isNotNull()).withColumnRenamed("score", "threshold")
-    return with_origin(points, keys, ["tpr", "fpr"])
+    good = _summarise(scored.where(F.col("label") == 0), keys, {"n": _count("*"), "ranks": _ranks("score")})
+    cuts = good.select(*keys, _values_at("ranks", "n", [index / cells for index in range(1, cells)]).alias("cuts"))
+    rows = look_up(scored.select(*keys, "score", "label"), materialize(cuts, "score-cuts"), keys, "inner")
+
+    # A binary search: in the end, cell is the number of cuts at or below the score.
+    placed = rows.withColumn("cell", F.lit(0))
+    for step in [2**halving for halving in reversed(range(_CURVE_HALVINGS))]:
+        placed = placed.withColumn("cell", F.expr(f"if(cuts[cell + {step - 1}] <= score, cell + {step}, cell)"))
+    is_common_score = F.get("cuts", F.col("cell") - 2).eqNullSafe(F.col("score")).alias("is_common_score")
+    counts = placed.groupBy(*keys, "cell", is_common_score).agg(F.min("score").alias("score"), *class_counts())
+    return with_origin(_bounded_curve(counts, keys).withColumnRenamed("score", "threshold"), keys, ["tpr", "fpr"])
 
 
 def _bounded_curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Running rates over class counts of which each model has a few thousand at most."""
+    """Running rates over class counts, of which a model has a few thousand at most; none if it lacks a class."""
     ordered = Window.partitionBy(*keys).orderBy(F.desc("score"))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
+    points = counts.select(
         "*",
         F.row_number().over(ordered).alias("point"),
         F.sum("n_default").over(so_far).alias("tp"),
         ratio(F.sum("n_default").over(so_far), F.sum("n_default").over(whole)).alias("tpr"),
         ratio(F.sum("n_good").over(so_far), F.sum("n_good").over(whole)).alias("fpr"),
     )
+    return points.where(F.col("tpr").isNotNull() & F.col("fpr").isNotNull())

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,8 @@ def in_parallel(
 ) -> list[Result]:
     """Call ``work`` on every item, a few at a time, so one job's last tasks overlap with the next job's first.
 
-    The threads inherit the caller's job group and scheduler pool. Results keep the order of the items.
+    The threads inherit the caller's job group, scheduler pool and scratch folder. Results keep the order of the items.
     """
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

@@ -9,13 +9,13 @@ from loanlens.operators.counting import explode_tokens
 from loanlens.operators.curves import usable_scores
 from loanlens.operators.profiling import for_every_name
 from loanlens.schema import AMOUNT, MEASURES
-from loanlens.sources.readers import backtest_scores, loan_records
+from loanlens.sources.readers import backtest_scores, loan_records, spread
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the loan amounts in each industry, right to 0.01% of the rank."""
+    """Percentiles of the loan amounts in each industry, right to about 0.02% of the rank."""
     estimates = sketches.quantiles(loan_records(spark, data_dir), number(AMOUNT), ["industry"], PERCENTILES)
     return estimates.withColumnRenamed("value", "amount")
 
@@ -37,8 +37,9 @@ def approx_frequent_title_tokens(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_feature_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each measure, a value whose count is within 0.05% of its numbers of the highest count."""
-    modes = sketches.near_modes(loan_records(spark, data_dir), MEASURES).withColumnRenamed("column_name", "feature")
-    return for_every_name(modes, "feature", MEASURES, zero=["n_numbers", "n_estimate"])
+    modes = sketches.near_modes(spread(loan_records(spark, data_dir)), MEASURES)
+    every_measure = for_every_name(modes, "column_name", MEASURES, zero=["n_numbers", "n_estimate"])
+    return every_measure.withColumnRenamed("column_name", "feature")
 
 
 def binned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def merge_feed(spark: SparkSession, export_path: str, feed_path: str, book_path:
     else:
         book = read_loan_book(spark, book_path)
 
-    incoming = current_versions(read_feed(spark, feed_path), LOAN_COLUMNS)
-    held = book.where(F.col("loan_id").isNotNull()).select("loan_id", *VERSION_COLUMNS)
+    incoming = materialize(current_versions(read_feed(spark, feed_path), LOAN_COLUMNS), "incoming")
+    held = rows_of_loans(book.select("loan_id", *VERSION_COLUMNS), incoming)
     accepted = materialize(newer_versions(incoming, held), "accepted")
     if is_new or not accepted.isEmpty():
         kept = look_up(book, accepted.where(F.col("was_held")).select("loan_id"), ["loan_id"], "left_anti")
@@ -74,8 +74,7 @@ def refresh_counts(
     before = read_counts(spark, store_path) if stored else count_by(export, column)
 
     incoming = materialize(current_versions(read_feed(spark, feed_path), [column]), "incoming")
-    applied = ledger.read(lambda rows: rows_of_loans(rows, incoming)) if stored else None
-    entering, changes = signed_changes(incoming, applied, export)
+    entering, changes = signed_changes(incoming, ledger, export)
     signed = before.select(column, "n", F.lit(0).alias("sign")).unionByName(
         changes.select(column, F.lit(1).alias("n"), "sign")
     )

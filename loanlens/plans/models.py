@@ -19,7 +19,7 @@ from loanlens.operators.sampling import labelled_rows
 from loanlens.parallel import in_parallel
 from loanlens.schema import AMOUNT, FEATURES
 from loanlens.sources import filesystem
-from loanlens.sources.readers import loan_applications, loan_records, read_loans, table_path
+from loanlens.sources.readers import loan_applications, loan_records, read_loans, spread, table_path
 from loanlens.sources.workspace import materialize, scratch_path, small_frame
 from loanlens.sources.writers import publish_table
 
@@ -53,7 +53,7 @@ def train_and_report(
     the ROC curves and the models are written below it.
     """
     filesystem.require_absent(spark, *filter(None, [output_path]))
-    with training_set(read_loans(spark, input_path)) as training:
+    with training_set(spread(read_loans(spark, input_path))) as training:
         fits = selection.fit_strengths(training, strengths, max_iterations=max_iterations)
         curve = Curve.of(selection.score_with_each(training.rows, fits, "strength"), ["strength"])
     measures = {row.strength: row for row in curve.auc().join(curve.best_f1(), "strength").collect()}
@@ -106,7 +106,7 @@ def assess(predictions: DataFrame, threshold: float = STANDARD_THRESHOLD) -> Ass
 
 def assess_on_holdout(spark: SparkSession, input_path: str, strength: float = DEFAULT_STRENGTH) -> Assessment:
     """Train and tune on four fifths of the loans, then predict the other fifth and assess the predictions."""
-    train, test = split_holdout(read_loans(spark, input_path))
+    train, test = split_holdout(spread(read_loans(spark, input_path)))
     model = DefaultModel.train(train, Penalty(strength))
     return assess(model.score(labelled_rows(test), ["loan_id", "label"]), model.threshold)
 
@@ -120,7 +120,7 @@ def train_and_save(
     spark: SparkSession, input_path: str, model_path: str, strength: float = DEFAULT_STRENGTH
 ) -> DefaultModel:
     """Train to convergence, tune the threshold, and save modes, ranks, coefficients and threshold together."""
-    model = DefaultModel.train(read_loans(spark, input_path), Penalty(strength))
+    model = DefaultModel.train(spread(read_loans(spark, input_path)), Penalty(strength))
     model.save(spark, model_path)
     return model
 
@@ -138,7 +138,7 @@ def train_per_segment(
     Modes and ranks come from the whole table. Segments with too few loans of a class are listed without a model.
     """
     filesystem.require_absent(spark, output_path)
-    loans = read_loans(spark, input_path)
+    loans = spread(read_loans(spark, input_path))
     rows = segments.segment_rows(loans, column).persist()
     try:
         sizes = segments.segment_sizes(rows)
@@ -171,31 +171,31 @@ def default_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converged model's coefficients, in the features' own units and per standard deviation."""
-    linear = DefaultModel.train(loan_records(spark, data_dir), tune=False).linear
+    linear = DefaultModel.train(spread(loan_records(spark, data_dir)), tune=False).linear
     terms = [*zip(FEATURES, linear.coefficients, linear.scaled, strict=True), ("intercept", linear.intercept, None)]
     return small_frame(spark, terms, "term string, coefficient double, scaled double")
 
 
 def default_model_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objective at the start and after each of at most ten iterations."""
-    with training_set(loan_records(spark, data_dir)) as training:
+    with training_set(spread(loan_records(spark, data_dir))) as training:
         history = training.fit(max_iterations=QUICK_ITERATIONS).objective_history
     return small_frame(spark, enumerate(history), "iteration int, objective double")
 
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective, number of features and training AUC as the penalty falls."""
-    return selection.strength_path(loan_records(spark, data_dir))
+    return selection.strength_path(spread(loan_records(spark, data_dir)))
 
 
 def default_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalty strength chosen by three-fold cross-validation over borrowers."""
-    return selection.cross_validate(loan_records(spark, data_dir))
+    return selection.cross_validate(spread(loan_records(spark, data_dir)))
 
 
 def imbalance_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights, undersampling and no balancing, compared on the held-out loans."""
-    return selection.compare_balancing(*split_holdout(loan_records(spark, data_dir)))
+    return selection.compare_balancing(*split_holdout(spread(loan_records(spark, data_dir))))
 
 
 def default_models_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,17 +205,17 @@ def default_models_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_model_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the model with one indicator per category value."""
-    return assess_challenger(loan_records(spark, data_dir), challengers.predict_with_indicators).predictions
+    return assess_challenger(spread(loan_records(spark, data_dir)), challengers.predict_with_indicators).predictions
 
 
 def default_model_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of gradient-boosted trees."""
-    return assess_challenger(loan_records(spark, data_dir), challengers.predict_with_boosted_trees).predictions
+    return assess_challenger(spread(loan_records(spark, data_dir)), challengers.predict_with_boosted_trees).predictions
 
 
 def application_exposure_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per industry, the money that applications ask for and how much of it is more likely than not to default."""
-    model = DefaultModel.train(loan_records(spark, data_dir), tune=False)
-    keep = [F.col("industry").alias("segment"), number(AMOUNT).alias("amount")]
-    scored = model.score(loan_applications(spark, data_dir), keep).withColumnRenamed("segment", "industry")
-    return flagged_exposure(scored, "industry")
+    model = DefaultModel.train(spread(loan_records(spark, data_dir)), tune=False)
+    applications = loan_applications(spark, data_dir).withColumns({"segment": F.col("industry"), "amount": number(AMOUNT)})
+    scored = model.score(applications, ["segment", "amount"])
+    return flagged_exposure(scored.withColumnRenamed("segment", "industry"), "industry")

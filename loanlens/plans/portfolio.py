@@ -6,7 +6,7 @@ from loanlens.operators import lending
 from loanlens.operators.counting import count_tokens, distinct_values
 from loanlens.operators.profiling import column_auc, profile_columns
 from loanlens.schema import CODED_COLUMNS, EXCLUDED_MEASURES, MEASURES
-from loanlens.sources.readers import loan_applications, loan_records
+from loanlens.sources.readers import loan_applications, loan_records, spread
 from loanlens.sources.views import query_views
 
 # An analyst's question in three steps, each a view on the one before.
@@ -45,12 +45,12 @@ def work_year_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, bad text, distinct values, range and mean of every measure."""
-    return profile_columns(loan_records(spark, data_dir))
+    return profile_columns(spread(loan_records(spark, data_dir)))
 
 
 def single_column_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric column alone separates defaults; a very high value points to leaked outcomes."""
-    return column_auc(loan_records(spark, data_dir), (*MEASURES, *EXCLUDED_MEASURES))
+    return column_auc(spread(loan_records(spark, data_dir)), (*MEASURES, *EXCLUDED_MEASURES))
 
 
 def largest_defaulted_loans(spark: SparkSession, data_dir: str) -> DataFrame:

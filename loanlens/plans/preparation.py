@@ -4,7 +4,6 @@ import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.model import features
 from loanlens.model.features import FeatureEncoder, feature_array
@@ -13,7 +12,7 @@ from loanlens.model.training import encode_labelled
 from loanlens.operators.sampling import ClassCounts, labelled_rows, undersample
 from loanlens.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES
 from loanlens.sources import filesystem
-from loanlens.sources.readers import loan_applications, loan_records, read_loans, table_path
+from loanlens.sources.readers import loan_applications, loan_records, read_loans, spread, table_path
 from loanlens.sources.workspace import scratch_path, small_frame
 from loanlens.sources.writers import publish_table
 
@@ -32,9 +31,10 @@ def write_training_table(spark: SparkSession, input_path: str, output_path: str)
     """Write label, class weight and the feature array of every labelled loan as Parquet."""
     filesystem.require_absent(spark, output_path)
     loans = read_loans(spark, input_path)
-    weighted, _ = weigh_classes(loans)
-    rows = FeatureEncoder.fit(loans).transform(weighted, ["loan_id", "label", "weight"])
-    return publish_table(rows.select("loan_id", "label", "weight", feature_array().alias("features")), output_path)
+    weight = ClassCounts.of(labelled_rows(loans)).weight().alias("weight")
+    loans = spread(loans)
+    rows = encode_labelled(loans, FeatureEncoder.fit(loans), ["loan_id"])
+    return publish_table(rows.select("loan_id", "label", weight, feature_array().alias("features")), output_path)
 
 
 def correlate_features(loans: DataFrame) -> DataFrame:
@@ -58,12 +58,12 @@ def category_index_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent value of each numeric feature, and the gaps that it will fill."""
-    return features.feature_modes(loan_records(spark, data_dir))
+    return features.feature_modes(spread(loan_records(spark, data_dir)))
 
 
 def mode_imputed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's numeric features with their gaps filled by the modes."""
-    loans = loan_records(spark, data_dir)
+    loans = spread(loan_records(spark, data_dir))
     imputed = features.impute(loans, features.fit_modes(loans), keep=["loan_id"])
     return imputed.withColumnsRenamed({name: f"{name}_imputed" for name in NUMERIC_FEATURES})
 
@@ -86,10 +86,11 @@ def training_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications, prepared with the modes and ranks of the loan records."""
-    rows = FeatureEncoder.fit(loan_records(spark, data_dir)).transform(loan_applications(spark, data_dir), ["loan_id"])
-    return rows.select(F.col("loan_id"), feature_array().alias("features"), "n_filled", "n_unranked")
+    encoder = FeatureEncoder.fit(spread(loan_records(spark, data_dir)))
+    rows = encoder.transform(loan_applications(spark, data_dir), ["loan_id"])
+    return rows.select("loan_id", feature_array().alias("features"), "n_filled", "n_unranked")
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each feature goes with default under class weights."""
-    return correlate_features(loan_records(spark, data_dir))
+    return correlate_features(spread(loan_records(spark, data_dir)))

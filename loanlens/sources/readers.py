@@ -44,6 +44,16 @@ def read_loans(spark: SparkSession, path: str, multi_line: bool = True) -> DataF
     return loans.where(~loans[marker].eqNullSafe(marker))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a freshly read input among all cores if it splits into too few tasks to keep them busy.
+
+    That pays before work that is heavy per row, when the input is a single multi-line CSV file or has few row
+    groups. An input of any real size splits well by itself and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def read_headerless_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, keep_empty: bool = False
 ) -> DataFrame:

@@ -5,8 +5,9 @@ application works in a folder of its own, which goes away when the application e
 """
 
 import tempfile
-from collections.abc import Iterable, Sequence
-from functools import cache
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from loanlens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -31,16 +35,35 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = filesystem.OwnFolder(spark, shared, "loanlens")
-    folder.remove_on_exit()
-    return folder.path
+def _scratch_folder(spark: SparkSession) -> str:
+    if temporary := _temporary_folder.get():
+        return temporary
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = filesystem.OwnFolder(spark, shared_folder(spark), "loanlens")
+        folder.remove_on_exit()
+        _application_folders[application] = folder.path
+    return _application_folders[application]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in this application's scratch folder."""
-    return filesystem.join(_application_folder(spark, shared_folder(spark)), f"{purpose}-{uuid4().hex}")
+    return filesystem.join(_scratch_folder(spark), f"{purpose}-{uuid4().hex}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as an application that runs for days must.
+
+    Frames made inside the block must not be used after it.
+    """
+    folder = filesystem.OwnFolder(spark, _scratch_folder(spark), "temporary")
+    outer = _temporary_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:

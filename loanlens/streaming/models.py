@@ -2,23 +2,30 @@
 
 import json
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.functions.loans import label
 from loanlens.model.incremental import Adjustment, Anchor, OutcomeSums
 from loanlens.model.training import DefaultModel, training_set
-from loanlens.operators.corrections import VERSION_COLUMNS, as_unversioned, current_versions, rows_of_loans, signed_changes
+from loanlens.operators.corrections import VERSION_COLUMNS, as_unversioned, current_versions, signed_changes
 from loanlens.operators.curves import STANDARD_THRESHOLD, confusion_counts, flagged, usable_scores, with_accuracy
 from loanlens.schema import FEATURE_SOURCES, FEATURES, FEED_SCHEMA, OUTCOME, SCORE_SCHEMA
 from loanlens.sources import filesystem
-from loanlens.sources.readers import read_loans, table_path
+from loanlens.sources.readers import read_loans, spread, table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
-from loanlens.sources.workspace import materialize, scratch_path, small_frame
+from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
 from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_table_current, start, stream_table
 from loanlens.streaming.state import first_deliveries
 
+# A version of a loan as the refreshed model remembers it.
+_ROW_SCHEMA = "loan_id long, recorded_at timestamp_ntz, message_id long, label int, " + ", ".join(
+    f"{name} double" for name in FEATURES
+)
+
 
 def follow_default_scores(
     spark: SparkSession, export_path: str, feed_path: str, output_path: str, pace: Pace = Pace()
@@ -30,7 +37,7 @@ def follow_default_scores(
     """
     model_path = filesystem.join(output_path, "model")
     if not DefaultModel.is_saved(spark, model_path):
-        DefaultModel.train(read_loans(spark, export_path), tune=False).save(spark, model_path)
+        DefaultModel.train(spread(read_loans(spark, export_path)), tune=False).save(spark, model_path)
     messages = stream_table(spark, feed_path, FEED_SCHEMA, pace)
     scores = DefaultModel.load(spark, model_path).score(messages, ["message_id", "loan_id"]).drop("threshold")
     return append_to_table(first_deliveries(scores), output_path, pace)
@@ -59,14 +66,13 @@ class RefreshedModel:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._anchors = VersionedFolder(spark, filesystem.join(path, "anchor"))
-        self._updates_path = filesystem.join(path, "updates")
-        self._ledger: UpsertTable | None = None
+        self._ledger = UpsertTable(spark, filesystem.join(path, "updates"), ["loan_id"], StructType.fromDDL(_ROW_SCHEMA))
 
     def train_once(self, export_path: str) -> None:
         """Train the anchor on the export, unless an earlier start has."""
         if self._anchors.latest() is not None:
             return
-        loans = read_loans(self.spark, export_path)
+        loans = spread(read_loans(self.spark, export_path))
         with training_set(loans, keep=["loan_id"]) as training, self._anchors.commit() as folder:
             anchor = Anchor(training.fit(), training.moments.mean().tolist())
             DefaultModel(training.encoder, anchor.linear).save(self.spark, filesystem.join(folder, "model"))
@@ -76,36 +82,35 @@ class RefreshedModel:
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Learn the outcomes in a batch of messages, and unlearn the versions that they replace."""
-        model, anchor = self._load_anchor()
-        export = self.spark.read.parquet(filesystem.join(self._anchors.latest().path, "rows"))
-        self._ledger = ledger = self._ledger or UpsertTable(self.spark, self._updates_path, ["loan_id"], export.schema)
-        if ledger.versions.has(batch_id):
+        if self._ledger.versions.has(batch_id):
             return
+        model, anchor = self._anchor
+        export = self.spark.read.schema(_ROW_SCHEMA).parquet(filesystem.join(self._anchors.latest().path, "rows"))
         versions = current_versions(messages, [*FEATURE_SOURCES, OUTCOME]).withColumn("label", label())
-        encoded = model.encoder.transform(versions, ["loan_id", *VERSION_COLUMNS, "label"]).select(export.columns)
-        incoming = materialize(encoded, "incoming")
-        applied = ledger.read(lambda rows: rows_of_loans(rows, incoming)) if ledger.versions.latest() else None
-        entering, changes = signed_changes(incoming, applied, export)
-        sums = self.sums() + anchor.summarise(changes)
-        with ledger.upserting(entering, batch_id) as folder:
-            self._write_sums(folder, sums)
+        with temporary_scratch(self.spark):
+            encoded = model.encoder.transform(versions, ["loan_id", *VERSION_COLUMNS, "label"])
+            incoming = materialize(encoded.select(export.columns), "incoming")
+            entering, changes = signed_changes(incoming, self._ledger, export)
+            sums = self.sums() + anchor.summarise(changes)
+            with self._ledger.upserting(entering, batch_id) as folder:
+                self._write_sums(folder, sums)
 
     def sums(self) -> OutcomeSums:
         """The summary of all labelled loans as they currently stand."""
-        version = VersionedFolder(self.spark, self._updates_path).latest() or self._anchors.latest()
+        version = self._ledger.versions.latest() or self._anchors.latest()
         return OutcomeSums.from_flat(self._read_json(version.path, "sums.json"))
 
     def adjustment(self) -> Adjustment:
-        return self._load_anchor()[1].adjust(self.sums())
+        return self._anchor[1].adjust(self.sums())
 
     def current(self) -> DefaultModel:
         """The model to score with now."""
         adjustment = self.adjustment()
-        return replace(self._load_anchor()[0], linear=adjustment.linear, threshold=adjustment.threshold)
+        return replace(self._anchor[0], linear=adjustment.linear, threshold=adjustment.threshold)
 
     def describe(self) -> DataFrame:
         """Per term, the anchor's coefficient and the current one, with the threshold and the state of the book."""
-        anchor, sums = self._load_anchor()[1], self.sums()
+        anchor, sums = self._anchor[1], self.sums()
         now, counts = anchor.adjust(sums), sums.counts
         terms = zip(
             [*FEATURES, "intercept"],
@@ -120,7 +125,8 @@ class RefreshedModel:
         )
         return small_frame(self.spark, [(*term, *state) for term in terms], schema)
 
-    def _load_anchor(self) -> tuple[DefaultModel, Anchor]:
+    @cached_property
+    def _anchor(self) -> tuple[DefaultModel, Anchor]:
         version = self._anchors.latest()
         if version is None:
             raise FileNotFoundError(f"no model has been trained at {self._anchors.path}")
