@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens import catalog
 from loanlens.plans import ingest, maintenance, models, preparation, reports
 from loanlens.session import build_session
 from loanlens.streaming import feed, lines
@@ -51,10 +52,13 @@ JOBS: dict[str, Callable] = {
     "follow-default-scores": model_streams.follow_default_scores,
     "follow-monthly-accuracy": model_streams.follow_monthly_accuracy,
     "follow-model-refresh": model_streams.follow_model_refresh,
+    "query": catalog.run_query,
 }
 
 # Jobs whose result is the point, and is shown even without --show.
-_ALWAYS_SHOWN = {"audit-csv", "check-numbers", "report-batch", "train-and-report", "train-per-segment", "refresh-counts"}
+_ALWAYS_SHOWN = {
+    "audit-csv", "check-numbers", "report-batch", "train-and-report", "train-per-segment", "refresh-counts", "query"
+}
 _PREVIEW_ROWS = 20
 
 
@@ -70,7 +74,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif isinstance(default, tuple):
         parser.add_argument(option, nargs="+", type=type(default[0]), default=default, help=f"default: {default}")
     else:
-        parser.add_argument(option, type=str if default is None else type(default), default=default, help=f"default: {default}")
+        kind = str if default is None else type(default)
+        parser.add_argument(option, type=kind, default=default, help=f"default: {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -79,10 +84,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        if job is catalog.run_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "queries:\n" + catalog.describe_queries()
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         shown = _PREVIEW_ROWS if name in _ALWAYS_SHOWN else 0
-        command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="print this many rows of the result")
+        command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="rows of the result to print")
     return parser
 
 

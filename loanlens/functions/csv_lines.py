@@ -18,6 +18,12 @@ _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = f'"?((?<="){_QUOTED_TEXT}|[^",]*+)"?,'
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a CSV reader makes the same of a line by itself as it does when fields may span lines."""
+    only_white_space = line.rlike(r"\A[\x00- ]++\z")
+    return (~line.contains('"') | line.rlike(_WELL_FORMED)) & ~only_white_space
+
+
 def split_fields(line: Column, first: int | None = None) -> Column:
     """The fields of a line without their outer quotes, or null if it is not well formed.
 

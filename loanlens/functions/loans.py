@@ -14,6 +14,9 @@ OPEN_ENDED_TENURE = 10
 # The first run of ASCII digits in an employment length gives the years.
 _DIGITS = "[0-9]+"
 
+# Issue dates come as 2023-01-01, 2023/01/01 or 2023-01.
+_ISSUE_DATE = r"\A((?:19|20)[0-9]{2})[-/](0[1-9]|1[0-2])(?:[-/][0-9]{2})?\z"
+
 
 def tenure_sql(value: str) -> str:
     """Spark SQL for the years of employment in the expression ``value``."""
@@ -36,6 +39,12 @@ def label(column: str = OUTCOME) -> Column:
     return F.try_element_at(F.expr("map(0D, 0, 1D, 1)"), number(column))
 
 
+def issue_month(column: str = "issue_date") -> Column:
+    """The first day of the month in which a loan was issued; null if the date has none of the known forms."""
+    year, month = [F.regexp_extract(column, _ISSUE_DATE, group).try_cast("int") for group in (1, 2)]
+    return F.make_date(year, month, F.lit(1))
+
+
 def interest_payable() -> Column:
     """All instalments less the principal; null if the term, the instalment or the principal is missing."""
     return number("year_of_loan") * number("monthly_payment") * 12 - number("total_loan")

@@ -141,7 +141,8 @@ class FeatureEncoder:
                 rows = self._join_rank(rows, name, loans)
         ranks = {name: f"double(coalesce(_rank_{name}, {self.n_ranked[name]})) AS {name}" for name in CATEGORIES}
         unranked = " + ".join(f"int(_rank_{name} IS NULL)" for name in CATEGORIES)
-        return rows.selectExpr(*keep, *[ranks.get(name, name) for name in FEATURES], "n_filled", f"{unranked} AS n_unranked")
+        features = [ranks.get(name, name) for name in FEATURES]
+        return rows.selectExpr(*keep, *features, "n_filled", f"{unranked} AS n_unranked")
 
     @cached_property
     def _short_ranks(self) -> dict[str, Column]:

@@ -72,7 +72,8 @@ def fit_arrays(features: np.ndarray, labels: np.ndarray, penalty: Penalty) -> tu
     parameters = np.zeros(design.shape[1])
     value = objective(parameters)
     for _ in range(_MAX_STEPS):
-        direction = newton_step(parameters, *loss_derivatives(design, labels, weights, parameters), penalty) - parameters
+        gradient, curvature = loss_derivatives(design, labels, weights, parameters)
+        direction = newton_step(parameters, gradient, curvature, penalty) - parameters
         trials = (parameters + direction / 2**halving for halving in range(_MAX_HALVINGS))
         better = next((trial for trial in trials if objective(trial) <= value), parameters)
         parameters, previous, value = better, value, objective(better)

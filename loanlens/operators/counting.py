@@ -45,7 +45,8 @@ def with_bin_end(counts: DataFrame, width: int = BIN_WIDTH, keys: Sequence[str]
 
 def histogram(frame: DataFrame, amount: Column, width: int = BIN_WIDTH, keys: Sequence[str] = ()) -> DataFrame:
     """Count amounts in the half-open bins ``[lo, hi)``. Missing amounts and empty bins are left out."""
-    counts = count_by(frame.select(*keys, amount.alias("_amount")), *keys, bin_start(F.col("_amount"), width).alias("lo"))
+    amounts = frame.select(*keys, amount.alias("_amount"))
+    counts = count_by(amounts, *keys, bin_start(F.col("_amount"), width).alias("lo"))
     return with_bin_end(counts.where(F.col("lo").isNotNull()), width, keys)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.loans import LONG_TENURE_YEARS, interest_payable, label, tenure, tenure_text
+from loanlens.functions.loans import LONG_TENURE_YEARS, interest_payable, issue_month, label, tenure, tenure_text
 from loanlens.functions.numbers import number, precise_sum, ratio
 from loanlens.operators.counting import (
     BIN_WIDTH,
@@ -17,7 +17,7 @@ from loanlens.operators.counting import (
 )
 from loanlens.operators.joins import join_on
 from loanlens.operators.ordering import running_totals
-from loanlens.schema import AMOUNT, CATEGORIES, TENURE
+from loanlens.schema import AMOUNT, CATEGORIES, OUTCOME, TENURE
 
 
 def amount_histogram(loans: DataFrame, width: int = BIN_WIDTH, keys: Sequence[str] = ()) -> DataFrame:
@@ -111,6 +111,12 @@ def default_rates(loans: DataFrame) -> DataFrame:
     return _with_default_rate(counts.withColumnRenamed("column_name", "dimension"), ["dimension", "value"])
 
 
+def vintage_default_rates(loans: DataFrame) -> DataFrame:
+    """The default rate of the loans issued in each month, their ``vintage``; unreadable dates form a null one."""
+    counts = count_by(loans, "issue_date", OUTCOME).withColumns({"vintage": issue_month(), "label": label()})
+    return _with_default_rate(counts, ["vintage"])
+
+
 def _with_default_rate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = counts.groupBy(*keys).agg(
         F.sum("n").alias("n"),
@@ -120,24 +126,6 @@ def _with_default_rate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.withColumn("default_rate", ratio("n_default", "n_labelled"))
 
 
-def category_drift(records: DataFrame, applications: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Each category value's count and share among the records and among the applications."""
-    both = records.select(*columns, F.lit(True).alias("is_record")).unionByName(
-        applications.select(*columns, F.lit(False).alias("is_record"))
-    )
-    counts = count_values(both, columns, keys=["is_record"]).groupBy("column_name", "value").agg(
-        F.sum(F.when(F.col("is_record"), F.col("n")).otherwise(0)).alias("n_records"),
-        F.sum(F.when(F.col("is_record"), 0).otherwise(F.col("n"))).alias("n_applications"),
-    )
-    return counts.withColumns(
-        {
-            "record_fraction": ratio("n_records", records.select(F.count("*")).scalar()),
-            "application_fraction": ratio("n_applications", applications.select(F.count("*")).scalar()),
-            "is_unseen": F.col("value").isNotNull() & (F.col("n_records") == 0),
-        }
-    )
-
-
 def flagged_exposure(scored: DataFrame, key: str) -> DataFrame:
     """Per group of scored rows: the ``amount`` asked for, the mean ``probability``, and how much is flagged."""
     is_flagged = F.col("prediction") == 1

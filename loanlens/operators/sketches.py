@@ -125,14 +125,16 @@ def estimate_auc_and_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFr
     """
     classes = _summarise(scored, [*keys, "label"], {"n": _count("*"), "ranks": _ranks(F.col("score") + 0.0)})
     levels = [(index + 0.5) / _SCORES_PER_CLASS for index in range(_SCORES_PER_CLASS)]
-    stand_ins = classes.select(*keys, "label", "n", F.posexplode(_values_at("ranks", "n", levels)).alias("index", "score"))
+    scores = F.posexplode(_values_at("ranks", "n", levels)).alias("index", "score")
+    stand_ins = classes.select(*keys, "label", "n", scores)
     # Each class's size rides on its first stand-in.
     size = F.sum(F.when(F.col("index") == 0, F.col("n"))).alias("n")
     points = _bounded_curve(stand_ins.groupBy(*keys, "score").agg(size, *class_counts()), keys)
 
     pairs_won = F.col("n_good") * (F.col("tp") - F.col("n_default") / 2)
     best = F.max(F.struct(weighted_f1(F.col("tpr"), F.col("fpr")).alias("f1"), "score")).alias("best")
-    result = points.groupBy(*keys).agg(F.sum("n").alias("n"), (F.sum(pairs_won) / _SCORES_PER_CLASS**2).alias("auc"), best)
+    auc = (F.sum(pairs_won) / _SCORES_PER_CLASS**2).alias("auc")
+    result = points.groupBy(*keys).agg(F.sum("n").alias("n"), auc, best)
     return result.select(*keys, "n", "auc", F.col("best.score").alias("threshold"), "best.f1")
 
 

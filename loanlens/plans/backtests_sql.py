@@ -18,7 +18,8 @@ def _auc(keys: str) -> str:
     """The rank-sum form of the AUC, with tied scores sharing their mean rank."""
     return f"""
     SELECT {keys}, count(*) FILTER (is_default = 1) AS n_default, count(*) FILTER (is_default = 0) AS n_good,
-           (sum(mean_rank) FILTER (is_default = 1) - n_default * (n_default + 1) / 2) / nullif(n_default * n_good, 0) AS auc
+           (sum(mean_rank) FILTER (is_default = 1) - n_default * (n_default + 1) / 2)
+               / nullif(n_default * n_good, 0) AS auc
     FROM (
         SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY score)
                   + (count(*) OVER (PARTITION BY {keys}, score) - 1) / 2 AS mean_rank

@@ -104,7 +104,9 @@ def loan_book_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan records with the feed merged in, and what happened to each row."""
     export, feed = table_path(data_dir, "loan_records"), table_path(data_dir, "loan_feed")
     book = merge_feed(spark, export, feed, scratch_path(spark, "loan-book"))
-    return book.select("loan_id", "user_id", "total_loan", "monthly_payment", "industry", "is_default", "action", "message_id")
+    return book.select(
+        "loan_id", "user_id", "total_loan", "monthly_payment", "industry", "is_default", "action", "message_id"
+    )
 
 
 def industry_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from loanlens.functions.loans import is_held_out
 from loanlens.functions.numbers import number
 from loanlens.model import challengers, segments, selection
 from loanlens.model.logistic import DEFAULT_STRENGTH, HEAVY_STRENGTH, QUICK_ITERATIONS, Penalty
+from loanlens.model.reasons import risk_reasons
 from loanlens.model.training import DefaultModel, training_set
 from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, with_accuracy
 from loanlens.operators.joins import join_on
@@ -98,8 +99,9 @@ def assess(predictions: DataFrame, threshold: float = STANDARD_THRESHOLD) -> Ass
     """Store predictions that have a ``label`` and a ``probability``, and measure them."""
     predictions = materialize(predictions, "predictions")
     curve = Curve.of(predictions, score="probability")
-    measures = in_parallel(predictions.sparkSession, lambda frame: frame.first(), [curve.auc(), with_accuracy(curve.confusion_at(threshold))])
-    metrics = Row(**measures[0].asDict(), threshold=threshold, **measures[1].asDict())
+    measures = [curve.auc(), with_accuracy(curve.confusion_at(threshold))]
+    ranking, confusion = in_parallel(predictions.sparkSession, lambda frame: frame.first().asDict(), measures)
+    metrics = Row(**ranking, threshold=threshold, **confusion)
     log.info("held-out loans: %s", metrics.asDict())
     return Assessment(predictions, metrics)
 
@@ -164,9 +166,9 @@ def default_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications, scored and flagged by a model that was trained on the records, saved and loaded again."""
-    model_path = scratch_path(spark, "model")
+    model_path, output_path = scratch_path(spark, "model"), scratch_path(spark, "scores")
     train_and_save(spark, table_path(data_dir, "loan_records"), model_path)
-    return score_applications(spark, model_path, table_path(data_dir, "loan_applications"), scratch_path(spark, "scores"))
+    return score_applications(spark, model_path, table_path(data_dir, "loan_applications"), output_path)
 
 
 def default_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +218,14 @@ def default_model_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_exposure_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per industry, the money that applications ask for and how much of it is more likely than not to default."""
     model = DefaultModel.train(spread(loan_records(spark, data_dir)), tune=False)
-    applications = loan_applications(spark, data_dir).withColumns({"segment": F.col("industry"), "amount": number(AMOUNT)})
-    scored = model.score(applications, ["segment", "amount"])
+    kept = {"segment": F.col("industry"), "amount": number(AMOUNT)}
+    scored = model.score(loan_applications(spark, data_dir).withColumns(kept), list(kept))
     return flagged_exposure(scored.withColumnRenamed("segment", "industry"), "industry")
+
+
+def application_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each application more likely than not to default, the three features that set it apart from good loans."""
+    with training_set(spread(loan_records(spark, data_dir))) as training:
+        linear = training.fit()
+    rows = training.encoder.transform(loan_applications(spark, data_dir), ["loan_id"])
+    return risk_reasons(rows, linear, baseline=training.moments.means[0])

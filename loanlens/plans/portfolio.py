@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import lending
+from loanlens.operators import drift, lending, repeats
 from loanlens.operators.counting import count_tokens, distinct_values
 from loanlens.operators.profiling import column_auc, profile_columns
 from loanlens.schema import CODED_COLUMNS, EXCLUDED_MEASURES, MEASURES
@@ -63,6 +63,11 @@ def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.default_rates(loan_records(spark, data_dir))
 
 
+def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default rate by month of issue, which shows whether the book's quality holds over time."""
+    return lending.vintage_default_rates(loan_records(spark, data_dir))
+
+
 def amount_histogram_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each industry's distribution of loan amounts, with shares and running shares."""
     return lending.amount_distribution(loan_records(spark, data_dir), "industry")
@@ -85,4 +90,19 @@ def top_borrowers_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares of the applications against the records, with the values that the model has never seen."""
-    return lending.category_drift(loan_records(spark, data_dir), loan_applications(spark, data_dir))
+    return drift.category_drift(loan_records(spark, data_dir), loan_applications(spark, data_dir))
+
+
+def application_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure of the applications has moved from the records, as KS distance and stability index."""
+    return drift.measure_drift(spread(loan_records(spark, data_dir)), loan_applications(spark, data_dir))
+
+
+def repeated_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications that were handed in before under a smaller id, so that no request is granted twice."""
+    return repeats.resubmissions(loan_applications(spark, data_dir))
+
+
+def reexported_loan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many of the loans that were exported more than once came back with another value."""
+    return repeats.conflicting_exports(loan_records(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the views of the loan book return, in DuckDB SQL."""
 
 from loanlens.functions.duckdb_sql import LABEL, TENURE, TOTAL_MONEY, bin_start, number, precise_sum, stacked, tokens
-from loanlens.schema import CATEGORIES, CODED_COLUMNS, EXCLUDED_MEASURES, MEASURES
+from loanlens.schema import CATEGORIES, CODED_COLUMNS, EXCLUDED_MEASURES, LOAN_COLUMNS, MEASURES
 
 _AMOUNT = number("total_loan")
 
@@ -79,7 +79,8 @@ FROM (SELECT class, {number("year_of_loan")} AS term, {_AMOUNT} AS amount, {TOTA
 WHERE money IS NOT NULL GROUP BY class, term"""
 
 TOP_BORROWERS_BY_INDUSTRY = f"""
-SELECT industry, CAST(row_number() OVER (PARTITION BY industry ORDER BY principal DESC, user_id) AS INTEGER) AS position,
+SELECT industry,
+       CAST(row_number() OVER (PARTITION BY industry ORDER BY principal DESC, user_id) AS INTEGER) AS position,
        user_id, n_loans, principal
 FROM (
     SELECT industry, user_id, count(*) AS n_loans, round({precise_sum(_AMOUNT)}, 2) AS principal
@@ -94,3 +95,46 @@ SELECT column_name, value, count(*) FILTER (is_record) AS n_records, count(*) FI
 FROM (SELECT *, true AS is_record FROM {stacked("loan_records", CATEGORIES)}
       UNION ALL SELECT *, false FROM {stacked("loan_applications", CATEGORIES)})
 GROUP BY column_name, value"""
+
+DEFAULT_RATE_BY_VINTAGE = f"""
+SELECT CASE WHEN regexp_full_match(issue_date, '(19|20)[0-9][0-9][-/](0[1-9]|1[0-2])([-/][0-9][0-9])?')
+            THEN make_date(CAST(issue_date[1:4] AS INTEGER), CAST(issue_date[6:7] AS INTEGER), 1) END AS vintage,
+       count(*) AS n, count({LABEL}) AS n_labelled, count(*) FILTER ({LABEL} = 1) AS n_default,
+       n_default / nullif(n_labelled, 0) AS default_rate
+FROM loan_records GROUP BY 1"""
+
+APPLICATION_MEASURE_DRIFT = f"""
+WITH numbers AS (
+    SELECT column_name, {number("value")} AS x, count(*) FILTER (is_record) AS r, count(*) FILTER (NOT is_record) AS a
+    FROM (SELECT *, true AS is_record FROM {stacked("loan_records", MEASURES)}
+          UNION ALL SELECT *, false FROM {stacked("loan_applications", MEASURES)})
+    WHERE x IS NOT NULL GROUP BY 1, 2),
+running AS (
+    SELECT *, sum(r) OVER so_far AS r_so_far, sum(a) OVER so_far AS a_so_far,
+           nullif(sum(r) OVER whole, 0) AS all_r, nullif(sum(a) OVER whole, 0) AS all_a
+    FROM numbers WINDOW whole AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY x)),
+bands AS (
+    SELECT column_name, sum(r) AS band_r, sum(a) AS band_a, max(abs(r_so_far / all_r - a_so_far / all_a)) AS gap,
+           greatest(sum(r) / max(all_r), 0.0001) AS before, greatest(sum(a) / max(all_a), 0.0001) AS after
+    FROM running GROUP BY column_name, least((r_so_far - r) * 10 // all_r, 9))
+SELECT column_name, CAST(coalesce(sum(band_r), 0) AS BIGINT) AS n_records,
+       CAST(coalesce(sum(band_a), 0) AS BIGINT) AS n_applications, max(gap) AS ks,
+       sum((after - before) * ln(after / before)) FILTER (gap IS NOT NULL) AS psi
+FROM {_names(MEASURES)} LEFT JOIN bands USING (column_name) GROUP BY column_name"""
+
+_CONTENT = [f'"{name}"' for name in LOAN_COLUMNS if name != "loan_id"]
+
+REPEATED_APPLICATIONS = f"""
+SELECT loan_id, min(loan_id) OVER copies AS first_loan_id, count(*) OVER copies AS n_copies
+FROM loan_applications WINDOW copies AS (PARTITION BY {", ".join(_CONTENT[:-1])})
+QUALIFY loan_id <> first_loan_id"""
+
+_CONFLICTS = [
+    f"""SELECT '{name[1:-1]}' AS column_name, count(*) AS n_repeated, count(*) FILTER (n_values > 1) AS n_conflicting
+FROM (SELECT count(DISTINCT [{name}]) AS n_values FROM repeated GROUP BY loan_id)"""
+    for name in _CONTENT
+]
+
+REEXPORTED_LOAN_CONFLICTS = f"""
+WITH repeated AS (SELECT * FROM loan_records WHERE loan_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY loan_id) > 1)
+{" UNION ALL ".join(_CONFLICTS)}"""

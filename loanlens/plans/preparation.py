@@ -47,7 +47,8 @@ def correlate_features(loans: DataFrame) -> DataFrame:
         moments = ClassMoments.of(as_vectors(encode_labelled(loans, FeatureEncoder.fit(loans))))
         correlations = [None if math.isnan(value) else value for value in moments.correlation()]
         rows = zip(FEATURES, moments.mean(), moments.deviation(), correlations, strict=True)
-    return small_frame(loans.sparkSession, rows, "feature string, mean_value double, std_value double, correlation double")
+    schema = "feature string, mean_value double, std_value double, correlation double"
+    return small_frame(loans.sparkSession, rows, schema)
 
 
 def category_index_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ _RANK_JOINS = " ".join(
 
 def _feature(name: str) -> str:
     if name in CATEGORIES:
-        return f"CAST(coalesce(r_{name}.category_index, (SELECT count(*) FROM ranks WHERE column_name = '{name}')) AS DOUBLE)"
+        n_ranked = f"(SELECT count(*) FROM ranks WHERE column_name = '{name}')"
+        return f"CAST(coalesce(r_{name}.category_index, {n_ranked}) AS DOUBLE)"
     return f"""coalesce(t."{name}", (SELECT mode_value FROM modes WHERE feature = '{name}'))"""
 
 

@@ -109,7 +109,12 @@ class Report:
 
 
 BATCH = (
-    Report("industry_counts", _ranked_industries, lambda rows, path: write_lines(rows, count_line("industry"), path), "sum(n)"),
+    Report(
+        "industry_counts",
+        _ranked_industries,
+        lambda rows, path: write_lines(rows, count_line("industry"), path),
+        "sum(n)",
+    ),
     Report("employer_share", _ranked_employer_types, lambda rows, path: write_csv(rows.drop("n"), path), "sum(n)"),
     Report(
         "amount_histogram",
@@ -122,7 +127,8 @@ BATCH = (
 )
 
 _BATCH_COLUMNS = (
-    "user_id", "total_loan", "year_of_loan", "monthly_payment", "employer_type", "industry", "work_year", "censor_status"
+    "user_id", "total_loan", "year_of_loan", "monthly_payment", "employer_type", "industry", "work_year",
+    "censor_status",
 )
 _RECEIPT = "_FINISHED.json"
 
@@ -170,7 +176,7 @@ def _write_report(loans: DataFrame, input_path: str, output_path: str, report: R
     return receipt
 
 
-def _on_loan_records(job: Callable[[SparkSession, str, str], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+def _on_loan_records(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(spark, table_path(data_dir, "loan_records"), scratch_path(spark, job.__name__))
 
 

@@ -37,7 +37,8 @@ WITH loans AS (
     FROM loan_records)
 SELECT 'industry_counts' AS report, (SELECT count(*) FROM (SELECT DISTINCT industry FROM loans)) AS n_written,
        count(*) AS n_used FROM loans
-UNION ALL SELECT 'employer_share', (SELECT count(*) FROM (SELECT DISTINCT employer_type FROM loans)), count(*) FROM loans
+UNION ALL SELECT 'employer_share', (SELECT count(*) FROM (SELECT DISTINCT employer_type FROM loans)), count(*)
+          FROM loans
 UNION ALL SELECT 'amount_histogram', count(DISTINCT lo), count(lo) FROM loans
 UNION ALL SELECT 'interest_payable', count(*), count(money) FROM loans
 UNION ALL SELECT 'long_tenure', count(*), count(*) FROM loans WHERE tenure > 5"""

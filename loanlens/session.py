@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column costs several calls into the JVM, which adds up over wide tables.
+_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     name: str = "loanlens", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the running session or start one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -69,13 +69,14 @@ def follow_daily_default_rate(
         F.count_if(in_time & F.col("label").isNotNull()).alias("n_labelled"),
         F.count_if(in_time & (F.col("label") == 1)).alias("n_default"),
     )
-    return keep_table_current(days.withColumn("default_rate", ratio("n_default", "n_labelled")), ["day"], output_path, pace)
+    rates = days.withColumn("default_rate", ratio("n_default", "n_labelled"))
+    return keep_table_current(rates, ["day"], output_path, pace)
 
 
 def follow_weekly_employer_share(
     spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace(), delay_hours: int = ALLOWED_DELAY_HOURS
 ) -> StoredStream:
-    """Keep the shares of employer types in seven-day windows that start at every midnight; late messages are left out."""
+    """Keep the shares of employer types in seven-day windows that start at every midnight, without late messages."""
     messages = stream_table(spark, feed_path, FEED_SCHEMA, pace).where(~_is_late(delay_hours))
     distinct = first_deliveries(messages.select("message_id", "recorded_at", "employer_type"))
     counts = count_by(distinct, F.window("recorded_at", "7 days", "1 day"), "employer_type")
@@ -84,7 +85,7 @@ def follow_weekly_employer_share(
     return stream.shown_as(lambda table: with_share(table, within=["window_start"]))
 
 
-def _over_whole_feed(job: Callable[[SparkSession, str, str], StoredStream], spark: SparkSession, data_dir: str) -> DataFrame:
+def _over_whole_feed(job: Callable[..., StoredStream], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(spark, table_path(data_dir, "loan_feed"), scratch_path(spark, job.__name__)).finish()
 
 

@@ -36,4 +36,5 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_industry_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked word counts after streaming the whole industry export."""
-    return follow_token_counts(spark, table_path(data_dir, "industry_lines"), scratch_path(spark, "token-stream")).finish()
+    stream = follow_token_counts(spark, table_path(data_dir, "industry_lines"), scratch_path(spark, "token-stream"))
+    return stream.finish()

@@ -66,7 +66,8 @@ class RefreshedModel:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._anchors = VersionedFolder(spark, filesystem.join(path, "anchor"))
-        self._ledger = UpsertTable(spark, filesystem.join(path, "updates"), ["loan_id"], StructType.fromDDL(_ROW_SCHEMA))
+        schema = StructType.fromDDL(_ROW_SCHEMA)
+        self._ledger = UpsertTable(spark, filesystem.join(path, "updates"), ["loan_id"], schema)
 
     def train_once(self, export_path: str) -> None:
         """Train the anchor on the export, unless an earlier start has."""

@@ -76,7 +76,8 @@ class Problem:
 
     def __post_init__(self):
         y = self.labels
-        self.weights = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum()) if self.balanced else np.full(len(y), 1 / len(y))
+        equal_classes = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+        self.weights = equal_classes if self.balanced else np.full(len(y), 1 / len(y))
         self.means = self.weights @ self.features
         spread = np.sqrt(self.weights @ (self.features - self.means) ** 2)
         self.deviations = np.where(np.ptp(self.features, axis=0) > 0, spread, 0)

@@ -6,14 +6,26 @@ from loanlens import settings
 from loanlens.session import build_session
 from tests import odd_tables
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files rather than into rows.
+QUICK_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "spark.sql.streaming.checkpointFileManagerClass":
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone other than UTC, so that any dependence on the zone shows."""
     session = build_session(
         "loanlens-tests",
-        "local[*]",
+        "local[4]",
         {
+            **QUICK_JOBS,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",

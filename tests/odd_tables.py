@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from loanlens.schema import FEED_SCHEMA, LINE_SCHEMA, LOAN_COLUMNS, LOAN_SCHEMA, SCORE_SCHEMA
 
 ODD_NUMBERS = [
-    None, "", " ", "\t", "n/a", "NaN", "Infinity", "-inf", "1e999", "12,000.00", "１２", "0x10", "1f", "2d", "1_0", "--1",
-    "1e", ".", "+", "1 2", "\x001", "3\u00a0", " 3 ", "\v3\f", "3\n", "+3", "03", "3.", ".5", "-0", "-0.0", "3E0", "30e-1",
+    None, "", " ", "\t", "n/a", "NaN", "Infinity", "-inf", "1e999", "12,000.00", "１２", "0x10", "1f", "2d", "1_0",
+    "--1", "1e", ".", "+", "1 2", "\x001", "3\u00a0",
+    " 3 ", "\v3\f", "3\n", "+3", "03", "3.", ".5", "-0", "-0.0", "3E0", "30e-1",
 ]
 ODD_AMOUNTS = ["-0.5", "-1000", "-1000.01", "999.99", "1000", "0", "2.5e4"]
 ODD_TEXT = [
@@ -27,6 +28,7 @@ WORK_YEARS = [
     "10 years", "25+ years", "3-7 years", "-8", "6年", "１０年", "2147483647", "2147483648", "0000000000009",
 ]
 OUTCOMES = {0: ["0"] * 12 + ["0.0", " 0", "-0", None, "2"], 1: ["1"] * 12 + ["1.0", " 1", "1e0", "yes", "-1"]}
+TITLE_WORDS = ["car", "Car", "合并", "a\u3000b", "x\vy"]
 INDUSTRIES = ["金融业"] * 5 + ["real estate"] * 3 + ["farming"] * 2 + [None] * 2
 
 START = datetime(2024, 3, 5)
@@ -51,7 +53,7 @@ def loan(rng: random.Random, loan_id: int | None) -> dict:
         industry=rng.choice(INDUSTRIES),
         work_year=rng.choice(WORK_YEARS),
         issue_date=rng.choice(["2021-03-01", "2021-04-01", "2022/11/01", "2022-12", "2021-13-01", "soon", None]),
-        title=" ".join(rng.choice(["car", "Car", "合并", "a\u3000b", "x\vy", f"w{rng.randrange(500)}"]) for _ in range(3)),
+        title=" ".join(rng.choice([*TITLE_WORDS, f"w{rng.randrange(500)}"]) for _ in range(3)),
         is_default=rng.choice(OUTCOMES[int(rng.random() < risk)]),
     )
     row["class"] = rng.choice("AABBBCD")
@@ -85,7 +87,8 @@ def csv_lines(rng: random.Random) -> list[dict]:
     header, good = ",".join(LOAN_COLUMNS), csv_line(loan(rng, 1) | dict.fromkeys(LOAN_COLUMNS[6:], "x"))
     lines = [csv_line(loan(rng, index), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for index in range(200)]
     lines += [
-        header, "\ufeff" + header, '\ufeff"loan_id",b,total_loan', '"a","b","total_loan"', "a,b, total_loan", "", "   ", "\t",
+        header, "\ufeff" + header, '\ufeff"loan_id",b,total_loan', '"a","b","total_loan"', "a,b, total_loan",
+        "", "   ", "\t",
         ",", "," * 42, "," * 43, '""' + "," * 42, good + ",", good[:-2], good.replace(",", ";"), good + '"', '"' + good,
         '1,"9,000,012,345",2500', '1,2,"3500"', '1,2,"3""5"', '1,2,4500,"open', '1,2,5500,a"b', '1,2,6500,"a" ', "1,2",
         '1,2,7500,"' + '""x,' * 30000 + '"', "1,2,8500" + ',"a"' * 30000, "1,2,1e15", "1,2,-1", '1,"a\\",9500',
@@ -97,11 +100,13 @@ def csv_lines(rng: random.Random) -> list[dict]:
 
 
 def feed(rng: random.Random) -> list[dict]:
-    delays = [timedelta(0), timedelta(hours=72), timedelta(hours=72, microseconds=1), timedelta(days=20), -timedelta(hours=1)]
+    allowed = timedelta(hours=72)
+    delays = [timedelta(0), allowed, allowed + timedelta(microseconds=1), timedelta(days=20), -timedelta(hours=1)]
     messages = []
     for message_id in range(-5, 400):
         made = START + timedelta(hours=rng.randrange(0, 240, 2), microseconds=rng.choice([0, 0, -1]))
-        loan_id = rng.choice([11, 11, 21, None, rng.randrange(-60, 60), rng.randrange(5000, 5100), rng.choice([2**62, -(2**63)])])
+        scattered = [rng.randrange(-60, 60), rng.randrange(5000, 5100), rng.choice([2**62, -(2**63)])]
+        loan_id = rng.choice([11, 11, 21, None, *scattered])
         times = {"recorded_at": None if rng.random() < 0.1 else made, "received_at": made + rng.choice(delays)}
         messages.append({"message_id": message_id, **times, **loan(rng, loan_id)})
     messages += rng.choices(messages, k=40) + [messages[30]] * 220
@@ -124,10 +129,13 @@ def scores(rng: random.Random) -> list[dict]:
         )
         if rng.random() < 0.08:
             score = rng.choice([None, math.nan, math.inf, -0.1, 1.01, 0.0, -0.0, 1.0])
-        moment = rng.choice([None, datetime(2023, 1, 31, 23, 59, 59), datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30)])
+        moment = rng.choice(
+            [None, datetime(2023, 1, 31, 23, 59, 59), datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30)]
+        )
         rows.append(
             {
-                "loan_id": index % 900, "model_name": model, "scored_at": moment, "industry": rng.choice([None, "", "a", "a "]),
+                "loan_id": index % 900, "model_name": model, "scored_at": moment,
+                "industry": rng.choice([None, "", "a", "a "]),
                 "score": score, "is_default": rng.choice([None, -1]) if rng.random() < 0.04 else outcome,
             }
         )
@@ -138,13 +146,19 @@ def build() -> dict[str, pa.Table]:
     rng = random.Random(20240305)
     loans = to_arrow_schema(LOAN_SCHEMA)
     words = [text or "" for text in ODD_TEXT] + ["金融业"] * 20 + ["real estate", " a\ta\fa ", "x\vy", "\ufeffindustry"]
-    applications = [loan(rng, index) | ({"class": "Z", "industry": "new"} if index % 3 == 0 else {}) for index in range(150)]
+    unseen = {"class": "Z", "industry": "new"}
+    applications = [loan(rng, index) | (unseen if index % 3 == 0 else {}) for index in range(150)]
+    # A third of the applications are one request handed in again and again; two differ only in where their null is.
+    applications += [applications[5] | {"loan_id": 200 + index} for index in range(75)]
+    applications += [applications[8] | {"loan_id": 300}, applications[8] | {"loan_id": -1}]
+    applications += [applications[9] | {"loan_id": 301, "f4": None, "f5": "1"}]
+    applications += [applications[9] | {"loan_id": 302, "f4": "1", "f5": None}]
     return {
         "loan_records": pa.Table.from_pylist(records(rng), loans),
         "loan_applications": pa.Table.from_pylist(applications, loans).drop_columns("is_default"),
         "loan_csv_lines": pa.Table.from_pylist(csv_lines(rng), to_arrow_schema(LINE_SCHEMA)),
         "industry_lines": pa.table(
-            {"line_id": range(400), "line": [rng.choice([*words, f"rare{index}", f"rare{index}"]) for index in range(400)]}
+            {"line_id": range(400), "line": [rng.choice([*words, *[f"rare{index}"] * 2]) for index in range(400)]}
         ),
         "loan_feed": pa.Table.from_pylist(feed(rng), to_arrow_schema(FEED_SCHEMA)),
         "backtest_scores": pa.Table.from_pylist(scores(rng), to_arrow_schema(SCORE_SCHEMA)),

@@ -17,7 +17,9 @@ from loanlens.functions.text import tokens
 from loanlens.sources.workspace import small_frame
 from tests.brute_force import read_number
 
-generated = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True, database=None)
+generated = settings(
+    max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True, database=None
+)
 
 
 def evaluate(spark, expression, texts):
@@ -89,7 +91,8 @@ def test_tokens_split_on_five_characters_only(spark):
 
 
 def fields_of(spark, lines):
-    split = small_frame(spark, [(line,) for line in lines], "line string").select(split_fields(F.col("line")).alias("f"))
+    frame = small_frame(spark, [(line,) for line in lines], "line string")
+    split = frame.select(split_fields(F.col("line")).alias("f"))
     return [row[0] for row in split.select(F.transform("f", field_text)).collect()]
 
 
@@ -104,11 +107,14 @@ def test_quoted_fields_keep_commas_and_quotes(spark):
 def test_lines_split_like_a_strict_csv_reader(spark, lines):
     field = '(?:"(?:[^"]|"")*"|[^",]*)'
     expected = [
-        [value or None for value in next(csv.reader([line])) or [""]] if re.fullmatch(f"{field}(?:,{field})*", line) else None
+        [value or None for value in next(csv.reader([line])) or [""]]
+        if re.fullmatch(f"{field}(?:,{field})*", line)
+        else None
         for line in lines
     ]
     assert fields_of(spark, lines) == expected
 
 
 def test_a_lone_csv_field_is_never_a_blank_line(spark):
-    assert evaluate(spark, csv_field(F.col("x")), [None, "", " a ", 'a"b', "a,b"]) == ['""', '""', " a ", '"a""b"', '"a,b"']
+    fields = evaluate(spark, csv_field(F.col("x")), [None, "", " a ", 'a"b', "a,b"])
+    assert fields == ['""', '""', " a ", '"a""b"', '"a,b"']

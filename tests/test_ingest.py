@@ -53,7 +53,8 @@ def test_the_audit_reads_text_files(spark, files):
     verdicts = Counter()
     for row in ingest.audit_csv(spark, files).collect():
         verdicts[row.verdict] += row.n
-    assert verdicts == {"record": 4, "header": 3, "blank": 1, "bad_quotes": 1, "too_few_fields": 1, "too_many_fields": 1}
+    damaged = {"blank": 1, "bad_quotes": 1, "too_few_fields": 1, "too_many_fields": 1}
+    assert verdicts == {"record": 4, "header": 3, **damaged}
 
 
 def test_a_column_export_has_one_csv_line_per_record(spark, files, out):

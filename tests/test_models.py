@@ -11,8 +11,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from loanlens.model.features import FeatureEncoder
-from loanlens.model.logistic import Penalty
+from loanlens.model.logistic import LinearModel, Penalty
 from loanlens.model.newton import fit_arrays
+from loanlens.model.reasons import risk_reasons
 from loanlens.model.training import DefaultModel
 from loanlens.plans import models, preparation
 from loanlens.schema import CATEGORIES, FEATURE_SOURCES, FEATURES
@@ -117,7 +118,8 @@ def test_holdout_predictions_and_their_assessment(spark, data_dir):
     rows = predictions.toPandas()
     scores = problem.predict(problem.features)
     assert set(rows.threshold) == {metrics.threshold}
-    assert brute_force.f1(scores, problem.labels, metrics.threshold) > brute_force.best_f1(scores, problem.labels) - 0.005
+    reached = brute_force.f1(scores, problem.labels, metrics.threshold)
+    assert reached > brute_force.best_f1(scores, problem.labels) - 0.005
     assert (rows.prediction == (rows.probability >= rows.threshold)).all()
     assert metrics.tp == ((rows.label == 1) & (rows.prediction == 1)).sum()
     assert metrics.accuracy == pytest.approx((rows.label == rows.prediction).mean())
@@ -129,9 +131,11 @@ def test_held_out_rows_do_not_reach_the_model(spark, odd_dir, tmp_path):
     rows = rows_of(odd_dir)
     for row in split_holdout(rows)[1]:
         row["is_default"] = "1"
-    pq.write_table(pa.Table.from_pylist(rows, read_table(odd_dir, "loan_records").schema), tmp_path / "loan_records.parquet")
+    schema = read_table(odd_dir, "loan_records").schema
+    pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "loan_records.parquet")
     original, changed = [
-        np.sort(models.default_model_holdout(spark, folder).toPandas().probability) for folder in (odd_dir, str(tmp_path))
+        np.sort(models.default_model_holdout(spark, folder).toPandas().probability)
+        for folder in (odd_dir, str(tmp_path))
     ]
     assert changed == pytest.approx(original, abs=1e-6)
 
@@ -139,12 +143,14 @@ def test_held_out_rows_do_not_reach_the_model(spark, odd_dir, tmp_path):
 def test_applications_are_scored_from_the_saved_model(spark, data_dir, tmp_path):
     model_path, applications = str(tmp_path / "model"), rows_of(data_dir, "loan_applications")
     trained = models.train_and_save(spark, table_path(data_dir, "loan_records"), model_path)
-    scored = models.score_applications(spark, model_path, table_path(data_dir, "loan_applications"), str(tmp_path / "out"))
+    source = table_path(data_dir, "loan_applications")
+    scored = models.score_applications(spark, model_path, source, str(tmp_path / "out"))
     assert_same_rows(scored, trained.score(loan_applications(spark, data_dir)))
 
     problem, encode = brute_force.fit(rows_of(data_dir))
     got = dict(scored.select("loan_id", "probability").collect())
-    assert [got[row["loan_id"]] for row in applications] == pytest.approx(problem.predict(encode(applications)), abs=2e-3)
+    expected = problem.predict(encode(applications))
+    assert [got[row["loan_id"]] for row in applications] == pytest.approx(expected, abs=2e-3)
 
 
 def test_loading_needs_a_saved_model(spark, tmp_path):
@@ -166,6 +172,30 @@ def test_exposure_by_industry(spark, odd_dir):
         assert row.mean_probability == pytest.approx(probability.mean(), abs=1e-3)
 
 
+def test_risk_reasons_are_the_largest_effects_beside_the_average_good_loan(spark, odd_dir):
+    problem, encode = brute_force.fit(rows_of(odd_dir))
+    applications, got = rows_of(odd_dir, "loan_applications"), defaultdict(list)
+    for row in models.application_risk_reasons(spark, odd_dir).orderBy("position").collect():
+        got[row.loan_id].append(row)
+    features = encode(applications)
+    effects = (features - problem.features[problem.labels == 0].mean(axis=0)) * problem.coefficients
+    assert len(got) > 20
+    for application, probability, own in zip(applications, problem.predict(features), effects):
+        reasons = got[application["loan_id"]]
+        assert bool(reasons) == (probability >= 0.5)
+        assert [row.position for row in reasons] == [1, 2, 3][: len(reasons)]
+        if reasons:
+            found = [row.effect for row in reasons]
+            assert found == pytest.approx([own[FEATURES.index(row.feature)] for row in reasons], abs=5e-3)
+            assert [*found, 0, 0][:3] == pytest.approx(np.sort(own.clip(0))[:-4:-1], abs=5e-3)
+
+
+def test_a_model_without_features_gives_no_reasons(spark):
+    rows = spark.range(3).selectExpr("id AS loan_id", *[f"1D AS {name}" for name in FEATURES])
+    zeros = [0.0] * len(FEATURES)
+    assert risk_reasons(rows, LinearModel(0.0, zeros, zeros, [math.log(2)]), zeros).count() == 0
+
+
 def test_regularization_path(spark, data_dir):
     base, _ = brute_force.fit(rows_of(data_dir))
     path = models.regularization_path(spark, data_dir).collect()
@@ -201,7 +231,8 @@ def test_balancing_strategies(spark, sample_dir):
     for strategy in ("weights", "none"):
         problem, encode = brute_force.fit(train, balanced=strategy == "weights")
         scores = problem.predict(encode(test))
-        expected = (brute_force.auc(scores, outcomes), ((scores >= 0.5) == outcomes).mean(), (scores >= 0.5)[outcomes == 1].mean())
+        flagged = scores >= 0.5
+        expected = (brute_force.auc(scores, outcomes), (flagged == outcomes).mean(), flagged[outcomes == 1].mean())
         assert got[strategy][1:3] == (len(problem.labels), len(test))
         assert got[strategy][3:] == pytest.approx(expected, abs=5e-3)
     defaults = problem.labels.sum()
@@ -251,7 +282,8 @@ def test_indicators_match_a_fit_with_all_of_them(spark, data_dir):
         return np.hstack([np.delete(features, places, axis=1), *indicators])
 
     problem = Problem(expand(training), labels(known)).solve()
-    assert_same_predictions(models.default_model_one_hot(spark, data_dir), test, problem.predict(expand(encode(test))), 5e-3)
+    expected = problem.predict(expand(encode(test)))
+    assert_same_predictions(models.default_model_one_hot(spark, data_dir), test, expected, 5e-3)
 
 
 def test_boosted_trees_beat_the_interest_rate_and_the_linear_model(spark, sample_dir):
@@ -266,7 +298,9 @@ def test_boosted_trees_beat_the_interest_rate_and_the_linear_model(spark, sample
 
 def test_constant_features_give_a_constant_model(spark, tmp_path):
     template = odd_tables.build()["loan_records"]
-    rows = [dict.fromkeys(template.column_names[2:], "7") | {"is_default": str(int(index % 4 == 0))} for index in range(40)]
+    constant = dict.fromkeys(template.column_names[2:], "7")
+    rows = [constant | {"is_default": str(int(index % 4 == 0))} for index in range(40)]
     pq.write_table(pa.Table.from_pylist(rows, template.schema), tmp_path / "loan_records.parquet")
     for row in models.default_model_training(spark, str(tmp_path)).collect():
-        assert (row.objective, row.auc, row.best_f1, row.best_threshold) == pytest.approx((math.log(2), 0.5, 2 / 3, 0.5))
+        measures = (row.objective, row.auc, row.best_f1, row.best_threshold)
+        assert measures == pytest.approx((math.log(2), 0.5, 2 / 3, 0.5))

@@ -82,7 +82,9 @@ def test_a_large_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(look_up(skewed, table, ["key"], how), join_on(skewed, table, ["key"], how))
 
 
-def test_a_lookup_broadcasts_only_what_it_has_measured_and_otherwise_spreads_hot_keys(spark, skewed, as_if_large, configure):
+def test_a_lookup_broadcasts_only_what_it_has_measured_and_otherwise_spreads_hot_keys(
+    spark, skewed, as_if_large, configure
+):
     configure({"spark.sql.shuffle.partitions": 24})
     table = materialize(spark.range(50).select(F.col("id").alias("key"), F.lit("x" * 100).alias("name")))
     configure({settings.BROADCAST_BYTES.key: 10_000})
@@ -105,12 +107,14 @@ def test_equal_f1_goes_to_the_greatest_threshold(spark, as_if_large):
 
 
 def test_the_auc_holds_for_more_pairs_than_a_long_can_count(spark):
-    counts = small_frame(spark, [(0.9, 3 * 10**12, 10**12), (0.1, 10**12, 3 * 10**12)], "score double, n_default long, n_good long")
+    rows = [(0.9, 3 * 10**12, 10**12), (0.1, 10**12, 3 * 10**12)]
+    counts = small_frame(spark, rows, "score double, n_default long, n_good long")
     assert Curve(counts).auc().first().auc == pytest.approx(0.75)
 
 
 def test_an_undersample_is_balanced_and_drawn_from_the_input(spark, odd_dir):
-    labelled = Counter(sampling.labelled_rows(loan_records(spark, odd_dir)).select("loan_id", "user_id", "label").collect())
+    rows = sampling.labelled_rows(loan_records(spark, odd_dir)).select("loan_id", "user_id", "label")
+    labelled = Counter(rows.collect())
     sample = Counter(preparation.balanced_undersample(spark, odd_dir).collect())
     defaults = Counter({row: n for row, n in labelled.items() if row.label == 1})
     assert defaults <= sample <= labelled
@@ -123,7 +127,8 @@ def test_an_undersample_ignores_layout_and_thins_a_huge_group_of_copies(spark):
         F.when(F.col("id") % 2 == 0, F.col("id")).alias("loan_id"), (F.col("id") % 10 == 0).cast("int").alias("label")
     )
     sample = Counter(sampling.undersample(rows, 7).collect())
-    assert sample == Counter(sampling.undersample(rows.repartition(5).sortWithinPartitions(F.desc("loan_id")), 7).collect())
+    rearranged = rows.repartition(5).sortWithinPartitions(F.desc("loan_id"))
+    assert sample == Counter(sampling.undersample(rearranged, 7).collect())
     assert sample[None, 0] == pytest.approx(150_000 / 9, rel=0.03)
 
 
@@ -148,7 +153,8 @@ def test_shares_scan_once_and_need_no_global_window(spark, sample_dir):
 
 
 def test_top_borrowers_are_cut_down_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(portfolio.top_borrowers_by_industry(spark, sample_dir)))
+    plan = physical_plan(portfolio.top_borrowers_by_industry(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_the_largest_defaults_need_no_full_sort(spark, sample_dir):

@@ -1,6 +1,7 @@
 """Streams fed in several batches, with a crash and a restart in between."""
 
 import itertools
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -51,7 +52,7 @@ def run_with_a_crash(start, table, folder: Path):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_restarted_stream_loses_and_repeats_nothing(spark, odd_dir, tmp_path, job, table, sql):
-    result = run_with_a_crash(lambda *arguments: job(spark, *arguments), read_table(odd_dir, table), tmp_path)
+    result = run_with_a_crash(partial(job, spark), read_table(odd_dir, table), tmp_path)
     expected = run_sql(sql, odd_dir)
     assert_same_rows(result.select(expected.column_names), expected)
     if job is feed.follow_current_loans:
@@ -60,7 +61,7 @@ def test_a_restarted_stream_loses_and_repeats_nothing(spark, odd_dir, tmp_path,
 
 def test_streamed_csv_lines_end_up_like_a_batch_load(spark, odd_dir, tmp_path):
     table = read_table(odd_dir, "loan_csv_lines")
-    streamed = RoutedLines(run_with_a_crash(lambda *arguments: lines.follow_csv_files(spark, *arguments), table, tmp_path))
+    streamed = RoutedLines(run_with_a_crash(partial(lines.follow_csv_files, spark), table, tmp_path))
     loaded = ingest.ingest_csv(spark, table_path(odd_dir, "loan_csv_lines"), str(tmp_path / "batch"))
     assert_matches_sql(streamed.tally(), results_sql.STREAM_CSV_INGEST, odd_dir)
     assert_same_rows(streamed.records, loaded.records)
@@ -109,9 +110,8 @@ def test_messages_are_scored_once_by_one_saved_model(spark, odd_dir, as_if_large
 def test_the_refreshed_model_is_nearly_the_model_of_the_merged_book(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     export, whole_feed = table_path(data_dir, "loan_records"), table_path(data_dir, "loan_feed")
-    described = run_with_a_crash(
-        lambda *arguments: models.follow_model_refresh(spark, export, *arguments), read_table(data_dir, "loan_feed"), tmp_path
-    ).collect()
+    follow = partial(models.follow_model_refresh, spark, export)
+    described = run_with_a_crash(follow, read_table(data_dir, "loan_feed"), tmp_path).collect()
     model = models.RefreshedModel(spark, str(tmp_path / "output")).current()
 
     book = labelled(maintenance.merge_feed(spark, export, whole_feed, str(tmp_path / "book")).toArrow().to_pylist())
