@@ -21,7 +21,7 @@ from loanlens.operators.joins import look_up, sampled_key_counts
 from loanlens.operators.ordering import with_row_number
 from loanlens.operators.profiling import for_every_name
 from loanlens.schema import CATEGORIES, FEATURE_SOURCES, FEATURES, MEASURES, NUMERIC_FEATURES, TENURE
-from loanlens.sources.workspace import materialize, small_frame
+from loanlens.sources.workspace import materialize
 
 NUMERIC_SOURCES = (*MEASURES, "work_year")
 
@@ -153,7 +153,7 @@ class FeatureEncoder:
         entries = self.dictionary.where(F.col("feature") == name).withColumnRenamed("value", name)
         if loans.isStreaming:
             # What was frequent in training is expected to be frequent in the stream, and so is null.
-            null = small_frame(loans.sparkSession, [(None, 2**62)], f"{name} string, n long")
+            null = entries.select(F.lit(None).cast("string").alias(name), F.max("n").alias("n"))
             key_counts = entries.select(name, "n").unionByName(null)
         else:
             key_counts = sampled_key_counts(loans, [name])

@@ -34,8 +34,9 @@ def current_versions(messages: DataFrame, columns: Sequence[str], *aggregates: C
 
 
 def rows_of_loans(rows: DataFrame, loans: DataFrame) -> DataFrame:
-    """The rows whose ``loan_id`` is among the stored, distinct ``loans``."""
-    return look_up(rows.where(F.col("loan_id").isNotNull()), loans.select("loan_id"), ["loan_id"], "left_semi")
+    """The ``rows``, which are read straight from files, whose ``loan_id`` is among the stored, distinct ``loans``."""
+    identified = rows.where(F.col("loan_id").isNotNull())
+    return look_up(identified, loans.select("loan_id"), ["loan_id"], "left_semi", from_files=True)
 
 
 def newer_versions(incoming: DataFrame, held: DataFrame) -> DataFrame:
@@ -63,9 +64,9 @@ def as_unversioned(export: DataFrame, columns: Sequence[str]) -> DataFrame:
 def signed_changes(incoming: DataFrame, ledger: UpsertTable, export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What stored ``incoming`` versions change, for keeping a sum over the loan book current.
 
-    ``ledger`` has the versions in force from earlier feeds and ``export`` is the book before any feed; both have
-    the columns of ``incoming``. Returns the versions that take effect, and the rows that enter the book with
-    ``sign`` 1 together with the rows that leave it with ``sign`` -1.
+    ``ledger`` has the versions in force from earlier feeds and ``export`` is the book before any feed, as it is
+    stored; both have the columns of ``incoming``. Returns the versions that take effect, and the rows that enter the
+    book with ``sign`` 1 together with the rows that leave it with ``sign`` -1.
     """
     if ledger.versions.latest() is None:
         entering, leaving = incoming, rows_of_loans(export, incoming)

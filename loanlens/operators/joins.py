@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from loanlens import settings
 from loanlens.sources.workspace import materialize
 
-# A table too large to broadcast is joined with this many of the most frequent keys split this many ways.
+# A table too large to broadcast is joined with this many of the most frequent keys split up. Between them, they
+# are split this many ways for every task of the shuffle.
 _HOT_KEYS = 512
-_SALTS = 512
+_SALTS_PER_TASK = 16
 _HOT_KEY_SAMPLE = 0.01
 
 
@@ -28,17 +29,27 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+    from_files: bool = False,
 ) -> DataFrame:
     """Join a table with one row per key onto ``rows`` (``left``, ``inner``, ``left_semi`` or ``left_anti``).
 
     The table is measured first, so it should be a stored one. If it is small it is broadcast and ``rows`` stay
     where they are. Otherwise both sides are shuffled, with the most frequent keys spread over many tasks.
     Those are taken from ``key_counts`` if it is given, as it must be for a stream, and else from a sample of ``rows``.
+
+    A retried task must send its rows where the first attempt did. Rows read straight ``from_files`` come in a fixed
+    order and are spread one by one. After a shuffle their order may change, so they are spread by input partition.
     """
     if measured_bytes(table) <= settings.BROADCAST_BYTES.read(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how, sampled_key_counts(rows, keys) if key_counts is None else key_counts)
+    hot_keys = _hot_keys(sampled_key_counts(rows, keys) if key_counts is None else key_counts, keys)
+    origin = F.monotonically_increasing_id() if from_files else F.spark_partition_id()
+    return _salted_join(rows, table, keys, how, hot_keys, origin)
 
 
 def sampled_key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,14 +70,24 @@ def _field_bytes(field: StructField) -> Column:
     return F.lit(16)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key_counts: DataFrame) -> DataFrame:
-    # The counts decide only where rows go. The hot keys are stored so that both sides see the same ones.
-    hottest = key_counts.orderBy(F.desc("n")).limit(_HOT_KEYS).select(*keys, F.lit(True).alias("_hot"))
-    hot = F.broadcast(materialize(hottest, "hot-keys"))
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys, each with a number of ``_salts`` in proportion to its rows.
+
+    The counts decide only where rows go. The result is stored, so that both sides of a join see the same one.
+    """
+    all_salts = _SALTS_PER_TASK * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = key_counts.orderBy(F.desc("n")).limit(_HOT_KEYS)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return materialize(hottest.select(*keys, F.ceil(share * all_salts).alias("_salts")), "hot-keys")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame, origin: Column
+) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on(side, F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    # Salting by input partition gives every retry of a task the same salts.
-    salt = F.when(F.col("_hot"), F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), _SALTS - 1).otherwise(0)))
-    salted_rows = join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_hot")
-    salted_table = join_on(table, hot, keys, "left").withColumn("_salt", every_salt).drop("_hot")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_rows = with_salt(rows, origin % salts)
+    salted_table = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")

@@ -54,7 +54,7 @@ def with_descending_rank(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater value in the numeric ``column``; rows come out in rank order.
 
     Each cut point is a block of its own. Any value frequent enough to matter is a cut point, and since its rows
-    share one rank they can be spread over as many tasks as they came from.
+    share one rank they can be cut into pieces of any size.
     """
     frame = materialize(frame, "ranked")
     position = -F.col(column)
@@ -68,9 +68,9 @@ def with_descending_rank(frame: DataFrame, column: str, name: str) -> DataFrame:
     # One row per block, so never more than twice _MAX_BLOCKS.
     summary = blocks.groupBy(BLOCK).agg(F.count("*").alias("_n"), (F.min(column) == F.max(column)).alias("_tied"))
     offsets = summary.select(BLOCK, "_tied", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    spread = blocks.join(F.broadcast(offsets), BLOCK).withColumn(
-        "_piece", F.when(F.col("_tied"), F.spark_partition_id()).otherwise(0)
-    )
+    # The stored rows come in a fixed order, so a retried task cuts the same pieces.
+    piece = F.floor(F.monotonically_increasing_id() / settings.ROWS_PER_BLOCK.read(frame.sparkSession))
+    spread = blocks.join(F.broadcast(offsets), BLOCK).withColumn("_piece", F.when(F.col("_tied"), piece).otherwise(0))
     rank = F.col("_before") + F.rank().over(Window.partitionBy(BLOCK, "_piece").orderBy(position))
     return spread.repartitionByRange(BLOCK, "_piece").select(*frame.columns, rank.alias(name))
 

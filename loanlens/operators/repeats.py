@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quote_name
-from loanlens.operators.corrections import rows_of_loans
-from loanlens.operators.counting import count_by
 from loanlens.operators.joins import look_up
 from loanlens.sources.workspace import materialize
 
@@ -22,22 +20,24 @@ def resubmissions(loans: DataFrame) -> DataFrame:
     digest = F.sha2(F.to_json(F.struct(*_content(loans))), 256).alias("digest")
     digests = materialize(loans.where(F.col("loan_id").isNotNull()).select("loan_id", digest), "digests")
     kinds = digests.groupBy("digest").agg(F.min("loan_id").alias("first_loan_id"), F.count("*").alias("n_copies"))
-    copies = look_up(digests, materialize(kinds.where(F.col("n_copies") > 1), "repeated"), ["digest"], "inner")
+    repeated = materialize(kinds.where(F.col("n_copies") > 1), "repeated")
+    copies = look_up(digests, repeated, ["digest"], "inner", from_files=True)
     return copies.where(F.col("loan_id") != F.col("first_loan_id")).drop("digest")
 
 
 def conflicting_exports(loans: DataFrame) -> DataFrame:
     """Per ``column_name``: the loans with several rows, and those whose rows disagree there, null being a value.
 
-    The repeated ids are found first from the id column alone, so the other loans' rows are never aggregated.
+    Each loan keeps the least and the greatest hash per column, which is of fixed size however many rows it has and
+    however long their texts are.
     """
-    ids = count_by(loans.where(F.col("loan_id").isNotNull()), "loan_id")
-    repeated = rows_of_loans(loans, materialize(ids.where(F.col("n") > 1).select("loan_id"), "repeated"))
-
-    # Comparing hashes keeps the aggregation buffer small and of fixed width, however long the texts are.
-    columns = _content(loans)
-    hashes = repeated.selectExpr("loan_id", *[f"xxhash64({name}, {name} IS NULL) AS {name}" for name in columns])
-    disputes = hashes.groupBy("loan_id").agg(*[F.expr(f"min({name}) < max({name}) AS {name}") for name in columns])
-    counts = disputes.selectExpr("count(*) AS n_repeated", *[f"count_if({name}) AS {name}" for name in columns])
+    columns, identified = _content(loans), loans.where(F.col("loan_id").isNotNull())
+    hashes = identified.selectExpr("loan_id", *[f"xxhash64({name}, {name} IS NULL) AS {name}" for name in columns])
+    disputes = hashes.groupBy("loan_id").agg(
+        F.count("*").alias("_rows"), *[F.expr(f"min({name}) < max({name}) AS {name}") for name in columns]
+    )
+    counts = disputes.selectExpr(
+        "count_if(_rows > 1) AS n_repeated", *[f"count_if({name}) AS {name}" for name in columns]
+    )
     stacked = counts.unpivot("n_repeated", None, "column_name", "n_conflicting")
     return stacked.select("column_name", "n_repeated", "n_conflicting")

@@ -64,7 +64,7 @@ def tuned_threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     thresholds = materialize(_curve(spark, data_dir).best_f1().select(*MODEL, "threshold"), "thresholds")
     scored = backtest_scores(spark, data_dir).where(F.col("score").between(0, 1)).select("loan_id", *MODEL, "score")
     prediction = flagged(F.col("score"), F.col("threshold"))
-    return look_up(scored, thresholds, MODEL).withColumn("prediction", prediction).drop("threshold")
+    return look_up(scored, thresholds, MODEL, from_files=True).withColumn("prediction", prediction).drop("threshold")
 
 
 def confusion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def merge_feed(spark: SparkSession, export_path: str, feed_path: str, book_path:
     held = rows_of_loans(book.select("loan_id", *VERSION_COLUMNS), incoming)
     accepted = materialize(newer_versions(incoming, held), "accepted")
     if is_new or not accepted.isEmpty():
-        kept = look_up(book, accepted.where(F.col("was_held")).select("loan_id"), ["loan_id"], "left_anti")
+        replaced = accepted.where(F.col("was_held")).select("loan_id")
+        kept = look_up(book, replaced, ["loan_id"], "left_anti", from_files=True)
         merged = accepted.withColumn("action", F.when(F.col("was_held"), "updated").otherwise("inserted"))
         with versions.commit() as folder:
             rows = kept.select(*_BOOK_COLUMNS).unionByName(merged.select(*_BOOK_COLUMNS))

@@ -40,9 +40,12 @@ def _ranked_employer_types(loans: DataFrame) -> DataFrame:
 
 def write_industry_counts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Count loans per industry into one file of ``industry<TAB>n`` lines, largest first."""
-    counts = _ranked_industries(read_loans(spark, input_path))
-    write_lines(counts, count_line("industry"), output_path)
-    return counts
+    filesystem.require_absent(spark, output_path)
+    # The lines cannot tell null from the empty string, so the counts are stored to be returned without a second scan.
+    counts = materialize(count_by(read_loans(spark, input_path), "industry"), "industry-counts")
+    ranked = largest_first(counts, "industry", single_file=True)
+    write_lines(ranked, count_line("industry"), output_path)
+    return ranked
 
 
 def write_token_ranking(spark: SparkSession, input_path: str, output_path: str, single_file: bool = True) -> DataFrame:

@@ -70,6 +70,11 @@ def test_ranks_are_exact_and_a_huge_tie_is_shared_among_tasks(skewed, as_if_larg
     assert largest_partition_share(ranked) < 0.35
 
 
+def test_a_huge_tie_is_shared_even_if_it_lies_in_one_file(skewed, as_if_large, configure):
+    configure({settings.ROWS_PER_BLOCK.key: 200, "spark.sql.shuffle.partitions": 12})
+    assert largest_partition_share(with_descending_rank(skewed.coalesce(1), "value", "rank")) < 0.2
+
+
 def test_row_numbers_follow_a_total_order(skewed, as_if_large):
     order = [F.desc("value"), F.asc("id")]
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1)
@@ -82,6 +87,15 @@ def test_a_large_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(look_up(skewed, table, ["key"], how), join_on(skewed, table, ["key"], how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_key_is_spread_even_if_it_lies_in_one_file(spark, skewed, as_if_large, configure, how):
+    configure({"spark.sql.shuffle.partitions": 24})
+    rows, table = materialize(skewed.coalesce(1)), small_frame(spark, [(None,), (3,), (4,)], "key long")
+    joined = look_up(rows, table, ["key"], how, from_files=True)
+    assert_same_rows(joined, join_on(rows, table, ["key"], how))
+    assert largest_partition_share(joined) < 0.15
+
+
 def test_a_lookup_broadcasts_only_what_it_has_measured_and_otherwise_spreads_hot_keys(
     spark, skewed, as_if_large, configure
 ):
