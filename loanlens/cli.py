@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import catalog
@@ -78,6 +79,13 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=kind, default=default, help=f"default: {default}")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanlens", description="Reports, default models and streams over loan data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -91,12 +99,13 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         shown = _PREVIEW_ROWS if name in _ALWAYS_SHOWN else 0
         command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="rows of the result to print")
+        command.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that the parsed options name, wait for it if it is a stream, and preview its result."""
-    arguments = dict(vars(options))
+    arguments = {name: value for name, value in vars(options).items() if name != "conf"}
     job, rows = JOBS[arguments.pop("job")], arguments.pop("show")
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
@@ -114,8 +123,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("loanlens").setLevel(logging.INFO)
-    spark = build_session(f"loanlens {options.job}")
+    spark = build_session(f"loanlens {options.job}", settings=dict(options.conf or ()))
     try:
         run(spark, options)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"loanlens: {error}") from error
+    except AnalysisException as error:
+        # A missing path or column is named in the first line; the rest is the query plan.
+        raise SystemExit(f"loanlens: {str(error).splitlines()[0]}") from error

@@ -33,3 +33,15 @@ def test_a_query_is_shown_and_written(spark, odd_dir, tmp_path, capsys):
 def test_an_unknown_query_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="no query named loan_records"):
         run(spark, "query", "loan_records", odd_dir)
+
+
+def test_a_missing_input_ends_the_program_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"\Aloanlens: \[PATH_NOT_FOUND\].*nothing\.csv.*\Z"):
+        cli.main(["employer-shares", str(tmp_path / "nothing.csv"), str(tmp_path / "out")])
+
+
+def test_spark_settings_are_given_as_key_and_value():
+    parse = cli.build_parser().parse_args
+    assert parse(["audit-csv", "in", "--conf", "a=b=c", "--conf", "d="]).conf == [("a", "b=c"), ("d", "")]
+    with pytest.raises(SystemExit):
+        parse(["audit-csv", "in", "--conf", "a"])
