@@ -65,6 +65,14 @@ def rank_categories(counts: DataFrame) -> DataFrame:
     return ranked.withColumn("category_index", F.col("category_index").cast("int"))
 
 
+def leading_values(counts: DataFrame, k: int) -> DataFrame:
+    """Each numeric feature's mode and each category's ``k`` most frequent values, numbered in ``position``."""
+    # Gaps are sorted last and dropped afterwards. Filtered out first, they would have Spark parse every single row.
+    is_gap = F.col("number").isNull() & F.col("value").isNull()
+    top = top_per_group(counts, ["feature"], [is_gap, F.desc("n"), F.asc("number"), F.asc("value")], k)
+    return top.where(~is_gap & (F.col("value").isNotNull() | (F.col("position") == 1)))
+
+
 def fit_modes(loans: DataFrame) -> dict[str, float]:
     """The mode of every numeric feature. Fails, naming the column, if one has no number at all."""
     return _require_modes({row.feature: row.mode_value for row in feature_modes(loans).collect()})
@@ -113,10 +121,7 @@ class FeatureEncoder:
     def from_counts(cls, counts: DataFrame, category_counts: DataFrame | None = None) -> "FeatureEncoder":
         """Learn from :func:`count_feature_values`. ``category_counts`` is a cheaper way to the category rows."""
         limit = settings.INLINE_CATEGORIES.read(counts.sparkSession)
-        present = counts.where(F.col("number").isNotNull() | F.col("value").isNotNull())
-        top = top_per_group(present, ["feature"], [F.desc("n"), F.asc("number"), F.asc("value")], limit + 1)
-        leaders = top.where(F.col("value").isNotNull() | (F.col("position") == 1)).collect()
-        leaders.sort(key=lambda row: row.position)
+        leaders = sorted(leading_values(counts, limit + 1).collect(), key=lambda row: row.position)
 
         modes = _require_modes({row.feature: row.number for row in leaders})
         values = {name: [row.value for row in leaders if row.feature == name] for name in CATEGORIES}

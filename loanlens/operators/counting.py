@@ -17,6 +17,16 @@ def count_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def group_present(frame: DataFrame, keys: Sequence[str], reading: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``keys`` and the parsed column ``reading``, leaving out the groups where that is null.
+
+    Those are told by their count. Spark would push a filter on the column itself down to the scan, and parse
+    every single row there.
+    """
+    groups = frame.groupBy(*keys, reading).agg(F.count(reading).alias("_present"), *aggregates)
+    return groups.where(F.col("_present") > 0).drop("_present")
+
+
 def with_share(counts: DataFrame, within: Sequence[str] = (), name: str = "fraction") -> DataFrame:
     """Add each row's ``n`` as a share of all ``n``, or of those with the same ``within`` columns.
 
@@ -45,9 +55,8 @@ def with_bin_end(counts: DataFrame, width: int = BIN_WIDTH, keys: Sequence[str]
 
 def histogram(frame: DataFrame, amount: Column, width: int = BIN_WIDTH, keys: Sequence[str] = ()) -> DataFrame:
     """Count amounts in the half-open bins ``[lo, hi)``. Missing amounts and empty bins are left out."""
-    amounts = frame.select(*keys, amount.alias("_amount"))
-    counts = count_by(amounts, *keys, bin_start(F.col("_amount"), width).alias("lo"))
-    return with_bin_end(counts.where(F.col("lo").isNotNull()), width, keys)
+    binned = frame.select(*keys, amount.alias("_amount")).withColumn("lo", bin_start(F.col("_amount"), width))
+    return with_bin_end(group_present(binned, keys, "lo", F.count("*").alias("n")), width, keys)
 
 
 def stack_columns(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

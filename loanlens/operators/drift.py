@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import number, ratio
-from loanlens.operators.counting import count_values
+from loanlens.operators.counting import count_values, group_present
 from loanlens.operators.ordering import running_totals
 from loanlens.operators.profiling import for_every_name
 from loanlens.schema import CATEGORIES, MEASURES
@@ -49,8 +49,8 @@ def measure_drift(
     ``psi`` above 0.1 and retrain above 0.25.
     """
     sums = [F.sum(side).alias(side) for side in _SIDES]
-    values = _count_both(records, applications, columns).groupBy("column_name", number("value").alias("number"))
-    totals = running_totals(values.agg(*sums).where(F.col("number").isNotNull()), ["column_name"], "number", _SIDES)
+    texts = _count_both(records, applications, columns).withColumn("number", number("value"))
+    totals = running_totals(group_present(texts, ["column_name"], "number", *sums), ["column_name"], "number", _SIDES)
 
     below = F.col("running_n_records") - F.col("n_records")
     band = F.least(F.call_function("div", below * bands, F.greatest("total_n_records", F.lit(1))), F.lit(bands - 1))

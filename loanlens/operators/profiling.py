@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.loans import label, tenure
 from loanlens.functions.numbers import number, precise_sum, ratio, reject_value, strict_number, why_missing
-from loanlens.operators.counting import count_values, stack_columns
+from loanlens.operators.counting import count_values, group_present, stack_columns
 from loanlens.operators.curves import Curve
 from loanlens.operators.sampling import labelled_rows
 from loanlens.schema import CATEGORIES, ID_COLUMNS, MEASURES, TENURE
@@ -68,12 +68,10 @@ def profile_columns(loans: DataFrame, columns: Sequence[str] = MEASURES) -> Data
 
 def column_auc(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The AUC of each column used alone as a score, over the labelled rows where it is a number."""
-    texts = count_values(labelled_rows(loans), columns, keys=["label"])
-    counts = texts.groupBy("column_name", number("value").alias("score")).agg(
-        F.sum(F.col("n") * F.col("label")).alias("n_default"),
-        F.sum(F.col("n") * (1 - F.col("label"))).alias("n_good"),
-    )
-    auc = Curve(counts.where(F.col("score").isNotNull()), ["column_name"]).auc()
+    texts = count_values(labelled_rows(loans), columns, keys=["label"]).withColumn("score", number("value"))
+    n_default = F.sum(F.col("n") * F.col("label")).alias("n_default")
+    n_good = F.sum(F.col("n") * (1 - F.col("label"))).alias("n_good")
+    auc = Curve(group_present(texts, ["column_name"], "score", n_default, n_good), ["column_name"]).auc()
     return for_every_name(auc, "column_name", columns, zero=["n_default", "n_good"])
 
 

@@ -97,7 +97,9 @@ def write_interest_ranking(spark: SparkSession, input_path: str, output_path: st
     """Write every priced loan with its rank by interest payable as Parquet, in rank order across the files."""
     filesystem.require_absent(spark, output_path)
     interest = lending.interest_per_loan(read_loans(spark, input_path), keep=["loan_id", "user_id"])
-    priced = interest.where(F.col("total_money").isNotNull())
+    # The one-element explode keeps the null filter above the arithmetic, so each amount is parsed once.
+    exploded = interest.withColumn("total_money", F.explode(F.array("total_money")))
+    priced = exploded.where(F.col("total_money").isNotNull())
     return publish_table(with_descending_rank(priced, "total_money", "money_rank"), output_path)
 
 

@@ -102,6 +102,13 @@ def test_a_missing_feature_column_is_named(spark, odd_dir):
         FeatureEncoder.fit(loan_records(spark, odd_dir).drop("f3"))
 
 
+def test_gaps_are_neither_a_mode_nor_a_ranked_value_however_many_they_are(spark, odd_dir):
+    is_kept = F.col("loan_id") == 21
+    gaps = {"f3": F.when(is_kept, "8"), "class": F.when(is_kept, "B"), "work_type": F.lit(None).cast("string")}
+    encoder = FeatureEncoder.fit(loan_records(spark, odd_dir).withColumns(gaps))
+    assert (encoder.modes["f3"], encoder.short_lists["class"], encoder.short_lists["work_type"]) == (8, ["B"], [])
+
+
 def test_one_class_has_no_correlations_and_no_weight(spark, odd_dir):
     loans = loan_records(spark, odd_dir).withColumn("is_default", F.lit("1"))
     assert preparation.correlate_features(loans).count() == 0

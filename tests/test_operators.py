@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens import settings
+from loanlens.model.features import count_feature_values, leading_values
 from loanlens.operators import lending, sampling
 from loanlens.operators.counting import count_by, with_share
 from loanlens.operators.curves import Curve
@@ -166,6 +167,14 @@ def test_shares_scan_once_and_need_no_global_window(spark, sample_dir):
     assert "Window" not in plan and "ReusedExchange" in plan
 
 
+def test_missing_values_are_dropped_after_counting_and_not_row_by_row(spark, sample_dir):
+    loans = loan_records(spark, sample_dir)
+    leaders = physical_plan(leading_values(count_feature_values(loans), 5))
+    assert re.search(r"WindowGroupLimit .*Partial", leaders)
+    for plan in (leaders, physical_plan(lending.amount_histogram(loans))):
+        assert plan.rindex("Filter ") < plan.index("Aggregate")
+
+
 def test_top_borrowers_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(portfolio.top_borrowers_by_industry(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
