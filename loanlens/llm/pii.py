@@ -19,12 +19,15 @@ from loanlens.llm.tasks import map_texts
 
 _SPAN_TYPE = "array<struct<kind string, start int, end int, is_base boolean>>"
 
-# The odds of a candidate before any vote. One labeler alone must be very reliable to overcome them.
+# The odds of a candidate before any vote. It takes two labelers to overcome them.
 _PRIOR_LOG_ODDS = np.log(0.08 / 0.92)
 
-# A labeler is presumed right this often. The presumption weighs as much as so many votes and a share of its own, so
-# that a corpus without any personal data cannot talk the labelers into its own view.
-_PRESUMED_ACCURACY, _PRESUMED_VOTES, _PRESUMED_SHARE = 0.85, 50, 3.0
+# A labeler is presumed right this often, which weighs as much as so many votes.
+_PRESUMED_ACCURACY, _PRESUMED_VOTES = 0.85, 50
+
+# In the final vote no labeler counts as worse than this, or a corpus of mere lookalikes would teach that nothing is
+# personal, and none as better, or it would decide alone.
+_ACCURACY_RANGE = (0.8, 0.91)
 
 # How strongly the classifier is drawn towards the label model, which then speaks for cases the corpus lacks.
 _PULL = 5.0
@@ -51,8 +54,10 @@ class SpanClassifier:
 
     @classmethod
     def from_counts(cls, features: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
-        accuracies, posteriors = estimate_accuracies(features[:, len(KINDS) : len(KINDS) + len(LABELERS)], counts)
-        label_model = np.concatenate([np.full(len(KINDS), _PRIOR_LOG_ODDS), _log_odds(accuracies), np.zeros(N_TRAITS)])
+        accuracies, _ = estimate_accuracies(features[:, len(KINDS) : len(KINDS) + len(LABELERS)], counts)
+        trust = _log_odds(accuracies.clip(*_ACCURACY_RANGE))
+        label_model = np.concatenate([np.full(len(KINDS), _PRIOR_LOG_ODDS), trust, np.zeros(N_TRAITS)])
+        posteriors = _probability(features @ label_model)
         # A pattern counts by the root of its frequency, so that a line copied a million times is not the whole lesson.
         return cls(accuracies, _fit_logistic(features, np.sqrt(counts), posteriors, label_model))
 
@@ -86,12 +91,11 @@ def span_list(spans: Column) -> Column:
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, passes: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and the probability that each row of votes is personal data (Dawid and Skene, 1979)."""
     cast = counts @ np.abs(votes)
-    presumed = _PRESUMED_VOTES + _PRESUMED_SHARE * cast
     accuracies = np.full(votes.shape[1], _PRESUMED_ACCURACY)
     for _ in range(passes):
         posteriors = _probability(_PRIOR_LOG_ODDS + votes @ _log_odds(accuracies))
         right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)
-        accuracies = (right + _PRESUMED_ACCURACY * presumed) / (cast + presumed)
+        accuracies = (right + _PRESUMED_ACCURACY * _PRESUMED_VOTES) / (cast + _PRESUMED_VOTES)
     return accuracies, _probability(_PRIOR_LOG_ODDS + votes @ _log_odds(accuracies))
 
 
