@@ -68,8 +68,8 @@ def parse_turns(text: Column) -> Column:
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
     """All text that the loss mask covers, unescaped and in order."""
-    masked = F.transform(loss_spans, lambda span: _unescape(text.substr(span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(masked, "")
+    masked = F.transform(loss_spans, lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
+    return F.array_join(F.transform(masked, lambda escaped: _unescape(escaped)), "")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -79,27 +79,24 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``loss_sha256`` describe the text under the mask. A hash cannot be taken in parts, so here alone the segments of a
     split conversation meet in one task.
     """
-
-    def digests(rows: DataFrame, parts: Column) -> DataFrame:
-        text = F.array_join(parts["text"], "")
-        masked = F.transform(parts, lambda part: text_under_loss(part["text"], part["loss_spans"]))
-        read = rows.select(
-            "conv_id", parse_turns(text).alias("turns"), F.array_join(masked, "").alias("loss"), F.length(text).alias("n")
-        )
-        lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-        return read.select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.col("n").cast("long").alias("formatted_chars"),
-        )
-
     part = F.struct("segment", "text", "loss_spans")
     whole = formatted.where(~F.col("is_split")).select("conv_id", F.array(part).alias("parts"))
     split = formatted.where("is_split").groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    return digests(whole.union(split), F.col("parts"))
+
+    text = F.array_join("parts.text", "")
+    loss = F.array_join(F.transform("parts", lambda part: text_under_loss(part["text"], part["loss_spans"])), "")
+    read = whole.union(split).select(
+        "conv_id", parse_turns(text).alias("turns"), loss.alias("loss"), F.length(text).alias("n_chars")
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("n_chars").cast("long").alias("formatted_chars"),
+    )
 
 
 def _escape(text: Column, escapes: tuple = _TEXT_ESCAPES) -> Column:
@@ -117,9 +114,9 @@ def _merge_adjacent(turns: Column) -> Column:
         last = F.try_element_at(blocks, F.lit(-1))
         texts = F.array(_escape(turn["text"]))
         longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], texts).alias("texts"))
-        return F.when(last["role"] == turn["role"], F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), longer)).otherwise(
-            F.array_append(blocks, F.struct(turn["role"].alias("role"), texts.alias("texts")))
-        )
+        continued = F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), longer)
+        opened = F.array_append(blocks, F.struct(turn["role"].alias("role"), texts.alias("texts")))
+        return F.when(last["role"] == turn["role"], continued).otherwise(opened)
 
     return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
 

@@ -69,7 +69,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def component_ids(links: DataFrame, ids: DataFrame) -> DataFrame:
-    """``node`` and ``component_id``, the smallest ``id`` in its component, from a stored table of ``node`` and ``id``."""
+    """``node`` and ``component_id``, the smallest ``id`` in its component. ``ids`` is stored and has every node."""
     members = ids.join(connected_components(links), "node", "left")
     members = materialize(members.select("node", "id", F.coalesce("parent", "node").alias("root")), "members")
     smallest = materialize(members.groupBy("root").agg(F.min("id").alias("component_id")), "smallest")

@@ -8,7 +8,6 @@ Rounding makes whole sequences of the fractions. The work depends on the capacit
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from math import ceil
 
 import numpy as np
 
@@ -54,9 +53,8 @@ def solve_fractional(demand: np.ndarray) -> dict[Configuration, float]:
             allowed = demand[length] * (1 - (phase + 1) / _PHASES)
             while (behind := uncovered[length] - allowed) > demand[length] * _NEGLIGIBLE:
                 uses = _complete(length, prices, best_values, demand)
-                amount = min(
-                    behind / uses[length], *(min(uncovered[used], demand[used] / _PHASES) / n for used, n in uses.items())
-                )
+                limits = [min(uncovered[used], demand[used] / _PHASES) / n for used, n in uses.items()]
+                amount = min(behind / uses[length], *limits)
                 amounts[tuple(sorted(uses.elements(), reverse=True))] += amount
                 for used, n in uses.items():
                     uncovered[used] -= amount * n
@@ -120,7 +118,7 @@ def _round(amounts: dict[Configuration, float], left: np.ndarray) -> Counter[Con
 
 
 def _best_fit(left: np.ndarray) -> Counter[Configuration]:
-    """Put what rounding left over, longest first, into the fullest sequences that have room. Equal ones move together."""
+    """Put what rounding left over, longest first, into the fullest sequences with room. Equal ones fill together."""
     capacity = len(left) - 1
     open_sequences: list[tuple[int, Configuration, int]] = []
     for length in np.flatnonzero(left)[::-1].tolist():
@@ -129,7 +127,7 @@ def _best_fit(left: np.ndarray) -> Counter[Configuration]:
             at = bisect_left(open_sequences, (length,))
             room, held, copies = open_sequences.pop(at) if at < len(open_sequences) else (capacity, (), None)
             each = min(room // length, pieces)
-            filled = min(copies or ceil(pieces / each), pieces // each)
+            filled = min(copies or pieces, pieces // each)
             insort(open_sequences, (room - each * length, held + (length,) * each, filled))
             if copies and copies > filled:
                 insort(open_sequences, (room, held, copies - filled))

@@ -10,7 +10,7 @@ and contracted links, never pairs.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -73,17 +73,20 @@ def embedding_groups(
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     width = commonest.length if commonest else 1
     is_usable = F.coalesce(is_sound & (F.size("embedding") == width), F.lit(False))
-    digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low")).alias("digest")
+    usable = embeddings.where(is_usable)
+    halves = F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low")
+    digest = F.struct(*halves).alias("digest")
 
-    copies = embeddings.where(is_usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    copies = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     vectors = materialize(copies.select("*", digest, F.monotonically_increasing_id().alias("node")), "vectors")
     found, recall = _audited_search(vectors, width, min_cosine, settings)
 
     links = found.where(F.col("parent").isNotNull()).select("node", "parent")
-    groups = vectors.join(_link_counts(found), "node", "left").join(component_ids(links, vectors.select("node", "id")), "node")
+    components = component_ids(links, vectors.select("node", "id"))
+    groups = vectors.join(_link_counts(found), "node", "left").join(components, "node")
     n_links = (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     groups = materialize(groups.select("digest", n_links, "component_id"), "vector-groups")
-    linked = embeddings.where(is_usable).select("vec_id", digest).join(groups, "digest").drop("digest")
+    linked = usable.select("vec_id", digest).join(groups, "digest").drop("digest")
     alone = embeddings.where(~is_usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return linked.union(alone).withColumns({"kept": kept, "audited_recall": F.lit(recall)})
@@ -98,7 +101,10 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("n_others").alias("n_others"))
 
 
-def _audited_search(vectors: DataFrame, width: int, min_cosine: float, settings: GraphSettings) -> tuple[DataFrame, float]:
+def _audited_search(
+    vectors: DataFrame, width: int, min_cosine: float, settings: GraphSettings
+) -> tuple[DataFrame, float]:
+    """What the search found, and the mean share of an audited vector's links that is among it."""
     n = vectors.count()
     n_shards = min(ceil(n * settings.overlap / settings.shard_size), settings.max_shards)
     n_sampled = min(max(40 * n_shards, settings.audit_queries), settings.centroid_sample)
@@ -110,8 +116,8 @@ def _audited_search(vectors: DataFrame, width: int, min_cosine: float, settings:
 
     for _ in range(settings.attempts):
         found = materialize(_search(_flat_graph(vectors, centroids, settings), width, min_cosine, settings), "found")
-        shares = expected.join(_link_counts(found), "node", "left")
-        recall = shares.agg(F.avg(F.least(F.coalesce("n_others", F.lit(0)) / F.col("n_expected"), F.lit(1.0)))).first()[0]
+        share = F.least(F.coalesce("n_others", F.lit(0)) / F.col("n_expected"), F.lit(1.0))
+        recall = expected.join(_link_counts(found), "node", "left").agg(F.avg(share)).first()[0]
         recall = 1.0 if recall is None else recall
         log.info("recall %.3f with an overlap of %d and a beam of %d", recall, settings.overlap, settings.beam)
         if recall >= settings.min_recall:
@@ -139,7 +145,7 @@ def _exact_link_counts(vectors: DataFrame, nodes: np.ndarray, queries: np.ndarra
 
 
 def _flat_graph(vectors: DataFrame, centroids: np.ndarray, settings: GraphSettings) -> DataFrame:
-    """A row for each vector in each of its ``shards``, with its ``tile`` there and its ``neighbours`` from all of them."""
+    """Each vector once in each of its ``shards``, with its ``tile`` there and its ``neighbours`` from all of them."""
     shipped, width = Shipped(vectors.sparkSession, centroids), centroids.shape[1]
 
     @F.arrow_udf("array<int>")
@@ -153,25 +159,25 @@ def _flat_graph(vectors: DataFrame, centroids: np.ndarray, settings: GraphSettin
         edges = list_array(tile["node"].to_numpy()[graph[graph >= 0]], offsets_of((graph >= 0).sum(axis=1)))
         return pa.table({"node": tile["node"], "neighbours": edges})
 
-    assigned = vectors.select("node", "copies", "embedding", F.col("digest.low").alias("draw"), shards_of("embedding").alias("shards"))
-    assigned = materialize(assigned, "assigned")
+    drawn = vectors.select("node", "copies", "embedding", F.col("digest.low").alias("draw"))
+    assigned = materialize(drawn.withColumn("shards", shards_of("embedding")), "assigned")
     sizes = assigned.select(F.explode("shards").alias("shard")).groupBy("shard").count()
+    n_tiles = F.ceil(F.col("count") / settings.tile_size).alias("n_tiles")
     # One row for each of at most max_shards shards.
-    tiles = F.broadcast(materialize(sizes.select("shard", F.ceil(F.col("count") / settings.tile_size).alias("n_tiles")), "shards"))
+    tiles = F.broadcast(materialize(sizes.select("shard", n_tiles), "shards"))
 
     def tiled(rows: DataFrame) -> DataFrame:
         members = rows.withColumn("shard", F.explode("shards")).join(tiles, "shard")
         return members.withColumn("tile", F.pmod("draw", F.col("n_tiles")))
 
-    graphs = _each_group(
-        tiled(assigned).select("shard", "tile", "node", "draw", "embedding"), ["shard", "tile"], build, "node long, neighbours array<long>"
-    )
-    united = graphs.groupBy("node").agg(F.array_distinct(F.flatten(F.sort_array(F.collect_list("neighbours")))).alias("neighbours"))
-    return tiled(assigned.join(united, "node"))
+    points = tiled(assigned).select("shard", "tile", "node", "draw", "embedding")
+    graphs = _each_group(points, ["shard", "tile"], build, "node long, neighbours array<long>")
+    united = F.array_distinct(F.flatten(F.sort_array(F.collect_list("neighbours"))))
+    return tiled(assigned.join(graphs.groupBy("node").agg(united.alias("neighbours")), "node"))
 
 
 def _search(members: DataFrame, width: int, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """``node``, a part of its ``n_others`` and perhaps a ``parent`` that it is connected with, from each pair of tiles."""
+    """From each pair of tiles: a ``node`` with a part of its ``n_others``, or with a ``parent`` in its group."""
 
     def search(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("draw")
@@ -205,7 +211,7 @@ def _search(members: DataFrame, width: int, min_cosine: float, settings: GraphSe
     return _each_group(paired, ["shard", "low", "high"], search, "node long, n_others long, parent long")
 
 
-def _each_group(rows: DataFrame, keys: list[str], work, schema: str) -> DataFrame:
+def _each_group(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to every group. It is heavy for few bytes, so Spark is not left to merge the partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(work, schema)
@@ -221,7 +227,8 @@ class _Tile:
         neighbours = rows["neighbours"].combine_chunks()
         targets = pc.index_in(neighbours.flatten(), rows["node"].combine_chunks()).fill_null(-1).to_numpy()
         sources = pc.list_parent_indices(neighbours).to_numpy()
-        self.graph = adjacency_rows(sources[targets >= 0], targets[targets >= 0], len(rows), DEGREE * self.shards.shape[1])
+        inside = targets >= 0
+        self.graph = adjacency_rows(sources[inside], targets[inside], len(rows), DEGREE * self.shards.shape[1])
 
     def is_in(self, shards: np.ndarray) -> np.ndarray:
         return (self.shards[:, :, None] == shards).any(axis=1).astype(np.float32)

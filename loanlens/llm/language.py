@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import SPREAD, CharacterMap, code_points, list_array, offsets_of
-from loanlens.llm.tasks import Shipped, map_texts, with_fields
+from loanlens.llm.tasks import Shipped, map_texts
 from loanlens.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -57,7 +57,8 @@ class LanguageFilters:
             filters, letters = shipped.value
             return filters._decide(texts, letters)
 
-        return with_fields(docs, map_texts(decide, "struct<lang_pred string, score double>", text), "lang_pred", "score")
+        decision = map_texts(decide, "struct<lang_pred string, score double>", text)
+        return docs.withColumns({"lang_pred": decision["lang_pred"], "score": decision["score"]})
 
     def _decide(self, texts: list[str], letters: CharacterMap) -> pa.Array:
         n = len(texts)

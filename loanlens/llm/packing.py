@@ -21,7 +21,9 @@ _ID_BYTES = 4
 # Pieces are ranked in at least about this many blocks, so that no length, however common, fills one task.
 _MIN_BLOCKS = 2048
 
-_PLACES_SCHEMA = "length long, first_rank long, n_places long, per_sequence long, first_sequence long, first_offset long"
+_PLACES_SCHEMA = (
+    "length long, first_rank long, n_places long, per_sequence long, first_sequence long, first_offset long"
+)
 
 
 def cut_documents(
@@ -58,6 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CONTEXT_TOKENS) -> DataFrame:
     places = small_frame(spark, _places(plan_sequences(histogram, capacity)), _PLACES_SCHEMA)
 
     rows_per_block = max(1, min(settings.ROWS_PER_BLOCK.read(spark), sum(histogram.values()) // _MIN_BLOCKS))
+    # One row for each of at most ``capacity`` lengths.
     n_blocks = small_frame(
         spark, [(length, -(-n // rows_per_block)) for length, n in histogram.items()], "length long, _blocks long"
     )
@@ -82,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CONTEXT_TOKENS) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence from packed pieces that kept their ``ids``: all ``ids``, and ``doc_ids`` with ``offsets``."""
+    """Join packed pieces that kept their ``ids`` into one row per sequence, with ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -111,8 +114,8 @@ def _places(plan: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
 
 def _block_places(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Per length and block: the ``ranks_before`` it, and the runs of ``places`` that its pieces fall into."""
-    earlier = Window.partitionBy("length").orderBy("block")
-    blocks = rows.groupBy("length", "block").count().withColumn("ranks_before", F.sum("count").over(earlier) - F.col("count"))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
+    blocks = rows.groupBy("length", "block").count().withColumn("ranks_before", so_far - F.col("count"))
     runs = places.groupBy("length").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"))
     first, end = F.col("ranks_before"), F.col("ranks_before") + F.col("count")
     own = F.filter("places", lambda run: (run.first_rank < end) & (run.first_rank + run.n_places > first))

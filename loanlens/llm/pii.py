@@ -45,7 +45,8 @@ class SpanClassifier:
         """Learn from all candidates of all texts. Without any, the labelers keep their presumed accuracy."""
 
         def patterns(texts: list[str]) -> pa.Array:
-            return pa.array([[_features(one, span) for span in candidates(one)] for one in texts], pa.list_(pa.list_(pa.int8())))
+            per_text = [[_features(one, span) for span in candidates(one)] for one in texts]
+            return pa.array(per_text, pa.list_(pa.list_(pa.int8())))
 
         found = docs.select(F.explode(map_texts(patterns, "array<array<tinyint>>", text)).alias("features"))
         counted = sorted(found.groupBy("features").count().collect())
@@ -70,22 +71,24 @@ class SpanClassifier:
 
         Null and empty texts have none. Spans of different kinds may overlap.
         """
-        schema = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()}))
-        spans = map_texts(lambda texts: pa.array([self.spans(one) for one in texts], schema), _SPAN_TYPE, text)
+        span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()})
+        spans = map_texts(lambda texts: pa.array([self.spans(one) for one in texts], pa.list_(span)), _SPAN_TYPE, text)
         return docs.withColumn("spans", spans)
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Replace every span in ``text`` with its kind, as in ``<EMAIL>``. Texts without any, null too, stay as they are."""
+        """Replace every span in ``text`` with its kind, as in ``<EMAIL>``. Other texts, null too, stay as they are."""
 
         def changed(texts: list[str]) -> pa.Array:
-            return pa.array([_redacted(one, spans) if (spans := self.spans(one)) else None for one in texts], pa.string())
+            found = [(one, self.spans(one)) for one in texts]
+            return pa.array([_redacted(one, spans) if spans else None for one, spans in found], pa.string())
 
         return docs.withColumn(text, F.coalesce(map_texts(changed, "string", text), F.col(text)))
 
 
 def span_list(spans: Column) -> Column:
     """Spans as the text ``kind:start:end,kind:start:end``."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, passes: int = 200) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +103,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, passes: int = 200
 
 
 def _fit_logistic(features: np.ndarray, counts: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Logistic regression with a pull towards ``start``, by steps under a fixed curvature bound, which cannot diverge."""
+    """Logistic regression with a pull towards ``start``. Steps under a fixed bound on the curvature cannot diverge."""
     step = np.linalg.inv(features.T * counts @ features / 4 + _PULL * np.eye(len(start)))
     weights = start
     for _ in range(500):

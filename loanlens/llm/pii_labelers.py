@@ -18,15 +18,21 @@ _CONTEXT_CHARACTERS = 40
 
 # Gazetteers: common given names, family names and street words, and the openings of card numbers and access keys.
 _GIVEN_NAMES = frozenset(
-    """Ahmed Alice Ana Andrea Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily
-    Emma Fatima Francisco Hans James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura
-    Linda Louis Lucía Lukas Manuel Maria María Marie Mark Mary Michael Michel Mohamed Monika Nathalie Nicolas Patricia Paul
-    Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang""".split()
+    """
+    Ahmed Alice Ana Andrea Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Elena Elizabeth
+    Emily Emma Fatima Francisco Hans James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen
+    Klaus Laura Linda Louis Lucía Lukas Manuel Maria María Marie Mark Mary Michael Michel Mohamed Monika Nathalie
+    Nicolas Patricia Paul Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula
+    Wei William Wolfgang
+    """.split()
 )
 _FAMILY_NAMES = frozenset(
-    """Anderson Becker Bernard Brown Chen Davis Doe Dubois Durand Fernández Fischer Garcia García González Hoffmann Jackson
-    Johnson Jones Khan Kim Lee Lefebvre Leroy Li López Martin Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Pérez
-    Petit Rodríguez Sánchez Schmidt Schneider Schulz Singh Smith Taylor Wagner Wang Weber Williams Wilson Zhang""".split()
+    """
+    Anderson Becker Bernard Brown Chen Davis Doe Dubois Durand Fernández Fischer Garcia García González Hoffmann
+    Jackson Johnson Jones Khan Kim Lee Lefebvre Leroy Li López Martin Martínez Meyer Miller Moore Moreau Müller Nguyen
+    Patel Pérez Petit Rodríguez Sánchez Schmidt Schneider Schulz Singh Smith Taylor Wagner Wang Weber Williams Wilson
+    Zhang
+    """.split()
 )
 _STREET_WORDS = frozenset("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way".split())
 _INSTITUTION_WORDS = frozenset(
@@ -71,7 +77,9 @@ _WITH_DIGITS = (
     ("address", re.compile(r"[0-9](?<![\w.,-].)[0-9]{0,4}(?: [A-Z][a-z]{1,20}){2,4}(?!\w)")),
 )
 _ASSIGNED_VALUE = re.compile(r"""[=:](?<=[\w "'].) ?["']?([^\s"',;]{6,}+)""")
-_SPELLED_EMAIL = re.compile(r"(?<![\w.-])[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+)++")
+_SPELLED_EMAIL = re.compile(
+    r"(?<![\w.-])[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+)++"
+)
 _NAME = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{1,20}+(?: [A-ZÀ-Þ][a-zß-ÿ]{1,20}+){1,2}(?!\w)")
 
 # The most usual spelling of each kind.
@@ -216,7 +224,7 @@ def _announced_as_other(span: Span, value: str, before: str, after: str) -> int:
 
 def _bare_token(span: Span, value: str, before: str, after: str) -> int:
     """A token that nothing marks as a credential is more likely a hash, a link or an identifier."""
-    return -(span.kind == "secret" and not value.startswith(_KEY_OPENINGS) and not _announced(span, value, before, after))
+    return -(span.kind == "secret" and not (value.startswith(_KEY_OPENINGS) or _announced(span, value, before, after)))
 
 
 # Two labelers on patterns, three on gazetteers and three on context.

@@ -129,12 +129,16 @@ def _term_vectors(texts: list[str], shapes: CharacterMap) -> np.ndarray:
     forms[follows[words[follows] == words[follows - 1]]] = _REPEAT
     pairs = forms[follows - 1] * SPREAD + forms[follows]
     cells = [
-        who * _COLUMNS + family * _COLUMNS_PER_FAMILY + (hashes * SPREAD >> np.uint64(40)).view(np.int64) % _COLUMNS_PER_FAMILY
+        who * _COLUMNS + family * _COLUMNS_PER_FAMILY + _column_of(hashes)
         for who, family, hashes in ((owners, 0, words), (owners, 1, forms), (owners[follows], 1, pairs))
     ]
     return np.sqrt(np.bincount(np.concatenate(cells), minlength=len(texts) * _COLUMNS).reshape(-1, _COLUMNS))
 
 
+def _column_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * SPREAD >> np.uint64(40)).view(np.int64) % _COLUMNS_PER_FAMILY
+
+
 def _word_hashes(values: np.ndarray, counted: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """One hash per word, over its ``counted`` values."""
     starts, values = np.flatnonzero(starts_word[counted]), values[counted]

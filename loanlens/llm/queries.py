@@ -1,6 +1,6 @@
 """Ready-made reports: each operator with its usual settings over a whole table of a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.chat import conversation_digests, format_conversations
@@ -91,7 +91,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = SpanClassifier.fit(docs).find(docs)
     base = F.filter("spans", lambda span: span["is_base"])
 
-    def count(kind: str):
+    def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(span_list(base), 256).alias("base_sha256")

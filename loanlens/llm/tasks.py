@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import offsets_of
@@ -67,11 +67,6 @@ def map_texts(
     return on_texts(text_or_empty(text).cast("binary"))
 
 
-def with_fields(frame: DataFrame, struct: Column, *names: str) -> DataFrame:
-    """Add the named fields of a struct as columns. Spark computes the struct once."""
-    return frame.withColumns({name: struct[name] for name in names})
-
-
 def read_vocabulary(path: str) -> bytes:
     """A tokenizer file. A bare file name is looked for in the folder that ``TOKENIZER_DIR`` names, if it is set."""
     folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")

@@ -34,7 +34,7 @@ def prose(seed, n_words=60, syllables=("ka", "lo", "mi", "ren", "tu", "sha", "po
 
 def documents(spark, texts, ids=None, lang="en", source="site"):
     ids = range(len(texts)) if ids is None else ids
-    rows = [(number, text, lang, source, None if text is None else len(text)) for number, text in zip(ids, texts, strict=True)]
+    rows = [(number, text, lang, source, len(text or "")) for number, text in zip(ids, texts, strict=True)]
     return small_frame(spark, rows, DOCUMENT_SCHEMA)
 
 

@@ -19,7 +19,8 @@ def plain_digests(rows):
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
         loss = "".join(text for _, role, text in sorted(turns) if role == "assistant")
-        digests[conv_id] = (len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        whole_digest, loss_digest = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        digests[conv_id] = (len(turns), whole_digest, len(loss), loss_digest)
     return digests
 
 
@@ -61,7 +62,8 @@ def test_control_strings_nulls_ties_repeats_and_clashing_columns(spark):
 
 
 def test_an_endless_conversation_is_formatted_in_segments(spark):
-    rows = [(1, turn, ("user", "assistant")[turn % 3 > 0], f"text {turn}") for turn in range(3000)] + [(2, 0, "user", "x")]
+    rows = [(1, turn, ("user", "assistant")[turn % 3 > 0], f"text {turn}") for turn in range(3000)]
+    rows.append((2, 0, "user", "short"))
     formatted = chat.format_conversations(small_frame(spark, rows, SCHEMA), turns_per_segment=100)
     assert formatted.where("is_split").count() == 30
     assert read_back(chat.conversation_digests(formatted)) == plain_digests(rows)

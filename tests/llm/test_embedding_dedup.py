@@ -66,7 +66,8 @@ def test_range_search_returns_far_more_hits_than_its_beam_or_degree():
 
 def test_vectors_that_link_with_nothing_and_repeated_rows(spark):
     nan, inf = float("nan"), float("inf")
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [inf, 1.0], [1.0, 0.0, 0.0], [0.0, 1.0]]
+    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [inf, 1.0]]
+    alone += [[1.0, 0.0, 0.0], [0.0, 1.0]]
     linked = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-320, -0.0])]
     frame = small_frame(spark, [*enumerate(alone), *linked, (None, [1.0, 0.0])], SCHEMA)
     rows = embedding_groups(frame.selectExpr("*", "1 AS node", "2 AS digest", "3 AS kept")).collect()

@@ -38,8 +38,8 @@ def test_each_stage_removes_its_own_kind_and_keeps_clean_documents(spark, sample
         5003: clean[1].replace(" ", "  ", 5),
         5004: "\n".join(" ".join(text.split()[10:40]) for text in clean[:9]) + " ann.lee@example.com",
     }
-    docs = queries.read_table(spark, sample_dir, "documents").union(documents(spark, planted.values(), planted, lang=None))
-    results = run_stages(spark, docs, sample_dir)
+    added = documents(spark, planted.values(), planted, lang=None)
+    results = run_stages(spark, queries.read_table(spark, sample_dir, "documents").union(added), sample_dir)
     quality, language, distinct, redacted, packed = [{row.doc_id for row in rows} for rows in results.values()]
 
     assert 5001 not in quality and len(good & quality) >= 0.99 * len(good)

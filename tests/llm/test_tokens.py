@@ -106,7 +106,9 @@ def test_a_unigram_model_takes_the_path_with_the_best_score():
     texts = ["".join(draw.choice(list("abc abc?"), 12)) for _ in range(200)] + ["??", "?"]
     library, model = SentencePieceProcessor(model_proto=definition), pieces.PieceModel(definition)
     for ids, text in zip(per_text(*model.encode(texts)), texts):
-        assert sorted(ids) == sorted(library.encode(text)) and library.decode(ids) == library.decode(library.encode(text))
+        # Paths through the same pieces in another order tie, and either is right.
+        expected = library.encode(text)
+        assert sorted(ids) == sorted(expected) and library.decode(ids) == library.decode(expected)
 
 
 def test_realistic_documents_round_trip(spark, sample_dir, sample_documents, piece_bpe):
