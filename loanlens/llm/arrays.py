@@ -75,45 +75,41 @@ class Memo:
         self._allocate(10)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        slots = self._slots(keys)
-        values = self._values.take(slots)
-        missing = np.flatnonzero(self._keys.take(slots) < 0)
+        _, values, missing = self._find(keys)
         if len(missing):
             new_keys, inverse = np.unique(keys[missing], return_inverse=True)
             new_values = np.fromiter(map(self._function, new_keys.tolist()), np.int64, len(new_keys))
             values[missing] = new_values[inverse]
             self._make_room(len(new_keys))
-            self._insert(new_keys, new_values)
+            self._insert(np.column_stack([new_keys, new_values]))
         return values
 
     def _allocate(self, bits: int) -> None:
-        self._bits = bits
-        self._keys = np.full(1 << bits, -1, np.int64)
-        self._values = np.zeros(1 << bits, np.int64)
+        # A key and its value lie side by side, so that a probe touches one cache line.
+        self._entries = np.full((1 << bits, 2), -1, np.int64)
+        self._shift = np.uint64(64 - bits)
 
     def _make_room(self, extra: int) -> None:
         self.size += extra
-        if 2 * self.size > len(self._keys):
-            used = self._keys >= 0
-            keys, values = self._keys[used], self._values[used]
-            self._allocate((2 * self.size).bit_length())
-            self._insert(keys, values)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot that holds each key, or the free one where it belongs."""
-        slots = (keys.view(np.uint64) * SPREAD >> np.uint64(64 - self._bits)).view(np.int64)
-        found = self._keys.take(slots)
-        moving = np.flatnonzero((found != keys) & (found >= 0))
+        if 3 * self.size > len(self._entries):
+            used = self._entries[self._entries[:, 0] >= 0]
+            self._allocate((3 * self.size).bit_length())
+            self._insert(used)
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slot that holds each key or is free for it, the value there, and the positions of the absent keys."""
+        slots = (keys.view(np.uint64) * SPREAD >> self._shift).view(np.int64)
+        found = self._entries.take(slots, axis=0)
+        displaced = np.flatnonzero(found[:, 0] != keys)
+        moving = displaced[found[displaced, 0] >= 0]
         while len(moving):
-            slots[moving] = tried = (slots[moving] + 1) & (len(self._keys) - 1)
-            found = self._keys.take(tried)
-            moving = moving[(found != keys[moving]) & (found >= 0)]
-        return slots
-
-    def _insert(self, keys: np.ndarray, values: np.ndarray) -> None:
-        while len(keys):
-            slots = self._slots(keys)
-            self._keys[slots] = keys
-            placed = self._keys[slots] == keys
-            self._values[slots[placed]] = values[placed]
-            keys, values = keys[~placed], values[~placed]
+            slots[moving] = tried = (slots[moving] + 1) & (len(self._entries) - 1)
+            found[moving] = there = self._entries.take(tried, axis=0)
+            moving = moving[(there[:, 0] != keys[moving]) & (there[:, 0] >= 0)]
+        return slots, found[:, 1], displaced[found[displaced, 0] < 0]
+
+    def _insert(self, entries: np.ndarray) -> None:
+        while len(entries):
+            slots, winners = np.unique(self._find(entries[:, 0])[0], return_index=True)
+            self._entries[slots] = entries[winners]
+            entries = np.delete(entries, winners, axis=0)

@@ -43,7 +43,7 @@ _SPACE_MARK = "▁"
 _SCREEN_BITS = 20
 
 # Verdicts on pairs of characters or pieces are forgotten between batches beyond this many, which bounds their memory.
-_MAX_PAIRS = 2_000_000
+_MAX_PAIRS = 1_300_000
 
 
 def encode_pieces(docs: DataFrame, model_path: str = PIECE_BPE, text: str = "text") -> DataFrame:

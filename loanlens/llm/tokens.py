@@ -13,7 +13,7 @@ WORD_BPE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
 # Chunks advance together, so a larger batch spends less of its time between numpy calls.
-_BATCH_BYTES = 1 << 21
+_BATCH_BYTES = 1 << 20
 
 
 def _transducer(spark: SparkSession, tokenizer_path: str) -> Shipped[TokenTransducer]:

@@ -14,7 +14,6 @@ import unicodedata
 from array import array
 from enum import IntEnum
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 from tokenizers import Tokenizer, models, normalizers
@@ -33,12 +32,12 @@ _COUNT_BITS, _OUTPUT_BITS = 10, 27
 _COUNT_MASK, _OUTPUT_MASK = (1 << _COUNT_BITS) - 1, (1 << _OUTPUT_BITS) - 1
 _STATE_SHIFT = _COUNT_BITS + _OUTPUT_BITS
 
-_CHUNK_WIDTH = 128
-_LOOK_BACK = 20
+_CHUNK_WIDTH = 76
+_LOOK_BACK = 16
 _SPACE = ord(" ")
 
 # The compiled part is thrown away between batches once it has this many transitions, which bounds its memory.
-_MAX_TRANSITIONS = 2_000_000
+_MAX_TRANSITIONS = 1_300_000
 
 
 class _Kind(IntEnum):
@@ -81,11 +80,12 @@ class TokenTransducer:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and the offsets between the texts."""
         taken, first_chunks = self._run(texts)
-        counts = taken & _COUNT_MASK
-        emitting = taken.T[counts.T > 0]
-        positions = ranges(emitting >> _COUNT_BITS & _OUTPUT_MASK, emitting & _COUNT_MASK)
-        ids = np.frombuffer(self._outputs, np.uintc).take(positions)
-        return ids, offsets_of(np.add.reduceat(counts.sum(axis=0), first_chunks))
+        in_order = taken.T.ravel()
+        places = np.flatnonzero(in_order.astype(np.uint16) & _COUNT_MASK != 0)
+        emitting = in_order.take(places)
+        counts = emitting & _COUNT_MASK
+        ids = np.frombuffer(self._outputs, np.uintc).take(ranges(emitting >> _COUNT_BITS & _OUTPUT_MASK, counts))
+        return ids, offsets_of(counts)[np.append(np.searchsorted(places, first_chunks * _CHUNK_WIDTH), len(places))]
 
     def _run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The transitions taken, with one column per chunk, and the first chunk of each text."""
@@ -128,11 +128,14 @@ class TokenTransducer:
         sources = np.arange(n_chunks) << 32 | guesses
         targets = np.arange(1, n_chunks + 1) << 32 | exits
         reach = 1
-        while len(unmapped := np.setdiff1d(targets[targets >> 32 < n_chunks], sources)):
+        unmapped = targets[:-1][exits[:-1] != guesses[1:]]
+        while len(unmapped):
             offered = unmapped[:, None] + (np.arange(max(1, min(reach, n_chunks // len(unmapped)))) << 32)
-            new = np.setdiff1d(offered[offered >> 32 < n_chunks], sources)
+            new = _without(offered[offered >> 32 < n_chunks], sources)
             exits = self._advance(chunks[:, new >> 32], new & 0xFFFFFFFF)[-1] >> _STATE_SHIFT
-            sources, targets = np.append(sources, new), np.append(targets, ((new >> 32) + 1) << 32 | exits)
+            reached = ((new >> 32) + 1) << 32 | exits
+            sources, targets = np.append(sources, new), np.append(targets, reached)
+            unmapped = _without(reached[reached >> 32 < n_chunks], sources)
             reach *= 2
         return sources, targets
 
@@ -231,8 +234,16 @@ class TokenTransducer:
         Some token will cover the last byte. It starts where the rest of ``pending`` begins a token, and the bytes
         before it are then tokenized as they would be alone. What all those tokenizations share is settled.
         """
-        possible = [self._inner_tokens(pending[:at]) for at in range(len(pending)) if pending[at:] in self._token_starts]
-        settled = commonprefix(possible)
+        if pending in self._token_starts:
+            return pending
+        starts = [at for at in range(1, len(pending)) if pending[at:] in self._token_starts]
+        settled = self._inner_tokens(pending[: starts[0]])
+        for at in starts[1:]:
+            other = self._inner_tokens(pending[:at])
+            while settled != other[: len(settled)]:
+                settled = settled[:-1]
+            if not settled:
+                return pending
         self._outputs.extend(settled)
         return pending[sum(map(self._token_lengths.get, settled)) :]
 
@@ -241,6 +252,10 @@ def _cached_ids(model: models.Model):
     return lru_cache(1 << 16)(lambda spelling: tuple([token.id for token in model.tokenize(spelling)]))
 
 
+def _without(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return np.setdiff1d(np.unique(values), known, assume_unique=True)
+
+
 def _composed(text: str) -> str:
     return text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)
 
