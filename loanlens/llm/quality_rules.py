@@ -132,6 +132,6 @@ def _boilerplate(docs: DataFrame, rules: Rules, host: str, key: Column) -> DataF
     frequent = counts.where(F.col("count") > rules.max_line_documents).join(host_sizes, "host")
     frequent = frequent.where(F.col("count") > rules.max_line_share * F.col("host_documents")).select("line")
 
-    removed = distinct.select("key", F.inline("lines")).join(materialize(frequent, "frequent-lines"), "line")
-    per_document = removed.groupBy("key").agg(F.collect_list("number").alias("removed"), F.sum("n_words").alias("removed_words"))
-    return materialize(per_document, "boilerplate")
+    # Grouping by the host as well leaves the next join its own shuffle, in which Spark can split a large group of copies.
+    removed = distinct.select("host", "key", F.inline("lines")).join(frequent, "line").groupBy("host", "key")
+    return removed.agg(F.collect_list("number").alias("removed"), F.sum("n_words").alias("removed_words")).drop("host")
