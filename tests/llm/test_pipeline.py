@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from loanlens.llm import queries
+from loanlens.llm.__main__ import main
 from loanlens.sources.workspace import materialize
 from tests.llm.corpus import awkward_documents, documents, prose
 from tests.support import read_table
@@ -71,3 +72,8 @@ def test_awkward_documents_pass_through(spark, no_documents):
 )
 def test_an_empty_table_gives_an_empty_result(spark, no_documents, report):
     assert report(spark, no_documents).collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
+    main(["token_counts", sample_dir, str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 1000
