@@ -13,17 +13,11 @@ AMOUNT_POSITION = LOAN_COLUMNS.index(AMOUNT)
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a line is.
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+FIELD_PATTERN = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_WELL_FORMED = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
 _FIELD_CONTENT = f'"?((?<="){_QUOTED_TEXT}|[^",]*+)"?,'
 
 
-def is_whole_record(line: Column) -> Column:
-    """Whether a CSV reader makes the same of a line by itself as it does when fields may span lines."""
-    only_white_space = line.rlike(r"\A[\x00- ]++\z")
-    return (~line.contains('"') | line.rlike(_WELL_FORMED)) & ~only_white_space
-
-
 def split_fields(line: Column, first: int | None = None) -> Column:
     """The fields of a line without their outer quotes, or null if it is not well formed.
 
@@ -39,18 +33,22 @@ def field_text(field: Column) -> Column:
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
-def line_verdict(line: Column, fields: Column) -> Column:
-    """What a line of a loan file is: ``record``, ``header``, or the first kind of damage that it shows."""
+def why_no_record(line: Column, fields: Column, n_fields: int) -> Column:
+    """The first kind of damage that a line shows, or null if it has ``n_fields`` well-formed fields."""
     return (
         F.when(F.ltrim(line) == "", "blank")
         .when(fields.isNull(), "bad_quotes")
-        .when(F.get(fields, AMOUNT_POSITION) == AMOUNT, "header")
-        .when(F.size(fields) < len(LOAN_COLUMNS), "too_few_fields")
-        .when(F.size(fields) > len(LOAN_COLUMNS), "too_many_fields")
-        .otherwise("record")
+        .when(F.size(fields) < n_fields, "too_few_fields")
+        .when(F.size(fields) > n_fields, "too_many_fields")
     )
 
 
+def line_verdict(line: Column, fields: Column) -> Column:
+    """What a line of a loan file is: ``record``, ``header``, or the first kind of damage that it shows."""
+    header = F.when(F.get(fields, AMOUNT_POSITION) == AMOUNT, "header")
+    return F.coalesce(header, why_no_record(line, fields, len(LOAN_COLUMNS)), F.lit("record"))
+
+
 def csv_field(text: Column) -> Column:
     """A value as a CSV field, quoted where it must be. Null is ``""``, so a lone field never gives a blank line."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

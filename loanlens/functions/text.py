@@ -13,8 +13,10 @@ def tokens(text: Column | str) -> Column:
 
 
 def on_one_line(text: Column | str) -> Column:
-    """The text with its line breaks written as ``\\n`` and ``\\r``, for formats that have one line per row."""
-    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    """The text with line breaks and backslashes written as ``\\n``, ``\\r`` and ``\\\\``, so that no two texts meet."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
 
 
 def quote_name(column: str) -> str:

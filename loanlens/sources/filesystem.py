@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names: local, HDFS or an object store."""
 
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -61,6 +63,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Create a file with the bytes of several others, streamed through a fixed buffer."""
+    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    files, location = _locate(spark, target)
+    with closing(files.create(location, False)) as output:
+        for source in sources:
+            source_files, source_location = _locate(spark, source)
+            with closing(source_files.open(source_location)) as stream:
+                copy_bytes(stream, output, 1 << 20)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     folder, name = path.rsplit("/", 1)

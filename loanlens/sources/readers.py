@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens import settings
-from loanlens.functions.csv_lines import is_whole_record
-from loanlens.schema import AMOUNT, FEED_SCHEMA, SCORE_SCHEMA
+from loanlens.schema import FEED_SCHEMA, SCORE_SCHEMA
 from loanlens.sources import filesystem
+from loanlens.sources.header_csv import read_header_csv
 
 log = logging.getLogger(__name__)
 
@@ -37,41 +36,25 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
 
 
-def read_loans(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+def read_loans(spark: SparkSession, path: str) -> DataFrame:
     """Loan records from Parquet, or from CSV with a header and every field as text.
 
-    Headers that are repeated inside a CSV file are dropped. ``multi_line`` lets quoted fields span lines, at the
-    price of one task per file. By default it is on, unless a file is large enough to hold up the job and a
-    parallel pass finds that every line is a whole record.
+    CSV follows the rules of :mod:`loanlens.sources.header_csv`. Damaged lines are left out with a warning; the
+    ``load-csv`` job keeps them.
     """
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    if multi_line is None:
-        multi_line = not (_has_outsized_file(spark, path) and _splits_at_any_line(spark, path))
-    loans = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line)
-    marker = AMOUNT if AMOUNT in loans.columns else loans.columns[-1]
-    return loans.where(~loans[marker].eqNullSafe(marker))
-
-
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    """Whether one file is more than a core's share of the input. Only the sizes are read."""
-    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-    cores = spark.sparkContext.defaultParallelism
-    return largest is not None and largest > max(total / cores, settings.WHOLE_FILE_BYTES.read(spark))
-
-
-def _splits_at_any_line(spark: SparkSession, path: str) -> bool:
-    splits = spark.read.text(path).where(~is_whole_record(F.col("value"))).isEmpty()
-    if not splits:
-        log.warning("records in %s may span lines, so each file is read by one task; smaller files read faster", path)
-    return splits
+    records, rejected = read_header_csv(spark, path)
+    if n_rejected := rejected.count():
+        log.warning("left out %d damaged lines of %s; load-csv writes them to a quarantine", n_rejected, path)
+    return records.drop("file_name")
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a freshly read input among all cores if it splits into too few tasks to keep them busy.
 
-    That pays before work that is heavy per row, when the input is a single multi-line CSV file or has few row
-    groups. An input of any real size splits well by itself and is returned as it is, without a shuffle.
+    That pays before work that is heavy per row, when the input is small or has few row groups.
+    An input of any real size splits well by itself and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -5,9 +5,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.text import on_one_line
 from loanlens.sources import filesystem
 from loanlens.sources.readers import CSV_DIALECT, read_headerless_csv
+from loanlens.sources.workspace import scratch_path, temporary_scratch
 
 # A file whose fields may span lines is read back by one task, so no file is allowed to grow without bound.
 _CSV_ROWS_PER_FILE = 2_000_000
@@ -51,19 +51,31 @@ def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
     frame.select(line).write.text(path)
 
 
-def largest_first(counts: DataFrame, key: str, single_file: bool = False) -> DataFrame:
-    """Order counts by falling ``n``, equal counts by key.
+def write_one_file(frame: DataFrame, line: Column | str, path: str) -> None:
+    """Write a sorted frame as one text file in the folder ``path``.
 
-    A single file has a single writer, which receives one row per key and never the counted rows. Without
-    ``single_file`` the sort and the writing are parallel.
+    The ranges are sorted and written in parallel, to scratch files that are then joined in order and removed.
     """
-    order = [F.desc("n"), F.asc(key)]
-    return counts.repartition(1).sortWithinPartitions(*order) if single_file else counts.orderBy(*order)
+    spark = frame.sparkSession
+    filesystem.require_absent(spark, path)
+    with temporary_scratch(spark):
+        folder = scratch_path(spark, "ranges")
+        frame.select(line).write.text(folder)
+        parts = [name for name in filesystem.children(spark, folder) if name.startswith("part-")]
+        parts.sort(key=lambda name: int(name.split("-")[1]))
+        draft = filesystem.join(path, "_draft")
+        filesystem.concatenate(spark, [filesystem.join(folder, name) for name in parts], draft)
+    filesystem.rename(spark, draft, filesystem.join(path, "part-00000.txt"))
+
+
+def largest_first(counts: DataFrame, key: str) -> DataFrame:
+    """Order counts by falling ``n``, equal counts by key."""
+    return counts.orderBy(F.desc("n"), F.asc(key))
 
 
-def count_line(key: str) -> Column:
+def count_line(key: Column) -> Column:
     """A count as the text ``key<TAB>n``, with nothing for a null key."""
-    return F.format_string("%s\t%d", F.coalesce(on_one_line(key), F.lit("")), "n")
+    return F.format_string("%s\t%d", F.coalesce(key, F.lit("")), "n")
 
 
 def histogram_line() -> Column:

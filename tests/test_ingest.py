@@ -109,9 +109,8 @@ def test_headerless_csv_is_read_by_position(spark, tmp_path):
 
 def test_header_csv_keeps_every_field_as_text(spark, tmp_path):
     (tmp_path / "loans.csv").write_text('﻿loan_id,total_loan\r\n007," 1.50 "\r\nloan_id,total_loan\r\n8,\r\n', "utf-8")
-    for multi_line in (True, False):
-        loans = read_loans(spark, str(tmp_path / "loans.csv"), multi_line)
-        assert loans.columns == ["loan_id", "total_loan"] and loans.collect() == [("007", " 1.50 "), ("8", None)]
+    loans = read_loans(spark, str(tmp_path / "loans.csv"))
+    assert loans.columns == ["loan_id", "total_loan"] and loans.collect() == [("007", " 1.50 "), ("8", None)]
 
 
 def test_typing_needs_only_the_columns_it_returns(spark, odd_dir, tmp_path, out):
@@ -138,3 +137,11 @@ def test_views_build_on_each_other_and_stay_available(spark):
     }
     assert query_views(table, "my_rows", views).collect() == [(6, 2.5), (9, None)]
     assert spark.sql("SELECT count(*) FROM typed_rows").first()[0] == 3
+
+
+def test_every_distinct_value_of_an_exported_column_is_written(spark, tmp_path, out):
+    industries = [f"industry {number:03d}" for number in range(250)]
+    lines = [",".join(industry if name == "industry" else "1" for name in LOAN_COLUMNS) for industry in industries * 2]
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    ingest.export_column(spark, str(tmp_path / "loans.csv"), "industry", out)
+    assert written_lines(out + "-values") == industries

@@ -1,24 +1,93 @@
-"""A large CSV file is read by many tasks whenever that cannot change its records."""
+"""Header CSV gives the same records however it is split, and a damaged line harms only itself."""
+
+import csv
+import random
+import re
 
 import pytest
 
-from loanlens import settings
-from loanlens.sources.readers import read_loans
-from tests.support import assert_same_rows
+from loanlens.plans import ingest, reports
+from loanlens.sources.header_csv import read_header_csv
+from loanlens.sources.readers import loan_records, read_loans
+from tests.support import assert_same_rows, read_table
 
 HEADER = "loan_id,title,total_loan"
-RECORDS = [f'{index},"a ""b"", c\\",{index * 100}' for index in range(600)]
-
-
-@pytest.mark.parametrize(
-    "odd_line, is_split",
-    [(HEADER, True), ("", True), (',"",', True), ('7,"two\nlines",8', False), ('7,str"ay,8', False), (" \t", False)],
-)
-def test_a_file_is_split_only_if_every_line_is_a_whole_record(spark, configure, tmp_path, odd_line, is_split):
-    configure({settings.WHOLE_FILE_BYTES.key: 1000, "spark.sql.files.maxPartitionBytes": 3000})
-    path = tmp_path / "loans.csv"
-    path.write_text("\n".join(["\ufeff" + HEADER, *RECORDS[:300], odd_line, *RECORDS[300:]]) + "\n")
-    loans = read_loans(spark, str(path))
-    assert (loans.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(loans, read_loans(spark, str(path), multi_line=True))
-    assert loans.where(loans.title == 'a "b", c\\').count() == len(RECORDS)
+FIELD = '"(?:[^"]|"")*"|[^",]*'
+
+
+def plain_reading(text):
+    """The records and the rejected lines of a three-column file, by trying every line in turn."""
+
+    def fields(lines):
+        match = re.fullmatch(f"({FIELD}),({FIELD}),({FIELD})", "\n".join(lines).removesuffix("\r"))
+        return match and tuple((f[1:-1].replace('""', '"') if f.startswith('"') else f) or None for f in match.groups())
+
+    lines, records, rejected, at = text.split("\n")[:-1], [], [], 0
+    while at < len(lines):
+        end = at + 1
+        if not fields(lines[at:end]):
+            while end < len(lines) and "".join(lines[at:end]).count('"') % 2 and not fields([lines[end]]):
+                end += 1
+        if record := fields(lines[at:end]):
+            records += [record] * (record[2] != "total_loan")
+            at = end
+        else:
+            rejected.append(lines[at].removesuffix("\r"))
+            at += 1
+    return sorted(records, key=str), sorted(rejected)
+
+
+def read(spark, tmp_path, text):
+    (tmp_path / "loans.csv").write_bytes(text.encode())
+    records, rejected = read_header_csv(spark, str(tmp_path / "loans.csv"))
+    return sorted((row[1:] for row in records.collect()), key=str), sorted(row.line for row in rejected.collect())
+
+
+@pytest.mark.parametrize("split_bytes", [23, 400, 1 << 27])
+def test_any_mix_of_damage_reads_like_the_plain_grammar(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0})
+    draw = random.Random(split_bytes)
+    # Deliberately damaged lines, among them one that can both close a record and open the next.
+    kinds = ["1,a,2", '1,"a ""b"", c\\",2', '1,"open', 'shut",2', "plain", "", 'x""y', '1,str"ay,2', HEADER]
+    kinds += ['",5,"', '1,2,"', '"']
+    lines = [HEADER, *draw.choices(kinds, [2, 1, 5, 5, 3, 1, 1, 1, 1, 4, 2, 2], k=250 if split_bytes < 100 else 3000)]
+    text = "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+    records, rejected = plain_reading(text)
+    assert read(spark, tmp_path, text) == (records, rejected)
+    assert sum("\n" in str(record[1]) for record in records) > 5
+
+
+@pytest.mark.parametrize("split_bytes", [1000, 1 << 27])
+@pytest.mark.parametrize("first, second, title", [("\r\n", "\n", "a"), ("\n", "\r\n", "a"), ("\n", "\n", "a\rb")])
+def test_line_ends_may_change_within_a_file(spark, configure, tmp_path, split_bytes, first, second, title):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    text = "\ufeff" + HEADER + first + f"1,{title},2{first}" * 300 + f"1,{title},2{second}" * 300
+    assert read(spark, tmp_path, text) == ([("1", title, "2")] * 600, [])
+
+
+def test_a_cut_off_quote_is_quarantined_alone(spark, tmp_path, caplog):
+    lines = ["industry,total_loan", *["farming,1"] * 10, '"cut of', *["farming,1"] * 989]
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    counts = reports.write_industry_counts(spark, str(tmp_path / "loans.csv"), str(tmp_path / "counts"))
+    assert counts.collect() == [("farming", 999)] and "left out 1 damaged lines" in caplog.text
+    loaded = ingest.load_csv(spark, str(tmp_path / "loans.csv"), str(tmp_path / "loaded"))
+    (rejected,) = loaded.rejected.collect()
+    assert rejected.file_name.endswith("/loans.csv") and rejected[1:] == ('"cut of', "bad_quotes")
+    assert loaded.records.count() == 999
+
+
+def test_the_export_as_one_file_is_read_by_several_tasks_with_its_titles_intact(spark, configure, sample_dir, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 300_000})
+    table = read_table(sample_dir, "loan_records")
+    with open(tmp_path / "loans.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([table.column_names, *zip(*table.to_pydict().values())])
+    loans = read_loans(spark, str(tmp_path / "loans.csv"))
+    assert loans.rdd.getNumPartitions() > 10 and loans.where(loans.title.contains("\n")).count() > 50
+    as_text = [f"nullif(string({name}), '') AS {name}" for name in table.column_names]
+    assert_same_rows(loans, loan_records(spark, sample_dir).selectExpr(*as_text))
+
+
+def test_a_file_without_a_header_line_is_refused(spark, tmp_path):
+    (tmp_path / "loans.csv").write_text("")
+    with pytest.raises(ValueError, match="no header line"):
+        read_loans(spark, str(tmp_path / "loans.csv"))
