@@ -115,7 +115,7 @@ class Adjustment:
     """An adjusted model with its threshold and the class-weighted F1 expected there.
 
     ``drift`` is the typical change in a loan's log odds since the anchor. The expansion is accurate while it is
-    small; above roughly 0.5 it is time for a full training.
+    small, and so is the order of the anchor's bands; beyond that, the anchor must be fitted again.
     """
 
     linear: LinearModel

@@ -11,6 +11,7 @@ from loanlens.operators.corrections import (
     VERSION_COLUMNS,
     as_unversioned,
     current_versions,
+    id_ranges,
     newer_versions,
     rows_of_loans,
     signed_changes,
@@ -21,44 +22,50 @@ from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources import filesystem
 from loanlens.sources.readers import read_feed, read_loans, table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
-from loanlens.sources.workspace import materialize, scratch_path
+from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
 
 _BOOK_COLUMNS = (*LOAN_COLUMNS, "action", *VERSION_COLUMNS)
 
 
 def read_loan_book(spark: SparkSession, book_path: str) -> DataFrame:
-    """The newest merged table: the loan columns, how each row got there (``action``), and its message."""
-    version = VersionedFolder(spark, book_path).latest()
-    if version is None:
-        raise FileNotFoundError(f"no loan book is stored at {book_path}")
-    return spark.read.parquet(filesystem.join(version.path, "rows"))
+    """The merged table: the loan columns, how each row got there (``action``), and its message."""
+    return UpsertTable(spark, book_path, ["loan_id"]).read()
 
 
 def merge_feed(spark: SparkSession, export_path: str, feed_path: str, book_path: str) -> DataFrame:
     """Merge a feed into the loan book at ``book_path``, which starts out as the export, and return the book.
 
-    A loan's current version replaces all its rows or is added; other rows stay as they are. The merged table is
-    written beside the old one and takes over only when complete, so a stopped merge leaves the old one readable.
+    A loan's current version replaces all its rows or is added; other rows stay as they are. The first merge writes the
+    whole book, and later ones only the loans that they change. A write takes over only when complete, so a stopped
+    merge leaves the old book readable.
     """
-    versions = VersionedFolder(spark, book_path)
-    is_new = versions.latest() is None
-    if is_new:
-        export = read_loans(spark, export_path).withColumn("user_id", F.col("user_id").try_cast("long"))
-        book = as_unversioned(export, LOAN_COLUMNS).withColumn("action", F.lit("kept"))
-    else:
-        book = read_loan_book(spark, book_path)
-
-    incoming = materialize(current_versions(read_feed(spark, feed_path), LOAN_COLUMNS), "incoming")
-    held = rows_of_loans(book.select("loan_id", *VERSION_COLUMNS), incoming)
-    accepted = materialize(newer_versions(incoming, held), "accepted")
-    if is_new or not accepted.isEmpty():
-        replaced = accepted.where(F.col("was_held")).select("loan_id")
-        kept = look_up(book, replaced, ["loan_id"], "left_anti", from_files=True)
-        merged = accepted.withColumn("action", F.when(F.col("was_held"), "updated").otherwise("inserted"))
-        with versions.commit() as folder:
-            rows = kept.select(*_BOOK_COLUMNS).unionByName(merged.select(*_BOOK_COLUMNS))
-            rows.write.parquet(filesystem.join(folder, "rows"))
-    return read_loan_book(spark, book_path)
+    book = UpsertTable(spark, book_path, ["loan_id"])
+    with temporary_scratch(spark):
+        incoming = materialize(current_versions(read_feed(spark, feed_path), LOAN_COLUMNS), "incoming")
+        if book.versions.latest() is None:
+            export = read_loans(spark, export_path).withColumn("user_id", F.col("user_id").try_cast("long"))
+            rows = as_unversioned(export, LOAN_COLUMNS).withColumn("action", F.lit("kept"))
+            kept = look_up(rows, incoming.select("loan_id"), ["loan_id"], "left_anti", from_files=True)
+            book.upsert(kept.select(*_BOOK_COLUMNS).union(_accepted(incoming, rows_of_loans(rows, incoming))))
+        else:
+            near = id_ranges(incoming)
+            held = book.read(lambda stored: rows_of_loans(stored.where(near), incoming))
+            accepted = materialize(_accepted(incoming, held), "accepted")
+            if not accepted.isEmpty():
+                book.upsert(accepted)
+    return book.read()
+
+
+def _accepted(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    action = F.when(F.col("was_held"), "updated").otherwise("inserted")
+    return newer_versions(incoming, held).withColumn("action", action).select(*_BOOK_COLUMNS)
+
+
+def list_superseded(spark: SparkSession, store_path: str) -> DataFrame:
+    """List the old versions of a stored table that nothing reads any more, so that you can delete them."""
+    old = VersionedFolder(spark, store_path).superseded()
+    rows = [(version.number, version.path, filesystem.size(spark, version.path)) for version in old]
+    return small_frame(spark, rows, "version long, path string, n_bytes long")
 
 
 def refresh_counts(

@@ -7,26 +7,32 @@ to a path at a time.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.operators.joins import join_on
 from loanlens.sources import filesystem
-from loanlens.sources.workspace import small_frame
+from loanlens.sources.workspace import materialize, small_frame, temporary_scratch
 
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"(\d+)-(full|changes)-[0-9a-f]{32}")
+_VERSION_NAME = re.compile(r"(\d+)-(full|folded|changes)-[0-9a-f]{32}")
 _VERSION_COLUMN = "_version"
+_REWRITE_SHARE = 0.25
 
 
 class Version(NamedTuple):
-    """A committed folder. A full version stands alone; any other holds the changes since the one before."""
+    """A committed folder.
+
+    Its ``kind`` is ``full`` if it stands alone, ``changes`` if it holds what changed since the version before, and
+    ``folded`` if it holds all that changed since the last full one.
+    """
 
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -43,47 +49,57 @@ class VersionedFolder:
             match = _VERSION_NAME.fullmatch(name)
             folder = filesystem.join(self.path, name)
             if match and filesystem.exists(self.spark, filesystem.join(folder, _MARKER)):
-                yield Version(int(match[1]), match[2] == "full", folder)
+                yield Version(int(match[1]), match[2], folder)
 
     def latest(self) -> Version | None:
         return next(self._newest_first(), None)
 
     def live(self) -> list[Version]:
-        """The newest full version and the changes after it, oldest first."""
+        """The versions that make up the current state, oldest first: a full one and the changes after it."""
         versions = []
         for version in self._newest_first():
-            versions.append(version)
-            if version.is_full:
-                break
+            if version.kind == "full":
+                return [version, *reversed(versions)]
+            if not versions or versions[-1].kind != "folded":
+                versions.append(version)
         return versions[::-1]
 
+    def superseded(self) -> list[Version]:
+        """The committed versions that the current state no longer needs, which their owner may delete."""
+        live = self.live()
+        return [version for version in self._newest_first() if version not in live]
+
     def has(self, number: int) -> bool:
         """Whether the version ``number``, or a later one, is committed."""
         latest = self.latest()
         return latest is not None and latest.number >= number
 
     @contextmanager
-    def commit(self, number: int | None = None, is_full: bool = True) -> Iterator[str]:
+    def commit(self, number: int | None = None, kind: str = "full") -> Iterator[str]:
         """Yield an empty folder, and make it the version ``number`` (by default the next) if the block succeeds."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
-        folder = filesystem.OwnFolder(self.spark, self.path, f"{number:012d}-{'full' if is_full else 'changes'}")
+        folder = filesystem.OwnFolder(self.spark, self.path, f"{number:012d}-{kind}")
         yield folder.path
         filesystem.write_text(self.spark, filesystem.join(folder.path, _MARKER), "")
         self._made.append((number, folder))
 
-    def release_before(self, number: int) -> None:
-        """Remove the versions below ``number`` that this object wrote. Those of earlier runs are left alone."""
-        while self._made and self._made[0][0] < number:
-            self._made.pop(0)[1].remove()
+    def release(self, keep: Sequence[Version]) -> None:
+        """Remove the versions that this object wrote, except for ``keep``. Those of earlier runs are left alone."""
+        kept = {version.number for version in keep}
+        for number, folder in self._made:
+            if number not in kept:
+                folder.remove()
+        self._made = [(number, folder) for number, folder in self._made if number in kept]
 
 
 class UpsertTable:
     """A table with one row per key, where a write costs as much as the rows that it changes.
 
-    Readers combine the last full version with the changes after it. Every ``compact_every`` writes, that
-    combination is stored as a new full version.
+    A read takes the last full version, less the keys that have changed since, plus their newest changes. Every
+    ``compact_every`` writes, the changes are folded into one version. Only once they have grown to a quarter of the
+    full version is that rewritten. Files are sorted by key, so a filter on a range of keys skips the other pages.
     """
 
     def __init__(
@@ -103,27 +119,31 @@ class UpsertTable:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing is stored at {self.versions.path}")
             return small_frame(self.spark, [], self.schema)
-        rows = self._stored_rows(live)
+        base, changes = self._stored_rows(live[:1]), self._stored_rows(live[1:]) if live[1:] else None
         if narrow is not None:
-            rows = narrow(rows)
-        return (rows if len(live) == 1 else self._newest_per_key(rows)).drop(_VERSION_COLUMN)
+            base, changes = narrow(base), None if changes is None else narrow(changes)
+        return (base if changes is None else self._applied(base, changes)).drop(_VERSION_COLUMN)
 
     @contextmanager
     def upserting(self, rows: DataFrame, number: int | None = None) -> Iterator[str]:
-        """Write ``rows``, one per key, and yield the new version's folder for files that must commit with them."""
+        """Write ``rows`` and yield the new version's folder for files that must commit with them.
+
+        The first write may repeat keys. Later ones have one row per key, which replaces all rows with that key.
+        """
         live = self.versions.live()
         if number is None:
             number = live[-1].number + 1 if live else 0
-        rows = rows.withColumn(_VERSION_COLUMN, F.lit(number).cast("long"))
-        compact = len(live) >= self.compact_every
-        if compact:
-            rows = self._newest_per_key(rows.unionByName(self._stored_rows(live)))
-        with self.versions.commit(number, is_full=compact or not live) as folder:
-            rows.write.parquet(filesystem.join(folder, "rows"))
-            yield folder
+        rows, kind = rows.withColumn(_VERSION_COLUMN, F.lit(number).cast("long")), "changes" if live else "full"
+        compact = len(live) >= max(self.compact_every, 2)
+        with temporary_scratch(self.spark) if compact else nullcontext():
+            if compact:
+                rows, kind = self._compacted(live, materialize(rows, "changes"))
+            with self.versions.commit(number, kind) as folder:
+                rows.sortWithinPartitions(*self.keys).write.parquet(filesystem.join(folder, "rows"))
+                yield folder
         if compact:
             # The versions just combined stay for readers that are still on them; the generation before goes.
-            self.versions.release_before(live[0].number)
+            self.versions.release(keep=[*live, self.versions.latest()])
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace or add ``rows``. A numbered write that is committed already is not applied again."""
@@ -134,6 +154,17 @@ class UpsertTable:
         with self.upserting(rows, number):
             pass
 
+    def _compacted(self, live: Sequence[Version], rows: DataFrame) -> tuple[DataFrame, str]:
+        base_bytes, *change_bytes = [filesystem.size(self.spark, version.path) for version in live]
+        changes = rows.unionByName(self._stored_rows(live[1:]))
+        if sum(change_bytes) >= _REWRITE_SHARE * base_bytes:
+            return self._applied(self._stored_rows(live[:1]), changes), "full"
+        return self._newest_per_key(changes), "folded"
+
+    def _applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = join_on(base, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest_per_key(changes))
+
     def _stored_rows(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:

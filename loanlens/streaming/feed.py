@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.loans import label
 from loanlens.functions.numbers import bin_start, number, ratio
-from loanlens.operators.corrections import current_versions
+from loanlens.operators.corrections import current_versions, signed_changes
 from loanlens.operators.counting import BIN_WIDTH, count_by, with_bin_end, with_share
 from loanlens.operators.lending import interest_per_loan
 from loanlens.schema import AMOUNT, FEED_SCHEMA, LOAN_COLUMNS
+from loanlens.sources import filesystem
 from loanlens.sources.readers import table_path
-from loanlens.sources.workspace import scratch_path
-from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_table_current, stream_table
-from loanlens.streaming.state import first_deliveries, value_changes
+from loanlens.sources.stored import UpsertTable
+from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
+from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_table_current, start, stream_table
+from loanlens.streaming.state import first_deliveries
 
 ALLOWED_DELAY_HOURS = 72
 
+_BIN_SCHEMA = "lo long, n long"
+
 
 def _is_late(hours: int) -> Column:
     return F.col("received_at") > F.col("recorded_at") + F.make_dt_interval(hours=F.lit(hours))
@@ -30,18 +34,38 @@ def _is_late(hours: int) -> Column:
 def follow_current_loans(spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()) -> StoredStream:
     """Keep a table with the whole current version of every loan, and the number of versions it has had."""
     messages = stream_table(spark, feed_path, FEED_SCHEMA, pace).where(F.col("loan_id").isNotNull()).drop("received_at")
-    loans = current_versions(first_deliveries(messages), LOAN_COLUMNS, F.count("*").alias("n_versions"))
+    loans = current_versions(messages.dropDuplicates(["message_id"]), LOAN_COLUMNS, F.count("*").alias("n_versions"))
     return keep_table_current(loans, ["loan_id"], output_path, pace)
 
 
 def follow_amount_histogram(
     spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace(), width: int = BIN_WIDTH
 ) -> StoredStream:
-    """Keep the histogram of current loan amounts, in which a correction moves its loan to another bin."""
-    changes = value_changes(stream_table(spark, feed_path, FEED_SCHEMA, pace), bin_start(number(AMOUNT), width))
-    bins = changes.groupBy(F.col("value").alias("lo")).agg(F.sum("change").alias("n"))
-    stream = keep_table_current(bins, ["lo"], output_path, pace)
-    return stream.shown_as(lambda table: with_bin_end(table.where(F.col("n") > 0), width))
+    """Keep the histogram of current loan amounts, in which a correction moves its loan to another bin.
+
+    A ledger holds each loan's current version and bin. A batch looks up its own loans there, and commits their new
+    versions together with the bins that result.
+    """
+    ledger = UpsertTable(spark, filesystem.join(output_path, "table"), ["loan_id"])
+
+    def stored_bins() -> DataFrame:
+        version = ledger.versions.latest()
+        if version is None:
+            return small_frame(spark, [], _BIN_SCHEMA)
+        return spark.read.schema(_BIN_SCHEMA).parquet(filesystem.join(version.path, "bins"))
+
+    def apply(messages: DataFrame, batch_id: int) -> None:
+        if ledger.versions.has(batch_id):
+            return
+        with temporary_scratch(spark):
+            binned = messages.withColumn("lo", bin_start(number(AMOUNT), width))
+            entering, changes = signed_changes(materialize(current_versions(binned, ["lo"]), "incoming"), ledger)
+            bins = stored_bins().union(changes.select("lo", "sign")).groupBy("lo").agg(F.sum("n").alias("n"))
+            with ledger.upserting(entering, batch_id) as folder:
+                bins.where(F.col("lo").isNotNull() & (F.col("n") > 0)).write.parquet(filesystem.join(folder, "bins"))
+
+    writer = stream_table(spark, feed_path, FEED_SCHEMA, pace).writeStream.foreachBatch(apply)
+    return StoredStream(start(spark, writer, output_path, pace), lambda: with_bin_end(stored_bins(), width))
 
 
 def follow_interest_ledger(spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()) -> StoredStream:

@@ -1,10 +1,10 @@
 """Streams of raw lines: loan CSV files and the one-column industry export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from loanlens.operators.counting import count_tokens
 from loanlens.operators.csv_lines import RoutedLines, route_lines
-from loanlens.operators.ordering import with_descending_rank
 from loanlens.sources.readers import table_path
 from loanlens.sources.workspace import scratch_path
 from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_table_current, stream_lines
@@ -25,7 +25,14 @@ def follow_token_counts(spark: SparkSession, input_path: str, output_path: str,
     """
     counts = count_tokens(stream_lines(spark, input_path, pace), "line")
     stream = keep_table_current(counts, ["token"], output_path, pace)
-    return stream.shown_as(lambda table: with_descending_rank(table, "n", "count_rank"))
+    return stream.shown_as(_with_count_rank)
+
+
+def _with_count_rank(counts: DataFrame) -> DataFrame:
+    """Rank through the distinct counts, so that reading stores nothing. N words have at most sqrt(2N) of those."""
+    higher = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias("count_rank")
+    return counts.join(counts.groupBy("n").count().select("n", rank), "n").select("token", "n", "count_rank")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

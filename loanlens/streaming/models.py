@@ -1,7 +1,7 @@
 """Streams that apply, watch and adjust models."""
 
 import json
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.functions.loans import label
-from loanlens.model.incremental import Adjustment, Anchor, OutcomeSums
-from loanlens.model.training import DefaultModel, training_set
+from loanlens.model.incremental import Anchor, OutcomeSums
+from loanlens.model.logistic import LinearModel, as_vectors
+from loanlens.model.training import DefaultModel, TrainingSet, training_set
 from loanlens.operators.corrections import VERSION_COLUMNS, as_unversioned, current_versions, signed_changes
 from loanlens.operators.curves import STANDARD_THRESHOLD, confusion_counts, flagged, usable_scores, with_accuracy
+from loanlens.operators.joins import join_on
 from loanlens.schema import FEATURE_SOURCES, FEATURES, FEED_SCHEMA, OUTCOME, SCORE_SCHEMA
 from loanlens.sources import filesystem
 from loanlens.sources.readers import read_loans, spread, table_path
@@ -21,6 +23,9 @@ from loanlens.sources.workspace import materialize, scratch_path, small_frame, t
 from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_table_current, start, stream_table
 from loanlens.streaming.state import first_deliveries
 
+# The typical change in a loan's log odds up to which the model is adjusted rather than fitted again.
+MAX_DRIFT = 0.25
+
 # A version of a loan as the refreshed model remembers it.
 _ROW_SCHEMA = "loan_id long, recorded_at timestamp_ntz, message_id long, label int, " + ", ".join(
     f"{name} double" for name in FEATURES
@@ -58,13 +63,15 @@ def follow_monthly_accuracy(
 class RefreshedModel:
     """A default model that follows the feed, stored under one path.
 
-    ``anchor`` holds the model of the one full training, the export as it saw it, and that export's sums.
-    ``updates`` holds the feed versions in force and, committed with them, the sums after each batch. A batch costs
-    one lookup of the rows it replaces and arithmetic on the changed rows; no earlier row is fitted again.
+    ``anchor`` holds the first model, the export as it saw it, and that export's sums. ``updates`` holds the feed
+    versions in force and, committed with them, the anchor and the sums after each batch. A batch costs one lookup of
+    the rows it replaces and arithmetic on the changed rows. Only when the adjusted model has drifted more than
+    ``max_drift`` from its anchor, where the sums stop being accurate, is the anchor fitted again on the current book.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_drift: float = MAX_DRIFT):
         self.spark = spark
+        self.max_drift = max_drift
         self._anchors = VersionedFolder(spark, filesystem.join(path, "anchor"))
         schema = StructType.fromDDL(_ROW_SCHEMA)
         self._ledger = UpsertTable(spark, filesystem.join(path, "updates"), ["loan_id"], schema)
@@ -75,47 +82,42 @@ class RefreshedModel:
             return
         loans = spread(read_loans(self.spark, export_path))
         with training_set(loans, keep=["loan_id"]) as training, self._anchors.commit() as folder:
-            anchor = Anchor(training.fit(), training.moments.mean().tolist())
+            anchor, sums = _fit_anchor(training)
             DefaultModel(training.encoder, anchor.linear).save(self.spark, filesystem.join(folder, "model"))
-            as_unversioned(training.rows, ["label", *FEATURES]).write.parquet(filesystem.join(folder, "rows"))
-            filesystem.write_text(self.spark, filesystem.join(folder, "means.json"), json.dumps(anchor.means))
-            self._write_sums(folder, anchor.summarise(training.rows.withColumn("sign", F.lit(1))))
+            rows = as_unversioned(training.rows, ["label", *FEATURES]).sortWithinPartitions("loan_id")
+            rows.write.parquet(filesystem.join(folder, "rows"))
+            self._write_state(folder, anchor, sums)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Learn the outcomes in a batch of messages, and unlearn the versions that they replace."""
         if self._ledger.versions.has(batch_id):
             return
-        model, anchor = self._anchor
+        encoder, (anchor, sums) = self._first_model.encoder, self._state()
         export = self.spark.read.schema(_ROW_SCHEMA).parquet(filesystem.join(self._anchors.latest().path, "rows"))
         versions = current_versions(messages, [*FEATURE_SOURCES, OUTCOME]).withColumn("label", label())
         with temporary_scratch(self.spark):
-            encoded = model.encoder.transform(versions, ["loan_id", *VERSION_COLUMNS, "label"])
+            encoded = encoder.transform(versions, ["loan_id", *VERSION_COLUMNS, "label"])
             incoming = materialize(encoded.select(export.columns), "incoming")
             entering, changes = signed_changes(incoming, self._ledger, export)
-            sums = self.sums() + anchor.summarise(changes)
+            sums += anchor.summarise(changes)
+            if min(sums.counts) > 0 and anchor.adjust(sums).drift > self.max_drift:
+                anchor, sums = self._fit_again(export, entering)
             with self._ledger.upserting(entering, batch_id) as folder:
-                self._write_sums(folder, sums)
-
-    def sums(self) -> OutcomeSums:
-        """The summary of all labelled loans as they currently stand."""
-        version = self._ledger.versions.latest() or self._anchors.latest()
-        return OutcomeSums.from_flat(self._read_json(version.path, "sums.json"))
-
-    def adjustment(self) -> Adjustment:
-        return self._anchor[1].adjust(self.sums())
+                self._write_state(folder, anchor, sums)
 
     def current(self) -> DefaultModel:
         """The model to score with now."""
-        adjustment = self.adjustment()
-        return replace(self._anchor[0], linear=adjustment.linear, threshold=adjustment.threshold)
+        anchor, sums = self._state()
+        adjustment = anchor.adjust(sums)
+        return replace(self._first_model, linear=adjustment.linear, threshold=adjustment.threshold)
 
     def describe(self) -> DataFrame:
-        """Per term, the anchor's coefficient and the current one, with the threshold and the state of the book."""
-        anchor, sums = self._anchor[1], self.sums()
+        """Per term, the first model's coefficient and the current one, with the threshold and the state of the book."""
+        first, (anchor, sums) = self._first_model.linear, self._state()
         now, counts = anchor.adjust(sums), sums.counts
         terms = zip(
             [*FEATURES, "intercept"],
-            [*anchor.linear.coefficients, anchor.linear.intercept],
+            [*first.coefficients, first.intercept],
             [*now.linear.coefficients, now.linear.intercept],
             strict=True,
         )
@@ -126,29 +128,51 @@ class RefreshedModel:
         )
         return small_frame(self.spark, [(*term, *state) for term in terms], schema)
 
+    def _fit_again(self, export: DataFrame, entering: DataFrame) -> tuple[Anchor, OutcomeSums]:
+        book = export
+        for newer in (self._ledger.read(), entering):
+            book = join_on(book, newer.select("loan_id"), ["loan_id"], "left_anti").unionByName(newer)
+        vectors = materialize(as_vectors(book.where(F.col("label").isNotNull())), "book")
+        return _fit_anchor(TrainingSet(self._first_model.encoder, vectors))
+
     @cached_property
-    def _anchor(self) -> tuple[DefaultModel, Anchor]:
+    def _first_model(self) -> DefaultModel:
         version = self._anchors.latest()
         if version is None:
             raise FileNotFoundError(f"no model has been trained at {self._anchors.path}")
-        model = DefaultModel.load(self.spark, filesystem.join(version.path, "model"))
-        return model, Anchor(model.linear, self._read_json(version.path, "means.json"))
+        return DefaultModel.load(self.spark, filesystem.join(version.path, "model"))
 
-    def _read_json(self, folder: str, name: str) -> list[float]:
-        return json.loads(filesystem.read_text(self.spark, filesystem.join(folder, name)))
+    def _state(self) -> tuple[Anchor, OutcomeSums]:
+        """The anchor in force, and the summary of all labelled loans as they currently stand."""
+        version = self._ledger.versions.latest() or self._anchors.latest()
+        if version is None:
+            raise FileNotFoundError(f"no model has been trained at {self._anchors.path}")
+        state = json.loads(filesystem.read_text(self.spark, filesystem.join(version.path, "state.json")))
+        return Anchor(LinearModel(**state["linear"]), state["means"]), OutcomeSums.from_flat(state["sums"])
+
+    def _write_state(self, folder: str, anchor: Anchor, sums: OutcomeSums) -> None:
+        state = {"linear": asdict(anchor.linear), "means": anchor.means, "sums": sums.flat().tolist()}
+        filesystem.write_text(self.spark, filesystem.join(folder, "state.json"), json.dumps(state))
 
-    def _write_sums(self, folder: str, sums: OutcomeSums) -> None:
-        filesystem.write_text(self.spark, filesystem.join(folder, "sums.json"), json.dumps(sums.flat().tolist()))
+
+def _fit_anchor(training: TrainingSet) -> tuple[Anchor, OutcomeSums]:
+    anchor = Anchor(training.fit(), training.moments.mean().tolist())
+    return anchor, anchor.summarise(training.rows.withColumn("sign", F.lit(1)))
 
 
 def follow_model_refresh(
-    spark: SparkSession, export_path: str, feed_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession,
+    export_path: str,
+    feed_path: str,
+    output_path: str,
+    pace: Pace = Pace(),
+    max_drift: float = MAX_DRIFT,
 ) -> StoredStream:
     """Keep adjusting the default model and its threshold as outcomes and corrections arrive.
 
     ``RefreshedModel(spark, output_path).current()`` gives the model to score with at any time.
     """
-    model = RefreshedModel(spark, output_path)
+    model = RefreshedModel(spark, output_path, max_drift)
     model.train_once(export_path)
     writer = stream_table(spark, feed_path, FEED_SCHEMA, pace).writeStream.foreachBatch(model.apply)
     return StoredStream(start(spark, writer, output_path, pace), model.describe)

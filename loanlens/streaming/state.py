@@ -1,25 +1,14 @@
-"""Stateful steps over the loan feed. Each thins out its input inside the task before anything is shuffled."""
+"""Recognising messages that the loan feed delivers again."""
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Stands for null in the integer arrays below, and sorts before every other value.
-_NONE = -(2**63)
-
-# Loans with neighbouring ids share a state entry, at most 256 of them, so that Python works on arrays.
-_NEIGHBOUR_BITS = 8
-
-_VERSION_FIELDS = ["loan_id", "recorded", "message_id", "value"]
+from pyspark.sql import DataFrame
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each ``message_id`` once, however much later it comes again. Select the needed columns before this step."""
+    """Each ``message_id`` once, however much later it comes again. Meant for narrow rows; select columns first."""
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -27,49 +16,3 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
     # Spark's streaming deduplication shuffles every copy, so a storm of redeliveries would pile up in one task.
     return messages.mapInArrow(drop_copies, messages.schema).dropDuplicates(["message_id"])
-
-
-def value_changes(messages: DataFrame, value: Column) -> DataFrame:
-    """Follow an integer ``value`` of each loan's current version, and emit how the loans per value ``change``.
-
-    A correction takes its loan away from the old value and adds it to the new one; a null value counts nowhere.
-    Summing ``change`` per ``value`` thus counts the loans as they currently stand.
-    """
-    since_epoch = F.col("recorded_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    microseconds = (since_epoch.cast("decimal(20, 6)") * 1_000_000).cast("long")
-    versions = messages.where(F.col("loan_id").isNotNull()).select(
-        "loan_id",
-        F.coalesce(microseconds, F.lit(_NONE)).alias("recorded"),
-        "message_id",
-        F.coalesce(value.cast("long"), F.lit(_NONE)).alias("value"),
-    )
-    thinned = versions.mapInArrow(_newest_in_each_batch, versions.schema)
-    neighbours = thinned.withColumn("neighbourhood", F.shiftright("loan_id", _NEIGHBOUR_BITS)).groupBy("neighbourhood")
-    return neighbours.applyInPandasWithState(
-        _apply_versions, "value long, change long", "versions binary", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _newest_per_loan(versions: np.ndarray) -> np.ndarray:
-    ordered = versions[np.lexsort((versions[:, 2], versions[:, 1], versions[:, 0]))]
-    return ordered[np.append(ordered[1:, 0] != ordered[:-1, 0], True)] if len(ordered) else ordered
-
-
-def _newest_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        newest = _newest_per_loan(np.column_stack([column.to_numpy() for column in batch.columns]))
-        yield pa.record_batch(list(newest.T), schema=batch.schema)
-
-
-def _apply_versions(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_VERSION_FIELDS))
-    after = before
-    for chunk in chunks:
-        after = _newest_per_loan(np.vstack([after, chunk[_VERSION_FIELDS].to_numpy("<i8")]))
-    state.update((after.tobytes(),))
-
-    values, index = np.unique(np.concatenate([before[:, 3], after[:, 3]]), return_inverse=True)
-    changes = np.bincount(index, np.repeat([-1, 1], [len(before), len(after)])).astype("int64")
-    moved = (changes != 0) & (values != _NONE)
-    if moved.any():
-        yield pd.DataFrame({"value": values[moved], "change": changes[moved]})

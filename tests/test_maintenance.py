@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from loanlens.operators.corrections import id_ranges
 from loanlens.operators.counting import count_by
 from loanlens.plans import maintenance
 from loanlens.schema import LOAN_COLUMNS
@@ -101,3 +102,37 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     assert_same_rows(table.read(), rows(spark, ("old", 0), ("hot", 7), ("key0", 6), ("key1", 7)))
     assert len(VersionedFolder(spark, str(tmp_path)).live()) == 2
     assert from_earlier_run.exists() and len(list(tmp_path.iterdir())) == 5
+
+
+def test_small_changes_are_folded_without_rewriting_the_base(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], compact_every=3)
+    base = spark.range(50_000).selectExpr("sha1(string(id)) AS key", "id AS value")
+    table.upsert(base)
+    for number in range(1, 7):
+        table.upsert(rows(spark, ("hot", number), (f"key{number % 2}", number)))
+    assert_same_rows(table.read(), base.union(rows(spark, ("hot", 6), ("key0", 6), ("key1", 5))))
+    live = [(version.number, version.kind) for version in table.versions.live()]
+    assert live == [(0, "full"), (5, "folded"), (6, "changes")]
+    assert sorted(row.version for row in maintenance.list_superseded(spark, str(tmp_path)).collect()) == [3, 4]
+
+
+def test_a_small_second_feed_writes_a_small_part_of_the_book(spark, sample_dir, tmp_path):
+    export, book = table_path(sample_dir, "loan_records"), str(tmp_path / "book")
+    messages = read_table(sample_dir, "loan_feed")
+    for name, part in (("first", messages.slice(20)), ("second", messages.slice(0, 20))):
+        pq.write_table(part, tmp_path / f"{name}.parquet")
+        merged = maintenance.merge_feed(spark, export, str(tmp_path / f"{name}.parquet"), book)
+    base, changes = [filesystem.size(spark, version.path) for version in VersionedFolder(spark, book).live()]
+    assert changes < base / 20
+    at_once = maintenance.merge_feed(spark, export, table_path(sample_dir, "loan_feed"), str(tmp_path / "at-once"))
+    assert_same_rows(merged.drop("action"), at_once.drop("action"))
+
+
+def test_a_lookup_skips_the_untouched_ranges_of_ids(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["loan_id"])
+    table.upsert(spark.range(600_000, numPartitions=1).selectExpr("id * 7919 % 600000 AS loan_id"))
+    near = id_ranges(small_frame(spark, [(5,), (9,), (599_000,)], "loan_id long"))
+    found = table.read(lambda stored: stored.where(near))
+    assert sorted(row.loan_id for row in found.collect()) == [5, 6, 7, 8, 9, 599_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000

@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -135,3 +136,39 @@ def test_the_refreshed_model_does_not_depend_on_batch_borders(spark, odd_dir, tm
     in_batches = models.follow_model_refresh(spark, export, whole_feed, str(tmp_path), ONE_FILE).finish().collect()
     for one, other in zip(at_once, in_batches, strict=True):
         assert one.term == other.term and one[1:] == pytest.approx(other[1:], rel=1e-4, abs=1e-7)
+
+
+@pytest.mark.parametrize("first_effect", [0.0, 0.5])
+def test_the_refreshed_model_follows_a_change_in_what_causes_default(spark, odd_dir, tmp_path, first_effect):
+    draw = np.random.default_rng(0)
+
+    def loans(ids, effects, mirrored=False):
+        """Made-up loans whose default depends on f0 and f1. Mirrored ones come once in each class."""
+        values = draw.normal(size=(len(ids), 2))
+        outcomes = draw.random(len(ids)) < brute_force.sigmoid(values @ effects)
+        if mirrored:
+            values, outcomes = np.repeat(values[::2], 2, axis=0), np.arange(len(ids)) % 2
+        constant = dict.fromkeys(LOAN_COLUMNS[2:], "1")
+        return [
+            constant | dict(loan_id=number, message_id=number, f0=str(f0), f1=str(f1), is_default=str(int(y)))
+            for number, (f0, f1), y in zip(ids, values, outcomes)
+        ]
+
+    records = loans(range(1000), [first_effect, 0], mirrored=not first_effect)
+    messages = loans(range(1000, 1300), [first_effect, 0]) + loans(range(1300, 7000), [0, 2])
+    export = str(tmp_path / "export.parquet")
+    pq.write_table(pa.Table.from_pylist(records, read_table(odd_dir, "loan_records").schema), export)
+    whole_feed = pa.Table.from_pylist(messages, read_table(odd_dir, "loan_feed").schema)
+    (tmp_path / "inbox").mkdir()
+    for index, part in enumerate([whole_feed.slice(0, 300), whole_feed.slice(300, 5000), whole_feed.slice(5300)]):
+        pq.write_table(part, tmp_path / "inbox" / f"{index}.parquet")
+        stream = models.follow_model_refresh(spark, export, str(tmp_path / "inbox"), str(tmp_path / "output"))
+        described = stream.finish().collect()
+
+    assert any(row.trained_coefficient for row in described[:-1]) == bool(first_effect)
+    model, book = models.RefreshedModel(spark, str(tmp_path / "output")).current(), records + messages
+    retrained = Problem(brute_force.encoder(records)(book), labels(book)).solve()
+    assert model.linear.coefficients == pytest.approx(retrained.coefficients, abs=0.03)
+    scores = brute_force.sigmoid(model.linear.intercept + retrained.features @ model.linear.coefficients)
+    best = brute_force.best_f1(retrained.predict(retrained.features), retrained.labels)
+    assert brute_force.f1(scores, retrained.labels, model.threshold) > best - 0.02
