@@ -28,8 +28,10 @@ JOBS: dict[str, Callable] = {
     "interest-ranking": reports.write_interest_ranking,
     "long-tenure": reports.write_long_tenure,
     "long-tenure-statuses": reports.write_long_tenure_statuses,
+    "repayment-schedule": reports.write_repayment_schedule,
     "report-batch": reports.write_report_batch,
     "audit-csv": ingest.audit_csv,
+    "load-csv": ingest.load_csv,
     "ingest-csv": ingest.ingest_csv,
     "export-column": ingest.export_column,
     "export-loans": ingest.export_loans,
@@ -41,7 +43,9 @@ JOBS: dict[str, Callable] = {
     "train": models.train_and_save,
     "score": models.score_applications,
     "train-per-segment": models.train_per_segment,
+    "scorecard": models.build_scorecard,
     "merge-feed": maintenance.merge_feed,
+    "list-superseded": maintenance.list_superseded,
     "refresh-counts": maintenance.refresh_counts,
     "follow-csv-files": lines.follow_csv_files,
     "follow-token-counts": lines.follow_token_counts,
@@ -58,7 +62,8 @@ JOBS: dict[str, Callable] = {
 
 # Jobs whose result is the point, and is shown even without --show.
 _ALWAYS_SHOWN = {
-    "audit-csv", "check-numbers", "report-batch", "train-and-report", "train-per-segment", "refresh-counts", "query"
+    "audit-csv", "check-numbers", "report-batch", "train-and-report", "train-per-segment", "refresh-counts",
+    "list-superseded", "query",
 }
 _PREVIEW_ROWS = 20
 

@@ -36,6 +36,9 @@ def stacked(table: str, columns: Iterable[str], keep: str = "") -> str:
 
 TENURE = "TRY_CAST(regexp_extract(work_year, '[0-9]+') AS INTEGER)"
 LABEL = f"(CASE {number('is_default')} WHEN 0 THEN 0 WHEN 1 THEN 1 END)"
+ISSUE_MONTH = """(CASE WHEN regexp_full_match(
+        issue_date, '(19|2[0-9])[0-9][0-9](-(0[1-9]|1[0-2])(-[0-9][0-9])?|/(0[1-9]|1[0-2])/[0-9][0-9])')
+    THEN make_date(CAST(issue_date[1:4] AS INTEGER), CAST(issue_date[6:7] AS INTEGER), 1) END)"""
 TOTAL_MONEY = f"({number('year_of_loan')} * {number('monthly_payment')} * 12 - {number('total_loan')})"
 
 # The raw CSV lines with their unquoted fields and their verdict.

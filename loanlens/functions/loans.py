@@ -14,8 +14,8 @@ OPEN_ENDED_TENURE = 10
 # The first run of ASCII digits in an employment length gives the years.
 _DIGITS = "[0-9]+"
 
-# Issue dates come as 2023-01-01, 2023/01/01 or 2023-01.
-_ISSUE_DATE = r"\A((?:19|20)[0-9]{2})[-/](0[1-9]|1[0-2])(?:[-/][0-9]{2})?\z"
+# Issue dates come as 2023-01-01, 2023/01/01 or 2023-01, in the years 1900 to 2999. The day is ignored.
+_ISSUE_DATE = r"\A(?=.{4}(?:-..(?:-..)?|/../..)\z)((?:19|2[0-9])[0-9]{2}).(0[1-9]|1[0-2])(?:.[0-9]{2})?\z"
 
 
 def tenure_sql(value: str) -> str:

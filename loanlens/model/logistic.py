@@ -6,12 +6,13 @@ where ``b`` are the coefficients per weighted standard deviation. The intercept
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ UNTIL_CONVERGED = 500
 # The fit stops at this gradient norm, which for strengths from 0.001 leaves the objective within 1e-6.
 _TOLERANCE = 2e-5
 
+# Squares of values up to this size can be added over any number of rows.
+_LARGEST_UNSCALED = 1e100
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -40,6 +44,10 @@ class Penalty:
     strength: float = DEFAULT_STRENGTH
     l1_share: float = L1_SHARE
 
+    def __post_init__(self):
+        if self.strength < 0 or not 0 <= self.l1_share <= 1:
+            raise ValueError("the strength must not be negative, and the L1 share must be between 0 and 1")
+
     @property
     def l1(self) -> float:
         return self.strength * self.l1_share
@@ -51,12 +59,17 @@ class Penalty:
 
 @dataclass(frozen=True)
 class ClassMoments:
-    """Each feature's mean and variance among the good loans (row 0) and the defaults (row 1), from one pass."""
+    """Each feature's mean and variance among the good loans (row 0) and the defaults (row 1), from one pass.
+
+    Variances are in ``units``. Those are 1, except for a feature whose values are too large to be squared; that takes
+    a second pass.
+    """
 
     counts: ClassCounts
     means: np.ndarray
     variances: np.ndarray
     varies: np.ndarray
+    units: np.ndarray
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "ClassMoments":
@@ -69,10 +82,16 @@ class ClassMoments:
         def stacked(metric: str) -> np.ndarray:
             return np.array([found[label][metric].toArray() for label in (0, 1)])
 
+        largest = np.maximum(stacked("max").max(axis=0), -stacked("min").min(axis=0))
+        units = np.where(largest > _LARGEST_UNSCALED, largest, 1.0)
+        if (units > 1).any():
+            scaled = cls.of(_in_units(vectors, units))
+            return replace(scaled, means=scaled.means * units, units=units)
+
         sizes = np.array([[counts.n_good], [counts.n_default]])
         variances = stacked("variance") * (sizes - 1) / sizes
         varies = stacked("max").max(axis=0) > stacked("min").min(axis=0)
-        return cls(counts, stacked("mean"), variances, varies)
+        return cls(counts, stacked("mean"), variances, varies, units)
 
     def class_shares(self, balanced: bool = True) -> np.ndarray:
         """The share of the total weight that good loans and defaults carry."""
@@ -85,12 +104,9 @@ class ClassMoments:
 
     def deviation(self, balanced: bool = True) -> np.ndarray:
         """The weighted standard deviations, without a sample correction; exactly 0 for a constant feature."""
-        with np.errstate(over="ignore", invalid="ignore"):
-            spread = self.class_shares(balanced) @ (self.variances + (self.means - self.mean(balanced)) ** 2)
-        too_large = np.flatnonzero(~np.isfinite(spread))
-        if too_large.size:
-            raise ValueError(f"the features at positions {too_large.tolist()} hold values too large to be squared")
-        return np.where(self.varies, np.sqrt(spread), 0.0)
+        gaps = self.means / self.units - self.mean(balanced) / self.units
+        spread = self.class_shares(balanced) @ (self.variances + gaps**2)
+        return np.where(self.varies, np.sqrt(spread) * self.units, 0.0)
 
     def correlation(self) -> np.ndarray:
         """Each feature's correlation with the label under balanced weights; NaN for a constant feature."""
@@ -141,6 +157,11 @@ def as_columns(vectors: DataFrame) -> DataFrame:
     return values.selectExpr(*keep, *[f"features[{index}] AS {name}" for index, name in enumerate(FEATURES)])
 
 
+def _in_units(vectors: DataFrame, units: np.ndarray) -> DataFrame:
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(1 / units), inputCol="features", outputCol="scaled")
+    return scaler.transform(vectors).select("label", F.col("scaled").alias("features"))
+
+
 def fit_logistic(
     vectors: DataFrame,
     moments: ClassMoments,
@@ -158,6 +179,8 @@ def fit_logistic(
     if np.all(np.abs(gradients) <= penalty.l1):
         entropy = -float(shares @ np.log(shares))
         return LinearModel(math.log(shares[1] / shares[0]), coefficients.tolist(), deviations.tolist(), [entropy])
+    if (moments.units > 1).any():
+        vectors = _in_units(vectors, moments.units)
     if usable.size < len(deviations):
         # Rounding can give a constant feature a tiny variance inside the solver, so it never gets there.
         slicer = VectorSlicer(inputCol="features", outputCol="usable", indices=usable.tolist())
@@ -176,5 +199,5 @@ def fit_logistic(
         aggregationDepth=3,
     )
     fitted = estimator.fit(vectors.withColumn("weight", counts.weight() if balanced else F.lit(1.0)))
-    coefficients[usable] = fitted.coefficients.toArray()
+    coefficients[usable] = fitted.coefficients.toArray() / moments.units[usable]
     return LinearModel(fitted.intercept, coefficients.tolist(), deviations.tolist(), fitted.summary.objectiveHistory)

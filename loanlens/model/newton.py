@@ -1,7 +1,6 @@
-"""Newton steps for the default model's objective, on arrays that fit in one task.
+"""One Newton step for the default model's objective, which adjusts a trained model from sums of gradients.
 
-Spark ML fits one model over a whole frame. These helpers serve the two cases it does not cover: many small models
-at once, and adjusting a model from sums of gradients. Parameters are the intercept, then the scaled coefficients.
+Parameters are the intercept, then the scaled coefficients. Training itself is left to Spark ML.
 """
 
 import numpy as np
@@ -9,8 +8,6 @@ import numpy as np
 from loanlens.model.logistic import Penalty
 
 _MAX_SWEEPS = 2_000
-_MAX_STEPS = 100
-_MAX_HALVINGS = 30
 
 
 def standardise(features: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
@@ -55,28 +52,3 @@ def newton_step(start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray,
         if largest_move < 1e-7:
             break
     return parameters
-
-
-def fit_arrays(features: np.ndarray, labels: np.ndarray, penalty: Penalty) -> tuple[float, float, list[float]]:
-    """The objective, intercept and coefficients of the converged class-weighted model."""
-    weights = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
-    means = weights @ features
-    deviations = np.where(np.ptp(features, axis=0) > 0, np.sqrt(weights @ (features - means) ** 2), 0.0)
-    design = standardise(features, means, deviations)
-
-    def objective(parameters: np.ndarray) -> float:
-        log_odds, scaled = design @ parameters, parameters[1:]
-        loss = weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
-        return float(loss + penalty.l1 * np.abs(scaled).sum() + penalty.l2 / 2 * scaled @ scaled)
-
-    parameters = np.zeros(design.shape[1])
-    value = objective(parameters)
-    for _ in range(_MAX_STEPS):
-        gradient, curvature = loss_derivatives(design, labels, weights, parameters)
-        direction = newton_step(parameters, gradient, curvature, penalty) - parameters
-        trials = (parameters + direction / 2**halving for halving in range(_MAX_HALVINGS))
-        better = next((trial for trial in trials if objective(trial) <= value), parameters)
-        parameters, previous, value = better, value, objective(better)
-        if previous - value < 1e-9:
-            break
-    return value, *in_own_units(parameters, means, deviations)

@@ -1,18 +1,15 @@
 """One default model per segment of the book.
 
-Segments are measured first. Those that fit in a task are all fitted in one shuffle, however many there are. Each
-larger one gets a distributed fit of its own, so a segment with a third of the book never lands in one task.
+Every segment is fitted by the same distributed solver as the whole book, several at a time. A segment with a third
+of the book therefore never lands in one task.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens import settings
 from loanlens.functions.constants import constant_array
 from loanlens.model.features import FeatureEncoder
 from loanlens.model.logistic import ClassMoments, Penalty, as_vectors, fit_logistic, sigmoid
-from loanlens.model.newton import fit_arrays
 from loanlens.model.training import encode_labelled
 from loanlens.operators.curves import Curve, class_counts
 from loanlens.operators.joins import look_up
@@ -22,6 +19,9 @@ from loanlens.sources.workspace import materialize, scratch_path, small_frame
 
 MIN_ROWS_PER_CLASS = 30
 
+# Each model is a series of Spark jobs, so more than this many are refused rather than run for days.
+MAX_MODELS = 10_000
+
 _MODEL_SCHEMA = "segment string, objective double, intercept double, coefficients array<double>"
 
 
@@ -44,19 +44,10 @@ def fit_segments(
     ``rows`` has ``segment``, ``label`` and the features. Class weights and deviations are each segment's own.
     """
     eligible = sizes.where(F.least("n_default", "n_good") >= max(min_rows_per_class, 1))
-    is_small = F.col("n_default") + F.col("n_good") <= settings.LOCAL_FIT_ROWS.read(rows.sparkSession)
-
-    def fit_small(group: pd.DataFrame) -> pd.DataFrame:
-        fit = fit_arrays(group[list(FEATURES)].to_numpy(float), group["label"].to_numpy(float), penalty)
-        return pd.DataFrame([(group["segment"].iloc[0], *fit)])
-
-    small_rows = look_up(rows, eligible.where(is_small).select("segment"), ["segment"], "left_semi")
-    small_models = small_rows.groupBy("segment").applyInPandas(fit_small, _MODEL_SCHEMA)
-    large = [row.segment for row in eligible.where(~is_small).collect()]
-    return small_models.unionByName(_fit_large(rows, large, penalty)) if large else small_models
-
+    segments = [row.segment for row in eligible.limit(MAX_MODELS + 1).collect()]
+    if len(segments) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} segments are large enough for a model; choose a coarser column")
 
-def _fit_large(rows: DataFrame, segments: list[str | None], penalty: Penalty) -> DataFrame:
     spark = rows.sparkSession
     # One pass files the rows by segment, so that each fit reads only its own.
     numbers = small_frame(spark, enumerate(segments), "number int, segment string")
@@ -68,7 +59,7 @@ def _fit_large(rows: DataFrame, segments: list[str | None], penalty: Penalty) ->
         model = fit_logistic(vectors, ClassMoments.of(vectors), penalty)
         return segments[number], model.objective, model.intercept, model.coefficients
 
-    return small_frame(spark, in_parallel(spark, fit, range(len(segments))), _MODEL_SCHEMA)
+    return small_frame(spark, in_parallel(spark, fit, range(len(segments)), threads=8), _MODEL_SCHEMA)
 
 
 def segment_auc(rows: DataFrame, models: DataFrame) -> DataFrame:

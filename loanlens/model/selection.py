@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import borrower_fold
 from loanlens.functions.numbers import ratio
 from loanlens.model.features import FeatureEncoder, count_feature_values
-from loanlens.model.logistic import LinearModel, Penalty, as_vectors
+from loanlens.model.logistic import L1_SHARE, LinearModel, Penalty
 from loanlens.model.training import TrainingSet, encode_labelled, training_set
 from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, with_accuracy
-from loanlens.operators.sampling import undersample
+from loanlens.operators.sampling import DRAW, undersample
 from loanlens.parallel import in_parallel
 from loanlens.sources.workspace import materialize, small_frame
 
@@ -26,10 +26,12 @@ def score_with_each(rows: DataFrame, models: Mapping[float | str, LinearModel],
     return rows.select("label", F.inline(F.array(*scores)))
 
 
-def fit_strengths(training: TrainingSet, strengths: Sequence[float], **options) -> dict[float, LinearModel]:
+def fit_strengths(
+    training: TrainingSet, strengths: Sequence[float], l1_share: float = L1_SHARE, **options
+) -> dict[float, LinearModel]:
     """One model per penalty strength."""
     spark = training.rows.sparkSession
-    models = in_parallel(spark, lambda strength: training.fit(Penalty(strength), **options), strengths)
+    models = in_parallel(spark, lambda strength: training.fit(Penalty(strength, l1_share), **options), strengths)
     return dict(zip(map(float, strengths), models, strict=True))
 
 
@@ -43,6 +45,24 @@ def strength_path(loans: DataFrame, strengths: Sequence[float] = PATH_STRENGTHS)
     return summary.join(auc.select("strength", "auc"), "strength")
 
 
+def compare_penalties(
+    train: DataFrame, test: DataFrame, strengths: Sequence[float], l1_shares: Sequence[float]
+) -> DataFrame:
+    """Per strength and mix: the objective reached, the number of features in the model, and its held-out AUC."""
+    spark = train.sparkSession
+    penalties = [Penalty(float(strength), float(l1_share)) for strength in strengths for l1_share in l1_shares]
+    with training_set(train) as training:
+        models = dict(enumerate(in_parallel(spark, training.fit, penalties)))
+    auc = Curve.of(score_with_each(encode_labelled(test, training.encoder), models, "fit"), ["fit"]).auc()
+    fits = [
+        (fit, penalties[fit].strength, penalties[fit].l1_share, model.objective, sum(map(bool, model.coefficients)))
+        for fit, model in models.items()
+    ]
+    summary = small_frame(spark, fits, "fit int, strength double, l1_share double, objective double, n_nonzero int")
+    n_test = F.coalesce(F.col("n_default") + F.col("n_good"), F.lit(0)).alias("n_test")
+    return summary.join(auc, "fit", "left").select(*summary.columns[1:], n_test, "auc")
+
+
 def cross_validate(loans: DataFrame, strengths: Sequence[float] = CANDIDATE_STRENGTHS, folds: int = 3) -> DataFrame:
     """The held-out AUC per strength and fold, with ``chosen`` on the strength that does best on average.
 
@@ -79,16 +99,18 @@ def cross_validate(loans: DataFrame, strengths: Sequence[float] = CANDIDATE_STRE
     )
 
 
-def compare_balancing(train: DataFrame, test: DataFrame, penalty: Penalty = Penalty(), seed: int = 0) -> DataFrame:
-    """Held-out AUC, accuracy and recall with class weights, with undersampling and with no balancing."""
+def compare_balancing(train: DataFrame, test: DataFrame, penalty: Penalty = Penalty()) -> DataFrame:
+    """Held-out AUC, accuracy and recall with class weights, with undersampling and with no balancing.
+
+    ``train`` has the ``draw`` that decides the sample.
+    """
     spark = train.sparkSession
-    with training_set(train) as training:
+    with training_set(train, keep=[DRAW]) as training:
 
         def fit(strategy: str) -> tuple[int, LinearModel]:
             rows = training
             if strategy == "undersample":
-                sample = undersample(training.rows, seed, training.moments.counts)
-                rows = TrainingSet(training.encoder, as_vectors(materialize(sample, "undersample")))
+                rows = TrainingSet(training.encoder, undersample(training.vectors, training.moments.counts))
             return rows.moments.counts.n_rows, rows.fit(penalty, balanced=strategy == "weights")
 
         strategies = ("weights", "none", "undersample")
@@ -96,7 +118,7 @@ def compare_balancing(train: DataFrame, test: DataFrame, penalty: Penalty = Pena
 
     models = {strategy: model for strategy, (_, model) in fits.items()}
     curve = Curve.of(score_with_each(encode_labelled(test, training.encoder), models, "strategy"), ["strategy"])
-    measures = curve.auc().join(with_accuracy(curve.confusion_at(STANDARD_THRESHOLD)), "strategy")
+    measures = with_accuracy(curve.auc(confusion_at=STANDARD_THRESHOLD))
     sizes = small_frame(spark, [(strategy, n) for strategy, (n, _) in fits.items()], "strategy string, n_train long")
     return sizes.join(measures, "strategy", "left").select(
         "strategy",

@@ -6,12 +6,14 @@ weight, as the default model does.
 """
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import ratio
 from loanlens.operators.ordering import BLOCK, running_totals
+from loanlens.sources.workspace import materialize
 
 STANDARD_THRESHOLD = 0.5
 
@@ -50,7 +52,7 @@ class Curve:
     """Every operating point of each model: one per distinct score, from the highest down.
 
     Rows collapse to distinct scores before anything is ordered, so ties cost nothing, and the ordering is spread
-    over blocks, so one large model does not land in one task. All measures derive from the same stored points.
+    over blocks, so one large model does not land in one task. All measures derive from the same points.
     """
 
     def __init__(self, counts: DataFrame, keys: Sequence[str] = ()):
@@ -76,6 +78,12 @@ class Curve:
         """The curve of labelled rows."""
         return cls(scored.groupBy(*keys, F.col(score).alias("score")).agg(*class_counts()), keys)
 
+    def stored(self) -> "Curve":
+        """The same curve with its points written once, for callers that take several measures from it."""
+        curve = copy(self)
+        curve.points = materialize(self.points, "curve")
+        return curve
+
     def _rates(self) -> DataFrame:
         both_classes = self.points.where((F.col("all_defaults") > 0) & (F.col("all_good") > 0))
         rates = both_classes.withColumns({"tpr": ratio("tp", "all_defaults"), "fpr": ratio("fp", "all_good")})
@@ -85,17 +93,22 @@ class Curve:
         """The ROC curve, from the origin at point 0. Models that lack a class have none."""
         return with_origin(self._rates(), self.keys, ["tp", "fp", "tpr", "fpr"])
 
-    def auc(self) -> DataFrame:
-        """``n_default``, ``n_good`` and the share of default-good pairs in the right order, ties counting half."""
+    def auc(self, confusion_at: float | None = None) -> DataFrame:
+        """``n_default``, ``n_good`` and the share of default-good pairs in the right order, ties counting half.
+
+        With a threshold, the same pass gives its confusion counts.
+        """
+        cells = {} if confusion_at is None else _confusion_sums(confusion_at)
         # Doubles, since the number of pairs outgrows 64-bit integers at a few billion rows.
         pairs_won = F.col("n_good") * (F.col("tp") - F.col("n_default") / 2)
         sums = self.points.groupBy(*self.keys).agg(
             F.coalesce(F.sum("n_default"), F.lit(0)).alias("n_default"),
             F.coalesce(F.sum("n_good"), F.lit(0)).alias("n_good"),
             F.sum(pairs_won).alias("_won"),
+            *cells.values(),
         )
         auc = ratio("_won", F.col("n_default").cast("double") * F.col("n_good"))
-        return sums.select(*self.keys, "n_default", "n_good", auc.alias("auc"))
+        return sums.select(*self.keys, "n_default", "n_good", auc.alias("auc"), *cells)
 
     def f1_by_threshold(self) -> DataFrame:
         """Class-weighted precision, recall and F1 at every threshold."""
@@ -121,11 +134,7 @@ class Curve:
 
     def confusion_at(self, threshold: float) -> DataFrame:
         """The confusion counts at a fixed threshold."""
-        is_flagged = F.col("threshold") >= threshold
-        cells = {"tp": ("n_default", is_flagged), "fp": ("n_good", is_flagged),
-                 "tn": ("n_good", ~is_flagged), "fn": ("n_default", ~is_flagged)}
-        sums = [F.sum(F.when(side, F.col(count)).otherwise(0)).alias(name) for name, (count, side) in cells.items()]
-        return self.points.groupBy(*self.keys).agg(*sums)
+        return self.points.groupBy(*self.keys).agg(*_confusion_sums(threshold).values())
 
     def gains(self, parts: int = 10) -> DataFrame:
         """Rows and defaults in each ``part`` of the book from the riskiest down; equal scores share a part."""
@@ -139,6 +148,13 @@ class Curve:
         )
 
 
+def _confusion_sums(threshold: float) -> dict[str, Column]:
+    is_flagged = F.col("threshold") >= threshold
+    cells = {"tp": ("n_default", is_flagged), "fp": ("n_good", is_flagged),
+             "tn": ("n_good", ~is_flagged), "fn": ("n_default", ~is_flagged)}
+    return {name: F.sum(F.when(side, F.col(count)).otherwise(0)).alias(name) for name, (count, side) in cells.items()}
+
+
 def with_origin(points: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Put a point 0, with no threshold and zero in every measure, before each curve's point 1."""
     point = F.struct("point", "threshold", *measures)

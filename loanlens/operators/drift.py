@@ -45,8 +45,9 @@ def measure_drift(
     """Per column: its numbers on either side, and two exact distances between them; null if a side has none.
 
     ``ks`` is the greatest gap between the two cumulative shares. ``psi`` is the population stability index over
-    ``bands`` that hold equal shares of the records, equal numbers staying together. Lenders commonly look into a
-    ``psi`` above 0.1 and retrain above 0.25.
+    ``bands`` that hold equal shares of the records, equal numbers staying together. A number that fills a band
+    has one to itself, so a shift away from it shows in either direction. Lenders commonly look into a ``psi`` above
+    0.1 and retrain above 0.25.
     """
     sums = [F.sum(side).alias(side) for side in _SIDES]
     texts = _count_both(records, applications, columns).withColumn("number", number("value"))
@@ -54,10 +55,10 @@ def measure_drift(
 
     below = F.col("running_n_records") - F.col("n_records")
     band = F.least(F.call_function("div", below * bands, F.greatest("total_n_records", F.lit(1))), F.lit(bands - 1))
+    fills_band = (F.col("n_records") * bands >= F.col("total_n_records")).alias("fills_band")
     gap = ratio("running_n_records", "total_n_records") - ratio("running_n_applications", "total_n_applications")
-    banded = totals.groupBy("column_name", "total_n_records", "total_n_applications", band.alias("band")).agg(
-        *sums, F.max(F.abs(gap)).alias("ks")
-    )
+    keys = ["column_name", "total_n_records", "total_n_applications", band.alias("band"), fills_band]
+    banded = totals.groupBy(*keys).agg(*sums, F.max(F.abs(gap)).alias("ks"))
 
     old, new = [F.greatest(ratio(side, f"total_{side}"), F.lit(_SMALLEST_SHARE)) for side in _SIDES]
     psi = F.sum(F.when(F.col("ks").isNotNull(), (new - old) * F.log(new / old)))

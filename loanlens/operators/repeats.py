@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import quote_name
+from loanlens.operators.counting import count_by
 from loanlens.operators.joins import look_up
 from loanlens.sources.workspace import materialize
 
@@ -28,16 +29,14 @@ def resubmissions(loans: DataFrame) -> DataFrame:
 def conflicting_exports(loans: DataFrame) -> DataFrame:
     """Per ``column_name``: the loans with several rows, and those whose rows disagree there, null being a value.
 
-    Each loan keeps the least and the greatest hash per column, which is of fixed size however many rows it has and
-    however long their texts are.
+    The repeated loans are found from their ids alone. Each of those keeps the least and the greatest hash per
+    column, which is of fixed size however many rows it has and however long their texts are.
     """
     columns, identified = _content(loans), loans.where(F.col("loan_id").isNotNull())
-    hashes = identified.selectExpr("loan_id", *[f"xxhash64({name}, {name} IS NULL) AS {name}" for name in columns])
-    disputes = hashes.groupBy("loan_id").agg(
-        F.count("*").alias("_rows"), *[F.expr(f"min({name}) < max({name}) AS {name}") for name in columns]
-    )
-    counts = disputes.selectExpr(
-        "count_if(_rows > 1) AS n_repeated", *[f"count_if({name}) AS {name}" for name in columns]
-    )
+    repeated = materialize(count_by(identified, "loan_id").where(F.col("n") > 1).drop("n"), "repeated-ids")
+    rows = look_up(identified, repeated, ["loan_id"], "left_semi")
+    hashes = rows.selectExpr("loan_id", *[f"xxhash64({name}, {name} IS NULL) AS {name}" for name in columns])
+    disputes = hashes.groupBy("loan_id").agg(*[F.expr(f"min({name}) < max({name}) AS {name}") for name in columns])
+    counts = disputes.selectExpr("count(*) AS n_repeated", *[f"count_if({name}) AS {name}" for name in columns])
     stacked = counts.unpivot("n_repeated", None, "column_name", "n_conflicting")
     return stacked.select("column_name", "n_repeated", "n_conflicting")

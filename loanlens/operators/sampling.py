@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import label
 from loanlens.operators.curves import class_counts
 
-# Groups of identical rows are unfolded in pieces of this size, so a huge group is shared among tasks.
-_COPIES_PER_PIECE = 65_536
+DRAW = "draw"
 
 
 class ClassCounts(NamedTuple):
@@ -44,31 +43,18 @@ def labelled_rows(loans: DataFrame) -> DataFrame:
     return loans.withColumn("label", label()).where(F.col("label").isNotNull())
 
 
-def undersample(labelled: DataFrame, seed: int, counts: ClassCounts | None = None) -> DataFrame:
-    """All rows of the smaller class and, on average, as many of the larger one, each with the same chance.
+def with_draw(scan: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``, a number from 0 to 1 for each row of a Parquet scan, by its loan and its place in its file.
 
-    The draw depends on the seed and on the rows' values alone, not on their order or partitioning, so a retried
-    task or a differently sized cluster draws the same rows. Copies of a row are drawn independently.
+    It does not depend on how the files are split, so a retried task or a differently sized cluster draws the same.
+    Copies of a row are drawn independently.
     """
+    place = F.xxhash64(F.lit(seed).cast("long"), "loan_id", "_metadata.file_name", "_metadata.row_index")
+    return scan.withColumn(DRAW, F.shiftrightunsigned(place, 11) / 2.0**53)
+
+
+def undersample(labelled: DataFrame, counts: ClassCounts | None = None) -> DataFrame:
+    """All rows of the smaller class and, on average, as many of the larger one: those with the lowest ``draw``."""
     counts = counts or ClassCounts.of(labelled)
-    if counts.n_default == counts.n_good:
-        return labelled
-    larger = F.col("label") == int(counts.n_default > counts.n_good)
-    chance = min(counts) / max(counts)
-
-    # Spark's hash skips nulls; the flags keep rows apart that differ only in where their nulls are.
-    content = [part for name in labelled.columns for part in (F.col(name), F.col(name).isNull())]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *content, "_copy"), 11) / 2.0**53
-    drawn = _number_copies(labelled.where(larger)).where(draw < chance).drop("_copy")
-    return labelled.where(~larger).unionByName(drawn)
-
-
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """The same rows, with identical ones told apart by ``_copy``."""
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    is_large = F.col("_copies") > _COPIES_PER_PIECE
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(_COPIES_PER_PIECE).cast("long")))
-    large = groups.where(is_large).withColumn("_first", starts).repartition("_first", *rows.columns)
-    pieces = groups.where(~is_large).withColumn("_first", F.lit(0).cast("long")).unionByName(large)
-    last = F.least(F.col("_first") + _COPIES_PER_PIECE, F.col("_copies")) - 1
-    return pieces.select(*rows.columns, F.explode(F.sequence(F.col("_first"), last)).alias("_copy"))
+    is_smaller = F.col("label") == int(counts.n_default < counts.n_good)
+    return labelled.where(is_smaller | (F.col(DRAW) * max(counts) < min(counts))).drop(DRAW)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import is_held_out
 from loanlens.functions.numbers import number
 from loanlens.model import challengers, segments, selection
-from loanlens.model.logistic import DEFAULT_STRENGTH, HEAVY_STRENGTH, QUICK_ITERATIONS, Penalty
+from loanlens.model.logistic import DEFAULT_STRENGTH, HEAVY_STRENGTH, L1_SHARE, QUICK_ITERATIONS, Penalty
 from loanlens.model.reasons import risk_reasons
+from loanlens.model.scorecard import apply_scorecard, fit_scorecard
 from loanlens.model.training import DefaultModel, training_set
 from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, with_accuracy
 from loanlens.operators.joins import join_on
 from loanlens.operators.lending import flagged_exposure
-from loanlens.operators.sampling import labelled_rows
+from loanlens.operators.sampling import labelled_rows, with_draw
 from loanlens.parallel import in_parallel
 from loanlens.schema import AMOUNT, FEATURES
 from loanlens.sources import filesystem
@@ -47,6 +48,7 @@ def train_and_report(
     output_path: str | None = None,
     strengths: Sequence[float] = (HEAVY_STRENGTH, DEFAULT_STRENGTH),
     max_iterations: int = QUICK_ITERATIONS,
+    l1_share: float = L1_SHARE,
 ) -> TrainingReport:
     """Train the default model at each strength and report its loss, ROC curve, AUC, best F1 and threshold.
 
@@ -55,16 +57,17 @@ def train_and_report(
     """
     filesystem.require_absent(spark, *filter(None, [output_path]))
     with training_set(spread(read_loans(spark, input_path))) as training:
-        fits = selection.fit_strengths(training, strengths, max_iterations=max_iterations)
-        curve = Curve.of(selection.score_with_each(training.rows, fits, "strength"), ["strength"])
-    measures = {row.strength: row for row in curve.auc().join(curve.best_f1(), "strength").collect()}
+        fits = selection.fit_strengths(training, strengths, l1_share, max_iterations=max_iterations)
+        curve = Curve.of(selection.score_with_each(training.rows, fits, "strength"), ["strength"]).stored()
+    measures = [curve.auc(), curve.best_f1()]
+    aucs, best = in_parallel(spark, lambda frame: {row.strength: row for row in frame.collect()}, measures)
 
     counts, summary, history, models = training.moments.counts, [], [], {}
     for strength, fit in fits.items():
-        found = measures[strength]
+        auc, found = aucs[strength].auc, best[strength]
         log.info("strength %g: objective by iteration %s", strength, fit.objective_history)
-        log.info("strength %g: AUC %.4f, best F1 %.4f at %.4f", strength, found.auc, found.f1, found.threshold)
-        summary.append((strength, counts.n_rows, counts.n_default, fit.objective, found.auc, found.f1, found.threshold))
+        log.info("strength %g: AUC %.4f, best F1 %.4f at %.4f", strength, auc, found.f1, found.threshold)
+        summary.append((strength, counts.n_rows, counts.n_default, fit.objective, auc, found.f1, found.threshold))
         history += [(strength, iteration, value) for iteration, value in enumerate(fit.objective_history)]
         models[strength] = DefaultModel(training.encoder, fit, found.threshold)
 
@@ -98,18 +101,18 @@ def split_holdout(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
 def assess(predictions: DataFrame, threshold: float = STANDARD_THRESHOLD) -> Assessment:
     """Store predictions that have a ``label`` and a ``probability``, and measure them."""
     predictions = materialize(predictions, "predictions")
-    curve = Curve.of(predictions, score="probability")
-    measures = [curve.auc(), with_accuracy(curve.confusion_at(threshold))]
-    ranking, confusion = in_parallel(predictions.sparkSession, lambda frame: frame.first().asDict(), measures)
-    metrics = Row(**ranking, threshold=threshold, **confusion)
+    measures = with_accuracy(Curve.of(predictions, score="probability").auc(confusion_at=threshold))
+    metrics = Row(**measures.first().asDict(), threshold=threshold)
     log.info("held-out loans: %s", metrics.asDict())
     return Assessment(predictions, metrics)
 
 
-def assess_on_holdout(spark: SparkSession, input_path: str, strength: float = DEFAULT_STRENGTH) -> Assessment:
+def assess_on_holdout(
+    spark: SparkSession, input_path: str, strength: float = DEFAULT_STRENGTH, l1_share: float = L1_SHARE
+) -> Assessment:
     """Train and tune on four fifths of the loans, then predict the other fifth and assess the predictions."""
     train, test = split_holdout(spread(read_loans(spark, input_path)))
-    model = DefaultModel.train(train, Penalty(strength))
+    model = DefaultModel.train(train, Penalty(strength, l1_share))
     return assess(model.score(labelled_rows(test), ["loan_id", "label"]), model.threshold)
 
 
@@ -119,10 +122,14 @@ def assess_challenger(loans: DataFrame, predict: Callable[[DataFrame, DataFrame]
 
 
 def train_and_save(
-    spark: SparkSession, input_path: str, model_path: str, strength: float = DEFAULT_STRENGTH
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    strength: float = DEFAULT_STRENGTH,
+    l1_share: float = L1_SHARE,
 ) -> DefaultModel:
     """Train to convergence, tune the threshold, and save modes, ranks, coefficients and threshold together."""
-    model = DefaultModel.train(spread(read_loans(spark, input_path)), Penalty(strength))
+    model = DefaultModel.train(spread(read_loans(spark, input_path)), Penalty(strength, l1_share))
     model.save(spark, model_path)
     return model
 
@@ -133,7 +140,12 @@ def score_applications(spark: SparkSession, model_path: str, input_path: str, ou
 
 
 def train_per_segment(
-    spark: SparkSession, input_path: str, output_path: str, column: str = "industry", strength: float = DEFAULT_STRENGTH
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    column: str = "industry",
+    strength: float = DEFAULT_STRENGTH,
+    l1_share: float = L1_SHARE,
 ) -> DataFrame:
     """Fit one model per value of ``column``, write their coefficients, and return each one's size, loss and AUC.
 
@@ -144,7 +156,7 @@ def train_per_segment(
     rows = segments.segment_rows(loans, column).persist()
     try:
         sizes = segments.segment_sizes(rows)
-        models = materialize(segments.fit_segments(rows, sizes, Penalty(strength)), "segment-models")
+        models = materialize(segments.fit_segments(rows, sizes, Penalty(strength, l1_share)), "segment-models")
         auc = segments.segment_auc(rows, models)
     finally:
         rows.unpersist()
@@ -154,6 +166,23 @@ def train_per_segment(
     return summary.select(F.col("segment").alias(column), n_rows.alias("n_rows"), "n_default", "objective", "auc")
 
 
+class Scorecard(NamedTuple):
+    """A saved scorecard's rows, and how it does on the held-out loans."""
+
+    card: DataFrame
+    assessment: Assessment
+
+
+def build_scorecard(
+    spark: SparkSession, input_path: str, output_path: str, strength: float = DEFAULT_STRENGTH
+) -> Scorecard:
+    """Fit a points scorecard on four fifths of the loans, save it, and score the other fifth from the saved card."""
+    filesystem.require_absent(spark, output_path)
+    train, test = split_holdout(labelled_rows(spread(read_loans(spark, input_path))))
+    card = publish_table(fit_scorecard(train, Penalty(strength)), output_path)
+    return Scorecard(card, assess(apply_scorecard(test, card, ["loan_id", "label"])))
+
+
 def default_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss, AUC, best F1 and threshold of a quick fit, under a heavy and under the default penalty."""
     return train_and_report(spark, table_path(data_dir, "loan_records"), scratch_path(spark, "training")).summary
@@ -190,14 +219,24 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.strength_path(spread(loan_records(spark, data_dir)))
 
 
+def default_model_penalty_mix(
+    spark: SparkSession,
+    data_dir: str,
+    strengths: Sequence[float] = (HEAVY_STRENGTH, DEFAULT_STRENGTH),
+    l1_shares: Sequence[float] = (0.0, 0.2, L1_SHARE, 1.0),
+) -> DataFrame:
+    """Objective, number of features and held-out AUC as the penalty goes from ridge to lasso."""
+    return selection.compare_penalties(*split_holdout(spread(loan_records(spark, data_dir))), strengths, l1_shares)
+
+
 def default_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalty strength chosen by three-fold cross-validation over borrowers."""
     return selection.cross_validate(spread(loan_records(spark, data_dir)))
 
 
-def imbalance_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def imbalance_strategy_comparison(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Class weights, undersampling and no balancing, compared on the held-out loans."""
-    return selection.compare_balancing(*split_holdout(spread(loan_records(spark, data_dir))))
+    return selection.compare_balancing(*split_holdout(spread(with_draw(loan_records(spark, data_dir), seed))))
 
 
 def default_models_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +244,12 @@ def default_models_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_per_segment(spark, table_path(data_dir, "loan_records"), scratch_path(spark, "industry-models"))
 
 
+def default_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bands of a points scorecard with their counts, weight of evidence and points."""
+    path = scratch_path(spark, "scorecard")
+    return build_scorecard(spark, table_path(data_dir, "loan_records"), path).card.drop("is_open")
+
+
 def default_model_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the model with one indicator per category value."""
     return assess_challenger(spread(loan_records(spark, data_dir)), challengers.predict_with_indicators).predictions

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import drift, lending, repeats
+from loanlens.operators import drift, instalments, lending, repeats
 from loanlens.operators.counting import count_tokens, distinct_values
 from loanlens.operators.profiling import column_auc, profile_columns
 from loanlens.schema import CODED_COLUMNS, EXCLUDED_MEASURES, MEASURES
@@ -106,3 +106,8 @@ def repeated_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def reexported_loan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how many of the loans that were exported more than once came back with another value."""
     return repeats.conflicting_exports(loan_records(spark, data_dir))
+
+
+def application_borrower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each application, the same borrower's earlier loans, their defaults, and the instalments still running."""
+    return instalments.borrower_history(loan_records(spark, data_dir), loan_applications(spark, data_dir))

@@ -1,6 +1,16 @@
 """What the views of the loan book return, in DuckDB SQL."""
 
-from loanlens.functions.duckdb_sql import LABEL, TENURE, TOTAL_MONEY, bin_start, number, precise_sum, stacked, tokens
+from loanlens.functions.duckdb_sql import (
+    ISSUE_MONTH,
+    LABEL,
+    TENURE,
+    TOTAL_MONEY,
+    bin_start,
+    number,
+    precise_sum,
+    stacked,
+    tokens,
+)
 from loanlens.schema import CATEGORIES, CODED_COLUMNS, EXCLUDED_MEASURES, LOAN_COLUMNS, MEASURES
 
 _AMOUNT = number("total_loan")
@@ -97,8 +107,7 @@ FROM (SELECT *, true AS is_record FROM {stacked("loan_records", CATEGORIES)}
 GROUP BY column_name, value"""
 
 DEFAULT_RATE_BY_VINTAGE = f"""
-SELECT CASE WHEN regexp_full_match(issue_date, '(19|20)[0-9][0-9][-/](0[1-9]|1[0-2])([-/][0-9][0-9])?')
-            THEN make_date(CAST(issue_date[1:4] AS INTEGER), CAST(issue_date[6:7] AS INTEGER), 1) END AS vintage,
+SELECT {ISSUE_MONTH} AS vintage,
        count(*) AS n, count({LABEL}) AS n_labelled, count(*) FILTER ({LABEL} = 1) AS n_default,
        n_default / nullif(n_labelled, 0) AS default_rate
 FROM loan_records GROUP BY 1"""
@@ -116,7 +125,7 @@ running AS (
 bands AS (
     SELECT column_name, sum(r) AS band_r, sum(a) AS band_a, max(abs(r_so_far / all_r - a_so_far / all_a)) AS gap,
            greatest(sum(r) / max(all_r), 0.0001) AS before, greatest(sum(a) / max(all_a), 0.0001) AS after
-    FROM running GROUP BY column_name, least((r_so_far - r) * 10 // all_r, 9))
+    FROM running GROUP BY column_name, least((r_so_far - r) * 10 // all_r, 9), r * 10 >= all_r)
 SELECT column_name, CAST(coalesce(sum(band_r), 0) AS BIGINT) AS n_records,
        CAST(coalesce(sum(band_a), 0) AS BIGINT) AS n_applications, max(gap) AS ks,
        sum((after - before) * ln(after / before)) FILTER (gap IS NOT NULL) AS psi
@@ -138,3 +147,22 @@ FROM (SELECT count(DISTINCT [{name}]) AS n_values FROM repeated GROUP BY loan_id
 REEXPORTED_LOAN_CONFLICTS = f"""
 WITH repeated AS (SELECT * FROM loan_records WHERE loan_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY loan_id) > 1)
 {" UNION ALL ".join(_CONFLICTS)}"""
+
+APPLICATION_BORROWER_HISTORY = f"""
+WITH earlier AS (
+    SELECT user_id, {ISSUE_MONTH} AS issued, {number("year_of_loan")} AS years, {LABEL} AS label,
+           {number("monthly_payment")} AS payment
+    FROM loan_records),
+applied AS (SELECT loan_id, user_id, {ISSUE_MONTH} AS month FROM loan_applications),
+pairs AS (
+    SELECT *, date_diff('month', issued, month) <= 12 * years AS is_running
+    FROM (SELECT DISTINCT user_id, month FROM applied WHERE user_id IS NOT NULL AND month IS NOT NULL)
+    LEFT JOIN earlier USING (user_id)),
+history AS (
+    SELECT user_id, month, count(*) FILTER (issued < month) AS n_loans,
+           count(*) FILTER (issued < month AND label = 1) AS n_default,
+           count(*) FILTER (issued < month AND is_running) AS n_running,
+           coalesce({precise_sum("CASE WHEN issued < month AND is_running THEN payment END")}, 0) AS running_payment
+    FROM pairs GROUP BY user_id, month)
+SELECT loan_id, user_id, n_loans, n_default, n_running, running_payment
+FROM applied LEFT JOIN history USING (user_id, month)"""

@@ -9,7 +9,7 @@ from loanlens.model import features
 from loanlens.model.features import FeatureEncoder, feature_array
 from loanlens.model.logistic import ClassMoments, as_vectors
 from loanlens.model.training import encode_labelled
-from loanlens.operators.sampling import ClassCounts, labelled_rows, undersample
+from loanlens.operators.sampling import ClassCounts, labelled_rows, undersample, with_draw
 from loanlens.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES
 from loanlens.sources import filesystem
 from loanlens.sources.readers import loan_applications, loan_records, read_loans, spread, table_path
@@ -77,7 +77,8 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_undersample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """All loans of the smaller class and a reproducible random sample of about as many of the larger."""
-    return undersample(labelled_rows(loan_records(spark, data_dir)).select("loan_id", "user_id", "label"), seed)
+    drawn = with_draw(loan_records(spark, data_dir), seed)
+    return undersample(labelled_rows(drawn)).select("loan_id", "user_id", "label")
 
 
 def training_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import LONG_TENURE_YEARS
+from loanlens.functions.text import on_one_line
 from loanlens.operators import lending
 from loanlens.operators.counting import count_by, count_tokens, with_share
+from loanlens.operators.instalments import loan_terms, monthly_schedule
 from loanlens.operators.ordering import with_descending_rank
 from loanlens.parallel import in_parallel
 from loanlens.sources import filesystem
@@ -25,13 +27,18 @@ from loanlens.sources.writers import (
     publish_table,
     write_csv,
     write_lines,
+    write_one_file,
 )
 
 log = logging.getLogger(__name__)
 
 
 def _ranked_industries(loans: DataFrame) -> DataFrame:
-    return largest_first(count_by(loans, "industry"), "industry", single_file=True)
+    return largest_first(count_by(loans, "industry"), "industry")
+
+
+def _write_industry_file(ranked: DataFrame, path: str) -> None:
+    write_one_file(ranked, count_line(on_one_line("industry")), path)
 
 
 def _ranked_employer_types(loans: DataFrame) -> DataFrame:
@@ -43,19 +50,20 @@ def write_industry_counts(spark: SparkSession, input_path: str, output_path: str
     filesystem.require_absent(spark, output_path)
     # The lines cannot tell null from the empty string, so the counts are stored to be returned without a second scan.
     counts = materialize(count_by(read_loans(spark, input_path), "industry"), "industry-counts")
-    ranked = largest_first(counts, "industry", single_file=True)
-    write_lines(ranked, count_line("industry"), output_path)
+    ranked = largest_first(counts, "industry")
+    _write_industry_file(ranked, output_path)
     return ranked
 
 
 def write_token_ranking(spark: SparkSession, input_path: str, output_path: str, single_file: bool = True) -> DataFrame:
     """Count the words of text files into one file of ``token<TAB>n`` lines, largest first.
 
-    Counting and ranking are one plan, with no files in between. For a vocabulary too large for one writer, turn
-    ``single_file`` off; the lines are then in order across several files.
+    Counting and sorting are parallel and leave no files behind. With ``single_file`` off, the sorted ranges are not
+    joined; the lines are then in order across several files.
     """
     counts = count_tokens(read_lines(spark, input_path), "line")
-    write_lines(largest_first(counts, "token", single_file), count_line("token"), output_path)
+    write = write_one_file if single_file else write_lines
+    write(largest_first(counts, "token"), count_line(F.col("token")), output_path)
     return counts
 
 
@@ -103,6 +111,18 @@ def write_interest_ranking(spark: SparkSession, input_path: str, output_path: st
     return publish_table(with_descending_rank(priced, "total_money", "money_rank"), output_path)
 
 
+def write_repayment_schedule(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write the instalments, interest and principal that fall due in each month, and log how many rows are left out.
+
+    Those lack a plausible amount, payment, rate, term or issue date. Defaults and early repayments are ignored.
+    """
+    filesystem.require_absent(spark, output_path)
+    months = materialize(monthly_schedule(loan_terms(read_loans(spark, input_path))), "schedule")
+    left_out = months.where(F.col("month").isNull()).first()
+    log.info("left %d rows out of the schedule", left_out.n_due if left_out else 0)
+    return publish_table(months.where(F.col("month").isNotNull()).orderBy("month"), output_path)
+
+
 @dataclass(frozen=True)
 class Report:
     """A member of the batch: its rows in output order, their format, and SQL for the input rows behind them."""
@@ -114,12 +134,7 @@ class Report:
 
 
 BATCH = (
-    Report(
-        "industry_counts",
-        _ranked_industries,
-        lambda rows, path: write_lines(rows, count_line("industry"), path),
-        "sum(n)",
-    ),
+    Report("industry_counts", _ranked_industries, _write_industry_file, "sum(n)"),
     Report("employer_share", _ranked_employer_types, lambda rows, path: write_csv(rows.drop("n"), path), "sum(n)"),
     Report(
         "amount_histogram",
@@ -228,3 +243,8 @@ def loans_ranked_by_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows written and used by each of the five standard reports."""
     return _on_loan_records(write_report_batch, spark, data_dir)
+
+
+def monthly_repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instalments, interest and principal that the whole book has falling due in each calendar month."""
+    return _on_loan_records(write_repayment_schedule, spark, data_dir)

@@ -25,11 +25,5 @@ ROWS_PER_BLOCK = Limit("spark.loanlens.rowsPerBlock", 250_000)
 # Measured size up to which a lookup table is broadcast.
 BROADCAST_BYTES = Limit("spark.loanlens.broadcastBytes", 32 * 1024 * 1024)
 
-# Size up to which a CSV file is read by one task without a look at whether it could be split.
-WHOLE_FILE_BYTES = Limit("spark.loanlens.wholeFileBytes", 16 * 1024 * 1024)
-
 # Distinct values up to which a category's ranks are written into the plan instead of being joined.
 INLINE_CATEGORIES = Limit("spark.loanlens.inlineCategories", 256)
-
-# Rows up to which a segment's model is fitted inside one task.
-LOCAL_FIT_ROWS = Limit("spark.loanlens.localFitRows", 250_000)

@@ -18,7 +18,7 @@ def read_number(text):
     return float(text) if _NUMBER.fullmatch(text) and math.isfinite(float(text)) else None
 
 
-def _raw_feature(row, name):
+def raw_feature(row, name):
     if name in CATEGORIES:
         return row[name]
     if name != "tenure":
@@ -48,12 +48,12 @@ def encoder(training_rows):
     """A function from rows to their feature matrix, with the modes and ranks of ``training_rows``."""
     ordered = {}
     for name in FEATURES:
-        counts = Counter(value for row in training_rows if (value := _raw_feature(row, name)) is not None)
+        counts = Counter(value for row in training_rows if (value := raw_feature(row, name)) is not None)
         ordered[name] = sorted(counts, key=lambda value: (-counts[value], value))
     ranks = {name: {value: rank for rank, value in enumerate(ordered[name])} for name in CATEGORIES}
 
     def feature(row, name):
-        value = _raw_feature(row, name)
+        value = raw_feature(row, name)
         if name in CATEGORIES:
             return ranks[name].get(value, len(ranks[name]))
         return ordered[name][0] if value is None else value
@@ -73,6 +73,7 @@ class Problem:
     labels: np.ndarray
     strength: float = 0.01
     balanced: bool = True
+    l1_share: float = 0.8
 
     def __post_init__(self):
         y = self.labels
@@ -85,7 +86,7 @@ class Problem:
     def objective(self, intercept, coefficients):
         log_odds, scaled = intercept + self.features @ coefficients, coefficients * self.deviations
         loss = self.weights @ (np.logaddexp(0, log_odds) - self.labels * log_odds)
-        return loss + self.strength * (0.8 * np.abs(scaled).sum() + 0.1 * scaled @ scaled)
+        return loss + self.strength * (self.l1_share * np.abs(scaled).sum() + (1 - self.l1_share) / 2 * scaled @ scaled)
 
     def solve(self):
         """Accelerated proximal gradient descent, run until it stands still."""
@@ -96,8 +97,8 @@ class Problem:
         current = ahead = np.zeros(design.shape[1])
         for iteration in range(20_000):
             moved = ahead - step * design.T @ (self.weights * (sigmoid(design @ ahead) - self.labels))
-            shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * 0.8 * self.strength, 0)
-            following = np.where(penalised, shrunk / (1 + step * 0.2 * self.strength), moved)
+            shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * self.l1_share * self.strength, 0)
+            following = np.where(penalised, shrunk / (1 + step * (1 - self.l1_share) * self.strength), moved)
             done = np.abs(following - ahead).max() < 1e-9
             current, ahead = following, following + iteration / (iteration + 3) * (following - current)
             if done:

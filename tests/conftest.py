@@ -83,7 +83,6 @@ def as_if_large(configure):
             settings.ROWS_PER_BLOCK.key: 25,
             settings.BROADCAST_BYTES.key: -1,
             settings.INLINE_CATEGORIES.key: 8,
-            settings.LOCAL_FIT_ROWS.key: 300,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

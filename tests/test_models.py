@@ -8,16 +8,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanlens.model.features import FeatureEncoder
-from loanlens.model.logistic import LinearModel, Penalty
-from loanlens.model.newton import fit_arrays
+from loanlens.model.logistic import ClassMoments, LinearModel, fit_logistic
 from loanlens.model.reasons import risk_reasons
 from loanlens.model.training import DefaultModel
 from loanlens.plans import models, preparation
 from loanlens.schema import CATEGORIES, FEATURE_SOURCES, FEATURES
 from loanlens.sources.readers import loan_applications, loan_records, table_path
+from loanlens.sources.workspace import small_frame
 from tests import brute_force, odd_tables
 from tests.brute_force import Problem, labelled, labels, rows_of, split_holdout
 from tests.support import assert_same_rows, read_table
@@ -270,13 +271,50 @@ def test_one_model_per_industry(spark, data_dir, tmp_path):
         assert reached == pytest.approx(problem.minimum, abs=1e-6)
 
 
-def test_the_small_fit_copes_with_separable_classes_and_twin_features():
+def fit_vectors(spark, features, outcomes):
+    rows = zip(outcomes.astype(int).tolist(), features.tolist())
+    rows = small_frame(spark, rows, "label int, features array<double>")
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    return fit_logistic(vectors, ClassMoments.of(vectors))
+
+
+def test_the_fit_copes_with_separable_classes_and_twin_features(spark):
     values = np.random.default_rng(0).normal(size=(80, 3))
     features = np.column_stack([values, values[:, 0], np.full(80, 0.1)])
     outcomes = (values[:, 0] > 0.3).astype(float)
-    objective, _, coefficients = fit_arrays(features, outcomes, Penalty())
-    assert objective == pytest.approx(Problem(features, outcomes).solve().minimum, abs=1e-7)
-    assert coefficients[-1] == 0
+    model = fit_vectors(spark, features, outcomes)
+    assert model.objective == pytest.approx(Problem(features, outcomes).solve().minimum, abs=1e-7)
+    assert model.coefficients[-1] == 0
+
+
+@pytest.mark.parametrize("n_rows", [80, 8000])
+def test_a_value_too_large_to_be_squared_is_a_number_like_any_other(spark, n_rows):
+    draw = np.random.default_rng(0)
+    features = draw.normal(size=(n_rows, 2))
+    outcomes = (features.sum(axis=1) + draw.normal(size=n_rows) > 0).astype(float)
+    features[0, 1] = 1e200
+    expected = Problem(features / [1, 1e200], outcomes).solve()
+    model = fit_vectors(spark, features, outcomes)
+    assert model.objective == pytest.approx(expected.minimum, abs=1e-6)
+    assert model.scaled == pytest.approx(expected.coefficients * expected.deviations, abs=1e-3)
+
+
+def test_the_penalty_mix_runs_from_ridge_to_lasso(spark, sample_dir):
+    train, test = split_holdout(rows_of(sample_dir))
+    base, encode = brute_force.fit(train)
+    fits = models.default_model_penalty_mix(spark, sample_dir).collect()
+    assert sorted(row[:2] for row in fits) == [(s, a) for s in (0.01, 0.3) for a in (0, 0.2, 0.8, 1)]
+    for row in fits:
+        problem = Problem(base.features, base.labels, row.strength, l1_share=row.l1_share).solve()
+        scaled = np.abs(problem.coefficients * problem.deviations)
+        assert (row.objective, row.n_test) == pytest.approx((problem.minimum, len(test)), abs=1e-6)
+        assert row.auc == pytest.approx(brute_force.auc(problem.predict(encode(test)), labels(test)), abs=2e-3)
+        assert abs(row.n_nonzero - (scaled > 0).sum()) <= ((scaled > 0) & (scaled < 0.01)).sum()
+
+
+def test_the_training_job_takes_the_mix(spark, odd_dir, tmp_path):
+    ridge = models.train_and_save(spark, table_path(odd_dir, "loan_records"), str(tmp_path), strength=0.3, l1_share=0)
+    assert all(value for value, deviation in zip(ridge.linear.coefficients, ridge.linear.deviations) if deviation)
 
 
 def test_indicators_match_a_fit_with_all_of_them(spark, data_dir):
@@ -311,3 +349,43 @@ def test_constant_features_give_a_constant_model(spark, tmp_path):
     for row in models.default_model_training(spark, str(tmp_path)).collect():
         measures = (row.objective, row.auc, row.best_f1, row.best_threshold)
         assert measures == pytest.approx((math.log(2), 0.5, 2 / 3, 0.5))
+
+
+def test_the_scorecard_has_exact_deciles_and_scores_from_its_saved_points(spark, data_dir, tmp_path):
+    train, test = split_holdout(rows_of(data_dir))
+    train, outcomes = labelled(train), labels(labelled(train))
+
+    def readings(rows, name):
+        return [brute_force.raw_feature(row, name) for row in rows]
+
+    expected, training_woe, test_woe = {}, [], []
+    for name in FEATURES:
+        numbers = [] if name in CATEGORIES else sorted(x for x in readings(train, name) if x is not None)
+        cuts = [numbers[-(-k * len(numbers) // 10) - 1] for k in range(1, 10)] if numbers else []
+        bands, test_bands = [
+            [x if x is None or name in CATEGORIES else sum(cut < x for cut in cuts) for x in readings(rows, name)]
+            for rows in (train, test)
+        ]
+        members, woe = defaultdict(list), {}
+        for band, value, outcome in zip(bands, readings(train, name), outcomes):
+            members[band].append((value, outcome))
+        for band, own in members.items():
+            n_default = sum(outcome for _, outcome in own)
+            n_good = len(own) - n_default
+            woe[band] = math.log((n_default + 0.5) / outcomes.sum() / ((n_good + 0.5) / (1 - outcomes).sum()))
+            key = (band, None) if band is None or name in CATEGORIES else (None, max(own)[0])
+            expected[name, *key] = (n_default, n_good, woe[band])
+        training_woe.append([woe[band] for band in bands])
+        test_woe.append([woe.get(band, 0) for band in test_bands])
+    problem = Problem(np.array(training_woe).T, outcomes).solve()
+
+    card, assessment = models.build_scorecard(spark, table_path(data_dir, "loan_records"), str(tmp_path / "card"))
+    found = {row[:3]: row for row in card.collect()}
+    assert found.pop(("intercept", None, None)).points == pytest.approx(problem.intercept, abs=2e-3)
+    assert found.keys() == expected.keys()
+    for key, row in found.items():
+        assert (row.n_default, row.n_good, row.woe) == pytest.approx(expected[key])
+        assert row.points == pytest.approx(problem.coefficients[FEATURES.index(row.feature)] * row.woe, abs=1e-2)
+    scores = problem.predict(np.array(test_woe).T)
+    assert_same_predictions(assessment.predictions, test, scores, 5e-3)
+    assert assessment.metrics.auc == pytest.approx(brute_force.auc(scores, labels(test)), abs=2e-3)

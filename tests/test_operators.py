@@ -137,19 +137,24 @@ def test_an_undersample_is_balanced_and_drawn_from_the_input(spark, odd_dir):
     assert sample != Counter(preparation.balanced_undersample(spark, odd_dir, seed=1).collect())
 
 
-def test_an_undersample_ignores_layout_and_thins_a_huge_group_of_copies(spark):
-    rows = spark.range(300_000).select(
+def test_an_undersample_ignores_splits_and_thins_a_huge_group_of_copies_without_a_shuffle(spark, configure, tmp_path):
+    rows = spark.range(300_000, numPartitions=2).select(
         F.when(F.col("id") % 2 == 0, F.col("id")).alias("loan_id"), (F.col("id") % 10 == 0).cast("int").alias("label")
     )
-    sample = Counter(sampling.undersample(rows, 7).collect())
-    rearranged = rows.repartition(5).sortWithinPartitions(F.desc("loan_id"))
-    assert sample == Counter(sampling.undersample(rearranged, 7).collect())
+    rows.write.option("parquet.block.size", 20_000).parquet(str(tmp_path / "rows"))
+
+    def draw():
+        return sampling.undersample(sampling.with_draw(spark.read.parquet(str(tmp_path / "rows")), 7))
+
+    sample = Counter(draw().collect())
+    configure({"spark.sql.files.maxPartitionBytes": 50_000})
+    assert sample == Counter(draw().collect()) and "Exchange" not in physical_plan(draw())
     assert sample[None, 0] == pytest.approx(150_000 / 9, rel=0.03)
 
 
 def test_equal_classes_are_returned_whole(spark):
     rows = spark.range(10).withColumn("label", (F.col("id") % 2).cast("int"))
-    assert_same_rows(sampling.undersample(rows, 0), rows)
+    assert_same_rows(sampling.undersample(rows.withColumn("draw", F.lit(0.999))), rows)
 
 
 @pytest.mark.parametrize("report, columns", [(lending.interest_per_loan, 4), (lending.long_tenure, 3)])

@@ -9,7 +9,8 @@ import pytest
 from loanlens import cli
 from loanlens.plans import reports
 from loanlens.sources.readers import table_path
-from tests.support import assert_same_rows, part_files, written_lines, written_text
+from loanlens.sources.writers import largest_first, write_one_file
+from tests.support import assert_same_rows, part_files, physical_plan, written_lines, written_text
 
 LOANS = '''user_id,total_loan,year_of_loan,monthly_payment,employer_type,industry,work_year,censor_status,title
 1,3000,3,100.5,private,real estate,10+ years,0,"two
@@ -152,3 +153,16 @@ def test_the_command_line_passes_paths_and_options(spark, loans_csv, out, capsys
     cli.run(spark, cli.build_parser().parse_args(["long-tenure", loans_csv, out, "--above", "10", "--show", "5"]))
     assert written_lines(out) == [",0,11"]
     assert "censor_status" in capsys.readouterr().out
+
+
+def test_one_ranked_file_comes_from_a_parallel_sort(spark, as_if_large, out):
+    ranked = largest_first(spark.range(5000).selectExpr("string(id) AS token", "id * 7919 % 1000 AS n"), "token")
+    write_one_file(ranked, "token", out)
+    assert "rangepartitioning" in physical_plan(ranked) and "SinglePartition" not in physical_plan(ranked)
+    assert len(part_files(out)) == 1 and written_lines(out) == [row.token for row in ranked.collect()]
+
+
+def test_a_line_break_and_its_spelling_stay_different_industries(spark, tmp_path, out):
+    (tmp_path / "loans.csv").write_text('industry,total_loan\n"a\nb",1\na\\nb,2\n')
+    reports.write_industry_counts(spark, str(tmp_path / "loans.csv"), out)
+    assert written_lines(out) == ["a\\nb\t1", "a\\\\nb\t1"]
