@@ -43,17 +43,16 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "so
     Exact copies and repeated rows count as one document, and rows without a host form a host of their own.
     """
     key = F.xxhash64(F.col(host), text_or_empty())
-    # The row is packed away so that none of its columns can clash with the ones used here.
-    measured = docs.select(F.struct("*").alias("row"), key.alias("key"), _measures(text_or_empty()).alias("measures"))
-    fields = [F.col("row")[name].alias(f"column_{index}") for index, name in enumerate(docs.columns)]
-    measured = measured.select(*fields, "key", "measures")
+    # The caller's columns go by numbers meanwhile, so that none can clash with the ones used here.
+    own = {name: f"column_{index}" for index, name in enumerate(docs.columns)}
+    measured = docs.select("*", key, _measures(text_or_empty())).toDF(*own.values(), "key", "measures")
     joined = measured.join(_boilerplate(docs, rules, host, key), "key", "left")
 
-    n_words = F.col("measures.n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("measures.n_repeat_words") > rules.max_repeated_percent * n_words)
+    n_words, n_repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
+    base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeated_percent * n_words)
     words_left = n_words - F.coalesce("removed_words", F.lit(0))
     depleted = (words_left < rules.min_words) | (words_left < rules.min_share_left * n_words)
-    text = text_or_empty(f"column_{docs.columns.index('text')}")
+    text = text_or_empty(own["text"])
     lines_left = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains("removed", number))
     added = {
         **{name: F.col("measures")[name] for name in measured.schema["measures"].dataType.names},
@@ -62,8 +61,8 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "so
         "n_removed_lines": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
         "clean_text": F.when(F.col("removed").isNull(), text).otherwise(F.array_join(lines_left, "\n")),
     }
-    own = {name: F.col(f"column_{index}") for index, name in enumerate(docs.columns)}
-    return joined.select(*[column.alias(name) for name, column in (own | added).items()])
+    columns = {name: F.col(number) for name, number in own.items()} | added
+    return joined.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def _measures(text: Column) -> Column:
@@ -92,12 +91,13 @@ def _words_in_repeated_windows(hashes: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS))))
+        width = F.lit(_WINDOW_WORDS)
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, width)))
 
     windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
     all_distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
@@ -124,14 +124,15 @@ def _line_summaries(text: Column, host_key: Column) -> Column:
 def _boilerplate(docs: DataFrame, rules: Rules, host: str, key: Column) -> DataFrame:
     """Per document ``key`` that has any: the numbers of the ``removed`` lines and their ``removed_words``."""
     host_key = F.xxhash64(F.col(host))
-    summaries = docs.select(key.alias("key"), host_key.alias("host"), _line_summaries(text_or_empty(), host_key).alias("lines"))
+    summaries = docs.select(key, host_key, _line_summaries(text_or_empty(), host_key)).toDF("key", "host", "lines")
     distinct = materialize(summaries.distinct(), "lines")
 
     host_sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_documents")), "hosts")
-    counts = distinct.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line").count()
+    lines = distinct.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    counts = lines.groupBy("host", "line").count()
     frequent = counts.where(F.col("count") > rules.max_line_documents).join(host_sizes, "host")
     frequent = frequent.where(F.col("count") > rules.max_line_share * F.col("host_documents")).select("line")
 
-    # Grouping by the host as well leaves the next join its own shuffle, in which Spark can split a large group of copies.
+    # Grouping by the host as well leaves the next join its own shuffle, where Spark can split a group of copies.
     removed = distinct.select("host", "key", F.inline("lines")).join(frequent, "line").groupBy("host", "key")
     return removed.agg(F.collect_list("number").alias("removed"), F.sum("n_words").alias("removed_words")).drop("host")

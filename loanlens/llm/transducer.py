@@ -149,7 +149,8 @@ class TokenTransducer:
         self._word_tokens = _cached_ids(tokenizer.model)
         self._inner_tokens = _cached_ids(models.BPE(model["vocab"], merges, cache_capacity=0))
 
-        spellings = {number: token.removesuffix(model["end_of_word_suffix"]) for token, number in model["vocab"].items()}
+        word_end = model["end_of_word_suffix"]
+        spellings = {number: token.removesuffix(word_end) for token, number in model["vocab"].items()}
         self._token_lengths = {number: len(spelling) for number, spelling in spellings.items()}
         self._token_starts = {text[:end] for text in spellings.values() for end in range(1, len(text) + 1)}
 
