@@ -2,16 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and learns what it needs
 from the documents that reach it. All but the last return the columns that they were given. Null and empty texts have
-no language and leave in the second stage at the latest; an empty table passes through all five.
+no language and leave in the second stage at the latest, unless no row has a ``lang`` to learn from. An empty table
+passes through all five.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.language import keep_known_languages, learn_languages
+from loanlens.llm.packing import cut_documents, pack_pieces
 from loanlens.llm.pii import SpanClassifier
 from loanlens.llm.quality_classifier import QualityClassifier, keep_good_documents
-from loanlens.llm.queries import packing_report, read_table
+from loanlens.llm.queries import read_table
 from loanlens.llm.simhash import drop_near_duplicates
 from loanlens.sources.readers import spread
 from loanlens.sources.workspace import materialize
@@ -38,8 +40,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return packing_report(docs)
+    """Every piece of every document with its token ``ids``, their checksum, and its place in a 2048-token sequence."""
+    return pack_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
