@@ -111,7 +111,12 @@ def learn_languages(
 
 
 def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in a learned language with at least ``min_score``."""
+    """The rows of ``docs``, unchanged, that are in a learned language with at least ``min_score``.
+
+    If no language was learned, nothing can be judged and all rows stay.
+    """
+    if not filters.languages:
+        return docs
     judged = filters.identify(docs.select(F.struct("*").alias("row"), "text"))
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

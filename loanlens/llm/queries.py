@@ -49,14 +49,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(_texts(spark, data_dir)).drop("text")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
-    return pack_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_report(_texts(spark, data_dir))
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = cut_documents(_texts(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ def test_languages_of_awkward_documents(spark):
     assert keep_known_languages(docs, filters).select("score").distinct().collect() == [("extra",)]
     untaught = learn_languages(docs.where("lang IS NULL"))
     assert untaught.identify(docs).select("lang_pred", "score").distinct().collect() == [("und", 0.0)]
+    assert keep_known_languages(docs, untaught).count() == docs.count()
 
 
 def test_held_out_quality(spark, sample_dir):
