@@ -19,7 +19,7 @@ def _month_number() -> Column:
 
 
 def loan_terms(loans: DataFrame) -> DataFrame:
-    """Each loan's ``principal``, ``payment``, monthly ``rate``, ``n_months`` and ``issued`` month, and ``is_usable``."""
+    """Each loan's ``principal``, ``payment``, monthly ``rate``, ``n_months``, ``issued`` month and ``is_usable``."""
     terms = loans.select(
         number("total_loan").alias("principal"),
         number("monthly_payment").alias("payment"),
