@@ -40,41 +40,43 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 
 _SPACE_MARK = "▁"
-_SCREEN_BITS = 20
+_TOP_BITS = 19
+_BATCH_BYTES = 1 << 21
 
 # Verdicts on pairs of characters or pieces are forgotten between batches beyond this many, which bounds their memory.
 _MAX_PAIRS = 1_300_000
 
 
-def encode_pieces(docs: DataFrame, model_path: str = PIECE_BPE, text: str = "text") -> DataFrame:
-    """Add ``ids``, the pieces of each whole text as ``sentencepiece`` gives them, without begin or end pieces.
+class PieceCodec:
+    """Encodes and decodes with one model file. They share one broadcast, so workers keep their caches in both roles."""
 
-    Null and empty texts give an empty array. Characters outside the vocabulary fall back to bytes if the model has
-    them, and are unknown otherwise.
-    """
-    model = _ship(docs.sparkSession, model_path)
-    ids = map_texts(lambda texts: list_array(*model.value.encode(texts)), "array<int>", text, 4 * BATCH_BYTES)
-    return docs.withColumn("ids", ids)
+    def __init__(self, spark: SparkSession, model_path: str = PIECE_BPE):
+        self._model = Shipped(spark, PieceModel(read_vocabulary(model_path)))
 
+    def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``ids``, the pieces of each whole text as ``sentencepiece`` gives them, without begin or end pieces.
 
-def decode_pieces(encoded: DataFrame, model_path: str = PIECE_BPE, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text that each array of ids stands for.
+        Null and empty texts give an empty array. Characters outside the vocabulary fall back to bytes if the model
+        has them, and are unknown otherwise.
+        """
+        model = self._model
+        ids = map_texts(lambda texts: list_array(*model.value.encode(texts)), "array<int>", text, _BATCH_BYTES)
+        return docs.withColumn("ids", ids)
 
-    A null array gives the empty text. Control pieces, null ids and ids outside the vocabulary stand for nothing. With
-    a model that does not normalise, decoding undoes encoding, except that U+2581 comes back as a space.
-    """
-    model = _ship(encoded.sparkSession, model_path)
+    def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
+        """Add ``decoded``, the text that each array of ids stands for.
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy() + 1
-        return pa.concat_arrays([model.value.decode(lists[rows]) for rows in bounded_slices(sizes, BATCH_BYTES)])
+        A null array gives the empty text. Control pieces, null ids and ids outside the vocabulary stand for nothing.
+        With a model that does not normalise, decoding undoes encoding, except that U+2581 comes back as a space.
+        """
+        model = self._model
 
-    return encoded.withColumn("decoded", decode(F.col(ids).cast("array<int>")))
+        @F.arrow_udf("string")
+        def to_text(lists: pa.Array) -> pa.Array:
+            sizes = pc.list_value_length(lists).fill_null(0).to_numpy() + 1
+            return pa.concat_arrays([model.value.decode(lists[rows]) for rows in bounded_slices(sizes, BATCH_BYTES)])
 
-
-def _ship(spark: SparkSession, model_path: str) -> Shipped["PieceModel"]:
-    return Shipped(spark, PieceModel(read_vocabulary(model_path)))
+        return encoded.withColumn("decoded", to_text(F.col(ids).cast("array<int>")))
 
 
 class PieceModel:
@@ -90,16 +92,16 @@ class PieceModel:
         self._score_of = {self._pieces[number]: library.get_score(number) for number in normal}
         complete = all(character in self._score_of for piece in self._score_of for character in piece)
         if self._type not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types) or not complete:
-            raise ValueError("only unigram and BPE models with every character and no user-defined pieces are supported")
+            raise ValueError("only complete unigram and BPE models without user-defined pieces are supported")
 
         self._scores = np.array([library.get_score(number) for number in range(len(types))])
         self._lengths = np.array([len(piece) for piece in self._pieces])
         self._longest = int(self._lengths[normal].max())
-        self._powers = np.array([pow(int(SPREAD), k, 1 << 64) for k in range(self._longest + 1)], np.uint64)
         keys = np.array([_hash(self._pieces[number]) for number in normal], np.uint64)
         self._keys, self._ids = np.sort(keys), np.array(normal)[keys.argsort()]
-        self._has_key = np.zeros(1 << _SCREEN_BITS, bool)
-        self._has_key[_screen_slots(keys)] = True
+        self._first_slots = np.full(1 << _TOP_BITS, -1, np.int32)
+        tops, first = np.unique(_top_bits(self._keys), return_index=True)
+        self._first_slots[tops] = first
 
         inner_pairs = {ord(a) << CODE_POINT_BITS | ord(b) for piece in self._score_of for a, b in pairwise(piece)}
         self._may_join = Memo(lambda pair: pair in inner_pairs)
@@ -148,7 +150,8 @@ class PieceModel:
         surfaces = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._pieces)), ids, len(self._pieces)))
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), surfaces), b"").to_pylist()
-        return pa.array([raw.removeprefix(self._added_prefix).decode("utf-8", "replace") for raw in joined], pa.string())
+        texts = [raw.removeprefix(self._added_prefix).decode("utf-8", "replace") for raw in joined]
+        return pa.array(texts, pa.string())
 
     def _encode_words(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, known: np.ndarray) -> tuple:
         """The ids of the words in no set order, with where each word's ids start and how many they are."""
@@ -157,7 +160,7 @@ class PieceModel:
         ids, counts = [], []
         for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
             if length := lengths[group[0]]:
-                group_ids, group_counts = self._viterbi(points[starts[group, None] + np.arange(length)])
+                group_ids, group_counts = self._viterbi(points[starts[group] + np.arange(length)[:, None]])
             else:
                 fallbacks = [self._fall_back(chr(point)) for point in points[starts[group]].tolist()]
                 group_ids, group_counts = np.concatenate(fallbacks), [len(some) for some in fallbacks]
@@ -170,39 +173,41 @@ class PieceModel:
         return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._library.unk_id()]
 
     def _viterbi(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best path through each row of code points: all ids in a row, and their number per word."""
-        n, length = words.shape
-        rows = np.arange(n)
-        prefix_hashes = np.zeros((n, length + 1), np.uint64)
-        best = np.zeros((n, length + 1))
-        last_piece = np.full((n, length + 1), -1)
+        """The best path through each column of code points: all ids in a row, and their number per word."""
+        length, n = words.shape
+        # Row k holds the hashes of the k + 1 characters before the current end.
+        hashes = np.zeros((min(length, self._longest), n), np.uint64)
+        best, last_piece = np.zeros((length + 1, n)), np.full((length + 1, n), -1)
         for end in range(1, length + 1):
-            prefix_hashes[:, end] = prefix_hashes[:, end - 1] * SPREAD + words[:, end - 1] + np.uint64(1)
-            starts = slice(max(0, end - self._longest), end)
-            hashes = prefix_hashes[:, end, None] - prefix_hashes[:, starts] * self._powers[end - starts.start : 0 : -1]
-            pieces = self._probe(hashes.ravel()).reshape(hashes.shape)
-            found = pieces >= 0
-            totals = np.full(hashes.shape, -np.inf)
-            totals[found] = best[:, starts][found] + self._edge_scores(last_piece[:, starts][found], pieces[found])
-            choice = totals.argmax(axis=1)
-            best[:, end], last_piece[:, end] = totals[rows, choice], pieces[rows, choice]
-
-        on_path, ends = np.zeros(best.shape, bool), np.full(n, length)
-        while len(rows):
-            on_path[rows, ends] = True
-            ends = ends - self._lengths[last_piece[rows, ends]]
-            rows, ends = rows[ends > 0], ends[ends > 0]
-        return last_piece[on_path], on_path.sum(axis=1)
-
-    def _probe(self, hashes: np.ndarray) -> np.ndarray:
-        """The piece with each hash, or -1. A bit table spares most substrings the binary search."""
-        pieces = np.full(len(hashes), -1)
-        likely = np.flatnonzero(self._has_key.take(_screen_slots(hashes)))
-        distinct = pa.array(hashes.take(likely)).dictionary_encode()
-        wanted = distinct.dictionary.to_numpy()
-        slots = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
-        pieces[likely] = np.where(self._keys[slots] == wanted, self._ids[slots], -1).take(distinct.indices.to_numpy())
-        return pieces
+            reach = min(end, self._longest)
+            symbols = words[end - 1] + np.uint64(1)
+            hashes[1:reach] = (hashes[: reach - 1] + symbols) * SPREAD
+            hashes[0] = symbols * SPREAD
+            places, pieces = self._probe(hashes[:reach].ravel())
+            lengths, columns = np.divmod(places, n)
+            origins = (end - 1 - lengths) * n + columns
+            totals = best.take(origins) + self._edge_scores(last_piece.take(origins), pieces)
+            best[end] = -np.inf
+            np.maximum.at(best[end], columns, totals)
+            winners = np.flatnonzero(totals == best[end].take(columns))
+            last_piece[end, columns.take(winners)] = pieces.take(winners)
+
+        on_path, columns, ends = np.zeros((n, length + 1), bool), np.arange(n), np.full(n, length)
+        while len(columns):
+            on_path[columns, ends] = True
+            ends = ends - self._lengths[last_piece[ends, columns]]
+            columns, ends = columns[ends > 0], ends[ends > 0]
+        return last_piece.T[on_path], on_path.sum(axis=1)
+
+    def _probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are pieces, and which pieces. A table on the top bits starts each search in the sorted keys."""
+        slots = self._first_slots.take(_top_bits(hashes))
+        places = np.flatnonzero(slots >= 0)
+        slots, wanted = slots.take(places), hashes.take(places)
+        behind = np.flatnonzero(self._keys.take(slots) < wanted)
+        slots[behind] = np.searchsorted(self._keys, wanted[behind]).clip(max=len(self._keys) - 1)
+        found = np.flatnonzero(self._keys.take(slots) == wanted)
+        return places.take(found), self._ids.take(slots.take(found))
 
     def _edge_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         if self._type == _UNIGRAM:
@@ -225,12 +230,12 @@ class PieceModel:
 def _hash(piece: str) -> int:
     value = 0
     for character in piece:
-        value = (value * int(SPREAD) + ord(character) + 1) % (1 << 64)
+        value = (value + ord(character) + 1) * int(SPREAD) % (1 << 64)
     return value
 
 
-def _screen_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * SPREAD >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)
+def _top_bits(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - _TOP_BITS)).view(np.int64)
 
 
 def _proto_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -8,7 +8,7 @@ from loanlens.llm.embedding_dedup import embedding_groups
 from loanlens.llm.expressions import fold, text_or_empty
 from loanlens.llm.language import learn_languages
 from loanlens.llm.packing import cut_documents, pack_pieces
-from loanlens.llm.pieces import decode_pieces, encode_pieces
+from loanlens.llm.pieces import PieceCodec
 from loanlens.llm.pii import SpanClassifier, span_list
 from loanlens.llm.pii_labelers import BASE_KINDS
 from loanlens.llm.quality_classifier import QualityClassifier
@@ -39,7 +39,8 @@ def chat_audit(turns: DataFrame) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    coded = decode_pieces(encode_pieces(_texts(spark, data_dir)))
+    codec = PieceCodec(spark)
+    coded = codec.decode(codec.encode(_texts(spark, data_dir)))
     restored = F.col("decoded") == text_or_empty()
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), restored.alias("round_trips"))
 

@@ -119,7 +119,8 @@ def test_realistic_documents_round_trip(spark, sample_dir, sample_documents, pie
 
 
 def test_awkward_documents_round_trip(spark, piece_bpe):
-    rows = pieces.decode_pieces(pieces.encode_pieces(awkward_documents(spark))).collect()
+    codec = pieces.PieceCodec(spark)
+    rows = codec.decode(codec.encode(awkward_documents(spark))).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
     for row in rows:
         assert (row.ids, row.decoded) == (piece_bpe[1].encode(row.text or ""), row.text or "")
@@ -128,4 +129,4 @@ def test_awkward_documents_round_trip(spark, piece_bpe):
 def test_ids_that_stand_for_nothing(spark, piece_bpe):
     word = piece_bpe[1].encode("hello")
     rows = small_frame(spark, [(None,), ([],), ([1, *word, None, -5, 99_999, 2],)], "ids array<long>")
-    assert [row.decoded for row in pieces.decode_pieces(rows).collect()] == ["", "", "hello"]
+    assert [row.decoded for row in pieces.PieceCodec(spark).decode(rows).collect()] == ["", "", "hello"]
