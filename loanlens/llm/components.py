@@ -1,7 +1,7 @@
 """Connected components of a table of links, for grouping near-duplicates.
 
-Rounds of large-star and small-star steps (Kiveris et al., 2014) turn every component into a star around its
-smallest node. Each task also contracts the links that it happens to hold, which saves most of the rounds. Every round
+Alternating large-star and small-star steps (Kiveris et al., 2014) turn every component into a star around its
+smallest node. Each task also contracts the links that it happens to hold, which saves most of the steps. Every step
 is a stored table. A node's minimum is pre-aggregated, and joins run between stored tables, where Spark can split
 the partition of a very popular node.
 """

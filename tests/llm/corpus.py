@@ -1,4 +1,4 @@
-"""Small tables of awkward documents, and plain reference code that several tests share."""
+"""Small tables of awkward documents, and brute-force code that several tests share."""
 
 import random
 
