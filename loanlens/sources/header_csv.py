@@ -46,7 +46,7 @@ def read_header_csv(spark: SparkSession, path: str) -> CsvFiles:
     """Read a file, folder or glob. The first line names the columns; fields are text, untrimmed, and null when empty.
 
     A record is a header, and is dropped wherever it stands, if its ``total_loan`` field holds that name. In files
-    without that column, the last one serves.
+    without that column, the last one serves. Records that span lines come after the others.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     first_line = text.first()

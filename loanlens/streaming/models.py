@@ -24,7 +24,7 @@ from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_
 from loanlens.streaming.state import first_deliveries
 
 # The typical change in a loan's log odds up to which the model is adjusted rather than fitted again.
-MAX_DRIFT = 0.25
+MAX_DRIFT = 0.5
 
 # A version of a loan as the refreshed model remembers it.
 _ROW_SCHEMA = "loan_id long, recorded_at timestamp_ntz, message_id long, label int, " + ", ".join(

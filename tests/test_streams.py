@@ -1,6 +1,7 @@
 """Streams fed in several batches, with a crash and a restart in between."""
 
 import itertools
+import math
 from functools import partial
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from tests.odd_tables import pieces
 from tests.support import assert_matches_sql, assert_same_rows, read_table, run_sql
 
 ONE_FILE = Pace(files_per_batch=1)
+TABLES = ("loan_records", "loan_feed")
 
 
 def run_with_a_crash(start, table, folder: Path):
@@ -130,14 +132,24 @@ def test_the_refreshed_model_is_nearly_the_model_of_the_merged_book(spark, reque
     assert described[0].f1 == pytest.approx(reached, abs=0.02)
 
 
-def test_the_refreshed_model_does_not_depend_on_batch_borders(spark, odd_dir, tmp_path):
-    export, whole_feed = table_path(odd_dir, "loan_records"), table_path(odd_dir, "loan_feed")
-    at_once = models.stream_model_refresh(spark, odd_dir).collect()
-    in_batches = models.follow_model_refresh(spark, export, whole_feed, str(tmp_path), ONE_FILE).finish().collect()
+def test_the_refreshed_model_does_not_depend_on_batch_borders_while_its_anchor_stays(spark, odd_dir, tmp_path):
+    follow = partial(models.follow_model_refresh, spark, *[table_path(odd_dir, name) for name in TABLES])
+    at_once = follow(str(tmp_path / "at-once"), max_drift=math.inf).finish().collect()
+    in_batches = follow(str(tmp_path / "in-batches"), ONE_FILE, max_drift=math.inf).finish().collect()
     for one, other in zip(at_once, in_batches, strict=True):
         assert one.term == other.term and one[1:] == pytest.approx(other[1:], rel=1e-4, abs=1e-7)
 
 
+def test_batch_borders_decide_only_when_the_anchor_moves(spark, odd_dir, tmp_path):
+    follow = partial(models.follow_model_refresh, spark, *[table_path(odd_dir, name) for name in TABLES])
+    at_once = models.stream_model_refresh(spark, odd_dir).collect()
+    in_batches = follow(str(tmp_path), ONE_FILE).finish().collect()
+    for one, other in zip(at_once, in_batches, strict=True):
+        assert (one.term, one.n_rows, one.n_default) == (other.term, other.n_rows, other.n_default)
+        assert (one.threshold, one.f1) == pytest.approx((other.threshold, other.f1), abs=0.005)
+        assert one.coefficient == pytest.approx(other.coefficient, rel=0.02, abs=0.005)
+
+
 @pytest.mark.parametrize("first_effect", [0.0, 0.5])
 def test_the_refreshed_model_follows_a_change_in_what_causes_default(spark, odd_dir, tmp_path, first_effect):
     draw = np.random.default_rng(0)

@@ -8,6 +8,7 @@ import pytest
 from loanlens.operators.curves import Curve, calibration
 from loanlens.operators.drift import measure_drift
 from loanlens.operators.instalments import borrower_history
+from loanlens.operators.profiling import profile_columns
 from loanlens.operators.repeats import conflicting_exports, resubmissions
 from loanlens.plans import backtests, portfolio, reports
 from loanlens.schema import LOAN_COLUMNS, SCORE_SCHEMA
@@ -118,3 +119,9 @@ def test_a_borrowers_history_counts_strictly_earlier_months(spark):
     assert [row[2:] for row in found.orderBy("loan_id").collect()] == [
         (2, 1, 1, 10.0), (3, 2, 0, 0.0), (0, 0, 0, 0.0), unknown, unknown
     ]
+
+
+def test_a_profile_tells_nulls_from_bad_text_and_compares_numbers_by_value(spark):
+    values = [(text,) for text in ("3", "03", " 3.0 ", "-1e1", "n/a", "", "Infinity", None)]
+    profile = profile_columns(small_frame(spark, values, "x string"), ["x"])
+    assert profile.collect() == [("x", 1, 3, 4, 2, -10, 3, -0.25)]
