@@ -80,12 +80,12 @@ class LanguageFilters:
 
 
 def learn_languages(
-    labelled: DataFrame, documents_per_language: int = 4000, ngrams_per_language: int = 100_000
+    labelled: DataFrame, documents_per_language: int = 4000, ngrams_per_language: int = 200_000
 ) -> LanguageFilters:
     """Learn from ``text`` and ``lang``. Rows with a null ``lang``, or with ``und``, teach nothing.
 
-    About ``documents_per_language`` whole texts of each language are sampled, by a hash of the text, and each
-    filter holds at most ``ngrams_per_language`` n-grams. At most 256 languages can be told apart.
+    About ``documents_per_language`` whole texts of each language are sampled, by a hash of the text; copies count
+    once. Each filter holds at most ``ngrams_per_language`` n-grams. At most 256 languages can be told apart.
     """
     labelled = labelled.select("text", F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
     sizes = dict(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
@@ -99,7 +99,8 @@ def learn_languages(
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     rate = F.lit([min(1.0, documents_per_language / sizes[language]) for language in languages])[number]
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))
-    typical = _typical_ngrams(sample.select(number.alias("language"), "text"), ngrams_per_language).toArrow()
+    distinct = sample.select(number.alias("language"), "text").distinct()
+    typical = _typical_ngrams(distinct, ngrams_per_language).toArrow()
     numbers, hashes = typical["language"].to_numpy(), typical["ngram"].to_numpy().view(np.uint64)
     rates = np.zeros(len(languages))
     for language in range(len(languages)):
@@ -143,7 +144,10 @@ def _positions(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _typical_ngrams(sample: DataFrame, ngrams_per_language: int) -> DataFrame:
-    """``language`` and ``ngram`` for the most widespread n-grams that are typical of each language."""
+    """``language`` and ``ngram`` for the widespread n-grams that are typical of each language.
+
+    An n-gram needs one part in ``ngrams_per_language`` of its language's counts, which no more than that many can have.
+    """
     letters = CharacterMap(_fold_letter)
 
     def distinct_ngrams(texts: list[str]) -> pa.Array:
@@ -154,8 +158,7 @@ def _typical_ngrams(sample: DataFrame, ngrams_per_language: int) -> DataFrame:
     counts = materialize(ngrams.groupBy("language", "ngram").count(), "ngram-counts")
     # One row for each of at most 256 languages.
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))
-    shares = counts.join(totals, "language").withColumn("share", F.col("count") / F.col("total"))
-    relative = shares.withColumn("relative", F.col("share") / F.max("share").over(Window.partitionBy("ngram")))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "ngram"))
-    ranked = relative.where(F.col("relative") >= _MIN_RELATIVE_SHARE).select("language", "ngram", rank.alias("rank"))
-    return ranked.where(F.col("rank") <= ngrams_per_language).drop("rank")
+    share = F.col("count") / F.col("total")
+    widespread = counts.join(totals, "language").where(share * ngrams_per_language >= 1)
+    relative = widespread.withColumn("relative", share / F.max(share).over(Window.partitionBy("ngram")))
+    return relative.where(F.col("relative") >= _MIN_RELATIVE_SHARE).select("language", "ngram")
