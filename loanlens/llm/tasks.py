@@ -57,12 +57,15 @@ def map_texts(
     @F.arrow_udf(returns)
     def on_texts(raw: pa.Array) -> pa.Array:
         sizes = pc.binary_length(raw).to_numpy() + _ROW_BYTES
-        return pa.concat_arrays(
+        results = pa.concat_arrays(
             [
                 function([value.decode("utf-8", "replace") for value in raw[rows].to_pylist()])
                 for rows in bounded_slices(sizes, batch_bytes)
             ]
         )
+        # Arrow's allocator would otherwise hold on to the freed parts for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return on_texts(text_or_empty(text).cast("binary"))
 
