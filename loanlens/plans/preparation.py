@@ -4,16 +4,17 @@ import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.model import features
 from loanlens.model.features import FeatureEncoder, feature_array
 from loanlens.model.logistic import ClassMoments, as_vectors
 from loanlens.model.training import encode_labelled
 from loanlens.operators.sampling import ClassCounts, labelled_rows, undersample, with_draw
-from loanlens.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES
+from loanlens.schema import CATEGORIES, FEATURE_SOURCES, FEATURES, NUMERIC_FEATURES, OUTCOME
 from loanlens.sources import filesystem
 from loanlens.sources.readers import loan_applications, loan_records, read_loans, spread, table_path
-from loanlens.sources.workspace import scratch_path, small_frame
+from loanlens.sources.workspace import materialize, scratch_path, small_frame
 from loanlens.sources.writers import publish_table
 
 log = logging.getLogger(__name__)
@@ -30,10 +31,13 @@ def weigh_classes(loans: DataFrame) -> tuple[DataFrame, ClassCounts]:
 def write_training_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write label, class weight and the feature array of every labelled loan as Parquet."""
     filesystem.require_absent(spark, output_path)
-    loans = read_loans(spark, input_path)
-    weight = ClassCounts.of(labelled_rows(loans)).weight().alias("weight")
-    loans = spread(loans)
-    rows = encode_labelled(loans, FeatureEncoder.fit(loans), ["loan_id"])
+    loans = spread(read_loans(spark, input_path))
+    # One scan counts the values of the features and of the outcome.
+    counts = materialize(features.count_feature_values(loans, [*FEATURE_SOURCES, OUTCOME]), "value-counts")
+    is_outcome = F.col("feature") == OUTCOME
+    classes = dict(counts.where(is_outcome & F.col("number").isin(0, 1)).select("number", "n").collect())
+    weight = ClassCounts(classes.get(1, 0), classes.get(0, 0)).weight().alias("weight")
+    rows = encode_labelled(loans, FeatureEncoder.from_counts(counts.where(~is_outcome)), ["loan_id"])
     return publish_table(rows.select("loan_id", "label", weight, feature_array().alias("features")), output_path)
 
 
