@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by range search in a robust-pruned graph.
 
 1. Equal vectors are collapsed. Each distinct one joins the shards of its few nearest centroids.
-2. Every shard gets a graph of its own, and each vector's adjacency lists are united into one flat graph.
+2. Every shard gets a graph of its own. Each edge is sent to all shards that hold both its ends, which unites a
+   vector's adjacency lists into one flat graph. Only edges move for that; the vectors are shuffled into shards once.
 3. Within each shard, every vector searches that graph from the medoid, and the hits are verified in double precision.
 4. Recall is audited against brute force. If it is too low, all this is repeated with more overlap and a wider beam.
 
@@ -10,17 +11,17 @@ and contracted links, never pairs.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loanlens.llm.arrays import list_array, matrix_of, offsets_of
+from loanlens.llm.arrays import list_array, matrix_of
 from loanlens.llm.components import component_ids, star_links
 from loanlens.llm.tasks import Shipped
 from loanlens.llm.vector_graph import (
@@ -32,12 +33,14 @@ from loanlens.llm.vector_graph import (
     range_search,
     unit_rows,
 )
-from loanlens.sources.workspace import materialize
+from loanlens.sources.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
 MIN_COSINE = 0.9
 
+_EDGE_SCHEMA = "shard int, tile long, n_tiles long, sources array<long>, targets array<long>"
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -115,7 +118,8 @@ def _audited_search(
     expected = materialize(_exact_link_counts(vectors, audited, points[: len(audited)], min_cosine), "audit")
 
     for _ in range(settings.attempts):
-        found = materialize(_search(_flat_graph(vectors, centroids, settings), width, min_cosine, settings), "found")
+        members, n_tiles = _shard_members(vectors, centroids, settings)
+        found = materialize(_search(members, n_tiles, width, min_cosine, settings.beam), "found")
         share = F.least(F.coalesce("n_others", F.lit(0)) / F.col("n_expected"), F.lit(1.0))
         recall = expected.join(_link_counts(found), "node", "left").agg(F.avg(share)).first()[0]
         recall = 1.0 if recall is None else recall
@@ -144,50 +148,66 @@ def _exact_link_counts(vectors: DataFrame, nodes: np.ndarray, queries: np.ndarra
     return partial.groupBy("node").agg(F.sum("n").alias("n_expected"))
 
 
-def _flat_graph(vectors: DataFrame, centroids: np.ndarray, settings: GraphSettings) -> DataFrame:
-    """Each vector once in each of its ``shards``, with its ``tile`` there and its ``neighbours`` from all of them."""
-    shipped, width = Shipped(vectors.sparkSession, centroids), centroids.shape[1]
+def _shard_members(vectors: DataFrame, centroids: np.ndarray, settings: GraphSettings) -> tuple[DataFrame, np.ndarray]:
+    """Each vector once in each of its ``shards``, with its ``tile`` there, and the number of tiles of every shard."""
+    spark, width = vectors.sparkSession, centroids.shape[1]
+    shipped = Shipped(spark, centroids)
 
     @F.arrow_udf("array<int>")
     def shards_of(embedding: pa.Array) -> pa.Array:
         nearest = nearest_centroids(unit_rows(matrix_of(embedding, width)), shipped.value, settings.overlap)
         return list_array(nearest.ravel().astype(np.int32), np.arange(len(nearest) + 1) * nearest.shape[1])
 
-    def build(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("draw")
-        graph = build_graph(unit_rows(matrix_of(tile["embedding"], width)), settings.beam)
-        edges = list_array(tile["node"].to_numpy()[graph[graph >= 0]], offsets_of((graph >= 0).sum(axis=1)))
-        return pa.table({"node": tile["node"], "neighbours": edges})
-
     drawn = vectors.select("node", "copies", "embedding", F.col("digest.low").alias("draw"))
     assigned = materialize(drawn.withColumn("shards", shards_of("embedding")), "assigned")
-    sizes = assigned.select(F.explode("shards").alias("shard")).groupBy("shard").count()
-    n_tiles = F.ceil(F.col("count") / settings.tile_size).alias("n_tiles")
+    members = assigned.withColumn("shard", F.explode("shards"))
     # One row for each of at most max_shards shards.
-    tiles = F.broadcast(materialize(sizes.select("shard", n_tiles), "shards"))
-
-    def tiled(rows: DataFrame) -> DataFrame:
-        members = rows.withColumn("shard", F.explode("shards")).join(tiles, "shard")
-        return members.withColumn("tile", F.pmod("draw", F.col("n_tiles")))
-
-    points = tiled(assigned).select("shard", "tile", "node", "draw", "embedding")
-    graphs = _each_group(points, ["shard", "tile"], build, "node long, neighbours array<long>")
-    united = F.array_distinct(F.flatten(F.sort_array(F.collect_list("neighbours"))))
-    return tiled(assigned.join(graphs.groupBy("node").agg(united.alias("neighbours")), "node"))
-
-
-def _search(members: DataFrame, width: int, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    sizes = dict(members.groupBy("shard").count().collect())
+    n_tiles = [ceil(sizes.get(shard, 1) / settings.tile_size) for shard in range(len(centroids))]
+    tiles = F.broadcast(small_frame(spark, enumerate(n_tiles), "shard int, n_tiles long"))
+    return members.join(tiles, "shard").withColumn("tile", F.pmod("draw", F.col("n_tiles"))), np.array(n_tiles)
+
+
+def _tile_edges(tile: pa.Table, n_tiles: np.ndarray, width: int, beam: int) -> pa.Table:
+    """Build the graph of one tile, and address each edge to every tile that holds both its ends."""
+    graph = build_graph(unit_rows(matrix_of(tile["embedding"], width)), beam)
+    sources, places = np.nonzero(graph >= 0)
+    targets = graph[sources, places]
+
+    shards = matrix_of(tile["shards"], len(tile["shards"][0]))
+    most_tiles = n_tiles.max()
+    homes = shards * most_tiles + tile["draw"].to_numpy()[:, None] % n_tiles[shards]
+    edges, places = np.nonzero((homes[sources, :, None] == homes[targets, None, :]).any(axis=2))
+    addresses = homes[sources[edges], places]
+    order = np.argsort(addresses, kind="stable")
+    addresses, starts = np.unique(addresses[order], return_index=True)
+
+    shard, number = np.divmod(addresses, most_tiles)
+    nodes, offsets = tile["node"].to_numpy(), np.append(starts, len(edges))
+    ends = [list_array(nodes[end[edges[order]]], offsets) for end in (sources, targets)]
+    columns = [shard.astype(np.int32), number, n_tiles[shard], *ends]
+    return pa.table(columns, ["shard", "tile", "n_tiles", "sources", "targets"])
+
+
+def _search(members: DataFrame, n_tiles: np.ndarray, width: int, min_cosine: float, beam: int) -> DataFrame:
     """From each pair of tiles: a ``node`` with a part of its ``n_others``, or with a ``parent`` in its group."""
 
-    def search(pair: pa.Table) -> pa.Table:
+    def build(pair: pa.Table) -> pa.Table:
+        # Pairs of two tiles are skipped here. A filter in the plan would keep Spark from reusing the shuffle.
+        is_one_tile = pair["low"][0] == pair["high"][0]
+        return _tile_edges(pair.sort_by("draw"), n_tiles, width, beam) if is_one_tile else pa.table({})
+
+    def search(pair: pa.Table, edges: pa.Table) -> pa.Table:
+        if not len(pair):
+            return pa.table({})
         pair = pair.sort_by("draw")
-        first, second = [_Tile(pair.filter(pc.equal(pair["tile"], pair[side][0])), width) for side in ("low", "high")]
+        first, second = [_Tile(pair, edges, pair[side][0], width) for side in ("low", "high")]
         if pair["low"][0] == pair["high"][0]:
-            hits = range_search(first.points, first.points, first.graph, min_cosine, settings.beam, are_own=True)
+            hits = range_search(first.points, first.points, first.graph, min_cosine, beam, are_own=True)
             hits = np.triu(hits | hits.T, 1)
         elif len(first.nodes) and len(second.nodes):
-            hits = range_search(first.points, second.points, second.graph, min_cosine, settings.beam)
-            hits |= range_search(second.points, first.points, first.graph, min_cosine, settings.beam).T
+            hits = range_search(first.points, second.points, second.graph, min_cosine, beam)
+            hits |= range_search(second.points, first.points, first.graph, min_cosine, beam).T
         else:
             hits = np.zeros((len(first.nodes), len(second.nodes)), bool)
 
@@ -206,29 +226,34 @@ def _search(members: DataFrame, width: int, min_cosine: float, settings: GraphSe
             }
         )
 
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    paired = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-    return _each_group(paired, ["shard", "low", "high"], search, "node long, n_others long, parent long")
+    pairs = _by_pair_of_tiles(members)
+    edges = _by_pair_of_tiles(pairs.applyInArrow(build, _EDGE_SCHEMA))
+    return pairs.cogroup(edges).applyInArrow(search, "node long, n_others long, parent long")
+
 
+def _by_pair_of_tiles(rows: DataFrame) -> GroupedData:
+    """Group the rows of each ``tile`` with those of every tile of its ``shard``, as the pair ``low`` and ``high``.
 
-def _each_group(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to every group. It is heavy for few bytes, so Spark is not left to merge the partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(work, schema)
+    The work on a pair is heavy for few bytes, so Spark is not left to merge the partitions.
+    """
+    paired = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    paired = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    partitions, keys = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["shard", "low", "high"]
+    return paired.drop("other", "n_tiles").repartition(partitions, *keys).groupBy(*keys)
 
 
 class _Tile:
-    """The vectors of one tile, with the edges of the flat graph that run between them."""
+    """The vectors of one tile of a pair, with the edges of the flat graph that run between them."""
 
-    def __init__(self, rows: pa.Table, width: int):
+    def __init__(self, pair: pa.Table, edges: pa.Table, number: pa.Scalar, width: int):
+        rows, edges = [table.filter(pc.equal(table["tile"], number)) for table in (pair, edges)]
         self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self.points = unit_rows(matrix_of(rows["embedding"], width))
-        self.shards = matrix_of(rows["shards"], len(rows["shards"][0]) if len(rows) else 0)
-        neighbours = rows["neighbours"].combine_chunks()
-        targets = pc.index_in(neighbours.flatten(), rows["node"].combine_chunks()).fill_null(-1).to_numpy()
-        sources = pc.list_parent_indices(neighbours).to_numpy()
-        inside = targets >= 0
-        self.graph = adjacency_rows(sources[inside], targets[inside], len(rows), DEGREE * self.shards.shape[1])
+        self.shards = matrix_of(rows["shards"], len(pair["shards"][0]))
+        ends = [pc.list_flatten(edges[side]) for side in ("sources", "targets")]
+        sources, targets = [pc.index_in(end, pa.array(self.nodes)).to_numpy().astype(np.int64) for end in ends]
+        sources, targets = np.divmod(np.unique(sources * len(rows) + targets), len(rows))
+        self.graph = adjacency_rows(sources, targets, len(rows), DEGREE * self.shards.shape[1])
 
     def is_in(self, shards: np.ndarray) -> np.ndarray:
         return (self.shards[:, :, None] == shards).any(axis=1).astype(np.float32)

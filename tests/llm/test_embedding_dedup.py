@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from loanlens.llm import queries
+from loanlens.llm import embedding_dedup, queries
 from loanlens.llm.embedding_dedup import GraphSettings, embedding_groups
 from loanlens.llm.vector_graph import DEGREE, build_graph, range_search, unit_rows
-from loanlens.sources.workspace import small_frame
+from loanlens.sources.workspace import materialize, small_frame
 from tests.llm.corpus import smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -56,6 +56,20 @@ def test_the_audit_widens_a_poor_search_or_says_that_it_cannot(spark):
         search(spark, points, shard_size=20, overlap=1, attempts=1)
 
 
+def test_building_and_searching_read_one_shuffle_of_the_vectors(spark, monkeypatch):
+    stored = {}
+
+    def remember(frame, purpose):
+        stored[purpose] = frame
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(embedding_dedup, "materialize", remember)
+    search(spark, planted(100, 10, 5), shard_size=50)
+    stored["found"].collect()
+    final_plan = stored["found"]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_range_search_returns_far_more_hits_than_its_beam_or_degree():
     points = unit_rows(planted(500, 50, 300))
     graph = build_graph(points, beam=16)
