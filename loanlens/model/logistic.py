@@ -36,6 +36,9 @@ _TOLERANCE = 2e-5
 # Squares of values up to this size can be added over any number of rows.
 _LARGEST_UNSCALED = 1e100
 
+# On fewer rows than this, starting a task for every iteration takes longer than the task's arithmetic.
+_MIN_ROWS_PER_TASK = 40_000
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -162,6 +165,12 @@ def _in_units(vectors: DataFrame, units: np.ndarray) -> DataFrame:
     return scaler.transform(vectors).select("label", F.col("scaled").alias("features"))
 
 
+def _on_few_tasks(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Join the partitions of a set that is too small to keep all cores busy, without a shuffle."""
+    tasks = math.ceil(n_rows / _MIN_ROWS_PER_TASK)
+    return vectors.coalesce(tasks) if tasks < vectors.sparkSession.sparkContext.defaultParallelism else vectors
+
+
 def fit_logistic(
     vectors: DataFrame,
     moments: ClassMoments,
@@ -198,6 +207,7 @@ def fit_logistic(
         tol=_TOLERANCE,
         aggregationDepth=3,
     )
-    fitted = estimator.fit(vectors.withColumn("weight", counts.weight() if balanced else F.lit(1.0)))
+    weighted = vectors.withColumn("weight", counts.weight() if balanced else F.lit(1.0))
+    fitted = estimator.fit(_on_few_tasks(weighted, counts.n_rows))
     coefficients[usable] = fitted.coefficients.toArray() / moments.units[usable]
     return LinearModel(fitted.intercept, coefficients.tolist(), deviations.tolist(), fitted.summary.objectiveHistory)

@@ -49,13 +49,16 @@ def fit_segments(
         raise ValueError(f"more than {MAX_MODELS} segments are large enough for a model; choose a coarser column")
 
     spark = rows.sparkSession
-    # One pass files the rows by segment, so that each fit reads only its own.
+    # One pass files the rows by segment, so that each fit reads only its own. Rebalancing gives a small segment one
+    # file instead of one from every task, and still splits a large segment.
     numbers = small_frame(spark, enumerate(segments), "number int, segment string")
     path = scratch_path(spark, "segments")
-    look_up(rows, numbers, ["segment"], "inner").drop("segment").write.partitionBy("number").parquet(path)
+    numbered = look_up(rows, numbers, ["segment"], "inner").drop("segment")
+    numbered.hint("rebalance", "number").write.partitionBy("number").parquet(path)
+    schema = numbered.drop("number").schema
 
     def fit(number: int) -> tuple:
-        vectors = as_vectors(spark.read.parquet(f"{path}/number={number}"))
+        vectors = as_vectors(spark.read.schema(schema).parquet(f"{path}/number={number}"))
         model = fit_logistic(vectors, ClassMoments.of(vectors), penalty)
         return segments[number], model.objective, model.intercept, model.coefficients
 
