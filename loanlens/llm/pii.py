@@ -14,38 +14,72 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, Span, candidates, evidence
+from loanlens.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, PRESUMED_ACCURACIES, Span, candidates, evidence
 from loanlens.llm.tasks import map_texts
 
 _SPAN_TYPE = "array<struct<kind string, start int, end int, is_base boolean>>"
 
-# The odds of a candidate before any vote. It takes two labelers to overcome them.
-_PRIOR_LOG_ODDS = np.log(0.08 / 0.92)
+# A vote for a span and one against it are presumed right this often, which weighs as much as so many votes.
+_PRESUMED_ACCURACY, _PRESUMED_OBJECTION_ACCURACY, _PRESUMED_VOTES = 0.85, 0.99, 50
 
-# A labeler is presumed right this often, which weighs as much as so many votes.
-_PRESUMED_ACCURACY, _PRESUMED_VOTES = 0.85, 50
 
-# In the final vote no labeler counts as worse than this, or a corpus of mere lookalikes would teach that nothing is
-# personal, and none as better, or it would decide alone.
-_ACCURACY_RANGE = (0.8, 0.91)
+@dataclass(frozen=True)
+class LabelModel:
+    """For one kind: the ``prior`` that a span with votes is personal, and how often each labeler's votes are right.
+
+    ``accuracies`` and the numbers of votes ``cast`` have a row for the votes for a span and one for those against it.
+    """
+
+    prior: float
+    accuracies: np.ndarray
+    cast: np.ndarray
 
-# How strongly the classifier is drawn towards the label model, which then speaks for cases the corpus lacks.
-_PULL = 5.0
+    @classmethod
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, presumed: Sequence[float] | None = None, passes: int = 200
+    ) -> "LabelModel":
+        """Estimate posteriors and reliabilities from each other in turn (after Dawid and Skene, 1979)."""
+        start = np.outer([_PRESUMED_ACCURACY, _PRESUMED_OBJECTION_ACCURACY], np.ones(votes.shape[1]))
+        if presumed is not None:
+            start[0] = presumed
+        counts = counts * votes.any(axis=1)
+        cast = np.array([counts @ (votes > 0), counts @ (votes < 0)])
+        model = cls(0.5, start, np.zeros_like(cast))
+        for _ in range(passes):
+            personal = counts * model.posteriors(votes)
+            right = np.array([personal @ (votes > 0), (counts - personal) @ (votes < 0)])
+            prior = (personal.sum() + _PRESUMED_VOTES / 2) / (counts.sum() + _PRESUMED_VOTES)
+            model = cls(prior, (right + start * _PRESUMED_VOTES) / (cast + _PRESUMED_VOTES), cast)
+        return model
+
+    def posteriors(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that each row of votes is personal data; 0 where no labeler votes for it.
+
+        A vote counts by how far its accuracy departs from the prior, so a lone vote is worth just its accuracy. An
+        objection that the corpus has seldom shown overrules the support. A low prior does not weaken a labeler that
+        only ever objects, or a corpus of lookalikes would teach that its objections mean nothing.
+        """
+        prior, (support, objection) = _log_odds(self.prior), _log_odds(self.accuracies)
+        supported = prior + (votes > 0) @ (support - prior)
+        estimated = objection + np.where(self.cast[0] > 0, prior, max(prior, 0))
+        presumed = _log_odds(_PRESUMED_OBJECTION_ACCURACY) + np.maximum(supported, 0)
+        learned = self.cast[1] / (self.cast[1] + _PRESUMED_VOTES)
+        log_odds = supported - (votes < 0) @ (learned * estimated) - (votes < 0) @ (1 - learned) * presumed
+        return _probability(log_odds) * (votes > 0).any(axis=-1)
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The estimated ``accuracies`` of the labelers, and logistic ``weights`` on a span's kind, votes and traits."""
+    """The ``label_models`` of the kinds."""
 
-    accuracies: np.ndarray
-    weights: np.ndarray
+    label_models: tuple[LabelModel, ...]
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text") -> "SpanClassifier":
         """Learn from all candidates of all texts. Without any, the labelers keep their presumed accuracy."""
 
         def patterns(texts: list[str]) -> pa.Array:
-            per_text = [[_features(one, span) for span in candidates(one)] for one in texts]
+            per_text = [[_features(one, span) for span in candidates(one) if not span.is_base] for one in texts]
             return pa.array(per_text, pa.list_(pa.list_(pa.int8())))
 
         found = docs.select(F.explode(map_texts(patterns, "array<array<tinyint>>", text)).alias("features"))
@@ -55,16 +89,17 @@ class SpanClassifier:
 
     @classmethod
     def from_counts(cls, features: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
-        accuracies, _ = estimate_accuracies(features[:, len(KINDS) : len(KINDS) + len(LABELERS)], counts)
-        trust = _log_odds(accuracies.clip(*_ACCURACY_RANGE))
-        label_model = np.concatenate([np.full(len(KINDS), _PRIOR_LOG_ODDS), trust, np.zeros(N_TRAITS)])
-        posteriors = _probability(features @ label_model)
-        # A pattern counts by the root of its frequency, so that a line copied a million times is not the whole lesson.
-        return cls(accuracies, _fit_logistic(features, np.sqrt(counts), posteriors, label_model))
+        votes = features[:, len(KINDS) : len(KINDS) + len(LABELERS)]
+        of_kind = features[:, : len(KINDS)].T > 0
+        return cls(tuple(LabelModel.fit(votes[rows], counts[rows], PRESUMED_ACCURACIES) for rows in of_kind))
 
     def spans(self, text: str) -> list[Span]:
-        """The base spans of a text and the candidates that the classifier accepts, by start and then kind."""
-        return [span for span in candidates(text) if span.is_base or self.weights @ _features(text, span) > 0]
+        """The base spans of a text and the candidates that are accepted, by start and then kind."""
+        return [span for span in candidates(text) if span.is_base or self._accepts(text, span)]
+
+    def _accepts(self, text: str, span: Span) -> bool:
+        votes, _ = evidence(text, span)
+        return 1 in votes and self.label_models[KINDS.index(span.kind)].posteriors(np.array(votes)) > 0.5
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``spans``, each with ``kind``, ``start``, exclusive ``end`` (code points) and ``is_base``.
@@ -92,24 +127,9 @@ def span_list(spans: Column) -> Column:
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, passes: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Each labeler's accuracy, and the probability that each row of votes is personal data (Dawid and Skene, 1979)."""
-    cast = counts @ np.abs(votes)
-    accuracies = np.full(votes.shape[1], _PRESUMED_ACCURACY)
-    for _ in range(passes):
-        posteriors = _probability(_PRIOR_LOG_ODDS + votes @ _log_odds(accuracies))
-        right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)
-        accuracies = (right + _PRESUMED_ACCURACY * _PRESUMED_VOTES) / (cast + _PRESUMED_VOTES)
-    return accuracies, _probability(_PRIOR_LOG_ODDS + votes @ _log_odds(accuracies))
-
-
-def _fit_logistic(features: np.ndarray, counts: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Logistic regression with a pull towards ``start``. Steps under a fixed bound on the curvature cannot diverge."""
-    step = np.linalg.inv(features.T * counts @ features / 4 + _PULL * np.eye(len(start)))
-    weights = start
-    for _ in range(500):
-        errors = counts * (_probability(features @ weights) - targets)
-        weights = weights - step @ (errors @ features + _PULL * (weights - start))
-    return weights
+    """Each labeler's accuracy over all its votes, and the probability that each row of votes is personal data."""
+    model = LabelModel.fit(votes, counts, passes=passes)
+    return np.average(model.accuracies, axis=0, weights=model.cast + 1), model.posteriors(votes)
 
 
 def _features(text: str, span: Span) -> list[int]:

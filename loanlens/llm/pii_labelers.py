@@ -38,6 +38,8 @@ _STREET_WORDS = frozenset("Avenue Ave Boulevard Blvd Court Drive Lane Place Road
 _INSTITUTION_WORDS = frozenset(
     "Airport Bank College Company Foundation Hospital Inc Institute License Ltd Museum Public School University".split()
 )
+_TITLES = "Dear Dr Frau Herr Mme Mr Mrs Ms Prof Sr Sra".split()
+_FORMS_OF_ADDRESS = frozenset("All Colleague Colleagues Customer Friend Friends Madam Reader Sir Sirs Team".split())
 _CARD_ISSUERS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 _KEY_OPENINGS = ("AIza", "AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 _TOP_LEVEL_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "net", "org", "uk")
@@ -80,7 +82,11 @@ _ASSIGNED_VALUE = re.compile(r"""[=:](?<=[\w "'].) ?["']?([^\s"',;]{6,}+)""")
 _SPELLED_EMAIL = re.compile(
     r"(?<![\w.-])[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+)++"
 )
-_NAME = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{1,20}+(?: [A-ZÀ-Þ][a-zß-ÿ]{1,20}+){1,2}(?!\w)")
+# A word that announces a name is left out of the span, so that the context labeler sees it.
+_NO_CUE = "".join(rf"(?<!\b{word})" for word in (*_TITLES, "Name", "Regards", "Signed"))
+_NAME_WORD = rf"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{{1,20}}+{_NO_CUE}"
+_NAME = re.compile(rf"{_NAME_WORD}(?: {_NAME_WORD}){{1,2}}(?!\w)")
+_LONE_NAME = re.compile(rf"(?:{'|'.join(_TITLES)})\.? ({_NAME_WORD})(?!\w| {_NAME_WORD}(?!\w))")
 
 # The most usual spelling of each kind.
 _USUAL_FORMS = {
@@ -110,7 +116,7 @@ def candidates(text: str) -> list[Span]:
     """The base spans, and the loose candidates that overlap none of them."""
     has_digit = _DIGIT.search(text) is not None
     base = list(_base_spans(text, has_digit))
-    patterns = [("name", _NAME), *(_WITH_DIGITS if has_digit else ())]
+    patterns = [("name", _NAME), ("name", _LONE_NAME), *(_WITH_DIGITS if has_digit else ())]
     if "=" in text or ":" in text:
         patterns.append(("secret", _ASSIGNED_VALUE))
     if "[at]" in text or "(at)" in text:
@@ -208,10 +214,10 @@ def _known_ending(span: Span, value: str, before: str, after: str) -> int:
 
 
 def _not_a_person(span: Span, value: str, before: str, after: str) -> int:
-    """Institutions, places and words that are merely repeated."""
+    """Institutions, places, forms of address and words that are merely repeated."""
     words = value.split()
     named = not _INSTITUTION_WORDS.isdisjoint([*words, *after.split()[:1]]) or words[-1] in _STREET_WORDS
-    return -(span.kind == "name" and (named or len(set(words)) < len(words)))
+    return -(span.kind == "name" and (named or value in _FORMS_OF_ADDRESS or len(set(words)) < len(words)))
 
 
 def _announced(span: Span, value: str, before: str, after: str) -> int:
@@ -232,3 +238,7 @@ LABELERS = (
     _usual_form, _validity, _known_opening, _known_ending, _not_a_person, _announced, _announced_as_other, _bare_token
 )
 N_TRAITS = 5
+
+# How often a vote of each labeler for a span is presumed right until a corpus shows otherwise. Many numbers are in
+# range by chance, while a cue seldom misleads.
+PRESUMED_ACCURACIES = tuple({_validity: 0.45, _announced: 0.95}.get(labeler, 0.85) for labeler in LABELERS)
