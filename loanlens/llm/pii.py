@@ -1,9 +1,10 @@
 """Finding and redacting personal data by weak supervision.
 
 The labelers of :mod:`loanlens.llm.pii_labelers` vote on every candidate span of the corpus. Spark counts how often
-each combination of kind, votes and traits occurs; there are only so many, however large the corpus is. From these
-counts, expectation-maximisation estimates how reliable each labeler is. Its posteriors are the soft labels on which
-the final span classifier is trained.
+each combination of kind, votes, shape and context occurs; there are only so many, however large the corpus is. From
+these counts, expectation-maximisation estimates for each kind its prior and how reliable each labeler is. Its
+posteriors are the soft labels on which the final span classifier is trained. That sees shape and context but no votes,
+and so finds spans that the labelers miss.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, PRESUMED_ACCURACIES, Span, candidates, evidence
+from loanlens.llm.pii_labelers import (
+    KINDS,
+    LABELERS,
+    N_CONTEXTS,
+    N_SHAPES,
+    PRESUMED_ACCURACIES,
+    Span,
+    candidates,
+    evidence,
+)
 from loanlens.llm.tasks import map_texts
 
 _SPAN_TYPE = "array<struct<kind string, start int, end int, is_base boolean>>"
@@ -22,6 +32,12 @@ _SPAN_TYPE = "array<struct<kind string, start int, end int, is_base boolean>>"
 # A vote for a span and one against it are presumed right this often, which weighs as much as so many votes.
 _PRESUMED_ACCURACY, _PRESUMED_OBJECTION_ACCURACY, _PRESUMED_VOTES = 0.85, 0.99, 50
 
+# The classifier's odds for a span like none that it has seen, and how strongly its weights are drawn towards zero.
+_UNTAUGHT_LOG_ODDS, _PULL = np.log(0.08 / 0.92), 1.0
+
+# A pattern is one number, whose digits in these bases are the kind, the shape, the context and each vote plus one.
+_PATTERN_BASES = (len(KINDS), N_SHAPES, N_CONTEXTS, *[3] * len(LABELERS))
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -70,36 +86,52 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The ``label_models`` of the kinds."""
+    """For each kind, one of the ``label_models`` and a row of logistic ``weights``: a bias, shapes, then contexts.
+
+    A candidate is accepted if its votes make it probable, or if the weights do and no labeler objects.
+    """
 
     label_models: tuple[LabelModel, ...]
+    weights: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text") -> "SpanClassifier":
         """Learn from all candidates of all texts. Without any, the labelers keep their presumed accuracy."""
 
         def patterns(texts: list[str]) -> pa.Array:
-            per_text = [[_features(one, span) for span in candidates(one) if not span.is_base] for one in texts]
-            return pa.array(per_text, pa.list_(pa.list_(pa.int8())))
+            per_text = [[_pattern(one, span) for span in candidates(one) if not span.is_base] for one in texts]
+            return pa.array(per_text, pa.list_(pa.int64()))
 
-        found = docs.select(F.explode(map_texts(patterns, "array<array<tinyint>>", text)).alias("features"))
-        counted = sorted(found.groupBy("features").count().collect())
-        features = np.array([row[0] for row in counted], float).reshape(-1, len(KINDS) + len(LABELERS) + N_TRAITS)
-        return cls.from_counts(features, np.array([row[1] for row in counted], float))
+        found = docs.select(F.explode(map_texts(patterns, "array<long>", text)).alias("pattern"))
+        counted = found.groupBy("pattern").count().toArrow().sort_by("pattern")
+        return cls.from_counts(counted["pattern"].to_numpy(), counted["count"].to_numpy().astype(float))
 
     @classmethod
-    def from_counts(cls, features: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
-        votes = features[:, len(KINDS) : len(KINDS) + len(LABELERS)]
-        of_kind = features[:, : len(KINDS)].T > 0
-        return cls(tuple(LabelModel.fit(votes[rows], counts[rows], PRESUMED_ACCURACIES) for rows in of_kind))
+    def from_counts(cls, patterns: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
+        ballots = _PATTERN_BASES[3:]
+        kinds, shapes, contexts, ballot = np.unravel_index(patterns, (*_PATTERN_BASES[:3], np.prod(ballots)))
+        label_models, weights = [], []
+        for kind in range(len(KINDS)):
+            rows = kinds == kind
+            distinct, which = np.unique(ballot[rows], return_inverse=True)
+            votes = np.column_stack(np.unravel_index(distinct, ballots)) - 1
+            model = LabelModel.fit(votes, np.bincount(which, counts[rows]), PRESUMED_ACCURACIES)
+            features = [np.zeros_like(which), *_weight_places(shapes[rows], contexts[rows])]
+            label_models.append(model)
+            # A pattern counts by the root of its frequency, so a line copied a million times is not the whole lesson.
+            weights.append(_fit_logistic(features, np.sqrt(counts[rows]), model.posteriors(votes)[which]))
+        return cls(tuple(label_models), np.array(weights, np.float32))
 
     def spans(self, text: str) -> list[Span]:
         """The base spans of a text and the candidates that are accepted, by start and then kind."""
         return [span for span in candidates(text) if span.is_base or self._accepts(text, span)]
 
     def _accepts(self, text: str, span: Span) -> bool:
-        votes, _ = evidence(text, span)
-        return 1 in votes and self.label_models[KINDS.index(span.kind)].posteriors(np.array(votes)) > 0.5
+        kind, (votes, shape, context) = KINDS.index(span.kind), evidence(text, span)
+        if 1 in votes and self.label_models[kind].posteriors(np.array(votes)) > 0.5:
+            return True
+        places = [0, *_weight_places(shape, context)]
+        return -1 not in votes and _UNTAUGHT_LOG_ODDS + self.weights[kind, places].sum() > 0
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``spans``, each with ``kind``, ``start``, exclusive ``end`` (code points) and ``is_base``.
@@ -132,9 +164,33 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, passes: int = 200
     return np.average(model.accuracies, axis=0, weights=model.cast + 1), model.posteriors(votes)
 
 
-def _features(text: str, span: Span) -> list[int]:
-    votes, traits = evidence(text, span)
-    return [*(int(span.kind == kind) for kind in KINDS), *votes, *traits]
+def _fit_logistic(features: Sequence[np.ndarray], counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression on groups of exclusive features, each group given as every row's place in the weights.
+
+    The groups take steps in turn. Steps under a fixed bound on the curvature cannot diverge.
+    """
+    weights, log_odds = np.zeros(1 + N_SHAPES + N_CONTEXTS), np.full(len(counts), _UNTAUGHT_LOG_ODDS)
+    groups = [np.unique(places, return_inverse=True) for places in features]
+    curvatures = [np.bincount(which, counts) / 4 + _PULL for _, which in groups]
+    for _ in range(500):
+        for (places, which), curvature in zip(groups, curvatures):
+            errors = np.bincount(which, counts * (_probability(log_odds) - targets))
+            step = (errors + _PULL * weights[places]) / curvature
+            weights[places] -= step
+            log_odds -= step[which]
+    return weights
+
+
+def _weight_places(shape: np.ndarray | int, context: np.ndarray | int) -> tuple:
+    return 1 + shape, 1 + N_SHAPES + context
+
+
+def _pattern(text: str, span: Span) -> int:
+    votes, shape, context = evidence(text, span)
+    pattern = 0
+    for digit, base in zip((KINDS.index(span.kind), shape, context, *(vote + 1 for vote in votes)), _PATTERN_BASES):
+        pattern = pattern * base + digit
+    return pattern
 
 
 def _redacted(text: str, spans: Sequence[Span]) -> str:

@@ -10,12 +10,16 @@ from collections import Counter
 from collections.abc import Iterator
 from math import log2
 from typing import NamedTuple
+from zlib import crc32
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "name", "address")
 
 _CONTEXT_CHARACTERS = 40
 
+# A span has one of so many shapes, and the word before it is hashed to one of so many contexts.
+N_SHAPES, N_CONTEXTS = 1 << 5, 1 << 14
+
 # Gazetteers: common given names, family names and street words, and the openings of card numbers and access keys.
 _GIVEN_NAMES = frozenset(
     """
@@ -64,6 +68,7 @@ _OTHER_NUMBER_CUE = re.compile(
 )
 
 _DIGIT = re.compile("[0-9]")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _EMAIL_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
@@ -130,14 +135,16 @@ def candidates(text: str) -> list[Span]:
     return in_order([*base, *loose])
 
 
-def evidence(text: str, span: Span) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    """The labelers' votes on a span, and its plain traits, which only the final classifier sees."""
+def evidence(text: str, span: Span) -> tuple[tuple[int, ...], int, int]:
+    """The labelers' votes on a span, and its shape and context, which only the final classifier sees."""
     value = text[span.start : span.end]
     before = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
     after = text[span.end : span.end + _CONTEXT_CHARACTERS]
     votes = tuple(int(labeler(span, value, before, after)) for labeler in LABELERS)
     traits = (len(value) > 16, " " in value, value.isdigit(), before[-1:] in ("", "\n"), before[-1:] in ('"', "'", "="))
-    return votes, tuple(map(int, traits))
+    shape = sum(trait << place for place, trait in enumerate(traits))
+    word_before = "".join(_LETTERS.findall(before)[-1:]).lower()
+    return votes, shape, crc32(word_before.encode()) % N_CONTEXTS
 
 
 def _base_spans(text: str, has_digit: bool) -> Iterator[Span]:
@@ -237,7 +244,6 @@ def _bare_token(span: Span, value: str, before: str, after: str) -> int:
 LABELERS = (
     _usual_form, _validity, _known_opening, _known_ending, _not_a_person, _announced, _announced_as_other, _bare_token
 )
-N_TRAITS = 5
 
 # How often a vote of each labeler for a span is presumed right until a corpus shows otherwise. Many numbers are in
 # range by chance, while a cue seldom misleads.
