@@ -80,9 +80,9 @@ _WITH_DIGITS = (
     ("phone", re.compile(r"[(0-9](?<![\w+.-].)[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}(?![\w-])")),
     ("national_id", re.compile(r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])")),
     ("iban", re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
-    ("secret", re.compile(r"(?<![\w-])[A-Za-z0-9_-]{20,}+")),
     ("address", re.compile(r"[0-9](?<![\w.,-].)[0-9]{0,4}(?: [A-Z][a-z]{1,20}){2,4}(?!\w)")),
 )
+_LONG_TOKEN = re.compile(r"[A-Za-z0-9_-](?<![\w-].)[A-Za-z0-9_-]{19,}+")
 _ASSIGNED_VALUE = re.compile(r"""[=:](?<=[\w "'].) ?["']?([^\s"',;]{6,}+)""")
 _SPELLED_EMAIL = re.compile(
     r"(?<![\w.-])[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+)++"
@@ -121,7 +121,7 @@ def candidates(text: str) -> list[Span]:
     """The base spans, and the loose candidates that overlap none of them."""
     has_digit = _DIGIT.search(text) is not None
     base = list(_base_spans(text, has_digit))
-    patterns = [("name", _NAME), ("name", _LONE_NAME), *(_WITH_DIGITS if has_digit else ())]
+    patterns = [("name", _NAME), ("name", _LONE_NAME), ("secret", _LONG_TOKEN), *(_WITH_DIGITS if has_digit else ())]
     if "=" in text or ":" in text:
         patterns.append(("secret", _ASSIGNED_VALUE))
     if "[at]" in text or "(at)" in text:
