@@ -21,8 +21,9 @@ _SYMBOLS = r"[#*$%&|<>]"
 class Rules:
     """The limits of :func:`apply_quality_rules`.
 
-    A line is boilerplate if it is in more than ``max_line_documents`` distinct documents of a host and in more than
-    ``max_line_share`` of them. The first limit protects small hosts, the second short sentences on large ones.
+    A line is boilerplate if it is in more than ``max_line_documents`` distinct documents of a host, whatever the size
+    of the host. A line of at most ``max_short_words`` words can recur by chance on a large host, so it must also be in
+    more than ``max_line_share`` of the host's documents.
     """
 
     min_words: int = 10
@@ -30,6 +31,7 @@ class Rules:
     max_line_documents: int = 2
     max_line_share: float = 0.005
     min_share_left: float = 0.2
+    max_short_words: int = 9
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
@@ -128,10 +130,14 @@ def _boilerplate(docs: DataFrame, rules: Rules, host: str, key: Column) -> DataF
     distinct = materialize(summaries.distinct(), "lines")
 
     host_sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_documents")), "hosts")
-    lines = distinct.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    counts = lines.groupBy("host", "line").count()
+    marked = F.transform(
+        "lines",
+        lambda line: F.struct(line["line"].alias("line"), (line["n_words"] > rules.max_short_words).alias("is_long")),
+    )
+    counts = distinct.select("host", F.inline(F.array_distinct(marked))).groupBy("host", "line", "is_long").count()
     frequent = counts.where(F.col("count") > rules.max_line_documents).join(host_sizes, "host")
-    frequent = frequent.where(F.col("count") > rules.max_line_share * F.col("host_documents")).select("line")
+    is_widespread = F.col("count") > rules.max_line_share * F.col("host_documents")
+    frequent = frequent.where(F.col("is_long") | is_widespread).select("line")
 
     # Grouping by the host as well leaves the next join its own shuffle, where Spark can split a group of copies.
     removed = distinct.select("host", "key", F.inline("lines")).join(frequent, "line").groupBy("host", "key")

@@ -139,3 +139,12 @@ def test_boilerplate_is_counted_per_host_and_over_distinct_documents(spark):
     assert [rows[number].clean_text for number in range(4)] == [prose(seed) + "\n" for seed in range(1, 5)]
     assert [number for number, row in rows.items() if not row.kept] == [4] and not rows[4].base_failed
     assert sorted(number for number, row in rows.items() if row.n_removed_lines) == [0, 1, 2, 3, 4]
+
+
+def test_a_long_passage_goes_from_a_few_documents_of_a_large_host_while_a_short_line_stays(spark):
+    passage, rare, short = prose(2000, 55), prose(2001, 55), "thank you very much"
+    texts = [f"{prose(0)}\n{passage}", f"{prose(1)}\n{passage}", f"a stub\n{passage}"]
+    texts += [f"{prose(seed)}\n{short}" for seed in range(3, 6)] + [f"{prose(seed)}\n{rare}" for seed in (6, 7)]
+    rows = apply_quality_rules(documents(spark, [*texts, *[prose(seed, 12) for seed in range(8, 1000)]])).collect()
+    changed = {row.doc_id: (row.clean_text, row.kept) for row in rows if row.n_removed_lines}
+    assert changed == {0: (prose(0), True), 1: (prose(1), True), 2: ("a stub", False)}
