@@ -47,7 +47,8 @@ class GraphSettings:
     """How the graph is built and audited. Every vector is indexed and searched for, whatever these are.
 
     The centroids are fitted on at most ``centroid_sample`` vectors, and there are at most ``max_shards`` of them. The
-    audit compares at most ``audit_queries`` vectors with all others. These bound what is collected or broadcast.
+    audit compares ``audit_queries`` vectors at a time with all others. These bound what is collected or broadcast.
+    It goes on until ``min_audited`` of them have links, so in a table with fewer it compares all pairs.
     """
 
     shard_size: int = 800
@@ -59,6 +60,7 @@ class GraphSettings:
     audit_queries: int = 2000
     min_recall: float = 0.95
     attempts: int = 4
+    min_audited: int = 100
 
 
 def embedding_groups(
@@ -70,6 +72,7 @@ def embedding_groups(
     ``vec_id`` reachable by links, and ``kept`` marks that vector. Repeated rows link with each other. A row links with
     nothing if it has no id, or if its ``embedding`` is null, zero, holds a null or non-finite number, or is not of the
     most common length. It is an error if the last of the ``attempts`` still misses ``min_recall``.
+    ``audited_recall`` is null if no two different vectors link, as there is then nothing to measure.
     """
     is_sound = F.col("vec_id").isNotNull() & _is_sound(F.col("embedding"))
     lengths = embeddings.where(is_sound).groupBy(F.size("embedding").alias("length")).count()
@@ -92,7 +95,7 @@ def embedding_groups(
     linked = usable.select("vec_id", digest).join(groups, "digest").drop("digest")
     alone = embeddings.where(~is_usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return linked.union(alone).withColumns({"kept": kept, "audited_recall": F.lit(recall)})
+    return linked.union(alone).withColumns({"kept": kept, "audited_recall": F.lit(recall).cast("double")})
 
 
 def _is_sound(vector: Column) -> Column:
@@ -106,23 +109,23 @@ def _link_counts(found: DataFrame) -> DataFrame:
 
 def _audited_search(
     vectors: DataFrame, width: int, min_cosine: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
-    """What the search found, and the mean share of an audited vector's links that is among it."""
+) -> tuple[DataFrame, float | None]:
+    """What the search found, and the mean share of an audited vector's links that is among it, if any has links."""
     n = vectors.count()
     n_shards = min(ceil(n * settings.overlap / settings.shard_size), settings.max_shards)
     n_sampled = min(max(40 * n_shards, settings.audit_queries), settings.centroid_sample)
     sample = vectors.select("node", "embedding", "digest").orderBy("digest").limit(n_sampled).toArrow()
     points = unit_rows(matrix_of(sample["embedding"], width))
     centroids = fit_centroids(points, n_shards) if n else points
-    audited = sample["node"].to_numpy()[: settings.audit_queries]
-    expected = materialize(_exact_link_counts(vectors, audited, points[: len(audited)], min_cosine), "audit")
+    expected = _audit(vectors, sample.slice(0, settings.audit_queries), width, min_cosine, settings)
 
     for _ in range(settings.attempts):
         members, n_tiles = _shard_members(vectors, centroids, settings)
         found = materialize(_search(members, n_tiles, width, min_cosine, settings.beam), "found")
         share = F.least(F.coalesce("n_others", F.lit(0)) / F.col("n_expected"), F.lit(1.0))
         recall = expected.join(_link_counts(found), "node", "left").agg(F.avg(share)).first()[0]
-        recall = 1.0 if recall is None else recall
+        if recall is None:
+            return found, None
         log.info("recall %.3f with an overlap of %d and a beam of %d", recall, settings.overlap, settings.beam)
         if recall >= settings.min_recall:
             return found, recall
@@ -130,6 +133,20 @@ def _audited_search(
     raise RuntimeError(f"the search reached a recall of only {recall:.3f}; allow more attempts or larger shards")
 
 
+def _audit(vectors: DataFrame, block: pa.Table, width: int, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """``n_expected`` for each ``node`` with links in the first ``block`` by digest, and in as many more as it takes."""
+    linked = []
+    while len(block):
+        queries = unit_rows(matrix_of(block["embedding"], width))
+        linked += _exact_link_counts(vectors, block["node"].to_numpy(), queries, min_cosine).collect()
+        if len(linked) >= settings.min_audited or len(block) < settings.audit_queries:
+            break
+        last = F.struct(*[F.lit(half).cast("long").alias(name) for name, half in block["digest"][-1].as_py().items()])
+        later = vectors.where(F.col("digest") > last).select("node", "embedding", "digest")
+        block = later.orderBy("digest").limit(settings.audit_queries).toArrow()
+    return small_frame(vectors.sparkSession, map(tuple, linked), "node long, n_expected long")
+
+
 def _exact_link_counts(vectors: DataFrame, nodes: np.ndarray, queries: np.ndarray, min_cosine: float) -> DataFrame:
     """``n_expected`` for each audited ``node`` that has links, by comparing it with every vector."""
     shipped = Shipped(vectors.sparkSession, (nodes, queries))

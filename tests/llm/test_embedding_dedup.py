@@ -56,6 +56,20 @@ def test_the_audit_widens_a_poor_search_or_says_that_it_cannot(spark):
         search(spark, points, shard_size=20, overlap=1, attempts=1)
 
 
+def test_the_audit_goes_on_until_it_meets_rare_links(spark, monkeypatch):
+    points = unit_rows(np.random.default_rng(1).normal(size=(300, 64)))
+    points = np.vstack([points, at_cosine(np.random.default_rng(2), points[:1], np.array([0.95]))])
+    nothing = small_frame(spark, [], "node long, n_others long, parent long")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: nothing)
+    with pytest.raises(RuntimeError, match="recall of only 0.000"):
+        search(spark, points, audit_queries=40, attempts=1)
+
+
+def test_recall_is_null_where_no_vectors_link(spark):
+    rows, close = search(spark, np.eye(6), audit_queries=3)
+    assert not close.any() and [row.audited_recall for row in rows] == [None] * 6
+
+
 def test_building_and_searching_read_one_shuffle_of_the_vectors(spark, monkeypatch):
     stored = {}
 
