@@ -16,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).getParent().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -80,6 +85,24 @@ def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> Non
                 copy_bytes(stream, output, 1 << 20)
 
 
+def can_splice(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of a path can join files by itself, as HDFS does without moving their bytes."""
+    files, location = _locate(spark, path)
+    return files.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def splice(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Have the file system make a new file of others in the same folder, which it may use up."""
+    files, location = _locate(spark, target)
+    files.create(location, False).close()
+    filled = [_locate(spark, source)[1] for source in sources if size(spark, source)]
+    if filled:
+        paths = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(filled))
+        for place, path in enumerate(filled):
+            paths[place] = path
+        files.concat(location, paths)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     folder, name = path.rsplit("/", 1)

@@ -54,18 +54,33 @@ def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
 def write_one_file(frame: DataFrame, line: Column | str, path: str) -> None:
     """Write a sorted frame as one text file in the folder ``path``.
 
-    The ranges are sorted and written in parallel, to scratch files that are then joined in order and removed.
+    The ranges are sorted and written in parallel, to files that are then joined in order and removed. The file system
+    joins them if it can; otherwise their bytes are streamed through a fixed buffer.
     """
     spark = frame.sparkSession
     filesystem.require_absent(spark, path)
-    with temporary_scratch(spark):
-        folder = scratch_path(spark, "ranges")
-        frame.select(line).write.text(folder)
-        parts = [name for name in filesystem.children(spark, folder) if name.startswith("part-")]
-        parts.sort(key=lambda name: int(name.split("-")[1]))
+    target = filesystem.join(path, "part-00000.txt")
+    if filesystem.can_splice(spark, path):
+        own = filesystem.OwnFolder(spark, filesystem.parent(spark, path), "_ranges")
+        try:
+            folder = filesystem.join(own.path, "parts")
+            draft = filesystem.join(folder, "_draft")
+            filesystem.splice(spark, _write_ranges(frame, line, folder), draft)
+            filesystem.rename(spark, draft, target)
+        finally:
+            own.remove()
+    else:
         draft = filesystem.join(path, "_draft")
-        filesystem.concatenate(spark, [filesystem.join(folder, name) for name in parts], draft)
-    filesystem.rename(spark, draft, filesystem.join(path, "part-00000.txt"))
+        with temporary_scratch(spark):
+            filesystem.concatenate(spark, _write_ranges(frame, line, scratch_path(spark, "ranges")), draft)
+        filesystem.rename(spark, draft, target)
+
+
+def _write_ranges(frame: DataFrame, line: Column | str, folder: str) -> list[str]:
+    """The written files, in the order of the frame."""
+    frame.select(line).write.text(folder)
+    parts = [name for name in filesystem.children(frame.sparkSession, folder) if name.startswith("part-")]
+    return [filesystem.join(folder, name) for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
 
 
 def largest_first(counts: DataFrame, key: str) -> DataFrame:

@@ -163,6 +163,19 @@ def test_one_ranked_file_comes_from_a_parallel_sort(spark, as_if_large, out):
     assert len(part_files(out)) == 1 and written_lines(out) == [row.token for row in ranked.collect()]
 
 
+@pytest.mark.parametrize("n_rows", [0, 500])
+@pytest.mark.parametrize("can_splice", [True, False])
+def test_ranges_are_streamed_only_if_the_file_system_cannot_join_them(
+    spark, as_if_large, out, monkeypatch, can_splice, n_rows
+):
+    if can_splice:
+        monkeypatch.delattr("loanlens.sources.filesystem.concatenate")
+    else:
+        monkeypatch.setattr("loanlens.sources.filesystem.can_splice", lambda *_: False)
+    write_one_file(spark.range(n_rows).orderBy("id").selectExpr("string(id) AS token"), "token", out)
+    assert len(part_files(out)) == 1 and written_lines(out) == [str(number) for number in range(n_rows)]
+
+
 def test_a_line_break_and_its_spelling_stay_different_industries(spark, tmp_path, out):
     (tmp_path / "loans.csv").write_text('industry,total_loan\n"a\nb",1\na\\nb,2\n')
     reports.write_industry_counts(spark, str(tmp_path / "loans.csv"), out)
