@@ -10,6 +10,8 @@ CODE_POINT_BITS = 21
 # An odd multiplier whose products spread small keys over the high bits: 2**64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+_ROWS_IN_CACHE = 1 << 13
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive segments start, followed by where the last one ends."""
@@ -22,6 +24,55 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all columns starts."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.append(len(columns[0]) > 0, changes))
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct hash, by rising hash, and for every hash the number of its distinct one."""
+    # Sorting values is several times faster than sorting positions, so the positions ride in the hashes' low bits.
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mending = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mending), ordered.take(mending)
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order.compress(is_first), numbers
+
+
+def sums_by(groups: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of the integer ``amounts`` of each group; exact below 2**53."""
+    return np.bincount(groups, amounts, n_groups).astype(np.int64)
+
+
+def mixed(*columns: np.ndarray) -> np.ndarray:
+    """A non-negative 63-bit hash of each row of some columns of 64-bit integers. A row of zeros gives zero."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        state = hashes[start : start + _ROWS_IN_CACHE]
+        for column in columns:
+            state ^= column[start : start + _ROWS_IN_CACHE].view(np.uint64)
+            state *= SPREAD
+            state ^= state >> np.uint64(32)
+        state *= SPREAD
+        state >>= np.uint64(1)
+    return hashes.view(np.int64)
+
+
+def buckets(hashes: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Hashes from :func:`mixed` as numbers below ``counts``, without a division."""
+    return (hashes >> 32) * counts >> 31
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 

@@ -7,7 +7,10 @@ from loanlens.llm.chat import conversation_digests, format_conversations
 from loanlens.llm.embedding_dedup import embedding_groups
 from loanlens.llm.expressions import fold, text_or_empty
 from loanlens.llm.language import learn_languages
+from loanlens.llm.negatives import mine_hard_negatives
 from loanlens.llm.packing import cut_documents, pack_pieces
+from loanlens.llm.perplexity import score_documents
+from loanlens.llm.phrases import mine_phrases, top_phrases
 from loanlens.llm.pieces import PieceCodec
 from loanlens.llm.pii import SpanClassifier, span_list
 from loanlens.llm.pii_labelers import BASE_KINDS
@@ -93,3 +96,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     digest = F.sha2(span_list(base), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, BASE_KINDS), digest, span_list(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity under a trigram model. A fifth is held out of learning."""
+    scores = score_documents(_texts(spark, data_dir), is_training=~fold(5).eqNullSafe(1))
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *measures)
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Training triples for one vector in a hundred: five positives each, and five hard negatives for each of those."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one vector in a hundred, its best matches of the same label and the rows of other labels just below them."""
+    return hard_negatives(read_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts go together most closely."""
+    return top_phrases(mine_phrases(spread(read_table(spark, data_dir, "documents").select("lang", "text"))))
