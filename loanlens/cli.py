@@ -31,7 +31,9 @@ JOBS: dict[str, Callable] = {
     "repayment-schedule": reports.write_repayment_schedule,
     "report-batch": reports.write_report_batch,
     "audit-csv": ingest.audit_csv,
+    "compare-layouts": ingest.compare_layouts,
     "load-csv": ingest.load_csv,
+    "load-headerless-csv": ingest.load_headerless_csv,
     "ingest-csv": ingest.ingest_csv,
     "export-column": ingest.export_column,
     "export-loans": ingest.export_loans,
@@ -63,7 +65,7 @@ JOBS: dict[str, Callable] = {
 # Jobs whose result is the point, and is shown even without --show.
 _ALWAYS_SHOWN = {
     "audit-csv", "check-numbers", "report-batch", "train-and-report", "train-per-segment", "refresh-counts",
-    "list-superseded", "query",
+    "list-superseded", "compare-layouts", "query",
 }
 _PREVIEW_ROWS = 20
 

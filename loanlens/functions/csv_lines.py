@@ -28,12 +28,26 @@ def split_fields(line: Column, first: int | None = None) -> Column:
     return F.when(~line.contains('"'), plain).when(line.rlike(_WELL_FORMED), quoted)
 
 
+def field_count(line: Column) -> Column:
+    """The number of fields of a line, or null if it is not well formed. This is much cheaper than splitting it."""
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    commas_outside_quotes = F.regexp_replace(line, '(?:"[^"]*+"|[^",]++)++', "")
+    quoted = F.when(line.rlike(_WELL_FORMED), F.octet_length(commas_outside_quotes))
+    return F.when(~line.contains('"'), n_commas).otherwise(quoted) + 1
+
+
+def without_line_end(text: Column) -> Column:
+    """A line that was cut at its LF, without the CR of a CRLF."""
+    raw = text.cast("binary")
+    return F.when(text.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1).cast("string")).otherwise(text)
+
+
 def field_text(field: Column) -> Column:
     """A split field with its inner quotes undone; null when it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
-def why_no_record(line: Column, fields: Column, n_fields: int) -> Column:
+def why_no_record(line: Column, fields: Column, n_fields: Column | int) -> Column:
     """The first kind of damage that a line shows, or null if it has ``n_fields`` well-formed fields."""
     return (
         F.when(F.ltrim(line) == "", "blank")

@@ -27,3 +27,6 @@ BROADCAST_BYTES = Limit("spark.loanlens.broadcastBytes", 32 * 1024 * 1024)
 
 # Distinct values up to which a category's ranks are written into the plan instead of being joined.
 INLINE_CATEGORIES = Limit("spark.loanlens.inlineCategories", 256)
+
+# CSV files up to which headers are read by opening each file. Beyond that, the executors scan for them.
+OPENED_HEADERS = Limit("spark.loanlens.openedHeaders", 10_000)

@@ -74,15 +74,20 @@ def size(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
-    """Create a file with the bytes of several others, streamed through a fixed buffer."""
-    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-    files, location = _locate(spark, target)
-    with closing(files.create(location, False)) as output:
-        for source in sources:
-            source_files, source_location = _locate(spark, source)
-            with closing(source_files.open(source_location)) as stream:
-                copy_bytes(stream, output, 1 << 20)
+def first_line(spark: SparkSession, uri: str) -> tuple[str, str] | None:
+    """The path of one of a scan's ``inputFiles`` as its rows name it, and the file's text up to its first LF.
+
+    The line is read as Spark reads it: decompressed, and without a byte order mark. An empty file gives None.
+    """
+
+    def hadoop(name: str, *arguments):
+        return getattr(spark._jvm, f"org.apache.hadoop.{name}")(*arguments)
+
+    location = hadoop("fs.Path", hadoop("fs.Path", getattr(spark._jvm, "java.net.URI")(uri)).toString())
+    opening = hadoop("mapred.FileSplit", hadoop("mapreduce.lib.input.FileSplit", location, 0, 1 << 20, None))
+    with closing(hadoop("mapred.LineRecordReader", spark._jsc.hadoopConfiguration(), opening, b"\n")) as reader:
+        text = reader.createValue()
+        return (location.toUri().toString(), text.toString()) if reader.next(reader.createKey(), text) else None
 
 
 def can_splice(spark: SparkSession, path: str) -> bool:

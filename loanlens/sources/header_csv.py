@@ -1,184 +1,132 @@
-"""Reading CSV files with a header in parallel, by one strict grammar at every size.
+"""Reading CSV files with a header in parallel, each by its own header.
 
-Lines end in LF or CRLF; a lone CR and a backslash are ordinary characters. A *record* has as many fields as the header,
-each free of double quotes or wholly in them with inner ones doubled. It is one line, or several whose breaks all lie
-inside quotes and none of which is a record alone. Of records that overlap, the earlier wins. Every other line is
-rejected by itself, so a cut-off quote never swallows the records after it.
-
-Files are split at any line. Lines that are records alone, which is nearly all, are parsed where they are read. The
-others are *fragments*. Each split settles the fragments whose fate does not depend on its neighbours, and only the few
-at its borders are shuffled.
+Exports change over the years: columns move, come and go. The first line of each file gives its *layout*, and the result
+has every column that any layout names. Records follow :mod:`loanlens.sources.csv_records`, and none reaches across a
+line that is a record alone.
 """
 
-import csv
-import re
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.csv_lines import FIELD_PATTERN, field_text, split_fields, why_no_record
+from loanlens import settings
+from loanlens.functions.constants import constant_array
+from loanlens.functions.csv_lines import field_text, split_fields, without_line_end
+from loanlens.operators.joins import look_up
+from loanlens.parallel import in_parallel
 from loanlens.schema import AMOUNT
-from loanlens.sources.workspace import materialize
+from loanlens.sources import filesystem
+from loanlens.sources.csv_records import CsvFiles, file_lines, find_records
+from loanlens.sources.workspace import materialize, small_frame
+
+_ABSENT = -1
 
-# What has become of some text. A BORDER row stands between the fragments that one split leaves at its two ends.
-_RECORD, _REJECTED, _OPEN, _BORDER = "record", "rejected", "open", "border"
-_OUTCOME_SCHEMA = "file_name string, split_start long, number long, text string, outcome string"
-_OUTCOME_TYPES = pa.schema(
-    dict(file_name=pa.string(), split_start=pa.int64(), number=pa.int64(), text=pa.string(), outcome=pa.string())
-)
 
-_ROWS_AT_ONCE = 10_000
+class Layout(NamedTuple):
+    """The column ``names`` of some files, how many files have them, and the first of those by name."""
 
+    names: list[str]
+    n_files: int
+    first_file: str
 
-class CsvFiles(NamedTuple):
-    """The ``records`` and the ``rejected`` lines, each with its ``file_name``; a ``line`` has a ``reason`` too."""
+    def position(self, name: str) -> int:
+        return self.names.index(name) if name in self.names else _ABSENT
 
-    records: DataFrame
-    rejected: DataFrame
+    @property
+    def marker(self) -> str:
+        """The column that tells a repeated header from a record."""
+        return AMOUNT if AMOUNT in self.names else self.names[-1]
 
 
 def read_header_csv(spark: SparkSession, path: str) -> CsvFiles:
-    """Read a file, folder or glob. The first line names the columns; fields are text, untrimmed, and null when empty.
+    """Read a file, folder or glob. Fields are text, untrimmed, and null when empty or absent from their file.
 
-    A record is a header, and is dropped wherever it stands, if its ``total_loan`` field holds that name. In files
-    without that column, the last one serves. Records that span lines come after the others.
-    """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    first_line = text.first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header line")
-    names = next(csv.reader([first_line.value.removeprefix("\ufeff").removesuffix("\r")]))
-    n_fields = len(names)
-
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("text"),
-    )
-    fragments = _settled_fragments(lines, n_fields)
-    joined = fragments.where(F.col("outcome") == _RECORD).select("file_name", "text")
-    # The one-element explode stops Spark from copying the split into the filter and into every column.
-    fields = F.explode(F.array(_fields())).alias("fields")
-    parsed = lines.select("file_name", "text").union(joined).select("file_name", fields)
-    marker = names.index(AMOUNT) if AMOUNT in names else n_fields - 1
-    is_record = (F.size("fields") == n_fields) & (F.get("fields", marker) != names[marker])
-    columns = [field_text(F.col("fields")[index]).alias(name) for index, name in enumerate(names)]
-
-    rejected = fragments.where(F.col("outcome") == _REJECTED)
-    reason = why_no_record(_line(), _fields(), n_fields)
-    return CsvFiles(
-        parsed.where(is_record).select("file_name", *columns),
-        rejected.select("file_name", _line().alias("line"), reason.alias("reason")),
-    )
-
-
-def _line() -> Column:
-    """The text without the CR of a CRLF."""
-    return F.when(F.col("text").endswith("\r"), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
-
-
-def _fields() -> Column:
-    return split_fields(_line())
-
-
-def _settled_fragments(lines: DataFrame, n_fields: int) -> DataFrame:
-    """The records that span lines and the rejected lines. Only fragments carry their text to Python."""
-    grammar = _Grammar(n_fields)
-    is_fragment = ~F.array_size(_fields()).eqNullSafe(n_fields)
-    marked = lines.select("file_name", "split_start", F.when(is_fragment, F.col("text")).alias("text"))
-    outcomes = materialize(marked.mapInArrow(grammar.settle_splits, _OUTCOME_SCHEMA), "fragments")
-
-    is_open = F.col("outcome").isin(_OPEN, _BORDER)
-    files = outcomes.where(is_open).groupBy("file_name")
-    across = files.applyInArrow(lambda rows: grammar.settle_borders(rows), _OUTCOME_SCHEMA)
-    return outcomes.where(~is_open).union(materialize(across, "borders"))
-
-
-class _Grammar:
-    """Decides which runs of adjacent fragments are records.
-
-    A record of several lines opens with a line that has an odd number of quotes and closes with the next such line.
-    So the only candidates are neighbouring odd lines with what lies between them, and where a candidate fails, nothing
-    before its last line can affect anything from that line on.
+    The columns are those of the widest layout, then any others; file sizes never change them. A record is a header, and
+    is dropped wherever it stands, if its ``total_loan`` field holds that name. In files without that column, the last
+    one serves. Empty files are skipped. Headers that cannot be bound by name are refused, with a file that has them.
     """
+    lines = file_lines(spark, path)
+    headers = file_headers(lines)
+    layouts = _layouts(headers, path)
+    lines = _with_layout(lines, headers, layouts)
+    n_fields = _by_layout([len(layout.names) for layout in layouts], "int")
+    records, rejected = find_records(lines.withColumn("n_fields", n_fields), whole_lines_win=True)
+
+    def field(positions: list[int]) -> Column:
+        return field_text(F.get("fields", _by_layout(positions, "int")))
+
+    marker = field([layout.position(layout.marker) for layout in layouts])
+    is_header = marker.eqNullSafe(_by_layout([layout.marker for layout in layouts], "string"))
+    columns = [field([layout.position(name) for layout in layouts]).alias(name) for name in all_columns(layouts)]
+    return CsvFiles(records.where(~is_header).select("file_name", *columns), rejected)
+
 
-    def __init__(self, n_fields: int):
-        self._record = re.compile(f"{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{n_fields - 1}}}")
-
-    def settle_splits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Settle what each split can settle alone. Its rows come in file order, with a null for every whole record."""
-        for origin, items in groupby(_fragments_and_gaps(batches), key=lambda item: item[0]):
-            runs = [[]]
-            for _, text in items:
-                if text is None:
-                    runs.append([])
-                else:
-                    runs[-1].append(text)
-            outcomes = self._settle_split(runs, starts_file=origin[1] == 0)
-            for start in range(0, len(outcomes), _ROWS_AT_ONCE):
-                some = enumerate(outcomes[start : start + _ROWS_AT_ONCE], start)
-                yield _as_batch([(*origin, number, *outcome) for number, outcome in some])
-
-    def _settle_split(self, runs: list[list[str]], starts_file: bool) -> list[tuple[str | None, str]]:
-        """Whole records part the runs. The first touches the split's start and the last its end; any may be empty."""
-        n_unsure = 0 if starts_file else self._unsure_head(runs[0])
-        outcomes = [(line, _OPEN) for line in runs[0][:n_unsure]]
-        if len(runs) > 1 or n_unsure < len(runs[0]):
-            outcomes.append((None, _BORDER))
-        for number, run in enumerate([runs[0][n_unsure:], *runs[1:]], 1):
-            settled, tail = self._settle(run, may_continue=number == len(runs))
-            outcomes += [*settled, *[(line, _OPEN) for line in tail]]
-        return outcomes
-
-    def settle_borders(self, rows: pa.Table) -> pa.Table:
-        """Settle the fragments that the splits of one file left open."""
-        ordered = rows.sort_by([("split_start", "ascending"), ("number", "ascending")])
-        file_name, outcomes = ordered["file_name"][0].as_py(), []
-        for is_border, run in groupby(ordered["text"].to_pylist(), key=lambda text: text is None):
-            if not is_border:
-                outcomes += self._settle(list(run), may_continue=False)[0]
-        return pa.Table.from_batches([_as_batch([(file_name, 0, 0, *outcome) for outcome in outcomes])])
-
-    def _is_record(self, lines: Sequence[str]) -> bool:
-        return self._record.fullmatch("\n".join(lines).removesuffix("\r")) is not None
-
-    def _unsure_head(self, lines: list[str]) -> int:
-        """How many leading lines might belong to a record that began in an earlier split."""
-        for first, last in pairwise(_odd_lines(lines)):
-            if not self._is_record(lines[first : last + 1]):
-                return first + 1
-        return len(lines)
-
-    def _settle(self, lines: list[str], may_continue: bool) -> tuple[list[tuple[str, str]], list[str]]:
-        """The records and rejected lines of a run, and its last lines if a record may go on from them."""
-        odd, outcomes, done = _odd_lines(lines), [], 0
-        for first, last in pairwise(odd):
-            if first >= done and self._is_record(lines[first : last + 1]):
-                outcomes += [(line, _REJECTED) for line in lines[done:first]]
-                outcomes.append(("\n".join(lines[first : last + 1]), _RECORD))
-                done = last + 1
-        end = odd[-1] if may_continue and odd and odd[-1] >= done else len(lines)
-        return outcomes + [(line, _REJECTED) for line in lines[done:end]], lines[end:]
-
-
-def _fragments_and_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], str | None]]:
-    """The split and text of each fragment, and the split and None for each stretch of whole records."""
-    for batch in batches:
-        starts, is_fragment = batch["split_start"].to_numpy(), batch["text"].is_valid().to_numpy(zero_copy_only=False)
-        files = batch["file_name"].dictionary_encode().indices.to_numpy()
-        starts_stretch = np.append(True, is_fragment[:-1] | (starts[1:] != starts[:-1]) | (files[1:] != files[:-1]))
-        for row in batch.filter(is_fragment | starts_stretch).to_pylist():
-            yield (row["file_name"], row["split_start"]), row["text"]
-
-
-def _odd_lines(lines: list[str]) -> list[int]:
-    return [at for at, line in enumerate(lines) if line.count('"') % 2]
-
-
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(_OUTCOME_TYPES.names, row)) for row in rows], _OUTCOME_TYPES)
+def read_layouts(spark: SparkSession, path: str) -> list[Layout]:
+    """The layouts of a file, folder or glob, the commonest first."""
+    return _layouts(file_headers(file_lines(spark, path)), path)
+
+
+def all_columns(layouts: Sequence[Layout]) -> list[str]:
+    widest_first = sorted(layouts, key=lambda layout: (-len(layout.names), layout.names))
+    return list(dict.fromkeys(name for layout in widest_first for name in layout.names))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the ``names`` in its first line, or null. A blank name becomes ``_c<position>``.
+
+    A bounded number of files is opened one by one, which saves scanning them. More are left to the executors.
+    """
+    spark, files = lines.sparkSession, lines.inputFiles()
+    if len(files) <= settings.OPENED_HEADERS.read(spark):
+        firsts = in_parallel(spark, lambda uri: filesystem.first_line(spark, uri), files, threads=16)
+        headers = small_frame(spark, filter(None, firsts), "file_name string, text string")
+    else:
+        openings = lines.where(F.col("split_start") == 0).groupBy("file_name")
+        headers = materialize(openings.agg(F.min_by("text", "place").alias("text")), "headers")
+    fields = split_fields(F.nullif(without_line_end(F.col("text")), F.lit("")))
+    names = F.transform(fields, lambda name, position: F.coalesce(field_text(name), F.concat(F.lit("_c"), position)))
+    return headers.select("file_name", names.alias("names"))
+
+
+def _layouts(headers: DataFrame, path: str) -> list[Layout]:
+    # The result's schema depends on all of these, and there is at most one for each file that Spark has listed.
+    layouts = [Layout(*row) for row in headers.groupBy("names").agg(F.count("*"), F.min("file_name")).collect()]
+    if not layouts:
+        raise ValueError(f"{path} has no header line")
+    layouts.sort(key=lambda layout: (-layout.n_files, layout.first_file))
+
+    spellings = {}
+    for layout in layouts:
+        if layout.names is None:
+            raise ValueError(f"the header line of {layout.first_file} is blank or has stray quotes")
+        for position, name in enumerate(layout.names):
+            if name in layout.names[:position] or name.lower() == "file_name":
+                raise ValueError(f"the header of {layout.first_file} would give two columns named {name!r}")
+            # Spark does not tell such names apart.
+            spelling, origin = spellings.setdefault(name.lower(), (name, layout.first_file))
+            if spelling != name:
+                raise ValueError(f"the column {spelling!r} of {origin} is spelled {name!r} in {layout.first_file}")
+
+    uses = Counter(name for layout in layouts for name in layout.names)
+    strangers = [layout.first_file for layout in layouts if all(uses[name] == 1 for name in layout.names)]
+    if strangers and len(layouts) > 1:
+        raise ValueError(f"the first line of {' and of '.join(strangers[:3])} names no column that other files have")
+    return layouts
+
+
+def _with_layout(lines: DataFrame, headers: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Give each line the number of its file's ``layout``. Only files that lack the commonest one are looked up."""
+    if len(layouts) == 1:
+        return lines.withColumn("layout", F.lit(0))
+    rarer = [(number, layout.names) for number, layout in enumerate(layouts) if number]
+    numbers = small_frame(lines.sparkSession, rarer, "layout int, names array<string>")
+    files = materialize(headers.join(numbers, "names").drop("names"), "layouts")
+    return look_up(lines, files, ["file_name"], from_files=True).fillna({"layout": 0})
+
+
+def _by_layout(values: Sequence, kind: str) -> Column:
+    """The value for a row's layout."""
+    return F.lit(values[0]) if len(set(values)) == 1 else constant_array(values, kind)[F.col("layout")]

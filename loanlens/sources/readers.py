@@ -9,21 +9,10 @@ from pyspark.sql.types import StructType
 from loanlens.schema import FEED_SCHEMA, SCORE_SCHEMA
 from loanlens.sources import filesystem
 from loanlens.sources.header_csv import read_header_csv
+from loanlens.sources.positional_csv import read_positional_csv
 
 log = logging.getLogger(__name__)
 
-# Standard CSV: inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
-CSV_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Spark turns fields equal to its null marker into null. A marker that no field holds keeps "" apart from null.
-_UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of Parquet tables."""
@@ -60,16 +49,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def read_headerless_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, keep_empty: bool = False
-) -> DataFrame:
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV records by position, as ``schema`` or as text columns ``_c0``, ``_c1`` and so on.
 
-    Empty fields are null; with ``keep_empty``, a quoted empty field is the empty string instead.
+    It follows the rules of :mod:`loanlens.sources.positional_csv`. A damaged line is an error; the
+    ``load-headerless-csv`` job keeps such lines instead.
     """
-    null_marker = _UNUSED_NULL_MARKER if keep_empty else ""
-    reader = spark.read.options(**CSV_DIALECT)
-    return reader.csv(path, schema=schema, multiLine=True, lineSep="\n", nullValue=null_marker, mode="FAILFAST")
+    records, rejected = read_positional_csv(spark, path, None if schema is None else schema.names)
+    if damaged := rejected.first():
+        raise ValueError(f"a line of {damaged.file_name} is no record ({damaged.reason}): {damaged.line[:200]}")
+    if schema is None:
+        return records.drop("file_name")
+    return records.select(*[records[at].cast(field.dataType) for at, field in enumerate(schema.fields, 1)])
 
 
 def number_lines(text: DataFrame) -> DataFrame:

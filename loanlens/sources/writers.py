@@ -6,10 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.sources import filesystem
-from loanlens.sources.readers import CSV_DIALECT, read_headerless_csv
-from loanlens.sources.workspace import scratch_path, temporary_scratch
 
-# A file whose fields may span lines is read back by one task, so no file is allowed to grow without bound.
+# Standard CSV: inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
+_CSV_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Spark turns fields equal to its null marker into null. A marker that no field holds keeps "" apart from null.
+_UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
+
+# A published report is read back by one task per file, so no file is allowed to grow without bound.
 _CSV_ROWS_PER_FILE = 2_000_000
 
 
@@ -20,7 +31,7 @@ def write_csv(frame: DataFrame, path: str, overwrite: bool = False) -> None:
     output is not deleted: it stays beside the new one as ``<path>.replaced-<id>``.
     """
     spark = frame.sparkSession
-    writer = frame.write.options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    writer = frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     if overwrite and filesystem.exists(spark, path):
         stem, attempt = path.rstrip("/"), uuid4().hex
         writer.csv(f"{stem}.incoming-{attempt}")
@@ -32,9 +43,10 @@ def write_csv(frame: DataFrame, path: str, overwrite: bool = False) -> None:
 
 
 def publish_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Write headerless CSV and return the rows of the written files, so using them repeats no work."""
+    """Write a report as headerless CSV and return the rows of the written files, so using them repeats no work."""
     write_csv(frame, path)
-    return read_headerless_csv(frame.sparkSession, path, frame.schema, keep_empty=True)
+    reader = frame.sparkSession.read.options(**_CSV_DIALECT, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(path, schema=frame.schema, multiLine=True, mode="FAILFAST")
 
 
 def publish_table(frame: DataFrame, path: str) -> DataFrame:
@@ -54,26 +66,24 @@ def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
 def write_one_file(frame: DataFrame, line: Column | str, path: str) -> None:
     """Write a sorted frame as one text file in the folder ``path``.
 
-    The ranges are sorted and written in parallel, to files that are then joined in order and removed. The file system
-    joins them if it can; otherwise their bytes are streamed through a fixed buffer.
+    The ranges are sorted and formatted in parallel. A file system that can join files is left to join them. Anywhere
+    else one executor puts the finished lines in place by their numbers. No line passes through the submitting process.
     """
     spark = frame.sparkSession
     filesystem.require_absent(spark, path)
-    target = filesystem.join(path, "part-00000.txt")
-    if filesystem.can_splice(spark, path):
-        own = filesystem.OwnFolder(spark, filesystem.parent(spark, path), "_ranges")
-        try:
-            folder = filesystem.join(own.path, "parts")
-            draft = filesystem.join(folder, "_draft")
-            filesystem.splice(spark, _write_ranges(frame, line, folder), draft)
-            filesystem.rename(spark, draft, target)
-        finally:
-            own.remove()
-    else:
-        draft = filesystem.join(path, "_draft")
-        with temporary_scratch(spark):
-            filesystem.concatenate(spark, _write_ranges(frame, line, scratch_path(spark, "ranges")), draft)
-        filesystem.rename(spark, draft, target)
+    if not filesystem.can_splice(spark, path):
+        numbered = frame.select(line).toDF("line").withColumn("number", F.monotonically_increasing_id())
+        in_order = numbered.repartition(1).sortWithinPartitions("number").select("line")
+        in_order.write.option("maxRecordsPerFile", 0).text(path)
+        return
+    own = filesystem.OwnFolder(spark, filesystem.parent(spark, path), "_ranges")
+    try:
+        folder = filesystem.join(own.path, "parts")
+        draft = filesystem.join(folder, "_draft")
+        filesystem.splice(spark, _write_ranges(frame, line, folder), draft)
+        filesystem.rename(spark, draft, filesystem.join(path, "part-00000.txt"))
+    finally:
+        own.remove()
 
 
 def _write_ranges(frame: DataFrame, line: Column | str, folder: str) -> list[str]:

@@ -5,6 +5,7 @@ import io
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens import cli
 from loanlens.plans import reports
@@ -165,15 +166,16 @@ def test_one_ranked_file_comes_from_a_parallel_sort(spark, as_if_large, out):
 
 @pytest.mark.parametrize("n_rows", [0, 500])
 @pytest.mark.parametrize("can_splice", [True, False])
-def test_ranges_are_streamed_only_if_the_file_system_cannot_join_them(
+def test_an_executor_joins_the_ranges_if_the_file_system_cannot(
     spark, as_if_large, out, monkeypatch, can_splice, n_rows
 ):
-    if can_splice:
-        monkeypatch.delattr("loanlens.sources.filesystem.concatenate")
-    else:
+    if not can_splice:
         monkeypatch.setattr("loanlens.sources.filesystem.can_splice", lambda *_: False)
-    write_one_file(spark.range(n_rows).orderBy("id").selectExpr("string(id) AS token"), "token", out)
-    assert len(part_files(out)) == 1 and written_lines(out) == [str(number) for number in range(n_rows)]
+    write_one_file(spark.range(n_rows).orderBy(F.desc("id")).selectExpr("string(id) AS token"), "token", out)
+    (written,) = part_files(out)
+    assert written_lines(out) == [str(number) for number in reversed(range(n_rows))]
+    # Only a file that a task wrote and Spark committed has this marker beside it.
+    assert written.with_name("_SUCCESS").exists() != can_splice
 
 
 def test_a_line_break_and_its_spelling_stay_different_industries(spark, tmp_path, out):
