@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import look_up
+from loanlens.sources.keyed_files import probe
 from loanlens.sources.stored import UpsertTable
 from loanlens.sources.workspace import materialize
 
 VERSION_COLUMNS = ("recorded_at", "message_id")
 
-_MAX_RANGES = 64
-
 
 def version_order() -> Column:
     """A value that is greater for a loan's newer version."""
@@ -35,22 +34,6 @@ def current_versions(messages: DataFrame, columns: Sequence[str], *aggregates: C
     return newest.select("loan_id", "_current.*", *newest.columns[2:])
 
 
-def id_ranges(loans: DataFrame) -> Column:
-    """A filter for a few ranges of ``loan_id`` that cover those of the stored ``loans``.
-
-    Parquet evaluates it on its page statistics, so files that are sorted by ``loan_id`` are read only where it holds.
-    """
-    low, high = loans.agg(F.min("loan_id"), F.max("loan_id")).first()
-    if low is None:
-        return F.lit(False)
-    cell = F.shiftright("loan_id", min(((high - low) // _MAX_RANGES).bit_length(), 63))
-    ranges = []
-    for number, first, last in sorted(loans.groupBy(cell).agg(F.min("loan_id"), F.max("loan_id")).collect()):
-        joins_previous = ranges and ranges[-1][0] == number - 1
-        ranges.append((number, ranges.pop()[1] if joins_previous else first, last))
-    return F.expr(" OR ".join(f"(loan_id >= {first}L AND loan_id <= {last}L)" for _, first, last in ranges))
-
-
 def rows_of_loans(rows: DataFrame, loans: DataFrame) -> DataFrame:
     """The ``rows``, which are read straight from files, whose ``loan_id`` is among the stored, distinct ``loans``."""
     identified = rows.where(F.col("loan_id").isNotNull())
@@ -85,11 +68,13 @@ def signed_changes(
     """What stored ``incoming`` versions change, for keeping a sum over the loan book current.
 
     ``ledger`` has the versions in force from earlier feeds and ``export`` is the book before any feed, if there is
-    one; both have the columns of ``incoming``, and are read only in its ranges of ids. Returns the versions that take
+    one; both have the columns of ``incoming``, and are only probed for its ids. Returns the versions that take
     effect, and the rows that enter the book with ``sign`` 1 together with the rows that leave it with ``sign`` -1.
     """
-    near, entering, first_seen, leaving = id_ranges(incoming), incoming, incoming, []
-    if ledger.versions.latest() is not None:
+    entering, first_seen, leaving = incoming, incoming, []
+    has_ledger = ledger.versions.latest() is not None
+    near = probe(incoming) if has_ledger or export is not None else None
+    if has_ledger:
         applied = materialize(ledger.read(lambda rows: rows_of_loans(rows.where(near), incoming)), "applied")
         accepted = materialize(newer_versions(incoming, applied), "accepted")
         entering, first_seen = accepted.drop("was_held"), accepted.where(~F.col("was_held"))

@@ -11,7 +11,6 @@ from loanlens.operators.corrections import (
     VERSION_COLUMNS,
     as_unversioned,
     current_versions,
-    id_ranges,
     newer_versions,
     rows_of_loans,
     signed_changes,
@@ -20,6 +19,7 @@ from loanlens.operators.counting import count_by
 from loanlens.operators.joins import look_up
 from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources import filesystem
+from loanlens.sources.keyed_files import probe
 from loanlens.sources.readers import read_feed, read_loans, table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
 from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
@@ -48,7 +48,7 @@ def merge_feed(spark: SparkSession, export_path: str, feed_path: str, book_path:
             kept = look_up(rows, incoming.select("loan_id"), ["loan_id"], "left_anti", from_files=True)
             book.upsert(kept.select(*_BOOK_COLUMNS).union(_accepted(incoming, rows_of_loans(rows, incoming))))
         else:
-            near = id_ranges(incoming)
+            near = probe(incoming)
             held = book.read(lambda stored: rows_of_loans(stored.where(near), incoming))
             accepted = materialize(_accepted(incoming, held), "accepted")
             if not accepted.isEmpty():
@@ -74,11 +74,13 @@ def refresh_counts(
     """Bring the stored loan counts per ``column`` up to date from a feed, and return what moved.
 
     The first call counts the export. Later calls only subtract the rows that a feed replaces and add its current
-    versions. The counts and the versions behind them are committed together.
+    versions; the second also files the export's ids and ``column``, so that none after it reads the export. The counts
+    and the versions behind them are committed together.
     """
-    export = as_unversioned(read_loans(spark, export_path), [column])
+    stored = VersionedFolder(spark, store_path).latest()
+    index_path = filesystem.join(store_path, "export") if stored else None
+    export = _export_column(spark, export_path, column, index_path)
     ledger = UpsertTable(spark, store_path, ["loan_id"], export.schema)
-    stored = ledger.versions.latest()
     before = read_counts(spark, store_path) if stored else count_by(export, column)
 
     incoming = materialize(current_versions(read_feed(spark, feed_path), [column]), "incoming")
@@ -99,6 +101,16 @@ def refresh_counts(
     return spark.read.schema(moves.schema).parquet(path)
 
 
+def _export_column(spark: SparkSession, export_path: str, column: str, index_path: str | None) -> DataFrame:
+    """The export's ids and ``column``. With a path, they come from a copy there that is made once and can be probed."""
+    if index_path is None:
+        return as_unversioned(read_loans(spark, export_path), [column])
+    index = UpsertTable(spark, index_path, ["loan_id"])
+    if index.versions.latest() is None:
+        index.upsert(_export_column(spark, export_path, column, None))
+    return index.read()
+
+
 def read_counts(spark: SparkSession, store_path: str) -> DataFrame:
     """The counts that :func:`refresh_counts` keeps: the counted column and ``n``."""
     version = VersionedFolder(spark, store_path).latest()

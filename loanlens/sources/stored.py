@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.operators.joins import join_on
 from loanlens.sources import filesystem
+from loanlens.sources.keyed_files import write_keyed
 from loanlens.sources.workspace import materialize, small_frame, temporary_scratch
 
 _MARKER = "_COMMITTED"
@@ -99,7 +100,7 @@ class UpsertTable:
 
     A read takes the last full version, less the keys that have changed since, plus their newest changes. Every
     ``compact_every`` writes, the changes are folded into one version. Only once they have grown to a quarter of the
-    full version is that rewritten. Files are sorted by key, so a filter on a range of keys skips the other pages.
+    full version is that rewritten. All versions are :mod:`loanlens.sources.keyed_files`, which can be probed.
     """
 
     def __init__(
@@ -139,7 +140,7 @@ class UpsertTable:
             if compact:
                 rows, kind = self._compacted(live, materialize(rows, "changes"))
             with self.versions.commit(number, kind) as folder:
-                rows.sortWithinPartitions(*self.keys).write.parquet(filesystem.join(folder, "rows"))
+                write_keyed(rows, self.keys, filesystem.join(folder, "rows"))
                 yield folder
         if compact:
             # The versions just combined stay for readers that are still on them; the generation before goes.

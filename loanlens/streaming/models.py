@@ -17,6 +17,7 @@ from loanlens.operators.curves import STANDARD_THRESHOLD, confusion_counts, flag
 from loanlens.operators.joins import join_on
 from loanlens.schema import FEATURE_SOURCES, FEATURES, FEED_SCHEMA, OUTCOME, SCORE_SCHEMA
 from loanlens.sources import filesystem
+from loanlens.sources.keyed_files import write_keyed
 from loanlens.sources.readers import read_loans, spread, table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
 from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
@@ -84,8 +85,8 @@ class RefreshedModel:
         with training_set(loans, keep=["loan_id"]) as training, self._anchors.commit() as folder:
             anchor, sums = _fit_anchor(training)
             DefaultModel(training.encoder, anchor.linear).save(self.spark, filesystem.join(folder, "model"))
-            rows = as_unversioned(training.rows, ["label", *FEATURES]).sortWithinPartitions("loan_id")
-            rows.write.parquet(filesystem.join(folder, "rows"))
+            rows = as_unversioned(training.rows, ["label", *FEATURES])
+            write_keyed(rows, ["loan_id"], filesystem.join(folder, "rows"))
             self._write_state(folder, anchor, sums)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:

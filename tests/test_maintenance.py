@@ -5,11 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from loanlens.operators.corrections import id_ranges
 from loanlens.operators.counting import count_by
 from loanlens.plans import maintenance
 from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources import filesystem
+from loanlens.sources.keyed_files import probe
 from loanlens.sources.readers import table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
 from loanlens.sources.workspace import small_frame
@@ -131,8 +131,43 @@ def test_a_small_second_feed_writes_a_small_part_of_the_book(spark, sample_dir,
 def test_a_lookup_skips_the_untouched_ranges_of_ids(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["loan_id"])
     table.upsert(spark.range(600_000, numPartitions=1).selectExpr("id * 7919 % 600000 AS loan_id"))
-    near = id_ranges(small_frame(spark, [(5,), (9,), (599_000,)], "loan_id long"))
+    near = probe(small_frame(spark, [(5,), (9,), (599_000,)], "loan_id long"))
     found = table.read(lambda stored: stored.where(near))
-    assert sorted(row.loan_id for row in found.collect()) == [5, 6, 7, 8, 9, 599_000]
+    assert sorted(row.loan_id for row in found.collect()) == [5, 9, 599_000]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 60_000
+    assert scan.metrics().apply("numOutputRows").value() < 3000
+
+
+@pytest.mark.parametrize("n_ids", [0, 250, 3000, 70_000])
+def test_a_probe_passes_every_wanted_id(spark, n_ids):
+    ends = small_frame(spark, [(-(2**63),), (2**63 - 1,), (None,)] * bool(n_ids), "loan_id long")
+    ids = spark.range(n_ids).selectExpr("id * id * 3 AS loan_id").union(ends)
+    near = probe(ids)
+    assert ids.where(near).count() == ids.dropna().count()
+    neighbours = spark.range(n_ids).selectExpr("id * id * 3 + 1 AS loan_id")
+    assert neighbours.where(near).isEmpty() == (n_ids <= 250)
+
+
+def rows_read(spark):
+    """The rows that all tasks of the session have read from files, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+@pytest.mark.parametrize("job", [maintenance.merge_feed, maintenance.refresh_counts])
+def test_a_hundred_scattered_corrections_read_a_small_part_of_a_large_book(spark, tmp_path, job):
+    n_loans, export, store = 1_500_000, str(tmp_path / "export.parquet"), str(tmp_path / "store")
+    others = ["1L AS user_id", *[f"string(NULL) AS {name}" for name in LOAN_COLUMNS[2:]]]
+    spark.range(n_loans, numPartitions=4).selectExpr("id AS loan_id", *others).write.parquet(export)
+    for number in range(3):
+        feed = str(tmp_path / f"feed-{number}.parquet")
+        ids = f"pmod(xxhash64(id, {number}), {n_loans}) AS loan_id"
+        spark.range(100, numPartitions=1).selectExpr("id AS message_id", ids, "'new' AS industry").write.parquet(feed)
+        before = max(rows_read(spark))
+        result = job(spark, export, feed, store)
+    assert 0 < sum(n for stage, n in rows_read(spark).items() if stage > before) < n_loans / 12
+    corrected = result.where("industry = 'new'")
+    assert (corrected.count() if job is maintenance.merge_feed else corrected.first().n_after) == 300
