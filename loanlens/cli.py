@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import catalog
-from loanlens.plans import ingest, maintenance, models, preparation, reports
+from loanlens.plans import backtests, ingest, maintenance, models, preparation, reports
 from loanlens.session import build_session
 from loanlens.streaming import feed, lines
 from loanlens.streaming import models as model_streams
@@ -46,6 +46,9 @@ JOBS: dict[str, Callable] = {
     "score": models.score_applications,
     "train-per-segment": models.train_per_segment,
     "scorecard": models.build_scorecard,
+    "fit-calibration": backtests.fit_calibration,
+    "calibrate": backtests.calibrate_scores,
+    "compare-models": backtests.compare_models,
     "merge-feed": maintenance.merge_feed,
     "list-superseded": maintenance.list_superseded,
     "refresh-counts": maintenance.refresh_counts,
@@ -65,7 +68,7 @@ JOBS: dict[str, Callable] = {
 # Jobs whose result is the point, and is shown even without --show.
 _ALWAYS_SHOWN = {
     "audit-csv", "check-numbers", "report-batch", "train-and-report", "train-per-segment", "refresh-counts",
-    "list-superseded", "compare-layouts", "query",
+    "list-superseded", "compare-layouts", "compare-models", "query",
 }
 _PREVIEW_ROWS = 20
 

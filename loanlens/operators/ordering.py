@@ -31,9 +31,14 @@ def running_totals(
     """
     frame = materialize(frame, "ordered")
     position = -F.col(order_by) if descending else F.col(order_by)
+    blocks, n_blocks = in_blocks(frame, position)
+    return _accumulate(blocks, keys, [position], amounts, is_split=n_blocks > 1)
+
+
+def in_blocks(frame: DataFrame, position: Column) -> tuple[DataFrame, int]:
+    """A stored frame with a :data:`BLOCK` that rises with the numeric ``position``, and the number of blocks."""
     cuts = _cut_points(frame, position)
-    blocks = _assign_blocks(frame, position, cuts)
-    return _accumulate(blocks, keys, [position], amounts, is_split=cuts.size > 0)
+    return _assign_blocks(frame, position, cuts), cuts.size + 1
 
 
 def with_row_number(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
@@ -75,6 +80,18 @@ def with_descending_rank(frame: DataFrame, column: str, name: str) -> DataFrame:
     return spread.repartitionByRange(BLOCK, "_piece").select(*frame.columns, rank.alias(name))
 
 
+def with_place_in(frame: DataFrame, rising: Column, longest: int, value: Column, name: str) -> DataFrame:
+    """Add the place, from 0, of the last element of a ``rising`` array that is not above ``value``; 0 if none is.
+
+    It is a binary search with one projection per step, so it stays in generated code and never copies the array.
+    """
+    frame = frame.withColumn(name, F.lit(0))
+    for power in reversed(range(max(longest - 1, 0).bit_length())):
+        further = F.col(name) + (1 << power)
+        frame = frame.withColumn(name, F.when(F.get(rising, further) <= value, further).otherwise(F.col(name)))
+    return frame
+
+
 def _block_count(frame: DataFrame, n_rows: int) -> int:
     return min(math.ceil(n_rows / settings.ROWS_PER_BLOCK.read(frame.sparkSession)), _MAX_BLOCKS)
 

@@ -6,6 +6,7 @@ Only *usable* rows count: those with a score from 0 to 1 and an outcome of 0 or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators.comparison import CRITICAL_Z, compare_pairs
 from loanlens.operators.curves import (
     STANDARD_THRESHOLD,
     Curve,
@@ -15,13 +16,54 @@ from loanlens.operators.curves import (
     usable_scores,
     with_accuracy,
 )
+from loanlens.operators.isotonic import fit_steps, with_probability
 from loanlens.operators.joins import look_up
-from loanlens.sources.readers import backtest_scores
-from loanlens.sources.workspace import materialize
+from loanlens.sources import filesystem
+from loanlens.sources.readers import backtest_scores, read_scores, table_path
+from loanlens.sources.stored import VersionedFolder
+from loanlens.sources.workspace import materialize, scratch_path
+from loanlens.sources.writers import publish_table
 
 MODEL = ["model_name"]
 
 
+def fit_calibration(spark: SparkSession, scores_path: str, mapping_path: str) -> DataFrame:
+    """Learn what default rate each model's scores stand for, save the mappings, and return their steps.
+
+    They become the newest version at ``mapping_path``, and appear whole or not at all.
+    """
+    steps = fit_steps(usable_scores(read_scores(spark, scores_path)), MODEL)
+    with VersionedFolder(spark, mapping_path).commit() as folder:
+        steps.write.parquet(filesystem.join(folder, "steps"))
+    return read_calibration(spark, mapping_path)
+
+
+def read_calibration(spark: SparkSession, mapping_path: str) -> DataFrame:
+    """The steps of the newest mappings that :func:`fit_calibration` saved."""
+    version = VersionedFolder(spark, mapping_path).latest()
+    if version is None:
+        raise FileNotFoundError(f"no mappings are saved at {mapping_path}")
+    return spark.read.parquet(filesystem.join(version.path, "steps"))
+
+
+def calibrate_scores(
+    spark: SparkSession, mapping_path: str, scores_path: str, output_path: str | None = None
+) -> DataFrame:
+    """Give every scored loan its probability of default from saved mappings; with a path, write them as Parquet.
+
+    A score outside 0 to 1 becomes null. So does its probability, and that of a model without a mapping.
+    """
+    valid = F.when(F.col("score").between(0, 1), F.col("score")).alias("score")
+    scores = read_scores(spark, scores_path).select("loan_id", *MODEL, valid)
+    calibrated = with_probability(scores, read_calibration(spark, mapping_path), MODEL)
+    return publish_table(calibrated, output_path) if output_path else calibrated
+
+
+def compare_models(spark: SparkSession, scores_path: str, critical_z: float = CRITICAL_Z) -> DataFrame:
+    """Tell for every two models whether one's AUC leads by more than chance explains, on the loans that both scored."""
+    return compare_pairs(usable_scores(read_scores(spark, scores_path)), critical_z)
+
+
 def _curve(spark: SparkSession, data_dir: str, keys: list[str] = MODEL) -> Curve:
     return Curve.of(usable_scores(backtest_scores(spark, data_dir)), keys)
 
@@ -85,3 +127,15 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of defaults that each model catches in its riskiest tenth of loans, the next tenth, and so on."""
     return _curve(spark, data_dir).gains(10).withColumnRenamed("part", "decile")
+
+
+def calibrated_default_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored loan with the default rate that its model's score stands for."""
+    scores, mappings = table_path(data_dir, "backtest_scores"), scratch_path(spark, "calibration")
+    fit_calibration(spark, scores, mappings)
+    return calibrate_scores(spark, mappings, scores)
+
+
+def champion_challenger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, their AUCs on the loans that they share, and the better one if the lead is significant."""
+    return compare_models(spark, table_path(data_dir, "backtest_scores"))

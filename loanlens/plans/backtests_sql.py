@@ -76,3 +76,32 @@ FROM (
                        // count(*) OVER (PARTITION BY model_name) AS INTEGER) AS decile
     FROM {USABLE_SCORES})
 GROUP BY model_name, decile"""
+
+
+def _placement(score: str) -> str:
+    """A loan's share of the other class that it is in the right order with: a difference of two mean ranks."""
+
+    def mean_rank(group: str) -> str:
+        ties = f"count(*) OVER (PARTITION BY {group}, {score})"
+        return f"(rank() OVER (PARTITION BY {group} ORDER BY {score}) + {ties} / 2)"
+
+    lower = f"({mean_rank('model_a, model_b')} - {mean_rank('model_a, model_b, outcome')})"
+    return f"CASE WHEN outcome = 1 THEN {lower} / nullif(n_good, 0) ELSE 1 - {lower} / nullif(n_default, 0) END"
+
+
+CHAMPION_CHALLENGER_TEST = f"""
+WITH greatest_scores AS (
+    SELECT loan_id, model_name, max(score) AS score, max(max(is_default)) OVER (PARTITION BY loan_id) AS outcome
+    FROM {USABLE_SCORES} GROUP BY loan_id, model_name),
+shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, a.outcome, a.score AS score_a, b.score AS score_b,
+           count(*) FILTER (a.outcome = 1) OVER pair AS n_default, count(*) FILTER (a.outcome = 0) OVER pair AS n_good
+    FROM greatest_scores a JOIN greatest_scores b ON a.loan_id = b.loan_id AND a.model_name < b.model_name
+    WINDOW pair AS (PARTITION BY a.model_name, b.model_name)),
+placed AS (SELECT *, {_placement("score_a")} AS a, {_placement("score_b")} AS b FROM shared)
+SELECT model_a, model_b, n_default, n_good, avg(a) FILTER (outcome = 1) AS auc_a, avg(b) FILTER (outcome = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (outcome = 1) / n_default + var_samp(a - b) FILTER (outcome = 0) / n_good)
+           AS std_error,
+       CASE WHEN auc_a - auc_b > 1.96 * std_error THEN model_a WHEN auc_b - auc_a > 1.96 * std_error THEN model_b END
+           AS better
+FROM placed GROUP BY model_a, model_b, n_default, n_good"""
