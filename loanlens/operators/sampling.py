@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.constants import constant_array
 from loanlens.functions.loans import label
 from loanlens.operators.curves import class_counts
+from loanlens.operators.ordering import with_place_in
 
 DRAW = "draw"
 
@@ -47,10 +49,13 @@ def with_draw(scan: DataFrame, seed: int) -> DataFrame:
     """Add ``draw``, a number from 0 to 1 for each row of a Parquet scan, by its loan and its place in its file.
 
     It does not depend on how the files are split, so a retried task or a differently sized cluster draws the same.
-    Copies of a row are drawn independently.
+    Copies of a row are drawn independently. A file counts by its place among the sorted names, so it may be renamed.
     """
-    place = F.xxhash64(F.lit(seed).cast("long"), "loan_id", "_metadata.file_name", "_metadata.row_index")
-    return scan.withColumn(DRAW, F.shiftrightunsigned(place, 11) / 2.0**53)
+    names = sorted({uri.rpartition("/")[2] for uri in scan.inputFiles()})
+    rows = scan.select("*", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row"))
+    rows = with_place_in(rows, constant_array(names, "string"), len(names), F.col("_name"), "_file")
+    place = F.xxhash64(F.lit(seed).cast("long"), "loan_id", "_file", "_row")
+    return rows.withColumn(DRAW, F.shiftrightunsigned(place, 11) / 2.0**53).drop("_name", "_row", "_file")
 
 
 def undersample(labelled: DataFrame, counts: ClassCounts | None = None) -> DataFrame:

@@ -150,6 +150,9 @@ def test_an_undersample_ignores_splits_and_thins_a_huge_group_of_copies_without_
     configure({"spark.sql.files.maxPartitionBytes": 50_000})
     assert sample == Counter(draw().collect()) and "Exchange" not in physical_plan(draw())
     assert sample[None, 0] == pytest.approx(150_000 / 9, rel=0.03)
+    for number, file in enumerate(sorted((tmp_path / "rows").glob("part-*"))):
+        file.rename(file.with_name(f"export {number}.parquet"))
+    assert sample == Counter(draw().collect())
 
 
 def test_equal_classes_are_returned_whole(spark):
