@@ -31,10 +31,10 @@ QUICK_ITERATIONS = 10
 UNTIL_CONVERGED = 500
 
 # The fit stops at this gradient norm, which for strengths from 0.001 leaves the objective within 1e-6.
-_TOLERANCE = 2e-5
+TOLERANCE = 2e-5
 
 # Squares of values up to this size can be added over any number of rows.
-_LARGEST_UNSCALED = 1e100
+LARGEST_UNSCALED = 1e100
 
 # On fewer rows than this, starting a task for every iteration takes longer than the task's arithmetic.
 _MIN_ROWS_PER_TASK = 40_000
@@ -86,7 +86,7 @@ class ClassMoments:
             return np.array([found[label][metric].toArray() for label in (0, 1)])
 
         largest = np.maximum(stacked("max").max(axis=0), -stacked("min").min(axis=0))
-        units = np.where(largest > _LARGEST_UNSCALED, largest, 1.0)
+        units = np.where(largest > LARGEST_UNSCALED, largest, 1.0)
         if (units > 1).any():
             scaled = cls.of(_in_units(vectors, units))
             return replace(scaled, means=scaled.means * units, units=units)
@@ -165,7 +165,7 @@ def _in_units(vectors: DataFrame, units: np.ndarray) -> DataFrame:
     return scaler.transform(vectors).select("label", F.col("scaled").alias("features"))
 
 
-def _on_few_tasks(vectors: DataFrame, n_rows: int) -> DataFrame:
+def on_few_tasks(vectors: DataFrame, n_rows: int) -> DataFrame:
     """Join the partitions of a set that is too small to keep all cores busy, without a shuffle."""
     tasks = math.ceil(n_rows / _MIN_ROWS_PER_TASK)
     return vectors.coalesce(tasks) if tasks < vectors.sparkSession.sparkContext.defaultParallelism else vectors
@@ -204,10 +204,10 @@ def fit_logistic(
         regParam=l1 + l2,
         elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
         maxIter=max_iterations,
-        tol=_TOLERANCE,
+        tol=TOLERANCE,
         aggregationDepth=3,
     )
     weighted = vectors.withColumn("weight", counts.weight() if balanced else F.lit(1.0))
-    fitted = estimator.fit(_on_few_tasks(weighted, counts.n_rows))
+    fitted = estimator.fit(on_few_tasks(weighted, counts.n_rows))
     coefficients[usable] = fitted.coefficients.toArray() / moments.units[usable]
     return LinearModel(fitted.intercept, coefficients.tolist(), deviations.tolist(), fitted.summary.objectiveHistory)

@@ -1,28 +1,52 @@
-"""One default model per segment of the book.
+"""One default model per segment of the book, for any number of segments.
 
-Every segment is fitted by the same distributed solver as the whole book, several at a time. A segment with a third
-of the book therefore never lands in one task.
+Segments are fitted many at a time, by one run of Spark ML's solver. Each gets its own block of a sparse feature vector,
+holding its standardised features and an indicator for its intercept, and the same total weight. The joint objective is
+then the mean of the segments' own, so its minimum is the minimum of each. The rows of a segment can lie anywhere: one
+with a third of the book is shared among tasks, and a thousand small ones cost no more jobs than one.
+
+The segments stay in tables throughout. Only the coefficients of the fits under way are held in memory.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loanlens import settings
 from loanlens.functions.constants import constant_array
 from loanlens.model.features import FeatureEncoder
-from loanlens.model.logistic import ClassMoments, Penalty, as_vectors, fit_logistic, sigmoid
+from loanlens.model.logistic import LARGEST_UNSCALED, TOLERANCE, UNTIL_CONVERGED, Penalty, on_few_tasks
 from loanlens.model.training import encode_labelled
 from loanlens.operators.curves import Curve, class_counts
-from loanlens.operators.joins import look_up
+from loanlens.operators.joins import join_on, look_up
+from loanlens.operators.ordering import with_row_number
 from loanlens.parallel import in_parallel
 from loanlens.schema import FEATURES
 from loanlens.sources.workspace import materialize, scratch_path, small_frame
 
 MIN_ROWS_PER_CLASS = 30
 
-# Each model is a series of Spark jobs, so more than this many are refused rather than run for days.
-MAX_MODELS = 10_000
+_BLOCK_WIDTH = len(FEATURES) + 1
+
+# The solver penalises every column. On an indicator this large, an intercept costs a billionth of a coefficient.
+_INDICATOR = 2.0**30
 
-_MODEL_SCHEMA = "segment string, objective double, intercept double, coefficients array<double>"
+# Features are also summarised in this unit, for those that are too large to be squared in their own.
+_LARGE_UNIT = 2.0**600
+
+# A fit is given this many of the cluster's cores before another runs beside it.
+_CORES_PER_FIT = 16
+
+_MODEL_SCHEMA = "segment string, intercept double, coefficients array<double>, penalty double"
+_SOLUTION_SCHEMA = "number long, shift double, scaled array<double>"
+_VECTOR_SCHEMA = StructType().add("label", "integer").add("weight", "double").add("features", VectorUDT())
 
 
 def segment_rows(loans: DataFrame, column: str) -> DataFrame:
@@ -39,38 +63,121 @@ def segment_sizes(rows: DataFrame) -> DataFrame:
 def fit_segments(
     rows: DataFrame, sizes: DataFrame, penalty: Penalty = Penalty(), min_rows_per_class: int = MIN_ROWS_PER_CLASS
 ) -> DataFrame:
-    """The converged model of every segment with enough rows of both classes.
+    """``intercept``, ``coefficients`` and the ``penalty`` on them for every segment with enough rows of both classes.
 
     ``rows`` has ``segment``, ``label`` and the features. Class weights and deviations are each segment's own.
     """
-    eligible = sizes.where(F.least("n_default", "n_good") >= max(min_rows_per_class, 1))
-    segments = [row.segment for row in eligible.limit(MAX_MODELS + 1).collect()]
-    if len(segments) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} segments are large enough for a model; choose a coarser column")
-
     spark = rows.sparkSession
-    # One pass files the rows by segment, so that each fit reads only its own. Rebalancing gives a small segment one
-    # file instead of one from every task, and still splits a large segment.
-    numbers = small_frame(spark, enumerate(segments), "number int, segment string")
-    path = scratch_path(spark, "segments")
-    numbered = look_up(rows, numbers, ["segment"], "inner").drop("segment")
-    numbered.hint("rebalance", "number").write.partitionBy("number").parquet(path)
-    schema = numbered.drop("number").schema
-
-    def fit(number: int) -> tuple:
-        vectors = as_vectors(spark.read.schema(schema).parquet(f"{path}/number={number}"))
-        model = fit_logistic(vectors, ClassMoments.of(vectors), penalty)
-        return segments[number], model.objective, model.intercept, model.coefficients
-
-    return small_frame(spark, in_parallel(spark, fit, range(len(segments)), threads=8), _MODEL_SCHEMA)
+    eligible = sizes.where(F.least("n_default", "n_good") >= max(min_rows_per_class, 1))
+    n_segments, n_rows = eligible.agg(F.count("*"), F.sum(F.col("n_default") + F.col("n_good"))).first()
+    if not n_segments:
+        return small_frame(spark, [], _MODEL_SCHEMA)
+    n_fits = math.ceil(n_segments / settings.SEGMENTS_PER_FIT.read(spark))
+    per_fit = math.ceil(n_segments / n_fits)
+    numbered = with_row_number(join_on(eligible, _scales(rows), ["segment"]), [], [F.col("segment")], "number")
+    scales = materialize(numbered, "segment-scales")
+
+    vectors, solutions = scratch_path(spark, "segment-vectors"), scratch_path(spark, "segment-solutions")
+    blocks = _block_vectors(look_up(rows, scales, ["segment"], "inner"), per_fit)
+    # Rebalancing gives each fit a few files of its own instead of one from every task.
+    (blocks.hint("rebalance", "fit") if n_fits > 1 else blocks).write.partitionBy("fit").parquet(vectors)
+
+    def fit(number: int) -> None:
+        own = on_few_tasks(spark.read.schema(_VECTOR_SCHEMA).parquet(f"{vectors}/fit={number}"), n_rows // n_fits)
+        segments = range(n_segments)[number * per_fit : (number + 1) * per_fit]
+        _solve(own, segments, penalty).coalesce(1).write.parquet(f"{solutions}/fit={number}")
+
+    in_parallel(spark, fit, range(n_fits), threads=max(2, spark.sparkContext.defaultParallelism // _CORES_PER_FIT))
+    return _in_own_units(scales.join(spark.read.schema(_SOLUTION_SCHEMA).parquet(solutions), "number"), penalty)
+
+
+def _scales(rows: DataFrame) -> DataFrame:
+    """Per segment, the ``means`` and ``deviations`` of the features with both classes weighing the same."""
+    metrics = "mean", "variance", "min", "max"
+    in_both_units = ", ".join([*FEATURES, *[f"{name} / {_LARGE_UNIT!r}D" for name in FEATURES]])
+    summary = Summarizer.metrics(*metrics).summary(array_to_vector(F.expr(f"array({in_both_units})")))
+    classes = rows.groupBy("segment", "label").agg(F.count("*").alias("n"), summary.alias("summary"))
+    arrays = F.struct("n", *[vector_to_array(F.col("summary")[metric]).alias(metric) for metric in metrics])
+    segments = classes.groupBy("segment").agg(F.collect_list(arrays).alias("classes"))
+    first, second = F.get("classes", 0), F.get("classes", 1)
+
+    def mean(at: Column) -> Column:
+        return (first["mean"][at] + second["mean"][at]) / 2
+
+    def deviation(at: Column) -> Column:
+        within = sum(side["variance"][at] * (side["n"] - 1) / side["n"] for side in (first, second)) / 2
+        half_gap = (first["mean"][at] - second["mean"][at]) / 2
+        varies = F.greatest(first["max"][at], second["max"][at]) > F.least(first["min"][at], second["min"][at])
+        return F.when(varies, F.sqrt(within + half_gap * half_gap)).otherwise(0.0)
+
+    def is_large(at: Column) -> Column:
+        ends = [F.abs(side[end][at]) for side in (first, second) for end in ("min", "max")]
+        return F.greatest(*ends) > LARGEST_UNSCALED
+
+    def of_features(measure: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)),
+            lambda at: F.when(is_large(at), measure(at + len(FEATURES)) * _LARGE_UNIT).otherwise(measure(at)),
+        )
+
+    return segments.select("segment", of_features(mean).alias("means"), of_features(deviation).alias("deviations"))
+
+
+def _block_vectors(rows: DataFrame, per_fit: int) -> DataFrame:
+    """Each row's ``fit``, ``label``, ``weight``, and ``features`` in the form in which Spark stores a sparse vector."""
+    values = [f"coalesce(try_divide({name} - means[{at}], deviations[{at}]), 0)" for at, name in enumerate(FEATURES)]
+    start = f"int(number % {per_fit}) * {_BLOCK_WIDTH}"
+    return rows.selectExpr(
+        f"number div {per_fit} AS fit",
+        "int(label) AS label",
+        "0.5D / if(label = 1, n_default, n_good) AS weight",
+        f"""struct(0Y AS type, {per_fit * _BLOCK_WIDTH} AS size, sequence({start}, {start} + {len(values)}) AS indices,
+                   array({", ".join(values)}, {_INDICATOR!r}D) AS values) AS features""",
+    )
+
+
+def _solve(vectors: DataFrame, segments: range, penalty: Penalty) -> DataFrame:
+    """Per segment ``number``: the log odds at its means (``shift``) and the coefficients per deviation."""
+    estimator = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        standardization=False,
+        regParam=penalty.strength / len(segments),
+        elasticNetParam=penalty.l1_share,
+        maxIter=UNTIL_CONVERGED,
+        # The solver sees the root mean square of the segments' gradients, and the largest must be small.
+        tol=TOLERANCE / math.sqrt(len(segments)),
+        aggregationDepth=3,
+    )
+    fitted = estimator.fit(vectors)
+    blocks = fitted.coefficients.toArray().reshape(-1, _BLOCK_WIDTH).tolist()
+    rows = [(number, fitted.intercept + block[-1] * _INDICATOR, block[:-1]) for number, block in zip(segments, blocks)]
+    return small_frame(vectors.sparkSession, rows, _SOLUTION_SCHEMA)
+
+
+def _in_own_units(solutions: DataFrame, penalty: Penalty) -> DataFrame:
+    coefficients = F.zip_with("scaled", "deviations", lambda b, unit: F.coalesce(F.try_divide(b, unit), F.lit(0.0)))
+    centring = F.zip_with("coefficients", "means", lambda b, mean: b * mean)
+    cost = F.aggregate("scaled", F.lit(0.0), lambda so_far, b: so_far + penalty.l1 * F.abs(b) + penalty.l2 / 2 * b * b)
+    intercept = F.aggregate(centring, F.col("shift"), lambda so_far, term: so_far - term)
+    return solutions.withColumn("coefficients", coefficients).select(
+        "segment", intercept.alias("intercept"), "coefficients", cost.alias("penalty")
+    )
+
+
+def measure_segments(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """The ``objective`` and ``auc`` of each stored segment model on that segment's rows, from one pass over them."""
+    terms = [f"coefficients[{index}] * {name}" for index, name in enumerate(FEATURES)]
+    log_odds = F.expr(" + ".join(["intercept", *terms])).alias("score")
+    curve = Curve.of(look_up(rows, models, ["segment"], "inner").select("segment", "label", log_odds), ["segment"])
 
+    def mean_loss(count: str, against: Column) -> Column:
+        return F.sum(F.col(count) * (F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))) / F.sum(count)
 
-def segment_auc(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """The AUC of each stored segment model on that segment's rows."""
-    terms = [f"coefficients[{index}] * {name}" for index, name in enumerate(FEATURES)]
-    score = sigmoid(F.expr(" + ".join(["intercept", *terms]))).alias("score")
-    scored = look_up(rows, models, ["segment"], "inner").select("segment", "label", score)
-    return Curve.of(scored, ["segment"]).auc().select("segment", "auc")
+    loss = (mean_loss("n_default", -F.col("threshold")) + mean_loss("n_good", F.col("threshold"))) / 2
+    losses = curve.points.groupBy("segment").agg(loss.alias("loss"))
+    measured = join_on(join_on(curve.auc(), losses, ["segment"]), models, ["segment"])
+    return measured.select("segment", (F.col("loss") + F.col("penalty")).alias("objective"), "auc")
 
 
 def coefficient_rows(models: DataFrame) -> DataFrame:

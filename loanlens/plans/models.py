@@ -157,11 +157,11 @@ def train_per_segment(
     try:
         sizes = segments.segment_sizes(rows)
         models = materialize(segments.fit_segments(rows, sizes, Penalty(strength, l1_share)), "segment-models")
-        auc = segments.segment_auc(rows, models)
+        measures = segments.measure_segments(rows, models)
     finally:
         rows.unpersist()
     segments.coefficient_rows(models).withColumnRenamed("segment", column).write.parquet(output_path)
-    summary = join_on(join_on(sizes, models, ["segment"], "left"), auc, ["segment"], "left")
+    summary = join_on(sizes, measures, ["segment"], "left")
     n_rows = F.col("n_default") + F.col("n_good")
     return summary.select(F.col("segment").alias(column), n_rows.alias("n_rows"), "n_default", "objective", "auc")
 
