@@ -26,7 +26,7 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each segment of ``values`` as bytes: seven bits of a value in each, and the eighth set if more follow."""
     blocks = [_pack(values[start : start + _BLOCK]) for start in range(0, len(values) + 1, _BLOCK)]
     data, sizes = map(np.concatenate, zip(*blocks))
-    return binary_array(data, offsets_of(sizes)[offsets])
+    return binary_array(data, offsets if len(data) == len(sizes) else offsets_of(sizes)[offsets])
 
 
 def _pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +34,8 @@ def _pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.ones(len(rest), np.uint8)
     for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
         sizes += rest >= np.uint64(1 << bits)
+    if sizes.max(initial=1) == 1:
+        return rest.astype(np.uint8), sizes
     places = offsets_of(sizes)
     data, at = np.empty(places[-1], np.uint8), places[:-1]
     while len(rest):

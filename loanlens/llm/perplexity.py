@@ -224,14 +224,15 @@ def _ngram_parcels(texts: pa.RecordBatch, corpus: _Corpus) -> Iterator[pa.Record
         ngram[-1][starts] = codes[-1]
 
     is_training = texts["is_training"].to_numpy(zero_copy_only=False)
-    examples, kinds = distinct(mixed(*ngram))
-    is_repeated = np.bincount(kinds) >= _MIN_REPEATS
-    is_repeat, n_repeated = is_repeated.take(kinds), np.count_nonzero(is_repeated)
-    repeat_rows, stand_ins = rows[is_repeat], len(texts) + np.cumsum(is_repeated).take(kinds[is_repeat]) - 1
-    customers = sums_by(stand_ins, is_training[repeat_rows], len(texts) + n_repeated)
+    hashes = mixed(*ngram)
+    is_repeat = _likely_repeats(hashes)
+    repeats = np.flatnonzero(is_repeat)
+    examples, kinds = distinct(hashes.take(repeats))
+    repeat_rows, stand_ins = rows.take(repeats), len(texts) + kinds
+    customers = sums_by(stand_ins, is_training[repeat_rows], len(texts))
     customers[: len(texts)] = is_training
-    sent = np.append(np.flatnonzero(~is_repeat), examples[is_repeated])
-    owners = np.append(rows[~is_repeat], len(texts) + np.arange(n_repeated))
+    sent = np.append(np.flatnonzero(~is_repeat), repeats[examples])
+    owners = np.append(rows[~is_repeat], len(texts) + np.arange(len(examples)))
 
     shards = corpus.shards_of(*ngram).take(sent)
     order = by_address(shards)
@@ -246,6 +247,20 @@ def _ngram_parcels(texts: pa.RecordBatch, corpus: _Corpus) -> Iterator[pa.Record
     yield parcels(_REPEATS, sender, keeper, [np.diff(repeat_rows, prepend=0), stand_ins])
 
 
+def _likely_repeats(hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that is repeated often enough, and for the few that share their leading bits with one."""
+    leading = (hashes >> 32).astype(np.int32)
+    ordered, marks = np.sort(leading), np.zeros(1 << 20, bool)
+    later = ordered[_MIN_REPEATS - 1 :]
+    marks[later[later == ordered[: len(later)]] >> 11] = True
+    return marks.take(leading >> 11)
+
+
+def _by_last_word(hashes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number distinct hashes so that a dish, its restaurant and its parents lie close together in memory."""
+    return distinct(mixed(last) & (255 << 55) | hashes >> 8)
+
+
 class _Shard:
     """The restaurants of one shard, longest contexts first, in the state that the latest ``news`` leaves them.
 
@@ -266,7 +281,7 @@ class _Shard:
     def _build(self, ngram: list[np.ndarray], customers: np.ndarray, seating: np.ndarray | None) -> None:
         """Set up every context length. Without a saved ``seating``, each dish starts at one table."""
         self._levels, self._is_whole, self._shared, shared_keys, spreads = [], [], [], [], []
-        examples, self._dishes = distinct(mixed(*ngram))
+        examples, self._dishes = _by_last_word(mixed(*ngram), ngram[1])
         tokens = customers = sums_by(self._dishes, customers, len(examples))
         while len(ngram) > 1:
             ngram = [column.take(examples) for column in ngram]
@@ -274,8 +289,9 @@ class _Shard:
             if seating is not None:
                 tables[customers > 1], seating = np.split(seating, [np.count_nonzero(customers > 1)])
             contexts = mixed(*ngram[1:])
-            signs, homes = distinct(contexts)
-            examples, parent_dishes = distinct(mixed(*ngram[:-1]))
+            signs, homes = _by_last_word(contexts, ngram[1])
+            shorter = mixed(*ngram[:-1])
+            examples, parent_dishes = _by_last_word(shorter, ngram[1]) if len(ngram) > 2 else distinct(shorter)
             level = Restaurants(homes, parent_dishes, customers, tables, self._corpus.log_stirling)
             self._levels.append(level)
 

@@ -11,6 +11,7 @@ dish away and seats them again: all seatings at t tables together weigh a genera
 opening t tables (Gasthaus and Teh, 2010). The dishes of one context length take their steps side by side.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -124,6 +125,7 @@ class Restaurants:
         for magnitude in np.flatnonzero(np.bincount(magnitudes)):
             alike = np.flatnonzero(magnitudes == magnitude)
             change[alike] += self._draw_tables(movable[alike], 1 << magnitude, random)
+        movable, change = movable[change != 0], change[change != 0]
         self.tables[movable] += change
         self.dish_totals[1, movable] += change
         np.add.at(self.totals[1], self.homes[movable], change)
@@ -139,15 +141,15 @@ class Restaurants:
         one_more = self.strength + self.discount * (self.totals[1][self.homes[dishes]] - tables + opened)
         one_more *= (weight + opened) / (total + opened) * (party / self.dish_totals[0][dishes])
 
-        logs = self._log_stirling[self.choice[0]].T[1 : most + 1].take(party, axis=1).astype(float)
-        logs[1:] += np.log(one_more).cumsum(axis=0)
-        running = np.exp((logs - logs.max(axis=0)).clip(min=-700)).cumsum(axis=0)
-        drawn = 1 + (running < running[-1] * random.random(len(dishes))).sum(axis=0)
+        logs = self._log_stirling[self.choice[0]].T[1 : most + 1].take(party, axis=1)
+        logs[1:] += _accumulated(np.log(one_more, dtype=np.float32))
+        running = _accumulated(np.exp((logs - logs.max(axis=0)).clip(min=-80)))
+        drawn = 1 + (running < running[-1] * random.random(len(dishes), np.float32)).sum(axis=0)
         return np.rint(drawn * n_parties).astype(np.int64)
 
     def draw_parameters(self, is_whole: np.ndarray, random: np.random.Generator) -> None:
         """A Gibbs step for the discount and strength, given the seating of the restaurants that are wholly here."""
-        telling = is_whole & (self.totals[0] > 1)
+        telling = np.flatnonzero(is_whole & (self.totals[0] > 1))
         sizes, n_of_size = np.unique(self.totals[0][telling], return_counts=True)
         tables, n_with_tables = np.unique(self.totals[1][telling], return_counts=True)
         strengths, discounts = STRENGTHS[:, None], DISCOUNTS[:, None, None]
@@ -164,6 +166,13 @@ class Restaurants:
         self.choice = np.unravel_index(np.argmax(logs + random.gumbel(size=logs.shape)), logs.shape)
 
 
+def _accumulated(rows: np.ndarray) -> np.ndarray:
+    """Running sums down a matrix, in place. On few, long rows this is several times faster than ``cumsum``."""
+    for above, row in pairwise(rows):
+        row += above
+    return rows
+
+
 def _log_rising(first: np.ndarray, step: np.ndarray | float, n: np.ndarray) -> np.ndarray:
     """The log of the product of ``n`` factors that rise from ``first`` by ``step``."""
     return n * np.log(step) + _log_gamma(first / step + n) - _log_gamma(first / step)
