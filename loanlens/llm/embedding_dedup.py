@@ -4,7 +4,9 @@
 2. Every shard gets a graph of its own. Each edge is sent to all shards that hold both its ends, which unites a
    vector's adjacency lists into one flat graph. Only edges move for that; the vectors are shuffled into shards once.
 3. Within each shard, every vector searches that graph from the medoid, and the hits are verified in double precision.
-4. Recall is audited against brute force. If it is too low, all this is repeated with more overlap and a wider beam.
+4. Recall is audited by one brute-force scan: for a sample of the vectors, and for *probes* that are planted just inside
+   the threshold, so that it is known even where true links are rare. If it is too low, all this is repeated with more
+   overlap and a wider beam.
 
 A crowded shard is cut into tiles, and every tile searches every other in a task of its own. Tasks return link counts
 and contracted links, never pairs.
@@ -13,6 +15,7 @@ and contracted links, never pairs.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -33,12 +36,17 @@ from loanlens.llm.vector_graph import (
     range_search,
     unit_rows,
 )
+from loanlens.parallel import in_parallel
 from loanlens.sources.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
 MIN_COSINE = 0.9
 
+# Probes lie in this share of the cosines from the threshold up to 1: the links that are hardest to find.
+_PROBE_BAND = 0.25
+
+_FOUND_SCHEMA = "node long, n_others long, parent long"
 _EDGE_SCHEMA = "shard int, tile long, n_tiles long, sources array<long>, targets array<long>"
 
 
@@ -47,8 +55,9 @@ class GraphSettings:
     """How the graph is built and audited. Every vector is indexed and searched for, whatever these are.
 
     The centroids are fitted on at most ``centroid_sample`` vectors, and there are at most ``max_shards`` of them. The
-    audit compares ``audit_queries`` vectors at a time with all others. These bound what is collected or broadcast.
-    It goes on until ``min_audited`` of them have links, so in a table with fewer it compares all pairs.
+    audit compares ``audit_queries`` vectors and ``probes`` planted ones with all others. These bound what is collected
+    or broadcast. If the last of the ``attempts`` still misses ``min_recall``, the tiles are compared exactly instead,
+    at a cost that grows with the square of the table.
     """
 
     shard_size: int = 800
@@ -60,7 +69,7 @@ class GraphSettings:
     audit_queries: int = 2000
     min_recall: float = 0.95
     attempts: int = 4
-    min_audited: int = 100
+    probes: int = 400
 
 
 def embedding_groups(
@@ -70,22 +79,18 @@ def embedding_groups(
 
     ``n_links`` counts the other rows found at a cosine of at least ``min_cosine``, ``component_id`` is the smallest
     ``vec_id`` reachable by links, and ``kept`` marks that vector. Repeated rows link with each other. A row links with
-    nothing if it has no id, or if its ``embedding`` is null, zero, holds a null or non-finite number, or is not of the
-    most common length. It is an error if the last of the ``attempts`` still misses ``min_recall``.
-    ``audited_recall`` is null if no two different vectors link, as there is then nothing to measure.
+    nothing if it has no id, or if its ``embedding`` is null, zero, or holds a null or non-finite number. Vectors of
+    each length link among themselves. ``audited_recall`` is the lowest that any audit found, and null only if no length
+    has two different vectors. Other columns are ignored, and an empty table gives an empty one.
     """
-    is_sound = F.col("vec_id").isNotNull() & _is_sound(F.col("embedding"))
-    lengths = embeddings.where(is_sound).groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    width = commonest.length if commonest else 1
-    is_usable = F.coalesce(is_sound & (F.size("embedding") == width), F.lit(False))
+    is_usable = F.coalesce(F.col("vec_id").isNotNull() & _is_sound(F.col("embedding")), F.lit(False))
     usable = embeddings.where(is_usable)
     halves = F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low")
     digest = F.struct(*halves).alias("digest")
 
     copies = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     vectors = materialize(copies.select("*", digest, F.monotonically_increasing_id().alias("node")), "vectors")
-    found, recall = _audited_search(vectors, width, min_cosine, settings)
+    found, recall = _search_each_length(vectors, min_cosine, settings)
 
     links = found.where(F.col("parent").isNotNull()).select("node", "parent")
     components = component_ids(links, vectors.select("node", "id"))
@@ -107,44 +112,69 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("n_others").alias("n_others"))
 
 
-def _audited_search(
-    vectors: DataFrame, width: int, min_cosine: float, settings: GraphSettings
+def _search_each_length(
+    vectors: DataFrame, min_cosine: float, settings: GraphSettings
 ) -> tuple[DataFrame, float | None]:
-    """What the search found, and the mean share of an audited vector's links that is among it, if any has links."""
-    n = vectors.count()
+    spark, width = vectors.sparkSession, F.size("embedding")
+    # One row for each length, so no more than the longest vector has components.
+    sizes = vectors.groupBy(width.alias("width")).agg(F.count("*").alias("n")).where(F.col("n") > 1).collect()
+    if not sizes:
+        return small_frame(spark, [], _FOUND_SCHEMA), None
+    searches = in_parallel(
+        spark, lambda size: _audited_search(vectors.where(width == size.width), *size, min_cosine, settings), sizes
+    )
+    found, recalls = zip(*searches)
+    return reduce(DataFrame.union, found), min(recalls)
+
+
+def _audited_search(
+    vectors: DataFrame, width: int, n: int, min_cosine: float, settings: GraphSettings
+) -> tuple[DataFrame, float]:
+    """What the search found, and the mean share of links among it: of the probes or the audited vectors, if lower."""
     n_shards = min(ceil(n * settings.overlap / settings.shard_size), settings.max_shards)
     n_sampled = min(max(40 * n_shards, settings.audit_queries), settings.centroid_sample)
     sample = vectors.select("node", "embedding", "digest").orderBy("digest").limit(n_sampled).toArrow()
     points = unit_rows(matrix_of(sample["embedding"], width))
-    centroids = fit_centroids(points, n_shards) if n else points
-    expected = _audit(vectors, sample.slice(0, settings.audit_queries), width, min_cosine, settings)
+    centroids = fit_centroids(points, n_shards)
 
-    for _ in range(settings.attempts):
-        members, n_tiles = _shard_members(vectors, centroids, settings)
-        found = materialize(_search(members, n_tiles, width, min_cosine, settings.beam), "found")
+    probes = _planted_probes(points[-max(settings.probes, 1) :], min_cosine)
+    audited = slice(settings.audit_queries)
+    nodes = np.append(sample["node"].to_numpy()[audited], probes["node"])
+    queries = np.vstack([points[audited], unit_rows(matrix_of(probes["embedding"], width))])
+    expected = materialize(_exact_link_counts(vectors, nodes, queries, min_cosine), "audit")
+    drawn = vectors.select("node", "copies", "embedding", F.col("digest.low").alias("draw"))
+    indexed = drawn.unionByName(vectors.sparkSession.createDataFrame(probes).coalesce(1))
+
+    def attempt(centroids: np.ndarray, settings: GraphSettings, beam: int | None) -> tuple[DataFrame, float]:
+        members, n_tiles = _shard_members(indexed, centroids, settings)
+        found = materialize(_search(members, n_tiles, width, min_cosine, beam), "found")
         share = F.least(F.coalesce("n_others", F.lit(0)) / F.col("n_expected"), F.lit(1.0))
-        recall = expected.join(_link_counts(found), "node", "left").agg(F.avg(share)).first()[0]
-        if recall is None:
-            return found, None
+        shares = expected.join(_link_counts(found), "node", "left").groupBy(F.col("node") < 0).agg(F.avg(share))
+        return found, min((recall for _, recall in shares.collect()), default=1.0)
+
+    for _ in range(settings.attempts):
+        found, recall = attempt(centroids, settings, settings.beam)
         log.info("recall %.3f with an overlap of %d and a beam of %d", recall, settings.overlap, settings.beam)
         if recall >= settings.min_recall:
             return found, recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"the search reached a recall of only {recall:.3f}; allow more attempts or larger shards")
+    log.warning("the graph misses the recall of %.2f, so %d vectors are compared exactly", settings.min_recall, n)
+    return attempt(centroids[:1], settings, beam=None)
 
 
-def _audit(vectors: DataFrame, block: pa.Table, width: int, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """``n_expected`` for each ``node`` with links in the first ``block`` by digest, and in as many more as it takes."""
-    linked = []
-    while len(block):
-        queries = unit_rows(matrix_of(block["embedding"], width))
-        linked += _exact_link_counts(vectors, block["node"].to_numpy(), queries, min_cosine).collect()
-        if len(linked) >= settings.min_audited or len(block) < settings.audit_queries:
-            break
-        last = F.struct(*[F.lit(half).cast("long").alias(name) for name, half in block["digest"][-1].as_py().items()])
-        later = vectors.where(F.col("digest") > last).select("node", "embedding", "digest")
-        block = later.orderBy("digest").limit(settings.audit_queries).toArrow()
-    return small_frame(vectors.sparkSession, map(tuple, linked), "node long, n_expected long")
+def _planted_probes(sources: np.ndarray, min_cosine: float) -> pa.Table:
+    """A neighbour for each unit vector, in a random direction and barely close enough to link.
+
+    Probes are indexed and searched for like any vector. They have negative nodes and no copies, so they count for none.
+    """
+    random, (n, width) = np.random.default_rng(sources.shape), sources.shape
+    cosines = min_cosine + (1 - min_cosine) * _PROBE_BAND * random.random((n, 1))
+    noise = random.normal(size=sources.shape)
+    aside = noise - (noise * sources).sum(axis=1, keepdims=True) * sources
+    points = cosines * sources + np.sqrt(1 - cosines**2) * unit_rows(aside) if width > 1 else sources
+    embedding = list_array(points.astype(np.float32).ravel(), np.arange(n + 1) * width)
+    draw = random.integers(-(2**63), 2**63, n)
+    return pa.table({"node": -1 - np.arange(n), "copies": np.zeros(n, np.int64), "embedding": embedding, "draw": draw})
 
 
 def _exact_link_counts(vectors: DataFrame, nodes: np.ndarray, queries: np.ndarray, min_cosine: float) -> DataFrame:
@@ -175,8 +205,7 @@ def _shard_members(vectors: DataFrame, centroids: np.ndarray, settings: GraphSet
         nearest = nearest_centroids(unit_rows(matrix_of(embedding, width)), shipped.value, settings.overlap)
         return list_array(nearest.ravel().astype(np.int32), np.arange(len(nearest) + 1) * nearest.shape[1])
 
-    drawn = vectors.select("node", "copies", "embedding", F.col("digest.low").alias("draw"))
-    assigned = materialize(drawn.withColumn("shards", shards_of("embedding")), "assigned")
+    assigned = materialize(vectors.withColumn("shards", shards_of("embedding")), "assigned")
     members = assigned.withColumn("shard", F.explode("shards"))
     # One row for each of at most max_shards shards.
     sizes = dict(members.groupBy("shard").count().collect())
@@ -206,13 +235,21 @@ def _tile_edges(tile: pa.Table, n_tiles: np.ndarray, width: int, beam: int) -> p
     return pa.table(columns, ["shard", "tile", "n_tiles", "sources", "targets"])
 
 
-def _search(members: DataFrame, n_tiles: np.ndarray, width: int, min_cosine: float, beam: int) -> DataFrame:
-    """From each pair of tiles: a ``node`` with a part of its ``n_others``, or with a ``parent`` in its group."""
+def _search(members: DataFrame, n_tiles: np.ndarray, width: int, min_cosine: float, beam: int | None) -> DataFrame:
+    """From each pair of tiles: a ``node`` with a part of its ``n_others``, or with a ``parent`` in its group.
+
+    Without a ``beam`` no graph is built, and the tiles are compared exactly.
+    """
+
+    def hits_in(tile: _Tile, queries: _Tile, are_own: bool = False) -> np.ndarray:
+        if beam is None:
+            return queries.points @ tile.points.T >= min_cosine
+        return range_search(queries.points, tile.points, tile.graph, min_cosine, beam, are_own=are_own)
 
     def build(pair: pa.Table) -> pa.Table:
         # Pairs of two tiles are skipped here. A filter in the plan would keep Spark from reusing the shuffle.
         is_one_tile = pair["low"][0] == pair["high"][0]
-        return _tile_edges(pair.sort_by("draw"), n_tiles, width, beam) if is_one_tile else pa.table({})
+        return _tile_edges(pair.sort_by("draw"), n_tiles, width, beam) if is_one_tile and beam else pa.table({})
 
     def search(pair: pa.Table, edges: pa.Table) -> pa.Table:
         if not len(pair):
@@ -220,18 +257,17 @@ def _search(members: DataFrame, n_tiles: np.ndarray, width: int, min_cosine: flo
         pair = pair.sort_by("draw")
         first, second = [_Tile(pair, edges, pair[side][0], width) for side in ("low", "high")]
         if pair["low"][0] == pair["high"][0]:
-            hits = range_search(first.points, first.points, first.graph, min_cosine, beam, are_own=True)
+            hits = hits_in(first, first, are_own=True)
             hits = np.triu(hits | hits.T, 1)
         elif len(first.nodes) and len(second.nodes):
-            hits = range_search(first.points, second.points, second.graph, min_cosine, beam)
-            hits |= range_search(second.points, first.points, first.graph, min_cosine, beam).T
+            hits = hits_in(second, first) | hits_in(first, second).T
         else:
             hits = np.zeros((len(first.nodes), len(second.nodes)), bool)
 
         # A pair that shares several shards is counted in the first of them.
         earlier = np.unique(first.shards[first.shards < pair["shard"][0].as_py()])
         hits &= first.is_in(earlier) @ second.is_in(earlier).T == 0
-        rows, columns = np.nonzero(hits)
+        rows, columns = np.nonzero(hits & (first.nodes >= 0)[:, None] & (second.nodes >= 0))
         children, parents = star_links(first.nodes[rows], second.nodes[columns])
         nodes, counts = np.append(first.nodes, second.nodes), np.append(hits @ second.copies, first.copies @ hits)
         nodes, counts = nodes[counts > 0], counts[counts > 0]
@@ -245,7 +281,7 @@ def _search(members: DataFrame, n_tiles: np.ndarray, width: int, min_cosine: flo
 
     pairs = _by_pair_of_tiles(members)
     edges = _by_pair_of_tiles(pairs.applyInArrow(build, _EDGE_SCHEMA))
-    return pairs.cogroup(edges).applyInArrow(search, "node long, n_others long, parent long")
+    return pairs.cogroup(edges).applyInArrow(search, _FOUND_SCHEMA)
 
 
 def _by_pair_of_tiles(rows: DataFrame) -> GroupedData:

@@ -1,5 +1,9 @@
 """The graph search against all pairs."""
 
+from collections import Counter
+from itertools import permutations
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -48,26 +52,36 @@ def test_recall_with_many_shards_and_a_crowd_that_needs_tiles(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
-def test_the_audit_widens_a_poor_search_or_says_that_it_cannot(spark):
+def test_the_audit_widens_a_poor_search_and_at_last_compares_exactly(spark):
     points = planted(500, 300, 5)
     rows, close = search(spark, points, shard_size=20, overlap=1)
     assert sum(row.n_links for row in rows) >= 0.95 * close.sum()
-    with pytest.raises(RuntimeError, match="recall of only"):
-        search(spark, points, shard_size=20, overlap=1, attempts=1)
+    rows, _ = search(spark, points, shard_size=20, tile_size=500, overlap=1, attempts=1)
+    assert [row.n_links for row in rows] == close.sum(axis=1).tolist() and rows[0].audited_recall == 1
 
 
-def test_the_audit_goes_on_until_it_meets_rare_links(spark, monkeypatch):
+def test_probes_expose_a_blind_search_in_one_scan_where_no_vectors_link(spark, monkeypatch):
+    scans = Mock(wraps=embedding_dedup._exact_link_counts)
+    monkeypatch.setattr(embedding_dedup, "_exact_link_counts", scans)
     points = unit_rows(np.random.default_rng(1).normal(size=(300, 64)))
-    points = np.vstack([points, at_cosine(np.random.default_rng(2), points[:1], np.array([0.95]))])
+    rows, close = search(spark, points, audit_queries=40)
+    assert not close.any() and all(row.kept and row.n_links == 0 and row.audited_recall >= 0.95 for row in rows)
+    assert scans.call_count == 1
+
     nothing = small_frame(spark, [], "node long, n_others long, parent long")
     monkeypatch.setattr(embedding_dedup, "_search", lambda *_: nothing)
-    with pytest.raises(RuntimeError, match="recall of only 0.000"):
-        search(spark, points, audit_queries=40, attempts=1)
-
-
-def test_recall_is_null_where_no_vectors_link(spark):
-    rows, close = search(spark, np.eye(6), audit_queries=3)
-    assert not close.any() and [row.audited_recall for row in rows] == [None] * 6
+    assert search(spark, points, audit_queries=40, attempts=1)[0][0].audited_recall == 0 and scans.call_count == 2
+
+
+def test_the_report_links_vectors_of_every_length_as_all_pairs_do(spark, tmp_path):
+    points = [*planted(150, 40, 20).astype(np.float32), *np.float32([[1, 2, 3], [1, 2, 3], [1, 2, 4]]), [2], [3], [-1]]
+    rows = [(number, [float(value) for value in point]) for number, point in enumerate(points)]
+    small_frame(spark, rows, SCHEMA.replace("double", "float")).write.parquet(str(tmp_path / "embeddings.parquet"))
+    units = [np.array(point) / np.linalg.norm(point) for _, point in rows]
+    links = [(a, b) for (a, x), (b, y) in permutations(enumerate(units), 2) if len(x) == len(y) and x @ y >= 0.9]
+    groups, n_links = smallest_reachable(range(len(rows)), links), Counter(a for a, _ in links)
+    found = sorted(row[:4] for row in queries.embedding_duplicates(spark, str(tmp_path)).collect())
+    assert found == [(number, n_links[number], group, group == number) for number, group in groups.items()]
 
 
 def test_building_and_searching_read_one_shuffle_of_the_vectors(spark, monkeypatch):
