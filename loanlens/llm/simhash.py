@@ -54,7 +54,8 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
     ``doc_id`` reachable by links. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows
-    are all returned. A null ``doc_id`` links too, but never names a component that has another id.
+    are all returned. A null ``doc_id`` links too, but never names a component that has another id. Long texts are
+    hashed whole, other columns are ignored, and an empty table gives an empty one.
     """
 
     def fingerprints(texts: list[str]) -> pa.Array:
@@ -90,6 +91,23 @@ def drop_near_duplicates(
 
 def hamming_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links that connect the distinct fingerprints in ``node`` exactly as all pairs within ``max_distance`` would."""
+
+    def verify(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        candidates = batch["candidates"].flatten().to_numpy()
+        asking = np.repeat(batch["node"].to_numpy(), pc.list_value_length(batch["candidates"]).to_numpy())
+        close = (np.bitwise_count((asking ^ candidates).view(np.uint64)) <= max_distance) & (candidates < asking)
+        return asking[close], candidates[close]
+
+    hits = probed_tiles(nodes, max_distance)
+    return hits.mapInArrow(lambda batches: contracted(map(verify, batches)), LINK_SCHEMA)
+
+
+def probed_tiles(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Each ``node`` with every tile of ``candidates`` that it must be compared with.
+
+    A probe of a crowded bucket is sent to each of its tiles, and the join is keyed by tile. The comparisons of a crowd
+    are therefore shared among as many tasks as it has tiles.
+    """
     if not 0 <= max_distance < 16:
         raise ValueError("the distance must be between 0 and 15 bits")
     partitioning = _partition_bits(nodes, max_distance)
@@ -100,27 +118,30 @@ def hamming_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
             for part, keys, asking in prober.value.probes(batch["node"].to_numpy()):
                 yield pa.record_batch([np.full(len(keys), part, np.int32), keys, asking], ["part", "key", "node"])
 
-    def verify(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        candidates = batch["candidates"].flatten().to_numpy()
-        asking = np.repeat(batch["node"].to_numpy(), pc.list_value_length(batch["candidates"]).to_numpy())
-        close = (np.bitwise_count((asking ^ candidates).view(np.uint64)) <= max_distance) & (candidates < asking)
-        return asking[close], candidates[close]
-
-    hits = nodes.mapInArrow(probe, "part int, key long, node long").join(_tiles(nodes, partitioning), ["part", "key"])
+    tiles, crowded = _tiles(nodes, partitioning)
+    probes = nodes.mapInArrow(probe, "part int, key long, node long").join(crowded, ["part", "key"], "left")
+    every_tile = F.explode(F.sequence(F.lit(0), F.coalesce("n_tiles", F.lit(1)) - 1)).alias("tile")
+    # The comparisons are heavy for the bytes that they need, so Spark is not left to merge the partitions.
+    keys, n_tasks = ["part", "key", "tile"], int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = probes.select("part", "key", "node", every_tile).repartition(n_tasks, *keys)
+    hits = sent.join(tiles.repartition(n_tasks, *keys), keys)
     # Both ends of a link find it, so each fingerprint needs to look only at smaller ones.
-    hits = hits.where(F.col("smallest") < F.col("node")).select("node", "candidates")
-    return hits.mapInArrow(lambda batches: contracted(map(verify, batches)), LINK_SCHEMA)
+    return hits.where(F.col("smallest") < F.col("node")).select("node", "candidates")
 
 
-def _tiles(nodes: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """The inverted index: per ``part`` and ``key``, the fingerprints as one or more bounded lists of ``candidates``."""
+def _tiles(nodes: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, DataFrame]:
+    """The inverted index, and ``n_tiles`` for the buckets that have more than one.
+
+    The index has the fingerprints of each ``part`` and ``key`` as a bounded list of ``candidates`` per ``tile``.
+    """
     keys = F.array(*[F.col("node").bitwiseAND(F.lit(mask).cast("long")) for mask in partitioning.masks])
     entries = nodes.select("node", F.posexplode(keys).alias("part", "key"))
     sizes = entries.groupBy("part", "key").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("n_tiles"))
     crowded = materialize(sizes.where(F.col("n_tiles") > 1), "crowded-buckets")
     tile = F.pmod(F.xxhash64("node"), F.coalesce("n_tiles", F.lit(1))).alias("tile")
     tiled = entries.join(crowded, ["part", "key"], "left").groupBy("part", "key", tile)
-    return materialize(tiled.agg(F.collect_list("node").alias("candidates"), F.min("node").alias("smallest")), "tiles")
+    tiles = tiled.agg(F.collect_list("node").alias("candidates"), F.min("node").alias("smallest"))
+    return materialize(tiles, "tiles"), crowded
 
 
 def _partition_bits(nodes: DataFrame, max_distance: int) -> Partitioning:

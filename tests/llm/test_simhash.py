@@ -5,11 +5,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
 from loanlens.llm import components, pigeonhole, queries, simhash
-from loanlens.sources.workspace import small_frame
+from loanlens.sources.workspace import materialize, small_frame
 from tests.llm.corpus import awkward_documents, documents, prose, smallest_reachable
 
 
@@ -99,6 +101,16 @@ def test_a_crowded_bucket_loses_no_link(spark, as_if_large):
     assert len(links) < 4 * len(values)
 
 
+def test_the_candidates_of_a_crowd_are_shared_among_the_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    flips = np.bitwise_or.reduce(1 << np.random.default_rng(0).integers(0, 63, (62_000, 4)), axis=1)
+    crowd = np.unique(flips ^ 0x5DEECE66D1234567)[:50_000]
+    nodes = materialize(spark.createDataFrame(pa.table({"node": crowd})))
+    hits = simhash.probed_tiles(nodes).select(F.spark_partition_id().alias("task"), F.size("candidates").alias("n"))
+    loads = [load for _, load in hits.groupBy("task").sum("n").collect()]
+    assert len(crowd) == 50_000 and sum(loads) > 10**8 and max(loads) < 2.5 * sum(loads) / 32
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     chain = random.Random(0).sample(range(-200, 200), 300)
     links = [*zip(chain, chain[1:]), *[(2000, leaf) for leaf in range(1000, 1200)], (5000, 5000), (1001, 2000)]
