@@ -14,13 +14,16 @@ break in a role is written ``\n``. No text can therefore forge a turn, and the t
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.expressions import let, text_or_empty
+from loanlens.operators.joins import join_on
 
 TURNS_PER_SEGMENT = 256
 
+_PAGE_CHARS = 512
+
 _HEADER_START, _HEADER_END, _TURN_END = "### ", ":\n", "</turn>\n"
 
 # The backslash comes first, so that every backslash in an escaped text starts one of these escapes.
@@ -35,20 +38,26 @@ def format_conversations(
 
     ``loss_spans`` holds the ``start`` and exclusive ``end``, in code points, of each text of ``trained_role``.
     A segment covers ``turns_per_segment`` turn numbers, so an endless conversation is shared among tasks; its
-    segments in order are the whole of it, and all have ``is_split`` set.
+    segments in order are the whole of it, whatever their size, and all have ``is_split`` set.
 
-    A null text or role is empty. Null turn numbers come first, equal ones are ordered by role and text, and repeated
-    rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    A null text or role is empty. Null turn numbers come first, equal ones are ordered by role and text and stay in one
+    segment, and repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     segment = F.coalesce(F.floor(F.greatest(F.col("turn"), F.lit(0)) / turns_per_segment), F.lit(0)).alias("segment")
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    role = text_or_empty("role").alias("role")
+    turn = F.struct("turn", role, text_or_empty("text").alias("text"))
     segments = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    split_ids = turns.where(segment > 0).select(F.col("conv_id").alias("split_id"), F.lit(True).alias("is_split"))
-    segments = segments.join(split_ids.distinct(), F.col("conv_id").eqNullSafe(F.col("split_id")), "left")
-    rendered = let(_merge_adjacent(F.col("turns")), lambda blocks: _render(blocks, trained_role))
+    # Only one role per segment moves to tell each segment how the one before it ended.
+    last_roles = turns.groupBy("conv_id", segment).agg(F.max(F.struct("turn", role))["role"].alias("role"))
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    neighbours = last_roles.select("conv_id", "segment", F.lag("role").over(in_order), F.lead("role").over(in_order))
+    borders = neighbours.toDF("conv_id", "segment", "before", "after").dropna("all", subset=["before", "after"])
+    segments = join_on(segments, borders, ["conv_id", "segment"], "left")
+    rendered = _render(_merge_adjacent(F.col("turns"), F.col("before")), trained_role)
     return segments.select(
-        "conv_id", "segment", F.col("is_split").isNotNull().alias("is_split"), rendered.alias("rendered")
+        "conv_id", "segment", F.coalesce("before", "after").isNotNull().alias("is_split"), rendered.alias("rendered")
     ).select("conv_id", "segment", "is_split", "rendered.text", "rendered.loss_spans")
 
 
@@ -68,8 +77,18 @@ def parse_turns(text: Column) -> Column:
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
     """All text that the loss mask covers, unescaped and in order."""
-    masked = F.transform(loss_spans, lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
-    return F.array_join(F.transform(masked, lambda escaped: _unescape(escaped)), "")
+
+    def of_pages(pages: Column) -> Column:
+        def masked(span: Column) -> Column:
+            first, last = F.floor(span["start"] / _PAGE_CHARS), F.floor(span["end"] / _PAGE_CHARS)
+            around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return _unescape(around.substr(span["start"] % _PAGE_CHARS + 1, span["end"] - span["start"]))
+
+        return F.array_join(F.transform(loss_spans, masked), "")
+
+    # Spark finds a code point by counting from the start of its text, so the text is cut into pages first.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return let(pages, of_pages)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -107,18 +126,19 @@ def _unescape(text: Column, escapes: tuple = _TEXT_ESCAPES) -> Column:
     return _escape(text, tuple((escaped, plain) for plain, escaped in reversed(escapes)))
 
 
-def _merge_adjacent(turns: Column) -> Column:
-    """Fold sorted turns into blocks of one ``role`` with its escaped ``texts``."""
+def _merge_adjacent(turns: Column, role_before: Column) -> Column:
+    """Sorted turns as blocks of one ``role`` with its ``texts``. The first ``goes_on`` if it has the role before."""
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        texts = F.array(_escape(turn["text"]))
-        longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], texts).alias("texts"))
-        continued = F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), longer)
-        opened = F.array_append(blocks, F.struct(turn["role"].alias("role"), texts.alias("texts")))
-        return F.when(last["role"] == turn["role"], continued).otherwise(opened)
+    def blocks(starts: Column) -> Column:
+        def block(start: Column, number: Column) -> Column:
+            role, end = turns[start]["role"], F.coalesce(F.get(starts, number + 1), F.size(turns))
+            texts, goes_on = F.slice(turns, start + 1, end - start)["text"], (start == 0) & role.eqNullSafe(role_before)
+            return F.struct(role.alias("role"), texts.alias("texts"), goes_on.alias("goes_on"))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
+        return F.transform(starts, block)
+
+    places = F.sequence(F.lit(0), F.size(turns) - 1)
+    return let(F.filter(places, lambda at: ~turns[at]["role"].eqNullSafe(F.get(turns, at - 1)["role"])), blocks)
 
 
 def _render(blocks: Column, trained_role: str) -> Column:
@@ -129,22 +149,27 @@ def _render(blocks: Column, trained_role: str) -> Column:
 
     def fragments(block: Column) -> Column:
         header = F.concat(F.lit(_HEADER_START), _escape(block["role"], _ROLE_ESCAPES), F.lit(_HEADER_END))
-        bodies = F.transform(
-            block["texts"], lambda text: fragment(F.concat(text, F.lit(_TURN_END)), block["role"] == trained_role)
-        )
-        return F.array_prepend(bodies, fragment(header, F.lit(False)))
-
-    def measure(so_far: Column, part: Column) -> Column:
-        end = so_far["length"] + F.length(part["text"])
-        span = F.struct(so_far["length"].alias("start"), (end - len(_TURN_END)).alias("end"))
-        spans = F.when(part["is_trained"], F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct(end.alias("length"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start int, end int>>").alias("spans"))
-    return let(
-        F.flatten(F.transform(blocks, fragments)),
-        lambda parts: F.struct(
-            F.array_join(parts["text"], "").alias("text"),
-            F.aggregate(parts, nothing, measure)["spans"].alias("loss_spans"),
-        ),
-    )
+        trains = block["role"] == trained_role
+        bodies = F.transform(block["texts"], lambda text: fragment(F.concat(_escape(text), F.lit(_TURN_END)), trains))
+        return F.array_prepend(bodies, fragment(F.when(block["goes_on"], "").otherwise(header), F.lit(False)))
+
+    def span(part: Column, end: Column) -> Column:
+        start = end - F.length(part["text"])
+        return F.when(part["is_trained"], F.struct(start.alias("start"), (end - len(_TURN_END)).alias("end")))
+
+    def joined(parts: Column) -> Column:
+        ends = _running_sums(F.transform(parts, lambda part: F.length(part["text"])), F.size(parts))
+        spans = F.array_compact(F.zip_with(parts, ends, span))
+        return F.struct(F.array_join(parts["text"], "").alias("text"), spans.alias("loss_spans"))
+
+    return let(F.flatten(F.transform(blocks, fragments)), joined)
+
+
+def _running_sums(numbers: Column, size: Column) -> Column:
+    """Each pass doubles the reach of every sum. Appending to an array instead would copy it once per element."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda so_far, at: so_far + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(size)) - 1), numbers, doubled)

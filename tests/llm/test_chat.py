@@ -1,6 +1,7 @@
 """Formatted conversations read back exactly. All turns here are made up for the tests."""
 
 import random
+import time
 from collections import defaultdict
 from hashlib import sha256
 
@@ -69,5 +70,21 @@ def test_an_endless_conversation_is_formatted_in_segments(spark):
     assert read_back(chat.conversation_digests(formatted)) == plain_digests(rows)
 
 
+def test_the_text_is_the_same_for_segments_of_any_size(spark):
+    rows = [(1, turn, "user" if (turn or 0) < 600 else "", "hi") for turn in (None, 254, 255, 256, 1000, 1000, 5000)]
+    for size in (1, 256, 10**9):
+        segments = chat.format_conversations(small_frame(spark, rows, SCHEMA), turns_per_segment=size).collect()
+        text = "".join(row.text for row in sorted(segments))
+        assert text == "### user:\n" + "hi</turn>\n" * 4 + "### :\n" + "hi</turn>\n" * 3
+
+
+def test_a_hundred_thousand_tied_turns_take_seconds(spark):
+    role = "if(id % 3 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(100_000).selectExpr("1L AS conv_id", "0L AS turn", role, "concat('🦜 ', id) AS text")
+    started = time.monotonic()
+    found = read_back(queries.chat_audit(turns))
+    assert time.monotonic() - started < 120 and found == plain_digests(turns.collect())
+
+
 def test_no_conversations(spark):
     assert queries.chat_audit(small_frame(spark, [], SCHEMA)).count() == 0
