@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.constants import constant_array
 from loanlens.llm.arrays import SPREAD, CharacterMap, code_points, list_array, offsets_of
 from loanlens.llm.tasks import Shipped, map_texts
 from loanlens.sources.workspace import materialize
@@ -23,7 +24,6 @@ MIN_SCORE = 0.25
 _ORDERS = (2, 3, 4)
 _CELL_BITS = 20
 _HASHES = 2
-_MAX_LANGUAGES = 256
 
 # A language holds an n-gram if its documents have it at least this often beside the language that has it most. This
 # keeps out the English of licence lines, menus and quotations, which documents of every language contain.
@@ -49,7 +49,8 @@ class LanguageFilters:
         """Add ``lang_pred`` and ``score``, the corrected share of the whole text's n-grams that its language holds.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Ties
-        go to the language that sorts first.
+        go to the language that sorts first. Repeated rows each get their result, columns of these two names are
+        replaced, and an empty table gives an empty one.
         """
         shipped = Shipped(docs.sparkSession, (self, CharacterMap(_fold_letter)))
 
@@ -80,25 +81,28 @@ class LanguageFilters:
 
 
 def learn_languages(
-    labelled: DataFrame, documents_per_language: int = 4000, ngrams_per_language: int = 200_000
+    labelled: DataFrame,
+    documents_per_language: int = 4000,
+    ngrams_per_language: int = 200_000,
+    max_languages: int = 2048,
 ) -> LanguageFilters:
     """Learn from ``text`` and ``lang``. Rows with a null ``lang``, or with ``und``, teach nothing.
 
-    About ``documents_per_language`` whole texts of each language are sampled, by a hash of the text; copies count
-    once. Each filter holds at most ``ngrams_per_language`` n-grams. At most 256 languages can be told apart.
+    Each language is learned from at most ``documents_per_language`` whole texts: the distinct ones with the smallest
+    hashes, so copies change nothing. Each filter holds at most ``ngrams_per_language`` n-grams. The filters are
+    broadcast at 128 KiB a language, so more than ``max_languages`` are refused as a sign of a wrong column.
     """
     labelled = labelled.select("text", F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
-    sizes = dict(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"there are more than {_MAX_LANGUAGES} languages")
-    languages = sorted(sizes)
+    limits = dict(_sample_limits(labelled, documents_per_language).limit(max_languages + 1).collect())
+    if len(limits) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages")
+    languages = sorted(limits)
     cells = np.zeros((-(-len(languages) // 8), 1 << _CELL_BITS), np.uint8)
     if not languages:
         return LanguageFilters([], cells, np.zeros(0))
 
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    rate = F.lit([min(1.0, documents_per_language / sizes[language]) for language in languages])[number]
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))
+    sample = labelled.where(F.xxhash64("text") <= constant_array(map(limits.get, languages), "long")[number])
     distinct = sample.select(number.alias("language"), "text").distinct()
     typical = _typical_ngrams(distinct, ngrams_per_language).toArrow()
     numbers, hashes = typical["language"].to_numpy(), typical["ngram"].to_numpy().view(np.uint64)
@@ -111,6 +115,17 @@ def learn_languages(
     return LanguageFilters(languages, cells, rates)
 
 
+def _sample_limits(labelled: DataFrame, size: int) -> DataFrame:
+    """Each ``lang`` with the greatest among the ``size`` smallest distinct hashes of its texts."""
+    hashes = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    n_parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The smallest of each part go on to a final, so no task sorts a whole language.
+    for group in (["lang", F.pmod("hash", F.lit(n_parts))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        hashes = hashes.withColumn("place", place).where(F.col("place") <= size)
+    return hashes.groupBy("lang").agg(F.max("hash"))
+
+
 def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs``, unchanged, that are in a learned language with at least ``min_score``.
 
@@ -156,7 +171,7 @@ def _typical_ngrams(sample: DataFrame, ngrams_per_language: int) -> DataFrame:
 
     ngrams = sample.select("language", F.explode(map_texts(distinct_ngrams, "array<long>")).alias("ngram"))
     counts = materialize(ngrams.groupBy("language", "ngram").count(), "ngram-counts")
-    # One row for each of at most 256 languages.
+    # One row for each of at most max_languages languages.
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))
     share = F.col("count") / F.col("total")
     widespread = counts.join(totals, "language").where(share * ngrams_per_language >= 1)
