@@ -42,7 +42,8 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "so
     marks texts that are too short or too repetitive, null and empty ones among them. Otherwise a document is kept
     unless removing its ``n_removed_lines`` leaves fewer than ``min_words`` or ``min_share_left`` of its words.
 
-    Exact copies and repeated rows count as one document, and rows without a host form a host of their own.
+    Exact copies and repeated rows count as one document, and rows without a host form a host of their own. A text of
+    any length costs n log n. Columns with the names of the results are replaced, and an empty table gives an empty one.
     """
     key = F.xxhash64(F.col(host), text_or_empty())
     # The caller's columns go by numbers meanwhile, so that none can clash with the ones used here.
@@ -55,7 +56,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "so
     words_left = n_words - F.coalesce("removed_words", F.lit(0))
     depleted = (words_left < rules.min_words) | (words_left < rules.min_share_left * n_words)
     text = text_or_empty(own["text"])
-    lines_left = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains("removed", number))
+    lines_left = let(F.split(text, "\n"), _without_removed)
     added = {
         **{name: F.col("measures")[name] for name in measured.schema["measures"].dataType.names},
         "base_failed": base_failed,
@@ -67,6 +68,10 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "so
     return joined.select(*[column.alias(name) for name, column in columns.items()])
 
 
+def _without_removed(lines: Column) -> Column:
+    return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed"), lambda number: lines[number])
+
+
 def _measures(text: Column) -> Column:
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
@@ -130,11 +135,12 @@ def _boilerplate(docs: DataFrame, rules: Rules, host: str, key: Column) -> DataF
     distinct = materialize(summaries.distinct(), "lines")
 
     host_sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_documents")), "hosts")
-    marked = F.transform(
-        "lines",
-        lambda line: F.struct(line["line"].alias("line"), (line["n_words"] > rules.max_short_words).alias("is_long")),
-    )
-    counts = distinct.select("host", F.inline(F.array_distinct(marked))).groupBy("host", "line", "is_long").count()
+    # Spark removes repeats from an array of numbers by hashing, but from one of structs pair by pair.
+    long = F.filter("lines", lambda line: line["n_words"] > rules.max_short_words)["line"]
+    by_length = F.posexplode(F.array(F.array_except("lines.line", long), F.array_distinct(long)))
+    hashes = distinct.select("host", by_length.alias("is_long", "hashes"))
+    counts = hashes.select("host", F.col("is_long").cast("boolean"), F.explode("hashes").alias("line"))
+    counts = counts.groupBy("host", "line", "is_long").count()
     frequent = counts.where(F.col("count") > rules.max_line_documents).join(host_sizes, "host")
     is_widespread = F.col("count") > rules.max_line_share * F.col("host_documents")
     frequent = frequent.where(F.col("is_long") | is_widespread).select("line")

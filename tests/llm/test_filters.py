@@ -1,8 +1,9 @@
 """Language identification, the quality classifier and the quality rules."""
 
 import re
+import time
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -48,6 +49,35 @@ def test_a_full_filter_gains_nothing_from_its_false_positives(spark):
     assert filters.identify(documents(spark, [mixed])).first().lang_pred == "real"
 
 
+def plain_ngrams(text):
+    words = "".join(letter.lower()[0] if letter.isalpha() else " " for letter in text).split()
+    return [f" {word} "[at : at + n] for word in words for n in (2, 3, 4) for at in range(len(word) + 3 - n)]
+
+
+def test_the_filters_decide_like_exact_sets_of_ngrams(spark, sample_documents):
+    rows = [(row["doc_id"], row["text"], row["lang"], None, None) for row in sample_documents[:160]]
+    counts = defaultdict(Counter)
+    for _, text, lang, *_ in rows[:120]:
+        counts[lang].update(set(plain_ngrams(text)))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def holds(lang, ngram):
+        shares = {other: counts[other][ngram] / totals[other] for other in counts}
+        return shares[lang] > 0 and shares[lang] >= max(shares.values()) / 4
+
+    filters = learn_languages(small_frame(spark, rows[:120], DOCUMENT_SCHEMA))
+    for row in filters.identify(small_frame(spark, rows[120:], DOCUMENT_SCHEMA)).where("lang_pred != 'und'").collect():
+        shares = {lang: np.mean([holds(lang, ngram) for ngram in plain_ngrams(row.text)]) for lang in counts}
+        assert [row.score, shares[row.lang_pred]] == pytest.approx([max(shares.values())] * 2, abs=0.005)
+
+
+def test_a_million_copies_of_a_page_teach_no_more_than_one(spark):
+    docs = documents(spark, [prose(seed, 10) for seed in range(60)] + ["short page"]).select("text", "lang")
+    copies = spark.range(1_000_000).selectExpr("'short page' AS text", "'en' AS lang")
+    once, flooded = [learn_languages(some, documents_per_language=40) for some in (docs, docs.union(copies))]
+    assert (once.cells == flooded.cells).all() and 0 < once.cells.sum() < learn_languages(docs).cells.sum()
+
+
 def test_languages_of_awkward_documents(spark):
     docs = awkward_documents(spark)
     filters = learn_languages(docs)
@@ -148,3 +178,30 @@ def test_a_long_passage_goes_from_a_few_documents_of_a_large_host_while_a_short_
     rows = apply_quality_rules(documents(spark, [*texts, *[prose(seed, 12) for seed in range(8, 1000)]])).collect()
     changed = {row.doc_id: (row.clean_text, row.kept) for row in rows if row.n_removed_lines}
     assert changed == {0: (prose(0), True), 1: (prose(1), True), 2: ("a stub", False)}
+
+
+def test_verdicts_equal_a_plain_count_of_lines(spark, sample_dir, sample_documents):
+    def lines(text):
+        return [tuple(re.sub("[0-9]+", "0", line.lower()).encode().split()) for line in text.split("\n")]
+
+    pages = {(row["source"], row["text"]) for row in sample_documents}
+    host_sizes = Counter(host for host, _ in pages)
+    counts = Counter((host, line) for host, text in pages for line in set(lines(text)) if line)
+    expected = {}
+    for row in sample_documents:
+        host, (n_words, *_, failed) = row["source"], plain_measures(row["text"])
+        limits = {True: 2, False: max(2, 0.005 * host_sizes[host])}
+        removed = [line for line in lines(row["text"]) if counts[host, line] > limits[len(line) > 9]]
+        left = n_words - sum(map(len, removed))
+        expected[row["doc_id"]] = (len(removed), not failed and left >= max(10, 0.2 * n_words))
+    rows = queries.quality_rule_verdicts(spark, sample_dir).collect()
+    assert {row.doc_id: (row.n_removed_lines, row.kept) for row in rows} == expected
+
+
+def test_a_text_of_two_hundred_thousand_lines_takes_seconds(spark):
+    lines = [str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in range(200_000)]
+    docs = documents(spark, ["\n".join(some) for some in (lines, lines[::4], lines[-4::-4])])
+    started = time.monotonic()
+    row = min(apply_quality_rules(docs).collect())
+    assert time.monotonic() - started < 120
+    assert row.clean_text.split("\n") == [line for number, line in enumerate(lines) if number % 4]
