@@ -1,14 +1,15 @@
 """Finding and redacting personal data by weak supervision.
 
 The labelers of :mod:`loanlens.llm.pii_labelers` vote on every candidate span of the corpus. Spark counts how often
-each combination of kind, votes, shape and context occurs; there are only so many, however large the corpus is. From
-these counts, expectation-maximisation estimates for each kind its prior and how reliable each labeler is. Its
-posteriors are the soft labels on which the final span classifier is trained. That sees shape and context but no votes,
+each combination of kind and votes occurs; there are only so many, however large the corpus is. From these counts,
+expectation-maximisation estimates for each kind its prior and how reliable each labeler is. Its posteriors are the soft
+labels on which the final span classifier is trained, from a bounded sample. That sees shape and context but no votes,
 and so finds spans that the labelers miss.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -95,31 +96,38 @@ class SpanClassifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text") -> "SpanClassifier":
-        """Learn from all candidates of all texts. Without any, the labelers keep their presumed accuracy."""
+    def fit(cls, docs: DataFrame, text: str = "text", max_patterns: int = 32_768) -> "SpanClassifier":
+        """Learn the reliabilities from all candidates of all texts. Without any, the labelers keep their presumed ones.
+
+        The weights are fitted on at most ``max_patterns`` distinct combinations of kind, votes, shape and context:
+        those with the smallest hashes.
+        """
 
         def patterns(texts: list[str]) -> pa.Array:
             per_text = [[_pattern(one, span) for span in candidates(one) if not span.is_base] for one in texts]
             return pa.array(per_text, pa.list_(pa.int64()))
 
         found = docs.select(F.explode(map_texts(patterns, "array<long>", text)).alias("pattern"))
-        counted = found.groupBy("pattern").count().toArrow().sort_by("pattern")
-        return cls.from_counts(counted["pattern"].to_numpy(), counted["count"].to_numpy().astype(float))
+        counted = found.groupBy("pattern").count().persist()
+        pattern, per_kind, per_context = F.col("pattern"), prod(_PATTERN_BASES[1:]), prod(_PATTERN_BASES[3:])
+        kind_and_votes = (pattern - pattern % per_kind + pattern % per_context).alias("pattern")
+        try:
+            ballots = counted.groupBy(kind_and_votes).agg(F.sum("count").alias("count")).toArrow()
+            sample = counted.orderBy(F.xxhash64("pattern")).limit(max_patterns).toArrow()
+        finally:
+            counted.unpersist()
+        return cls.from_counts(ballots, sample)
 
     @classmethod
-    def from_counts(cls, patterns: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
-        ballots = _PATTERN_BASES[3:]
-        kinds, shapes, contexts, ballot = np.unravel_index(patterns, (*_PATTERN_BASES[:3], np.prod(ballots)))
+    def from_counts(cls, ballots: pa.Table, sample: pa.Table) -> "SpanClassifier":
+        """Both tables have a ``pattern`` and its ``count``. In ``ballots``, only kind and votes are told apart."""
         label_models, weights = [], []
         for kind in range(len(KINDS)):
-            rows = kinds == kind
-            distinct, which = np.unique(ballot[rows], return_inverse=True)
-            votes = np.column_stack(np.unravel_index(distinct, ballots)) - 1
-            model = LabelModel.fit(votes, np.bincount(which, counts[rows]), PRESUMED_ACCURACIES)
-            features = [np.zeros_like(which), *_weight_places(shapes[rows], contexts[rows])]
-            label_models.append(model)
+            votes, counts, _ = _of_kind(ballots, kind)
+            label_models.append(LabelModel.fit(votes, counts, PRESUMED_ACCURACIES))
+            votes, counts, features = _of_kind(sample, kind)
             # A pattern counts by the root of its frequency, so a line copied a million times is not the whole lesson.
-            weights.append(_fit_logistic(features, np.sqrt(counts[rows]), model.posteriors(votes)[which]))
+            weights.append(_fit_logistic(features, np.sqrt(counts), label_models[-1].posteriors(votes)))
         return cls(tuple(label_models), np.array(weights, np.float32))
 
     def spans(self, text: str) -> list[Span]:
@@ -136,7 +144,8 @@ class SpanClassifier:
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``spans``, each with ``kind``, ``start``, exclusive ``end`` (code points) and ``is_base``.
 
-        Null and empty texts have none. Spans of different kinds may overlap.
+        Null and empty texts have none. Spans of different kinds may overlap. Long texts are searched whole, repeated
+        rows each get their spans, a column named ``spans`` is replaced, and an empty table gives an empty one.
         """
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()})
         spans = map_texts(lambda texts: pa.array([self.spans(one) for one in texts], pa.list_(span)), _SPAN_TYPE, text)
@@ -164,6 +173,15 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, passes: int = 200
     return np.average(model.accuracies, axis=0, weights=model.cast + 1), model.posteriors(votes)
 
 
+def _of_kind(counted: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The votes, the counts and the places in the weights of the patterns of one kind."""
+    counted = counted.sort_by("pattern")
+    digits = np.array(np.unravel_index(counted["pattern"].to_numpy(), _PATTERN_BASES))
+    _, shapes, contexts, *votes = digits[:, digits[0] == kind]
+    counts = counted["count"].to_numpy()[digits[0] == kind].astype(float)
+    return np.column_stack(votes) - 1, counts, [np.zeros_like(shapes), *_weight_places(shapes, contexts)]
+
+
 def _fit_logistic(features: Sequence[np.ndarray], counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Ridge logistic regression on groups of exclusive features, each group given as every row's place in the weights.
 
