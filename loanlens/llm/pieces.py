@@ -57,7 +57,8 @@ class PieceCodec:
         """Add ``ids``, the pieces of each whole text as ``sentencepiece`` gives them, without begin or end pieces.
 
         Null and empty texts give an empty array. Characters outside the vocabulary fall back to bytes if the model
-        has them, and are unknown otherwise.
+        has them, and are unknown otherwise. Repeated rows are each encoded, a column named ``ids`` is replaced, and an
+        empty table gives an empty one.
         """
         model = self._model
         ids = map_texts(lambda texts: list_array(*model.value.encode(texts)), "array<int>", text, _BATCH_BYTES)
@@ -68,6 +69,7 @@ class PieceCodec:
 
         A null array gives the empty text. Control pieces, null ids and ids outside the vocabulary stand for nothing.
         With a model that does not normalise, decoding undoes encoding, except that U+2581 comes back as a space.
+        Repeated rows are each decoded, a column named ``decoded`` is replaced, and an empty table gives an empty one.
         """
         model = self._model
 

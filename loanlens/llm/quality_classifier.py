@@ -83,7 +83,8 @@ class QualityClassifier:
         """Add ``score``, the weighted share of good neighbours, and ``predicted``: 1 from ``threshold`` upwards.
 
         A text that is like no example, such as a null or empty one, scores the share of good examples; without any
-        example that is 0.5. Examples that tie with the last neighbour all vote.
+        example that is 0.5. Examples that tie with the last neighbour all vote. Long texts count whole, and repeated
+        rows each get their score. Columns of these two names are replaced, and an empty table gives an empty one.
         """
         shipped = Shipped(docs.sparkSession, (self, CharacterMap(_shape)))
 

@@ -28,7 +28,8 @@ def count_tokens(
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
     No begin or end token is counted, and a special token's string inside a text counts as that one token. Null and
-    empty texts have no tokens. Texts of any length are counted whole.
+    empty texts have no tokens. Texts of any length are counted whole, and repeated rows each get their counts. Columns
+    of these three names are replaced, and an empty table gives an empty one.
     """
     transducer = _transducer(docs.sparkSession, tokenizer_path)
     n_tokens = map_texts(lambda texts: pa.array(transducer.value.count(texts)), "long", text, _BATCH_BYTES)
