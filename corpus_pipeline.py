@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Pa
 from the documents that reach it. All but the last return the columns that they were given. Null and empty texts have
 no language and leave in the second stage at the latest, unless no row has a ``lang`` to learn from. An empty table
 passes through all five.
+
+Every stage reads long texts whole; only the last cuts them, into pieces. Repeated rows pass the first two stages
+together and are reduced to one by the third, except those without a ``doc_id``. Extra columns pass unchanged through
+the first four stages, whatever their names, and are left out by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
