@@ -5,6 +5,7 @@ A Spark row per word of a corpus costs more in overhead than in content. A *parc
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from loanlens.llm.arrays import binary_array, offsets_of, run_starts
 
 PARCEL_SCHEMA = "address long, sender long, kind long, columns array<binary>"
 
-# A task works through at most about this many addresses.
-_ADDRESSES_PER_TASK = 4
+# A task works through at most this many addresses.
+_ADDRESSES_PER_TASK = 2
 
 # Packing works on blocks of this many values, which stay in the cache.
 _BLOCK = 1 << 15
@@ -97,6 +98,10 @@ def from_steps(steps: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def delivered(sent: DataFrame, n_addresses: int) -> DataFrame:
-    """Parcels shuffled by address. The work on them is heavy for their bytes, so Spark is not left to merge tasks."""
+    """Parcels for the addresses below ``n_addresses``, dealt to the tasks in turn.
+
+    Addresses are few and of equal weight, so hashing them would give some tasks several times the work of others.
+    """
     usual = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sent.repartition(max(usual, n_addresses // _ADDRESSES_PER_TASK), "address")
+    n_tasks = ceil(n_addresses / min(ceil(n_addresses / usual), _ADDRESSES_PER_TASK))
+    return sent.withColumn("address", sent["address"].cast("int")).repartitionById(n_tasks, "address")

@@ -105,7 +105,7 @@ def score_documents(docs: DataFrame, is_training: Column, sampling: Sampling = S
         return _Shard(ngrams, None, shipped.value, 0).burn_in()
 
     def exchange(requests: DataFrame, number: int) -> DataFrame:
-        asked = delivered(requests, corpus.n_shards).groupBy("address")
+        asked = delivered(requests, corpus.n_owners).groupBy("address")
         replies = asked.applyInArrow(lambda delivery: _reply(delivery, shipped.value, number), PARCEL_SCHEMA)
         replies = delivered(replies, corpus.n_shards)
 
