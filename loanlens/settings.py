@@ -1,4 +1,4 @@
-"""Size limits that choose between a simple plan and a spread-out one. None of them changes a result.
+"""Size limits that choose between a simple plan and a spread-out one. No exact result depends on them.
 
 Each is an ordinary Spark setting, for example ``--conf spark.loanlens.rowsPerBlock=1000000``.
 """
