@@ -52,8 +52,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CONTEXT_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled without gaps. Other columns travel with their piece. Pieces with equal
-    ids, null ones too, each get a place of their own; a missing or impossible length is an error. Columns of the two new
-    names are replaced, and an empty table gives an empty one.
+    ids, null ones too, each get a place of their own; a missing or impossible length is an error. Columns of the two
+    new names are replaced, and an empty table gives an empty one.
     """
     spark = pieces.sparkSession
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
