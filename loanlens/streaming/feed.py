@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.loans import label
 from loanlens.functions.numbers import bin_start, number, ratio
-from loanlens.operators.corrections import current_versions, signed_changes
+from loanlens.operators.corrections import current_versions, rows_of_loans, signed_changes
 from loanlens.operators.counting import BIN_WIDTH, count_by, with_bin_end, with_share
 from loanlens.operators.lending import interest_per_loan
 from loanlens.schema import AMOUNT, FEED_SCHEMA, LOAN_COLUMNS
 from loanlens.sources import filesystem
+from loanlens.sources.keyed_files import probe
 from loanlens.sources.readers import table_path
 from loanlens.sources.stored import UpsertTable
 from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
 from loanlens.streaming.runner import Pace, StoredStream, append_to_table, keep_table_current, start, stream_table
-from loanlens.streaming.state import first_deliveries
+from loanlens.streaming.state import MessageRegister, first_deliveries
 
 ALLOWED_DELAY_HOURS = 72
 
@@ -32,10 +33,32 @@ def _is_late(hours: int) -> Column:
 
 
 def follow_current_loans(spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()) -> StoredStream:
-    """Keep a table with the whole current version of every loan, and the number of versions it has had."""
-    messages = stream_table(spark, feed_path, FEED_SCHEMA, pace).where(F.col("loan_id").isNotNull()).drop("received_at")
-    loans = current_versions(messages.dropDuplicates(["message_id"]), LOAN_COLUMNS, F.count("*").alias("n_versions"))
-    return keep_table_current(loans, ["loan_id"], output_path, pace)
+    """Keep a table with the whole current version of every loan, and the number of versions it has had.
+
+    A batch is aggregated where it is read, so a storm of redeliveries, or of corrections to one loan, leaves each task
+    as one row. Only loans with a new message are looked up in the table and written again.
+    """
+    stream = stream_table(spark, feed_path, FEED_SCHEMA, pace).where(F.col("loan_id").isNotNull()).drop("received_at")
+    n_messages = F.count("*").alias("n_versions")
+    schema = current_versions(stream, LOAN_COLUMNS, n_messages).schema
+    loans = UpsertTable(spark, filesystem.join(output_path, "table"), ["loan_id"], schema)
+    register = MessageRegister(spark, filesystem.join(output_path, "messages"))
+
+    def with_held(incoming: DataFrame) -> DataFrame:
+        incoming = materialize(incoming, "incoming")
+        near = probe(incoming)
+        held = loans.read(lambda rows: rows_of_loans(rows.where(near), incoming))
+        return current_versions(incoming.unionByName(held), LOAN_COLUMNS, F.sum("n_versions").alias("n_versions"))
+
+    def apply(messages: DataFrame, batch_id: int) -> None:
+        if loans.versions.has(batch_id):
+            return
+        with temporary_scratch(spark):
+            n_new = register.admit(messages, batch_id).groupBy("loan_id").agg(n_messages)
+            incoming = current_versions(messages, LOAN_COLUMNS).join(n_new, "loan_id")
+            loans.upsert(incoming if loans.versions.latest() is None else with_held(incoming), batch_id)
+
+    return StoredStream(start(spark, stream.writeStream.foreachBatch(apply), output_path, pace), loans.read)
 
 
 def follow_amount_histogram(

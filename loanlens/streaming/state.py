@@ -4,7 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loanlens.sources.keyed_files import probe
+from loanlens.sources.stored import UpsertTable
+from loanlens.sources.workspace import materialize
+
+_REGISTER_SCHEMA = StructType().add("message_id", "long").add("loan_id", "long").add("batch_id", "long")
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -16,3 +24,27 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
     # Spark's streaming deduplication shuffles every copy, so a storm of redeliveries would pile up in one task.
     return messages.mapInArrow(drop_copies, messages.schema).dropDuplicates(["message_id"])
+
+
+class MessageRegister:
+    """A stored table of every ``message_id`` so far, with its ``loan_id`` and the batch that first brought it.
+
+    It serves jobs on wide rows: only ids are shuffled, and the copies of a message shrink to one in each task first.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = UpsertTable(spark, path, ["message_id"], _REGISTER_SCHEMA)
+
+    def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Register a batch, and return the ids that no earlier one had, each once. A replay gets the same answer."""
+        if not self._table.versions.has(batch_id):
+            new = self._unknown(messages.select("message_id", "loan_id").distinct())
+            self._table.upsert(new.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        return self._table.read(lambda rows: rows.where(F.col("batch_id") == batch_id)).drop("batch_id")
+
+    def _unknown(self, ids: DataFrame) -> DataFrame:
+        if self._table.versions.latest() is None:
+            return ids
+        ids = materialize(ids, "deliveries")
+        near = probe(ids, "message_id")
+        return ids.join(self._table.read(lambda rows: rows.where(near)), "message_id", "left_anti")

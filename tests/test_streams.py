@@ -20,7 +20,7 @@ from loanlens.streaming.runner import Pace
 from tests import brute_force
 from tests.brute_force import Problem, labelled, labels, rows_of
 from tests.odd_tables import pieces
-from tests.support import assert_matches_sql, assert_same_rows, read_table, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, read_table, run_sql, shuffled_bytes
 
 ONE_FILE = Pace(files_per_batch=1)
 TABLES = ("loan_records", "loan_feed")
@@ -62,6 +62,35 @@ def test_a_restarted_stream_loses_and_repeats_nothing(spark, odd_dir, tmp_path,
         assert set(LOAN_COLUMNS) <= set(result.columns)
 
 
+def test_current_loans_survive_a_crash_between_the_register_and_the_table(spark, odd_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for index, piece in enumerate(pieces(read_table(odd_dir, "loan_feed"), 2)):
+        pq.write_table(piece, inbox / f"{index}.parquet")
+    feed.follow_current_loans(spark, str(inbox), str(output), ONE_FILE).finish()
+
+    (marker,) = output.glob("table/*1-changes-*/_COMMITTED")
+    for note in [marker, *output.glob("checkpoint/commits/*1*")]:
+        note.unlink()
+    result = feed.follow_current_loans(spark, str(inbox), str(output), ONE_FILE).finish()
+    expected = run_sql(results_sql.STREAM_CURRENT_LOANS, odd_dir)
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
+def test_a_storm_of_redeliveries_is_not_shuffled_and_rewrites_no_loan(spark, odd_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    messages = read_table(odd_dir, "loan_feed")
+    storm = messages.filter(messages["loan_id"].is_valid()).take(np.zeros(30_000, int))
+    for index in range(2):
+        pq.write_table(storm, inbox / f"{index}.parquet")
+    before = shuffled_bytes(spark)
+    (loan,) = feed.follow_current_loans(spark, str(inbox), str(output), ONE_FILE).finish().collect()
+    assert (loan.message_id, loan.n_versions) == (storm["message_id"][0].as_py(), 1)
+    assert shuffled_bytes(spark) - before < 10_000
+    assert sum(pq.read_metadata(part).num_rows for part in output.glob("table/*/rows/part-*")) == 1
+
+
 def test_streamed_csv_lines_end_up_like_a_batch_load(spark, odd_dir, tmp_path):
     table = read_table(odd_dir, "loan_csv_lines")
     streamed = RoutedLines(run_with_a_crash(partial(lines.follow_csv_files, spark), table, tmp_path))
