@@ -4,8 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column costs several calls into the JVM, which adds up over wide tables.
-_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULTS = {
+    # Recording the Python call site of every column costs several calls into the JVM, which adds up over wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is cached per class loader. With one loader for the application, the sessions that Spark clones for
+    # streams and cached tables reuse compiled code, and executors do not ask the driver about every class name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs of many steps generate more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(
