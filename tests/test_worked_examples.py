@@ -10,8 +10,8 @@ from loanlens.operators.drift import measure_drift
 from loanlens.operators.instalments import borrower_history
 from loanlens.operators.profiling import profile_columns
 from loanlens.operators.repeats import conflicting_exports, resubmissions
-from loanlens.plans import backtests, portfolio, reports
-from loanlens.schema import LOAN_COLUMNS, SCORE_SCHEMA
+from loanlens.plans import backtests, portfolio, preparation, reports
+from loanlens.schema import LOAN_COLUMNS, MEASURES, SCORE_SCHEMA
 from loanlens.sources.workspace import small_frame
 
 FLOOR = 1e-4
@@ -21,11 +21,11 @@ def stability_index(*bands):
     return sum((max(new, FLOOR) - max(old, FLOOR)) * log(max(new, FLOOR) / max(old, FLOOR)) for old, new in bands)
 
 
-def with_loans(spark, folder, rows):
+def with_loans(spark, folder, rows, table="loan_records"):
     """A folder of tables whose loan records hold the given fields, and null in all others."""
     schema = ", ".join(f"`{name}` {'long' if name.endswith('_id') else 'string'}" for name in LOAN_COLUMNS)
     loans = small_frame(spark, [[row.get(name) for name in LOAN_COLUMNS] for row in rows], schema)
-    loans.write.parquet(str(folder / "loan_records.parquet"))
+    loans.write.parquet(str(folder / f"{table}.parquet"))
     return str(folder)
 
 
@@ -125,3 +125,81 @@ def test_a_profile_tells_nulls_from_bad_text_and_compares_numbers_by_value(spark
     values = [(text,) for text in ("3", "03", " 3.0 ", "-1e1", "n/a", "", "Infinity", None)]
     profile = profile_columns(small_frame(spark, values, "x string"), ["x"])
     assert profile.collect() == [("x", 1, 3, 4, 2, -10, 3, -0.25)]
+
+
+def fields(names, *rows):
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
+def test_segment_rates_count_all_rows_but_divide_by_the_labelled(spark, tmp_path):
+    rows = fields(
+        "class work_year is_default",
+        ("A", "07 years", "1.0"), ("A", "7 years", "0"), ("A", "< 1 year", "yes"), ("a", "n/a", " 1"), (None, "7", "2"),
+    )
+    found = portfolio.default_rate_by_segment(spark, with_loans(spark, tmp_path, rows)).collect()
+    assert {row[:2]: row[2:] for row in found} == {
+        ("all", "all"): (5, 3, 2, 2 / 3),
+        ("class", "A"): (3, 2, 1, 0.5),
+        ("class", "a"): (1, 1, 1, 1),
+        ("class", None): (1, 0, 0, None),
+        ("tenure", "7"): (3, 2, 1, 0.5),
+        ("tenure", "1"): (1, 0, 0, None),
+        ("tenure", None): (1, 1, 1, 1),
+        **{(name, None): (5, 3, 2, 2 / 3) for name in ("work_type", "employer_type", "industry")},
+    }
+
+
+def test_an_industry_s_running_share_follows_its_bins_from_below_zero(spark, tmp_path):
+    amounts = [("x", amount) for amount in ("-0.5", "0", "999.99", "1e4", "1e15", "12,000")]
+    rows = fields("industry total_loan", *amounts, (None, " 1000 "), ("y", "NaN"))
+    found = portfolio.amount_histogram_by_industry(spark, with_loans(spark, tmp_path, rows))
+    assert found.sort("industry", "lo").collect() == [
+        (None, 1000, 2000, 1, 1, 1),
+        ("x", -1000, 0, 1, 0.25, 0.25),
+        ("x", 0, 1000, 2, 0.5, 0.75),
+        ("x", 10_000, 11_000, 1, 0.25, 1),
+    ]
+
+
+def test_employer_shares_within_an_industry_stand_beside_those_of_the_book(spark, tmp_path):
+    rows = fields("industry employer_type", ("x", "firm"), ("x", "firm"), ("x", ""), ("x", None), (None, "firm"))
+    found = portfolio.employer_share_by_industry(spark, with_loans(spark, tmp_path, rows))
+    assert found.sort("industry", "employer_type").collect() == [
+        (None, "firm", 1, 1, 0.6),
+        ("x", None, 1, 0.25, 0.2),
+        ("x", "", 1, 0.25, 0.2),
+        ("x", "firm", 2, 0.5, 0.6),
+    ]
+
+
+def test_interest_by_term_joins_spellings_and_keeps_losses(spark, tmp_path):
+    rows = fields(
+        "class year_of_loan monthly_payment total_loan",
+        ("A", "3", "100", "3000"), ("A", "3.0", "25", "1000"), ("A", "3", "n/a", "500"), (None, "5", "10", "600"),
+    )
+    found = portfolio.interest_by_class_and_term(spark, with_loans(spark, tmp_path, rows))
+    assert found.sort("class").collect() == [(None, 5, 1, 600, 0, 0), ("A", 3, 2, 4000, 600 - 100, 1)]
+
+
+def test_only_a_value_that_no_record_has_is_unseen(spark, tmp_path):
+    with_loans(spark, tmp_path, [{"class": grade} for grade in "AAAB"])
+    folder = with_loans(spark, tmp_path, [{"class": grade} for grade in ["A", "A ", None, None]], "loan_applications")
+    found = portfolio.application_category_drift(spark, folder).where("column_name = 'class'").drop("column_name")
+    assert found.sort("value").collect() == [
+        (None, 0, 2, 0, 0.5, False),
+        ("A", 3, 1, 0.75, 0.25, False),
+        ("A ", 0, 1, 0, 0.25, True),
+        ("B", 1, 0, 0.25, 0, False),
+    ]
+
+
+def test_a_mode_adds_up_spellings_and_ties_to_the_smallest(spark, tmp_path):
+    rows = fields(
+        "loan_id interest work_year",
+        (1, "5", "10+ years"), (2, "5", "2 years"), (3, "9", None), (4, "9.0", "n/a"), (5, "+9", "2"), (6, "NaN", "10"),
+    )
+    folder = with_loans(spark, tmp_path, [dict.fromkeys(MEASURES, "1") | row for row in rows])
+    found = preparation.mode_imputed_loans(spark, folder).sort("loan_id")
+    assert found.select("interest_imputed", "tenure_imputed", "n_filled").collect() == [
+        (5, 10, 0), (5, 2, 0), (9, 2, 1), (9, 2, 1), (9, 2, 0), (9, 10, 1),
+    ]
