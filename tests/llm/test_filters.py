@@ -4,16 +4,18 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 
 from loanlens.llm import queries
+from loanlens.llm.arrays import SPREAD
 from loanlens.llm.language import LanguageFilters, keep_known_languages, learn_languages
 from loanlens.llm.quality_classifier import QualityClassifier, keep_good_documents
 from loanlens.llm.quality_rules import apply_quality_rules
 from loanlens.sources.workspace import small_frame
-from tests.llm.corpus import DOCUMENT_SCHEMA, awkward_documents, documents, prose
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, awkward_documents, documents, prose
 from tests.support import physical_plan, read_table
 
 LABEL_SCHEMA = "doc_id long, quality int"
@@ -111,6 +113,46 @@ def test_the_vote_is_that_of_the_exact_nearest_neighbours():
         assert score == pytest.approx(weights @ classifier.labels[nearest] / weights.sum(), abs=1e-4)
 
 
+def plain_terms(text):
+    """The roots of a text's counts of words, of their shapes and of pairs of shapes, one word at a time."""
+    spread = int(SPREAD)
+
+    def hashed(characters):
+        return sum(ord(character) * pow(spread, at % 64 + 1, 2**64) for at, character in enumerate(characters))
+
+    def shape(word):
+        classes = ["aA"[one.isupper()] if one.isalpha() else "9" if one.isdigit() else one for one in word]
+        return hashed(one for one, _ in groupby(classes))
+
+    words = (text or "").replace("\0", " ").split()
+    shapes = [1 if word == before else shape(word) for before, word in pairwise([None, *words])]
+    pairs = [first * spread + second for first, second in pairwise(shapes)]
+    counts = np.zeros((2, 512))
+    for family, terms in enumerate([map(hashed, words), shapes + pairs]):
+        for term in terms:
+            counts[family, (term * spread % 2**64 >> 40) % 512] += 1
+    return np.sqrt(counts.ravel())
+
+
+def test_quality_scores_are_those_of_a_plain_version(spark, sample_documents):
+    def unit(rows):
+        return np.array([row / (np.linalg.norm(row) or 1) for row in rows])
+
+    texts = [*[row["text"] for row in sample_documents[:160]], *ODD_TEXTS]
+    marks = np.arange(120) % 3 % 2
+    terms = np.array([plain_terms(text) for text in texts])
+    weighted = terms * (np.log(121 / (1 + (terms[:120] > 0).sum(axis=0))) + 1)
+    latent = unit(weighted @ np.linalg.svd(unit(weighted[:120]), full_matrices=False)[2][:48].T)
+    expected = []
+    for cosines in latent @ latent[:120].T:
+        weights = np.where(cosines >= max(sorted(cosines)[-15] - 1e-12, 1e-12), cosines**8, 0)
+        expected.append((weights @ marks + 1e-6 * marks.mean()) / (weights.sum() + 1e-6))
+
+    docs = documents(spark, texts)
+    classifier = QualityClassifier.fit(docs, small_frame(spark, enumerate(marks.tolist()), LABEL_SCHEMA))
+    assert [row.score for row in classifier.score(docs).sort("doc_id").collect()] == pytest.approx(expected, abs=1e-4)
+
+
 def test_quality_of_awkward_documents(spark):
     docs = awkward_documents(spark)
     marks = [(3, 1), (4, 1), (4, 1), (10, 0), (0, 1), (5, None), (None, 0), (77, 0), (6, 2)]
