@@ -3,8 +3,8 @@
 The labelers of :mod:`loanlens.llm.pii_labelers` vote on every candidate span of the corpus. Spark counts how often
 each combination of kind and votes occurs; there are only so many, however large the corpus is. From these counts,
 expectation-maximisation estimates for each kind its prior and how reliable each labeler is. Its posteriors are the soft
-labels on which the final span classifier is trained, from a bounded sample. That sees shape and context but no votes,
-and so finds spans that the labelers miss.
+labels on which the final span classifier is trained, from a bounded sample. That learns from shape and context
+without the votes, and so can find spans that the labelers miss and overrule a doubtful vote.
 """
 
 from collections.abc import Sequence
@@ -70,7 +70,11 @@ class LabelModel:
         return model
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that each row of votes is personal data; 0 where no labeler votes for it.
+        """The probability that each row of votes is personal data; 0 where no labeler votes for it."""
+        return _probability(self.log_odds(votes)) * (votes > 0).any(axis=-1)
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        """The log odds of rows of votes in which some labeler supports the span.
 
         A vote counts by how far its accuracy departs from the prior, so a lone vote is worth just its accuracy. An
         objection that the corpus has seldom shown overrules the support. A low prior does not weaken a labeler that
@@ -81,15 +85,15 @@ class LabelModel:
         estimated = objection + np.where(self.cast[0] > 0, prior, max(prior, 0))
         presumed = _log_odds(_PRESUMED_OBJECTION_ACCURACY) + np.maximum(supported, 0)
         learned = self.cast[1] / (self.cast[1] + _PRESUMED_VOTES)
-        log_odds = supported - (votes < 0) @ (learned * estimated) - (votes < 0) @ (1 - learned) * presumed
-        return _probability(log_odds) * (votes > 0).any(axis=-1)
+        return supported - (votes < 0) @ (learned * estimated) - (votes < 0) @ (1 - learned) * presumed
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
     """For each kind, one of the ``label_models`` and a row of logistic ``weights``: a bias, shapes, then contexts.
 
-    A candidate is accepted if its votes make it probable, or if the weights do and no labeler objects.
+    Every candidate beyond the base spans is decided by one sum of log odds. It starts from the posterior of the votes,
+    or from the kind's bias if no labeler has an opinion, and adds the weights of the span's shape and context.
     """
 
     label_models: tuple[LabelModel, ...]
@@ -132,14 +136,16 @@ class SpanClassifier:
 
     def spans(self, text: str) -> list[Span]:
         """The base spans of a text and the candidates that are accepted, by start and then kind."""
-        return [span for span in candidates(text) if span.is_base or self._accepts(text, span)]
+        return [span for span in candidates(text) if span.is_base or self.log_odds(text, span) > 0]
 
-    def _accepts(self, text: str, span: Span) -> bool:
+    def log_odds(self, text: str, span: Span) -> float:
+        """The log odds that a candidate is personal data. One with objections and no support has no chance."""
         kind, (votes, shape, context) = KINDS.index(span.kind), evidence(text, span)
-        if 1 in votes and self.label_models[kind].posteriors(np.array(votes)) > 0.5:
-            return True
-        places = [0, *_weight_places(shape, context)]
-        return -1 not in votes and _UNTAUGHT_LOG_ODDS + self.weights[kind, places].sum() > 0
+        if 1 in votes:
+            start = self.label_models[kind].log_odds(np.array(votes))
+        else:
+            start = -np.inf if -1 in votes else _UNTAUGHT_LOG_ODDS + self.weights[kind, 0]
+        return start + sum(self.weights[kind, place] for place in _weight_places(shape, context))
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``spans``, each with ``kind``, ``start``, exclusive ``end`` (code points) and ``is_base``.

@@ -18,7 +18,7 @@ KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "name", "address")
 _CONTEXT_CHARACTERS = 40
 
 # A span has one of so many shapes, and the word before it is hashed to one of so many contexts.
-N_SHAPES, N_CONTEXTS = 1 << 5, 1 << 14
+N_SHAPES, N_CONTEXTS = 1 << 6, 1 << 14
 
 # Gazetteers: common given names, family names and street words, and the openings of card numbers and access keys.
 _GIVEN_NAMES = frozenset(
@@ -48,6 +48,17 @@ _CARD_ISSUERS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 _KEY_OPENINGS = ("AIza", "AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 _TOP_LEVEL_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "net", "org", "uk")
 
+# English words that often open a sentence ahead of a name, and words that make a name a colour, a thing or a place.
+_SENTENCE_OPENERS = frozenset(
+    """
+    Add After Also An And As Ask At Before But By Call Contact For From Hello Hi If In Later Meet On Our Please See
+    Since So Tell Thank Thanks That The Then This To Today Use Visit When While With Yesterday
+    """.split()
+)
+_QUALIFIERS = frozenset(
+    "Cape Dark Deep East Fort Golden Great Lake Light Mount New North Old Pale Port Saint San Santa South West".split()
+)
+
 # Words that announce each kind in English, German, French and Spanish, and words that announce other numbers.
 _CUES = {
     kind: re.compile(rf"(?<!\w)(?:{words})(?![^\W_])[^\n]{{0,{reach}}}\Z", re.IGNORECASE)
@@ -66,6 +77,7 @@ _CUES = {
 _OTHER_NUMBER_CUE = re.compile(
     r"(?<!\w)(?:version|isbn|order|invoice|serial|sku|part|commit|checksum|sha\d*|md5)(?!\w)[^\n]{0,8}\Z", re.IGNORECASE
 )
+_EVERYDAY_SECRET_CUE = re.compile(r"(?<!\w)(?:a|her|his|my|one|our|the|their) (?:secret|token): \Z", re.IGNORECASE)
 
 _DIGIT = re.compile("[0-9]")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -121,12 +133,13 @@ def candidates(text: str) -> list[Span]:
     """The base spans, and the loose candidates that overlap none of them."""
     has_digit = _DIGIT.search(text) is not None
     base = list(_base_spans(text, has_digit))
-    patterns = [("name", _NAME), ("name", _LONE_NAME), ("secret", _LONG_TOKEN), *(_WITH_DIGITS if has_digit else ())]
+    patterns = [("name", _LONE_NAME), ("secret", _LONG_TOKEN), *(_WITH_DIGITS if has_digit else ())]
     if "=" in text or ":" in text:
         patterns.append(("secret", _ASSIGNED_VALUE))
     if "[at]" in text or "(at)" in text:
         patterns.append(("email", _SPELLED_EMAIL))
     loose = {Span(kind, *match.span(pattern.groups)) for kind, pattern in patterns for match in pattern.finditer(text)}
+    loose.update(_full_names(text))
     if base and loose:
         taken = bytearray(len(text))
         for span in base:
@@ -141,7 +154,8 @@ def evidence(text: str, span: Span) -> tuple[tuple[int, ...], int, int]:
     before = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
     after = text[span.end : span.end + _CONTEXT_CHARACTERS]
     votes = tuple(int(labeler(span, value, before, after)) for labeler in LABELERS)
-    traits = (len(value) > 16, " " in value, value.isdigit(), before[-1:] in ("", "\n"), before[-1:] in ('"', "'", "="))
+    opens_line, is_assigned = before[-1:] in ("", "\n"), before[-1:] in ('"', "'", "=")
+    traits = (len(value) > 16, " " in value, value.isdigit(), value.isalpha(), opens_line, is_assigned)
     shape = sum(trait << place for place, trait in enumerate(traits))
     word_before = "".join(_LETTERS.findall(before)[-1:]).lower()
     return votes, shape, crc32(word_before.encode()) % N_CONTEXTS
@@ -160,6 +174,18 @@ def _base_spans(text: str, has_digit: bool) -> Iterator[Span]:
             yield from (Span(kind, *match.span(), True) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _full_names(text: str) -> Iterator[Span]:
+    """Two or three capitalised words in a row, less a first one that has its capital only for opening a sentence."""
+    position = 0
+    while match := _NAME.search(text, position):
+        first_word = match[0].partition(" ")[0]
+        if first_word in _SENTENCE_OPENERS:
+            position = match.start() + len(first_word)
+        else:
+            position = match.end()
+            yield Span("name", *match.span())
+
+
 def _digits(value: str) -> list[int]:
     return [int(digit) for digit in _DIGIT.findall(value)]
 
@@ -240,9 +266,19 @@ def _bare_token(span: Span, value: str, before: str, after: str) -> int:
     return -(span.kind == "secret" and not (value.startswith(_KEY_OPENINGS) or _announced(span, value, before, after)))
 
 
-# Two labelers on patterns, three on gazetteers and three on context.
+def _everyday_sense(span: Span, value: str, before: str, after: str) -> int:
+    """Names inside the name of a colour or a place, and "the secret:" before a plain word of a running sentence."""
+    if span.kind == "name":
+        return -(value.split()[0] in _QUALIFIERS and not _announced(span, value, before, after))
+    runs_on = value.isalpha() and value[1:].islower() and after[:1] in (" ", ",")
+    return -(span.kind == "secret" and runs_on and _EVERYDAY_SECRET_CUE.search(before) is not None)
+
+
+# Labelers on patterns, on gazetteers and on context.
 LABELERS = (
-    _usual_form, _validity, _known_opening, _known_ending, _not_a_person, _announced, _announced_as_other, _bare_token
+    _usual_form, _validity,
+    _known_opening, _known_ending, _not_a_person,
+    _announced, _announced_as_other, _bare_token, _everyday_sense,
 )
 
 # How often a vote of each labeler for a span is presumed right until a corpus shows otherwise. Many numbers are in
