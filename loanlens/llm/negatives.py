@@ -10,6 +10,7 @@ A task returns only its best few rows for each window. Nothing but the sample fo
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -33,7 +34,9 @@ _COSINE_SLACK = 1e-5
 
 # A task bounds and scores this many anchors against this many rows at a time.
 _ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 128, 512
-_COMPONENTS_AT_ONCE = 1 << 16
+
+# Between whole vectors shorter than this, single precision holds every partial sum of a score exactly.
+_SINGLE_PRECISION_NORM = 1 << 12
 
 _FOUND_SCHEMA = "anchor long, slot int, id long, score long"
 
@@ -185,7 +188,8 @@ class _Vectors:
         self.ids, self.labels, self.norms = [rows[name].to_numpy() for name in ("id", "label", "norm")]
         self.angles = np.ascontiguousarray(matrix_of(rows["angles"], len(rows["angles"][0])).T)
         vectors = rows["vector"].combine_chunks()
-        self.components = _padded(vectors, pc.max(pc.list_value_length(vectors)).as_py())
+        precision = np.float32 if self.norms.max() < _SINGLE_PRECISION_NORM else np.float64
+        self.components = _padded(vectors, pc.max(pc.list_value_length(vectors)).as_py()).astype(precision)
 
     def score_bounds(self, others: "_Vectors") -> tuple[np.ndarray, np.ndarray]:
         """Whole numbers that enclose the score of every pair."""
@@ -199,13 +203,13 @@ class _Vectors:
         return np.floor(lowest * norms), np.ceil(highest * norms)
 
     def scores(self, others: "_Vectors", own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exact score of some pairs, and whether it fits 64 bits."""
+        """The exact score of some pairs, given in order of ``own``, and whether it fits 64 bits."""
         width = min(self.components.shape[1], others.components.shape[1])
         left, right = self.components[:, :width], others.components[:, :width]
-        products, step = np.empty(len(own)), ceil(_COMPONENTS_AT_ONCE / max(width, 1))
-        for start in range(0, len(own), step):
-            some = slice(start, start + step)
-            products[some] = np.einsum("ij,ij->i", left[own[some]], right[other[some]])
+        products, borders = np.empty(len(own)), np.searchsorted(own, np.arange(len(left) + 1)).tolist()
+        for vector, (start, stop) in zip(left, pairwise(borders), strict=True):
+            if start < stop:
+                products[start:stop] = right.take(other[start:stop], axis=0) @ vector
         # Doubles hold every partial sum exactly while the product of the norms is small. Beyond, Python's integers do.
         fits = self.norms[own] * others.norms[other] < 2.0**52
         scores = np.where(fits, products, 0).astype(np.int64)
@@ -218,6 +222,9 @@ class _Vectors:
 
 def best_in_windows(block: pa.Table, tile: pa.Table, limit: int, same_label: bool) -> tuple[pa.Table, int]:
     """The tile's ``limit`` best rows in each window of each anchor, and how many pairs had to be scored for that."""
+    if same_label:
+        # In order of their labels, most runs of anchors and of rows have none in common and need no bounds.
+        block, tile = block.sort_by("label"), tile.sort_by("label")
     runs = [_Vectors(tile.slice(start, _ROWS_AT_ONCE)) for start in range(0, len(tile), _ROWS_AT_ONCE)]
     found, n_scored = [], 0
     for start in range(0, len(block), _ANCHORS_AT_ONCE):
@@ -225,6 +232,8 @@ def best_in_windows(block: pa.Table, tile: pa.Table, limit: int, same_label: boo
         anchors, windows = _Vectors(asking), _Windows(asking, limit)
         for rows in runs:
             eligible = ((anchors.labels[:, None] == rows.labels) == same_label) & (anchors.ids[:, None] != rows.ids)
+            if not eligible.any():
+                continue
             own, other = np.nonzero(eligible & windows.overlap(*anchors.score_bounds(rows)))
             scores, fits = anchors.scores(rows, own, other)
             windows.offer(own[fits], rows.ids[other[fits]], scores[fits])
