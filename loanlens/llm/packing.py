@@ -2,11 +2,15 @@
 
 Only the histogram of lengths, at most ``capacity`` rows, reaches the planner. Its plan reserves numbered places for
 every length, and each piece takes the place that its rank among the pieces of that length gives it.
+
+Pieces are stored in numbered *blocks*, and only their lengths and positions are ranked. Each block's places then go to
+the task that reads it. Token ids are neither shuffled nor sorted until :func:`assemble_sequences` joins them.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, groupby
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +18,15 @@ from pyspark.sql import functions as F
 from loanlens import settings
 from loanlens.llm.configurations import Configuration, plan_sequences
 from loanlens.llm.tokens import CONTEXT_TOKENS, WORD_BPE, encode_tokens
-from loanlens.sources.workspace import materialize, small_frame
+from loanlens.sources.workspace import materialize, scratch_path, small_frame
 
 _ID_BYTES = 4
 
-# Pieces are ranked in at least about this many blocks, so that no length, however common, fills one task.
-_MIN_BLOCKS = 2048
+# Writers and readers of the stored pieces hold a whole row group in memory.
+_ROW_GROUP_BYTES = 4 << 20
+
+_ROW_BITS = 33
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 _PLACES_SCHEMA = (
     "length long, first_rank long, n_places long, per_sequence long, first_sequence long, first_offset long"
@@ -57,32 +64,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CONTEXT_TOKENS) -> DataFrame:
     """
     spark = pieces.sparkSession
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    pieces = materialize(pieces.select(*columns), "pieces")
-    histogram = dict(pieces.groupBy(F.coalesce("length", F.lit(0))).count().limit(capacity + 1).collect())
+    rows = _stored_in_blocks(pieces.select("length", F.struct(*columns).alias("row")))
+    histogram = dict(rows.groupBy(F.coalesce("length", F.lit(0))).count().limit(capacity + 1).collect())
     places = small_frame(spark, _places(plan_sequences(histogram, capacity)), _PLACES_SCHEMA)
 
-    rows_per_block = max(1, min(settings.ROWS_PER_BLOCK.read(spark), sum(histogram.values()) // _MIN_BLOCKS))
-    # One row for each of at most ``capacity`` lengths.
-    n_blocks = small_frame(
-        spark, [(length, -(-n // rows_per_block)) for length, n in histogram.items()], "length long, _blocks long"
-    )
-    rows = pieces.join(F.broadcast(n_blocks), "length").select(
-        "length",
-        F.pmod(F.xxhash64("doc_id", "piece"), F.col("_blocks")).alias("block"),
-        F.struct("doc_id", "piece", *[name for name in columns if name not in ("doc_id", "piece")]).alias("row"),
-    )
-    blocks = materialize(_block_places(rows, places), "blocks")
-
-    in_block = Window.partitionBy("length", "block").orderBy("row.doc_id", "row.piece")
-    ranked = rows.withColumn("number", F.row_number().over(in_block)).join(blocks, ["length", "block"])
-    rank = F.col("ranks_before") + F.col("number") - 1
-    place = F.filter("places", lambda run: rank.between(run.first_rank, run.first_rank + run.n_places - 1))[0]
-    placed = ranked.select("length", "row", rank.alias("rank"), place.alias("place"))
-    nth = F.col("rank") - F.col("place.first_rank")
-    return placed.select(
+    placed = _placed(_ranked(rows.drop("row")), places)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "sequence_id", "offset"))).alias("places")
+    blocks = placed.groupBy("block").agg(in_order).select("block", "places.sequence_id", "places.offset")
+    return rows.join(materialize(blocks, "places").hint("shuffle_hash"), "block").select(
         *[F.col("row")[name].alias(name) for name in columns],
-        (F.col("place.first_sequence") + F.call_function("div", nth, F.col("place.per_sequence"))).alias("sequence_id"),
-        (F.col("place.first_offset") + nth % F.col("place.per_sequence") * F.col("length")).alias("offset"),
+        *[F.col(name)[F.col("position")].alias(name) for name in ("sequence_id", "offset")],
     )
 
 
@@ -114,11 +105,54 @@ def _places(plan: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
             offset += per_sequence * length
 
 
-def _block_places(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Per length and block: the ``ranks_before`` it, and the runs of ``places`` that its pieces fall into."""
+def _stored_in_blocks(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``block``, a bounded run of one task's output, and their ``position`` in it from 0.
+
+    The files are bucketed by block. Spark then knows that one task reads a whole block, and joins it where it lies.
+    """
+    spark, table = rows.sparkSession, f"loanlens_pieces_{uuid4().hex}"
+    # Blocks fall into buckets by a hash. With several buckets for each expected task, few blocks share one.
+    n_tasks = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * n_tasks)
+    n_buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # The low bits of the id count the rows of a task.
+    numbered = rows.withColumn("id", F.monotonically_increasing_id())
+    position = F.col("id") % (1 << _ROW_BITS) % settings.ROWS_PER_BLOCK.read(spark)
+    blocks = numbered.withColumns({"block": F.col("id") - position, "position": position.cast("int")})
+    writer = blocks.drop("id").write.bucketBy(n_buckets, "block").option("parquet.block.size", _ROW_GROUP_BYTES)
+    # Most tasks fill one block, but would sort their rows by bucket all the same unless several files may be open.
+    usual = spark.conf.get(_OPEN_WRITERS)
+    spark.conf.set(_OPEN_WRITERS, max(int(usual), 2))
+    try:
+        writer.saveAsTable(table, format="parquet", path=scratch_path(spark, "pieces"))
+        return spark.table(table)
+    finally:
+        spark.conf.set(_OPEN_WRITERS, usual)
+        # The table is external, so this takes only its name out of the catalog.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """The stored pieces with their ``rank``, from 0, among all those of their length."""
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
-    blocks = rows.groupBy("length", "block").count().withColumn("ranks_before", so_far - F.col("count"))
-    runs = places.groupBy("length").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"))
-    first, end = F.col("ranks_before"), F.col("ranks_before") + F.col("count")
-    own = F.filter("places", lambda run: (run.first_rank < end) & (run.first_rank + run.n_places > first))
-    return blocks.join(runs, "length").select("length", "block", "ranks_before", own.alias("places"))
+    counts = rows.groupBy("block", "length").count().withColumn("before", so_far - F.col("count"))
+    before = F.map_from_entries(F.sort_array(F.collect_list(F.struct("length", "before"))))
+    blocks = counts.groupBy("block").agg(before.alias("before"))
+    number = F.row_number().over(Window.partitionBy("block", "length").orderBy("position"))
+    numbered = rows.withColumn("number", number).join(blocks.hint("shuffle_hash"), "block")
+    return numbered.select(*rows.columns, (F.col("before")[F.col("length")] + F.col("number") - 1).alias("rank"))
+
+
+def _placed(ranked: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` that the plan holds for each piece's length and rank."""
+    # One row for each of at most ``capacity`` lengths, made from the plan alone.
+    runs = places.groupBy("length").agg(F.collect_list(F.struct(*places.columns[1:])).alias("runs"))
+    run = F.filter("runs", lambda run: F.col("rank").between(run.first_rank, run.first_rank + run.n_places - 1))[0]
+    found = ranked.join(F.broadcast(runs), "length").select(*ranked.columns, run.alias("run"))
+    nth = F.col("rank") - F.col("run.first_rank")
+    return found.select(
+        "block",
+        "position",
+        (F.col("run.first_sequence") + F.call_function("div", nth, F.col("run.per_sequence"))).alias("sequence_id"),
+        (F.col("run.first_offset") + nth % F.col("run.per_sequence") * F.col("length")).alias("offset"),
+    )

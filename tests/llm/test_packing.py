@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlens.llm import packing, queries
@@ -12,6 +13,7 @@ from loanlens.llm.configurations import plan_sequences, solve_fractional
 from loanlens.llm.tokens import WORD_BPE
 from loanlens.sources.workspace import small_frame
 from tests.llm.corpus import awkward_documents
+from tests.support import physical_plan, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +85,33 @@ def test_one_length_with_most_pieces_and_clashing_columns(spark, as_if_large):
     count_gapless_sequences(packed, 30)
 
 
+@pytest.mark.parametrize("n_tasks, shuffle_partitions", [(1, 4), (7, 50), (70, 4)])
+def test_ids_are_neither_shuffled_nor_sorted(spark, as_if_large, configure, n_tasks, shuffle_partitions):
+    configure({"spark.sql.shuffle.partitions": shuffle_partitions})
+    # Digests stand in for ids, because a shuffle cannot compress them.
+    ids = F.concat(*[F.unhex(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512)) for part in range(32)])
+    pieces = spark.range(6000, numPartitions=n_tasks).select(
+        F.col("id").alias("doc_id"), F.lit(0).alias("piece"), (F.col("id") % 30 + 1).alias("length"), ids.alias("ids")
+    )
+    before = shuffled_bytes(spark)
+    placed = packing.pack_pieces(pieces, capacity=30)
+    packed = placed.collect()
+    assert "Sort" not in physical_plan(placed)
+    assert shuffled_bytes(spark) - before < sum(len(row.ids) for row in packed) / 20
+    assert sorted(row[:4] for row in packed) == sorted(pieces.collect())
+    assert count_gapless_sequences(packed, 30) <= 1.005 * sum(row.length for row in packed) / 30
+
+
+def test_packing_leaves_the_session_as_it_was(spark):
+    def state():
+        return spark.catalog.listTables(), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+
+    before = state()
+    packed = packing.pack_pieces(small_frame(spark, [(None, 0, 3)] * 2, "doc_id long, piece int, length int"), 6)
+    assert state() == before
+    assert count_gapless_sequences(packed.collect(), 6) == 1
+
+
 @pytest.mark.parametrize("length", [None, 0, 31])
 def test_an_impossible_length_is_an_error(spark, length):
     with pytest.raises(ValueError, match="between 1 and 30"):
