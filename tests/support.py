@@ -1,7 +1,9 @@
 """Comparing frames with DuckDB, and looking at written files and plans."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("loan_records", "loan_applications", "loan_csv_lines", "industry_lines", "loan_feed", "backtest_scores")
 
+_TASK_METRICS = {
+    "input_bytes": lambda task: task.inputMetrics().bytesRead(),
+    "shuffled_rows": lambda task: task.shuffleReadMetrics().recordsRead(),
+}
+
 
 def read_table(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir, f"{name}.parquet"))
@@ -81,3 +88,22 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def most_read_by_a_task(spark: SparkSession, work: Callable[[], object], metric: str) -> int:
+    """The most ``input_bytes``, cached ones included, or ``shuffled_rows`` that any task of ``work`` reads."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for place in range(tasks.size()):
+            measured = tasks.apply(place).taskMetrics()
+            if measured.isDefined():
+                most = max(most, _TASK_METRICS[metric](measured.get()))
+    return most
