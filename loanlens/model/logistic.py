@@ -14,9 +14,10 @@ from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens import settings
 from loanlens.model.features import feature_array
 from loanlens.operators.sampling import ClassCounts
 from loanlens.schema import FEATURES
@@ -171,6 +172,21 @@ def on_few_tasks(vectors: DataFrame, n_rows: int) -> DataFrame:
     return vectors.coalesce(tasks) if tasks < vectors.sparkSession.sparkContext.defaultParallelism else vectors
 
 
+def waves_of_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks of bounded size each core must run to pass over a training set."""
+    return math.ceil(n_rows / settings.TRAINING_ROWS_PER_TASK.read(spark) / spark.sparkContext.defaultParallelism)
+
+
+def on_bounded_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal a set of at most ``n_rows`` evenly to tasks of bounded size, if one task for each core is too few.
+
+    Spark splits files by their compressed size. Encoded rows take several times that, in the cache and in the solver.
+    """
+    spark = rows.sparkSession
+    waves = waves_of_tasks(spark, n_rows)
+    return rows.repartition(waves * spark.sparkContext.defaultParallelism) if waves > 1 else rows
+
+
 def fit_logistic(
     vectors: DataFrame,
     moments: ClassMoments,

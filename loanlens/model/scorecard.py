@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import tenure
 from loanlens.functions.numbers import number
 from loanlens.model.features import count_feature_values
-from loanlens.model.logistic import ClassMoments, Penalty, as_vectors, fit_logistic, sigmoid
+from loanlens.model.logistic import ClassMoments, Penalty, as_vectors, fit_logistic, on_bounded_tasks, sigmoid
 from loanlens.operators.joins import look_up, sampled_key_counts
 from loanlens.operators.ordering import running_totals
 from loanlens.operators.sampling import ClassCounts
@@ -30,7 +30,8 @@ def fit_scorecard(labelled: DataFrame, penalty: Penalty = Penalty()) -> DataFram
     ninth decile ``is_open``: it takes larger numbers too.
     """
     bands = materialize(_bands(labelled), "bands")
-    vectors = as_vectors(_band_values(labelled, bands, "woe", ["label"])).persist()
+    rows = on_bounded_tasks(_band_values(labelled, bands, "woe", ["label"]), labelled.count())
+    vectors = as_vectors(rows).persist()
     try:
         model = fit_logistic(vectors, ClassMoments.of(vectors), penalty)
     finally:

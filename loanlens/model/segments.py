@@ -22,7 +22,14 @@ from pyspark.sql.types import StructType
 from loanlens import settings
 from loanlens.functions.constants import constant_array
 from loanlens.model.features import FeatureEncoder
-from loanlens.model.logistic import LARGEST_UNSCALED, TOLERANCE, UNTIL_CONVERGED, Penalty, on_few_tasks
+from loanlens.model.logistic import (
+    LARGEST_UNSCALED,
+    TOLERANCE,
+    UNTIL_CONVERGED,
+    Penalty,
+    on_bounded_tasks,
+    on_few_tasks,
+)
 from loanlens.model.training import encode_labelled
 from loanlens.operators.curves import Curve, class_counts
 from loanlens.operators.joins import join_on, look_up
@@ -52,7 +59,7 @@ _VECTOR_SCHEMA = StructType().add("label", "integer").add("weight", "double").ad
 def segment_rows(loans: DataFrame, column: str) -> DataFrame:
     """The labelled loans with ``column`` as ``segment``, encoded with the modes and ranks of the whole table."""
     segmented = loans.withColumn("segment", F.col(column).cast("string"))
-    return encode_labelled(segmented, FeatureEncoder.fit(loans), ["segment"])
+    return on_bounded_tasks(encode_labelled(segmented, FeatureEncoder.fit(loans), ["segment"]), loans.count())
 
 
 def segment_sizes(rows: DataFrame) -> DataFrame:

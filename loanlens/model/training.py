@@ -18,6 +18,7 @@ from loanlens.model.logistic import (
     as_columns,
     as_vectors,
     fit_logistic,
+    on_bounded_tasks,
 )
 from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, flagged
 from loanlens.operators.sampling import labelled_rows
@@ -61,7 +62,8 @@ def training_set(
     The cache keeps its lineage, so the share of a lost executor is computed again.
     """
     encoder = encoder or FeatureEncoder.fit(loans)
-    vectors = as_vectors(encode_labelled(loans, encoder, keep), [*keep, "label"]).persist()
+    rows = on_bounded_tasks(encode_labelled(loans, encoder, keep), loans.count())
+    vectors = as_vectors(rows, [*keep, "label"]).persist()
     try:
         yield TrainingSet(encoder, vectors)
     finally:
