@@ -85,12 +85,20 @@ def _require_modes(modes: dict[str, float | None]) -> dict[str, float]:
     return {name: modes[name] for name in NUMERIC_FEATURES}
 
 
+def read_numbers(loans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and the numeric features, which are null in their gaps."""
+    readings = {name: number_sql(name) for name in MEASURES} | {TENURE: f"double({tenure_sql('work_year')})"}
+    return loans.selectExpr(*keep, *[f"{reading} AS {name}" for name, reading in readings.items()])
+
+
 def impute(loans: DataFrame, modes: dict[str, float], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, the numeric features with their gaps filled, and ``n_filled``."""
-    readings = {name: number_sql(name) for name in MEASURES} | {TENURE: f"double({tenure_sql('work_year')})"}
-    parsed = loans.selectExpr(*keep, *[f"{reading} AS {name}" for name, reading in readings.items()])
-    gaps = " + ".join(f"int({name} IS NULL)" for name in readings)
-    filled = [f"coalesce({name}, {modes[name]!r}D) AS {name}" for name in readings]
+    return _fill_gaps(read_numbers(loans, keep), modes, keep)
+
+
+def _fill_gaps(parsed: DataFrame, modes: dict[str, float], keep: Sequence[str]) -> DataFrame:
+    gaps = " + ".join(f"int({name} IS NULL)" for name in NUMERIC_FEATURES)
+    filled = [f"coalesce({name}, {modes[name]!r}D) AS {name}" for name in NUMERIC_FEATURES]
     return parsed.selectExpr(*keep, *filled, f"{gaps} AS n_filled")
 
 
@@ -140,10 +148,14 @@ class FeatureEncoder:
 
         No other column of the input gets through. To keep the text of a feature, copy it to another name first.
         """
-        rows = impute(loans, self.modes, [*keep, *CATEGORIES]).withColumns(self._short_ranks)
+        return self.transform_parsed(read_numbers(loans, [*keep, *CATEGORIES]), keep)
+
+    def transform_parsed(self, parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`transform`, for rows of :func:`read_numbers` that kept the categories."""
+        rows = _fill_gaps(parsed, self.modes, [*keep, *CATEGORIES]).withColumns(self._short_ranks)
         for name in CATEGORIES:
             if name not in self.short_lists:
-                rows = self._join_rank(rows, name, loans)
+                rows = self._join_rank(rows, name, parsed)
         ranks = {name: f"double(coalesce(_rank_{name}, {self.n_ranked[name]})) AS {name}" for name in CATEGORIES}
         unranked = " + ".join(f"int(_rank_{name} IS NULL)" for name in CATEGORIES)
         features = [ranks.get(name, name) for name in FEATURES]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.loans import borrower_fold
 from loanlens.functions.numbers import ratio
-from loanlens.model.features import FeatureEncoder, count_feature_values
-from loanlens.model.logistic import L1_SHARE, LinearModel, Penalty
-from loanlens.model.training import TrainingSet, encode_labelled, training_set
+from loanlens.model.features import FeatureEncoder, count_feature_values, read_numbers
+from loanlens.model.logistic import L1_SHARE, LinearModel, Penalty, waves_of_tasks
+from loanlens.model.training import TrainingSet, cached_set, encode_labelled, training_set
 from loanlens.operators.curves import STANDARD_THRESHOLD, Curve, with_accuracy
-from loanlens.operators.sampling import DRAW, undersample
+from loanlens.operators.sampling import DRAW, labelled_rows, undersample
 from loanlens.parallel import in_parallel
+from loanlens.schema import CATEGORIES
 from loanlens.sources.workspace import materialize, small_frame
 
 PATH_STRENGTHS = (0.3, 0.1, 0.03, 0.01, 0.003)
@@ -67,22 +68,27 @@ def cross_validate(loans: DataFrame, strengths: Sequence[float] = CANDIDATE_STRE
     """The held-out AUC per strength and fold, with ``chosen`` on the strength that does best on average.
 
     A borrower's loans stay in one fold. Modes, ranks and weights are learned anew without each fold, from value
-    counts that one scan collects for all of them.
+    counts that one scan collects for all of them. The text of the numbers is parsed once for all folds too.
     """
     spark = loans.sparkSession
     loans = loans.withColumn("fold", borrower_fold(folds))
     counts = materialize(count_feature_values(loans, keys=["fold"]), "fold-counts")
+    parsed = materialize(read_numbers(labelled_rows(loans), ["fold", "label", *CATEGORIES]), "fold-rows")
 
     def held_out_scores(fold: int) -> DataFrame:
         outside = F.col("fold") != fold
         other_counts = counts.where(outside).groupBy("feature", "number", "value").agg(F.sum("n").alias("n"))
         encoder = FeatureEncoder.from_counts(other_counts)
-        with training_set(loans.where(outside), encoder=encoder) as training:
+        train = parsed.where(outside)
+        with cached_set(encoder, encoder.transform_parsed(train, ["label"]), train.count()) as training:
             models = fit_strengths(training, strengths)
-        test = encode_labelled(loans.where(~outside), encoder)
+        test = encoder.transform_parsed(parsed.where(~outside), ["label"])
         return score_with_each(test, models, "strength").withColumn("fold", F.lit(fold))
 
-    scores = reduce(lambda left, right: left.unionByName(right), in_parallel(spark, held_out_scores, range(folds)))
+    # Large folds keep all cores busy alone, and side by side they would push each other out of memory.
+    at_once = 1 if waves_of_tasks(spark, parsed.count()) > 1 else min(folds, 5)
+    per_fold = in_parallel(spark, held_out_scores, range(folds), at_once)
+    scores = reduce(lambda left, right: left.unionByName(right), per_fold)
     grid = [(float(strength), fold) for strength in strengths for fold in range(folds)]
     auc = Curve.of(scores, ["strength", "fold"]).auc()
     results = small_frame(spark, grid, "strength double, fold int").join(auc, ["strength", "fold"], "left")

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -53,17 +53,23 @@ class TrainingSet:
         return Curve.of(self.rows.select("label", linear.probability().alias("score"))).best_f1().first().threshold
 
 
-@contextmanager
 def training_set(
     loans: DataFrame, keep: Sequence[str] = (), encoder: FeatureEncoder | None = None
+) -> AbstractContextManager[TrainingSet]:
+    """Encode the labelled loans and keep them cached for the block, however many fits it runs."""
+    encoder = encoder or FeatureEncoder.fit(loans)
+    return cached_set(encoder, encode_labelled(loans, encoder, keep), loans.count(), keep)
+
+
+@contextmanager
+def cached_set(
+    encoder: FeatureEncoder, rows: DataFrame, n_rows: int, keep: Sequence[str] = ()
 ) -> Iterator[TrainingSet]:
-    """Encode the labelled loans and keep them cached for the block, however many fits it runs.
+    """Keep encoded rows, of which there are at most ``n_rows``, cached for the block.
 
     The cache keeps its lineage, so the share of a lost executor is computed again.
     """
-    encoder = encoder or FeatureEncoder.fit(loans)
-    rows = on_bounded_tasks(encode_labelled(loans, encoder, keep), loans.count())
-    vectors = as_vectors(rows, [*keep, "label"]).persist()
+    vectors = as_vectors(on_bounded_tasks(rows, n_rows), [*keep, "label"]).persist()
     try:
         yield TrainingSet(encoder, vectors)
     finally:

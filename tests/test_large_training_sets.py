@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens import settings
+from loanlens.model import features, selection
 from loanlens.model.training import training_set
 from loanlens.sources.readers import loan_records
+from tests.support import assert_same_rows
 
 
 def largest_partition(frame):
@@ -21,3 +23,12 @@ def test_a_large_set_is_cached_in_bounded_tasks_and_gives_the_same_model(spark,
         assert largest_partition(training.vectors) <= 1_000
         assert training.moments.counts == counts
         assert training.fit().scaled == pytest.approx(whole.scaled, abs=1e-7)
+
+
+def test_cross_validation_parses_each_number_once_and_large_folds_agree(spark, sample_dir, configure, monkeypatch):
+    loans, number_sql, parsed = loan_records(spark, sample_dir), features.number_sql, []
+    monkeypatch.setattr(features, "number_sql", lambda name: parsed.append(name) or number_sql(name))
+    side_by_side = selection.cross_validate(loans, [0.03]).toArrow()
+    assert parsed.count("total_loan") == 1
+    configure({settings.TRAINING_ROWS_PER_TASK.key: 2_000})
+    assert_same_rows(selection.cross_validate(loans, [0.03]), side_by_side)
