@@ -16,11 +16,11 @@ from loanlens.operators.corrections import (
     signed_changes,
 )
 from loanlens.operators.counting import count_by
-from loanlens.operators.joins import look_up
+from loanlens.operators.joins import look_up, parquet_rows_without
 from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources import filesystem
 from loanlens.sources.keyed_files import probe
-from loanlens.sources.readers import read_feed, read_loans, table_path
+from loanlens.sources.readers import is_parquet, read_feed, read_loans, table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
 from loanlens.sources.workspace import materialize, scratch_path, small_frame, temporary_scratch
 
@@ -45,7 +45,10 @@ def merge_feed(spark: SparkSession, export_path: str, feed_path: str, book_path:
         if book.versions.latest() is None:
             export = read_loans(spark, export_path).withColumn("user_id", F.col("user_id").try_cast("long"))
             rows = as_unversioned(export, LOAN_COLUMNS).withColumn("action", F.lit("kept"))
-            kept = look_up(rows, incoming.select("loan_id"), ["loan_id"], "left_anti", from_files=True)
+            if is_parquet(spark, export_path):
+                kept = parquet_rows_without(rows, incoming.select("loan_id"), ["loan_id"])
+            else:
+                kept = look_up(rows, incoming.select("loan_id"), ["loan_id"], "left_anti", from_files=True)
             book.upsert(kept.select(*_BOOK_COLUMNS).union(_accepted(incoming, rows_of_loans(rows, incoming))))
         else:
             near = probe(incoming)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from loanlens import settings
 from loanlens.operators.counting import count_by
 from loanlens.plans import maintenance
 from loanlens.schema import LOAN_COLUMNS
@@ -14,7 +15,7 @@ from loanlens.sources.readers import table_path
 from loanlens.sources.stored import UpsertTable, VersionedFolder
 from loanlens.sources.workspace import small_frame
 from tests.odd_tables import pieces
-from tests.support import assert_same_rows, read_table
+from tests.support import assert_same_rows, read_table, shuffled_bytes
 
 
 @pytest.fixture
@@ -55,6 +56,20 @@ def test_merging_in_parts_or_again_gives_the_same_book(spark, export, feed, feed
     assert sorted(Path(tmp_path / "whole").iterdir()) == versions
 
 
+def test_a_feed_too_large_to_broadcast_does_not_shuffle_the_records(spark, sample_dir, tmp_path, configure):
+    export, feed = str(tmp_path / "export"), table_path(sample_dir, "loan_feed")
+    records = spark.read.parquet(table_path(sample_dir, "loan_records"))
+    copies = records.crossJoin(spark.range(3)).selectExpr("* EXCEPT (title)", "sha2(uuid(), 512) AS title").drop("id")
+    copies.coalesce(1).write.option("maxRecordsPerFile", 40_000).parquet(export)
+    broadcast = maintenance.merge_feed(spark, export, feed, str(tmp_path / "broadcast"))
+
+    configure({settings.BROADCAST_BYTES.key: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    before = shuffled_bytes(spark)
+    book = maintenance.merge_feed(spark, export, feed, str(tmp_path / "book"))
+    assert shuffled_bytes(spark) - before < 128 * 3 * records.count()
+    assert_same_rows(book, broadcast)
+
+
 def test_a_stopped_merge_leaves_the_old_book(spark, export, feed_parts, tmp_path, monkeypatch):
     book = str(tmp_path / "book")
     old = maintenance.merge_feed(spark, export, feed_parts[0], book).toArrow()
