@@ -133,6 +133,8 @@ def _scales(rows: DataFrame) -> DataFrame:
 def _block_vectors(rows: DataFrame, per_fit: int) -> DataFrame:
     """Each row's ``fit``, ``label``, ``weight``, and ``features`` in the form in which Spark stores a sparse vector."""
     values = [f"coalesce(try_divide({name} - means[{at}], deviations[{at}]), 0)" for at, name in enumerate(FEATURES)]
+    # A repeated expression gets a generated method of its own. All in one would be too large for the JVM to compile.
+    values = [f"least({value}, {value})" for value in values]
     start = f"int(number % {per_fit}) * {_BLOCK_WIDTH}"
     return rows.selectExpr(
         f"number div {per_fit} AS fit",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.constants import constant_array
 from loanlens.functions.numbers import bin_start
 from loanlens.functions.text import quote_name, tokens
 from loanlens.operators.joins import join_on
@@ -68,7 +69,10 @@ def stack_columns(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 def count_values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``n`` for every ``column_name`` and text ``value``, within ``keys``."""
-    return count_by(stack_columns(frame, columns, keys), *keys, "column_name", "value")
+    # Columns are counted by position, which spares hashing and comparing a name for every cell.
+    texts = ", ".join(f"CAST({quote_name(name)} AS STRING)" for name in columns)
+    counts = count_by(frame.selectExpr(*keys, f"posexplode(array({texts})) AS (_at, value)"), *keys, "_at", "value")
+    return counts.select(*keys, constant_array(columns, "string")[F.col("_at")].alias("column_name"), "value", "n")
 
 
 def distinct_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,10 +1,13 @@
 """Segments that are fitted together each reach their own minimum."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from loanlens import settings
+from loanlens.model import segments
 from loanlens.model.segments import fit_segments, measure_segments, segment_sizes
 from loanlens.schema import FEATURES
 from loanlens.sources.workspace import materialize
@@ -49,6 +52,15 @@ def test_over_ten_thousand_segments_each_get_their_model(spark, configure):
         assert problem.objective(row.intercept, np.array(row.coefficients)) == pytest.approx(problem.minimum, abs=1e-6)
 
 
+def test_rows_are_standardised_in_methods_that_the_jvm_compiles(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = frame_of(spark, ["one"], np.ones((1, len(FEATURES))), np.array([1]))
+    columns = ["id AS number", "id AS n_default", "id AS n_good", "array(1D) AS means", "array(1D) AS deviations"]
+    scales = materialize(spark.range(1).selectExpr("'one' AS segment", *columns))
+    segments._block_vectors(rows.join(scales.hint("broadcast"), "segment"), per_fit=35).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_no_segment_is_large_enough(spark):
     rows = frame_of(spark, ["one", "one"], np.ones((2, len(FEATURES))), np.array([0, 1]))
     assert measure_segments(rows, fit_segments(rows, segment_sizes(rows))).collect() == []
