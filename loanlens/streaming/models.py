@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from loanlens.functions.loans import label
 from loanlens.model.incremental import Anchor, OutcomeSums
-from loanlens.model.logistic import LinearModel, as_vectors
-from loanlens.model.training import DefaultModel, TrainingSet, training_set
+from loanlens.model.logistic import LinearModel
+from loanlens.model.training import DefaultModel, TrainingSet, cached_set, training_set
 from loanlens.operators.corrections import VERSION_COLUMNS, as_unversioned, current_versions, signed_changes
 from loanlens.operators.curves import STANDARD_THRESHOLD, confusion_counts, flagged, usable_scores, with_accuracy
 from loanlens.operators.joins import join_on
@@ -133,8 +133,9 @@ class RefreshedModel:
         book = export
         for newer in (self._ledger.read(), entering):
             book = join_on(book, newer.select("loan_id"), ["loan_id"], "left_anti").unionByName(newer)
-        vectors = materialize(as_vectors(book.where(F.col("label").isNotNull())), "book")
-        return _fit_anchor(TrainingSet(self._first_model.encoder, vectors))
+        rows = materialize(book.where(F.col("label").isNotNull()).select("label", *FEATURES), "book")
+        with cached_set(self._first_model.encoder, rows, rows.count()) as training:
+            return _fit_anchor(training)
 
     @cached_property
     def _first_model(self) -> DefaultModel:
