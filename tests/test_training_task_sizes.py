@@ -11,6 +11,7 @@ TRAINING_QUERIES = [
     "default_model_nonlinear",
     "default_scorecard",
     "stream_model_refresh",
+    "application_exposure_by_industry",
 ]
 
 
