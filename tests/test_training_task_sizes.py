@@ -12,6 +12,7 @@ TRAINING_QUERIES = [
     "default_scorecard",
     "stream_model_refresh",
     "application_exposure_by_industry",
+    "application_risk_reasons",
 ]
 
 
