@@ -13,6 +13,7 @@ TRAINING_QUERIES = [
     "stream_model_refresh",
     "application_exposure_by_industry",
     "application_risk_reasons",
+    "default_model_coefficients",
 ]
 
 
