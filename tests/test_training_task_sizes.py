@@ -14,6 +14,7 @@ TRAINING_QUERIES = [
     "application_exposure_by_industry",
     "application_risk_reasons",
     "default_model_coefficients",
+    "default_model_loss_history",
 ]
 
 
