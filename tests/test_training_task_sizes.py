@@ -17,6 +17,7 @@ TRAINING_QUERIES = [
     "default_model_loss_history",
     "default_model_training",
     "default_risk_scoring",
+    "regularization_path",
 ]
 
 
