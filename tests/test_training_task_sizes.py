@@ -18,6 +18,7 @@ TRAINING_QUERIES = [
     "default_model_training",
     "default_risk_scoring",
     "regularization_path",
+    "stream_default_scoring",
 ]
 
 
