@@ -59,7 +59,7 @@ def test_merging_in_parts_or_again_gives_the_same_book(spark, export, feed, feed
 def test_a_feed_too_large_to_broadcast_does_not_shuffle_the_records(spark, sample_dir, tmp_path, configure):
     export, feed = str(tmp_path / "export"), table_path(sample_dir, "loan_feed")
     records = spark.read.parquet(table_path(sample_dir, "loan_records"))
-    copies = records.crossJoin(spark.range(3)).selectExpr("* EXCEPT (title)", "sha2(uuid(), 512) AS title").drop("id")
+    copies = records.union(records).union(records).selectExpr("* EXCEPT (title)", "sha2(uuid(), 512) AS title")
     copies.coalesce(1).write.option("maxRecordsPerFile", 40_000).parquet(export)
     broadcast = maintenance.merge_feed(spark, export, feed, str(tmp_path / "broadcast"))
 
