@@ -27,12 +27,18 @@ def score_with_each(rows: DataFrame, models: Mapping[float | str, LinearModel],
     return rows.select("label", F.inline(F.array(*scores)))
 
 
+def fit_penalties(training: TrainingSet, penalties: Sequence[Penalty], **options) -> list[LinearModel]:
+    """One model per penalty. Each running fit caches a copy of the rows, so a large set has only two at a time."""
+    spark = training.vectors.sparkSession
+    at_once = 2 if waves_of_tasks(spark, training.moments.counts.n_rows) > 1 else 5
+    return in_parallel(spark, lambda penalty: training.fit(penalty, **options), penalties, at_once)
+
+
 def fit_strengths(
     training: TrainingSet, strengths: Sequence[float], l1_share: float = L1_SHARE, **options
 ) -> dict[float, LinearModel]:
     """One model per penalty strength."""
-    spark = training.rows.sparkSession
-    models = in_parallel(spark, lambda strength: training.fit(Penalty(strength, l1_share), **options), strengths)
+    models = fit_penalties(training, [Penalty(strength, l1_share) for strength in strengths], **options)
     return dict(zip(map(float, strengths), models, strict=True))
 
 
@@ -53,7 +59,7 @@ def compare_penalties(
     spark = train.sparkSession
     penalties = [Penalty(float(strength), float(l1_share)) for strength in strengths for l1_share in l1_shares]
     with training_set(train) as training:
-        models = dict(enumerate(in_parallel(spark, training.fit, penalties)))
+        models = dict(enumerate(fit_penalties(training, penalties)))
     auc = Curve.of(score_with_each(encode_labelled(test, training.encoder), models, "fit"), ["fit"]).auc()
     fits = [
         (fit, penalties[fit].strength, penalties[fit].l1_share, model.objective, sum(map(bool, model.coefficients)))

@@ -1,11 +1,15 @@
 """What a task holds, and how often the rows are worked on, when a training set is large."""
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens import settings
 from loanlens.model import features, selection
-from loanlens.model.training import training_set
+from loanlens.model.logistic import LinearModel
+from loanlens.model.training import TrainingSet, training_set
 from loanlens.sources.readers import loan_records
 from tests.support import assert_same_rows
 
@@ -32,3 +36,18 @@ def test_cross_validation_parses_each_number_once_and_large_folds_agree(spark, s
     assert parsed.count("total_loan") == 1
     configure({settings.TRAINING_ROWS_PER_TASK.key: 2_000})
     assert_same_rows(selection.cross_validate(loans, [0.03]), side_by_side)
+
+
+def test_no_more_than_two_fits_hold_a_large_set_at_a_time(spark, sample_dir, configure, monkeypatch):
+    configure({settings.TRAINING_ROWS_PER_TASK.key: 2_000})
+    threads = set()
+
+    def fit(*_):
+        threads.add(threading.get_ident())
+        time.sleep(0.1)
+        return LinearModel(0.0, [], [], [0.0])
+
+    monkeypatch.setattr(TrainingSet, "fit", fit)
+    loans = loan_records(spark, sample_dir)
+    assert selection.compare_penalties(loans, loans, [0.3, 0.01], [0, 0.5, 1]).count() == 6
+    assert len(threads) == 2
