@@ -177,14 +177,19 @@ def waves_of_tasks(spark: SparkSession, n_rows: int) -> int:
     return math.ceil(n_rows / settings.TRAINING_ROWS_PER_TASK.read(spark) / spark.sparkContext.defaultParallelism)
 
 
-def on_bounded_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a set of at most ``n_rows`` evenly to tasks of bounded size, if one task for each core is too few.
+def on_bounded_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal rows evenly to tasks of bounded size, if their ``source`` is large or any one task has too much of it.
 
-    Spark splits files by their compressed size. Encoded rows take several times that, in the cache and in the solver.
+    Spark splits files by their compressed size, and never within a row group, so one task can have most of a table.
+    Encoded rows take several times their size in the file, in the cache and in the solver.
     """
     spark = rows.sparkSession
+    per_task = source.groupBy(F.spark_partition_id()).count()
+    n_rows, largest = per_task.agg(F.sum("count"), F.max("count")).fillna(0).first()
     waves = waves_of_tasks(spark, n_rows)
-    return rows.repartition(waves * spark.sparkContext.defaultParallelism) if waves > 1 else rows
+    if waves > 1 or largest > settings.TRAINING_ROWS_PER_TASK.read(spark):
+        return rows.repartition(waves * spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def fit_logistic(

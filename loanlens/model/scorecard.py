@@ -30,7 +30,7 @@ def fit_scorecard(labelled: DataFrame, penalty: Penalty = Penalty()) -> DataFram
     ninth decile ``is_open``: it takes larger numbers too.
     """
     bands = materialize(_bands(labelled), "bands")
-    rows = on_bounded_tasks(_band_values(labelled, bands, "woe", ["label"]), labelled.count())
+    rows = on_bounded_tasks(_band_values(labelled, bands, "woe", ["label"]), labelled)
     vectors = as_vectors(rows).persist()
     try:
         model = fit_logistic(vectors, ClassMoments.of(vectors), penalty)

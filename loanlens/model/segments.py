@@ -59,7 +59,7 @@ _VECTOR_SCHEMA = StructType().add("label", "integer").add("weight", "double").ad
 def segment_rows(loans: DataFrame, column: str) -> DataFrame:
     """The labelled loans with ``column`` as ``segment``, encoded with the modes and ranks of the whole table."""
     segmented = loans.withColumn("segment", F.col(column).cast("string"))
-    return on_bounded_tasks(encode_labelled(segmented, FeatureEncoder.fit(loans), ["segment"]), loans.count())
+    return on_bounded_tasks(encode_labelled(segmented, FeatureEncoder.fit(loans), ["segment"]), loans)
 
 
 def segment_sizes(rows: DataFrame) -> DataFrame:

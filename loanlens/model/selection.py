@@ -86,7 +86,7 @@ def cross_validate(loans: DataFrame, strengths: Sequence[float] = CANDIDATE_STRE
         other_counts = counts.where(outside).groupBy("feature", "number", "value").agg(F.sum("n").alias("n"))
         encoder = FeatureEncoder.from_counts(other_counts)
         train = parsed.where(outside)
-        with cached_set(encoder, encoder.transform_parsed(train, ["label"]), train.count()) as training:
+        with cached_set(encoder, encoder.transform_parsed(train, ["label"]), train) as training:
             models = fit_strengths(training, strengths)
         test = encoder.transform_parsed(parsed.where(~outside), ["label"])
         return score_with_each(test, models, "strength").withColumn("fold", F.lit(fold))

@@ -58,18 +58,18 @@ def training_set(
 ) -> AbstractContextManager[TrainingSet]:
     """Encode the labelled loans and keep them cached for the block, however many fits it runs."""
     encoder = encoder or FeatureEncoder.fit(loans)
-    return cached_set(encoder, encode_labelled(loans, encoder, keep), loans.count(), keep)
+    return cached_set(encoder, encode_labelled(loans, encoder, keep), loans, keep)
 
 
 @contextmanager
 def cached_set(
-    encoder: FeatureEncoder, rows: DataFrame, n_rows: int, keep: Sequence[str] = ()
+    encoder: FeatureEncoder, rows: DataFrame, source: DataFrame, keep: Sequence[str] = ()
 ) -> Iterator[TrainingSet]:
-    """Keep encoded rows, of which there are at most ``n_rows``, cached for the block.
+    """Keep encoded rows, at most one for each row of their ``source``, cached for the block.
 
     The cache keeps its lineage, so the share of a lost executor is computed again.
     """
-    vectors = as_vectors(on_bounded_tasks(rows, n_rows), [*keep, "label"]).persist()
+    vectors = as_vectors(on_bounded_tasks(rows, source), [*keep, "label"]).persist()
     try:
         yield TrainingSet(encoder, vectors)
     finally:

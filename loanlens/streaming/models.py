@@ -134,7 +134,7 @@ class RefreshedModel:
         for newer in (self._ledger.read(), entering):
             book = join_on(book, newer.select("loan_id"), ["loan_id"], "left_anti").unionByName(newer)
         rows = materialize(book.where(F.col("label").isNotNull()).select("label", *FEATURES), "book")
-        with cached_set(self._first_model.encoder, rows, rows.count()) as training:
+        with cached_set(self._first_model.encoder, rows, source=rows) as training:
             return _fit_anchor(training)
 
     @cached_property

@@ -29,6 +29,18 @@ def test_a_large_set_is_cached_in_bounded_tasks_and_gives_the_same_model(spark,
         assert training.fit().scaled == pytest.approx(whole.scaled, abs=1e-7)
 
 
+def test_an_uneven_set_is_dealt_evenly_and_gives_the_same_model(spark, sample_dir, configure):
+    loans = loan_records(spark, sample_dir).coalesce(1)
+    with training_set(loans) as training:
+        assert training.vectors.rdd.getNumPartitions() == 1
+        counts, whole = training.moments.counts, training.fit()
+    configure({settings.TRAINING_ROWS_PER_TASK.key: 4_000})
+    with training_set(loans) as training:
+        assert largest_partition(training.vectors) <= 4_000
+        assert training.moments.counts == counts
+        assert training.fit().scaled == pytest.approx(whole.scaled, abs=1e-7)
+
+
 def test_cross_validation_parses_each_number_once_and_large_folds_agree(spark, sample_dir, configure, monkeypatch):
     loans, number_sql, parsed = loan_records(spark, sample_dir), features.number_sql, []
     monkeypatch.setattr(features, "number_sql", lambda name: parsed.append(name) or number_sql(name))

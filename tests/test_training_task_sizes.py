@@ -1,11 +1,13 @@
 """Every job that trains hands its rows to the fit in tasks of bounded size."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens import settings
 from loanlens.catalog import QUERIES
 from loanlens.model.logistic import ClassMoments
+from tests.support import TABLES, read_table
 
 TRAINING_QUERIES = [
     "default_model_nonlinear",
@@ -32,3 +34,34 @@ def test_no_task_holds_more_training_rows_than_the_limit(spark, sample_dir, conf
     with pytest.raises(InterruptedError) as stopped:
         QUERIES[query](spark, sample_dir)
     assert stopped.value.args[0] <= 1_000
+
+
+@pytest.fixture(scope="module")
+def one_row_group_dir(sample_dir, tmp_path_factory):
+    """Tables that are each one row group, so that of all their splits only one has rows."""
+    folder = tmp_path_factory.mktemp("one-row-group")
+    for name in TABLES:
+        table = read_table(sample_dir, name)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=table.num_rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "default_model_nonlinear",
+        "default_scorecard",
+        "stream_model_refresh",
+        "application_exposure_by_industry",
+    ],
+)
+def test_the_limit_holds_when_one_split_has_all_rows(spark, one_row_group_dir, configure, monkeypatch, query):
+    def stop_with_largest_task(vectors):
+        raise InterruptedError(vectors.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+
+    # The mean over the four cores is within this limit.
+    configure({settings.TRAINING_ROWS_PER_TASK.key: 4_000, "spark.sql.files.maxPartitionBytes": 100_000})
+    monkeypatch.setattr(ClassMoments, "of", stop_with_largest_task)
+    with pytest.raises(InterruptedError) as stopped:
+        QUERIES[query](spark, one_row_group_dir)
+    assert stopped.value.args[0] <= 4_000
