headerless_csv_load: join multi-line records in fewer passes

Symptom: Lines of records that span lines were stored three times and scanned six times before they were joined, and their field counts were computed twice.
Evidence: the profiler on 1.5 million records showed 27 stages, 12 exchanges, 3 joins, 11.9 MB shuffled, 2 MB broadcast, 6,176,312 rows read and 34.9 MB in the largest task.
Fix: Count a fragment's fields once, find the records by running sums within each split, and carry the sums through the file with one row per split, without any join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1520 -> 1178 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 9.73 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 71 -> 35 MB; at 6 GB of input CPU 8278 -> 5208 s, shuffle 0.76 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 59.12 -> 58.70 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 143 -> 75 MB; with hot keys, at 1 GB of input CPU 1623 -> 1088 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 9.75 -> 9.69 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 151 -> 35 MB.

@@ -6,16 +6,19 @@ inside quotes. Of records that overlap, the earlier wins. Every other line is re
 
 Nearly all lines are *whole*: records alone. They are split into fields once, where they are read, and never shuffled.
 A first scan only counts fields, and sets the other lines aside as *fragments*. A record of several lines opens with an
-*odd* line, one with an odd number of quotes, and closes with the next odd line. So the odd lines are numbered through
-the file, and each two neighbours with what lies between them are a *candidate*. Candidates are judged by sums over
-their lines, so however much of a file is damaged, no task holds more than one split or one record.
+*odd* line, one with an odd number of quotes, and closes with the next odd line. An odd line is a *dead end* if the
+lines from it to the next one make no record. No record is open after a dead end, and from there the odd lines open and
+close records in turn. Dead ends are found by running sums in each split, and one row per split carries the sums through
+the file, so however much of a file is damaged, no window or group holds more than one split or one record.
 """
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanlens import settings
 from loanlens.functions.csv_lines import field_count, split_fields, why_no_record, without_line_end
 from loanlens.operators.joins import look_up
 from loanlens.sources.workspace import materialize
@@ -79,76 +82,128 @@ def _is_odd() -> Column:
     return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
 
 
-def _earlier(group: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _in_order(group: list[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order)
+
+
+def _earlier(group: list[str], *order: Column | str) -> WindowSpec:
+    return _in_order(group, *order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sum_before(amount: Column | str, group: list[str], order: str) -> Column:
     return F.coalesce(F.sum(amount).over(_earlier(group, order)), F.lit(0))
 
 
+def _next_value(name: str, group: list[str], order: str) -> Column:
+    return F.expr(f"lead({name}) IGNORE NULLS").over(_in_order(group, order))
+
+
 def _settled(lines: DataFrame, is_fragment: Column) -> DataFrame:
     """The stored ``text`` of each record that ``is_joined`` from fragments, and of each fragment that stays alone."""
-    # A split's whole lines shrink to one row in its task, which is enough to number the fragments among them.
-    fragment = F.when(is_fragment, F.struct("place", "text")).alias("fragment")
-    marks = lines.groupBy(*_SPLIT, fragment).agg(F.min("place").alias("place"), F.count("*").alias("n_lines"))
-    marks = marks.withColumn("text", F.col("fragment.text")).drop("fragment").withColumn("is_odd", _is_odd())
-    marks = materialize(marks, "fragments")
-    if marks.where("is_odd").isEmpty():
-        return marks.where(F.col("text").isNotNull()).select(*_FILE, "text", F.lit(False).alias("is_joined"))
-
-    fragments = materialize(_numbered(marks), "numbered-fragments")
-    # A record takes the odd line that opens it, the even lines after that, and the next odd line.
-    roles = [(0, True), (1, False), (1, True)]
-    taken = [F.struct((F.col("candidate") + n).alias("odd_before"), F.lit(odd).alias("is_odd")) for n, odd in roles]
-    claims = _winners(_candidates(fragments)).select(*_FILE, "first_line", F.inline(F.array(*taken)))
-    claimed = fragments.join(claims, [*_FILE, "odd_before", "is_odd"], "left")
-    together = claimed.groupBy(*_FILE, F.coalesce("first_line", "number")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n").alias("text"),
-        (F.count("*") > 1).alias("is_joined"),
+    seen, counts = Observation(), [F.count("*").alias("n_marks"), F.count_if("is_odd").alias("n_odd")]
+    marks = materialize(_marks(lines, is_fragment).observe(seen, *counts), "fragments")
+    fragments = marks.where(F.col("text").isNotNull()).select(*_SPLIT, "place", "text", "is_odd")
+    if not seen.get["n_odd"]:
+        return fragments.select(*_FILE, "text", F.lit(False).alias("is_joined"))
+
+    # Marks without their text compress so well that Spark, going by bytes, would give one task too many of them.
+    spark = lines.sparkSession
+    n_blocks = math.ceil(seen.get["n_marks"] / settings.ROWS_PER_BLOCK.read(spark))
+    tallied = _tallied(marks.drop("text").repartition(max(n_blocks, spark.sparkContext.defaultParallelism), *_SPLIT))
+    # Collecting lines before the shuffle would not shrink them, only hold a split's fragments in memory once more.
+    record = [*_FILE, "first_line"]
+    placed = _with_first_line(fragments, _dead_ends(tallied)).repartition(*record)
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "place", "text")))
+    together = placed.groupBy(*record).agg(
+        F.array_join(in_order["text"], "\n").alias("text"), (F.count("*") > 1).alias("is_joined")
     )
-    return materialize(together.select(*_FILE, "text", "is_joined"), "settled-fragments")
+    return materialize(together.drop("first_line"), "settled-fragments")
 
 
-def _numbered(marks: DataFrame) -> DataFrame:
-    """Each fragment with its line ``number`` and the count of lines that are ``odd_before`` it in its file."""
-    splits = marks.groupBy(*_SPLIT).agg(
-        F.min("place").alias("first_place"), F.sum("n_lines").alias("n_lines"), F.count_if("is_odd").alias("n_odd")
-    )
-    offsets = splits.select(
+def _marks(lines: DataFrame, is_fragment: Column) -> DataFrame:
+    """The ``place`` and ``text`` of each fragment, and the places of the first and last whole line of each split.
+
+    A fragment would open a record with ``n_opening`` fields, or bring ``n_added`` to an open one. Those are counted by
+    supplying the quote that the line finds open or leaves open, and are null where it does not fit.
+    """
+    # A split's whole lines shrink to one row in its task.
+    fragment = F.when(is_fragment, F.struct("place", "text")).alias("fragment")
+    ends = lines.groupBy(*_SPLIT, fragment).agg(F.array(F.min("place"), F.max("place")).alias("ends"))
+    marks = ends.select(*_SPLIT, F.explode(F.array_distinct("ends")).alias("place"), "fragment.text")
+
+    text, is_odd, into_quotes, out_of_quotes = F.col("text"), F.col("is_odd"), F.lit('" '), F.lit(' "')
+    left_open = F.concat(text, out_of_quotes)
+    continued = F.concat(into_quotes, F.when(is_odd, without_line_end(text)).otherwise(left_open))
+    counts = {"n_opening": F.when(is_odd, field_count(left_open)), "n_added": field_count(continued) - 1}
+    return marks.withColumn("is_odd", _is_odd()).withColumns(counts)
+
+
+def _tallied(marks: DataFrame) -> DataFrame:
+    """Each mark with the ``n_odd`` lines and the ``tally`` of added fields in its split so far, itself included.
+
+    A line that cannot go on with a record adds more fields than any record has room for. An odd line ``closes_at`` its
+    own tally, and a record that it opens is ``due_at`` the tally that completes it.
+    """
+    so_far = _in_order(_SPLIT, "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_unfit = F.col("place") - F.min("place").over(so_far) + 1 - F.count("n_added").over(so_far)
+    tally = F.sum(F.coalesce("n_added", F.lit(0))).over(so_far) + n_unfit * F.col("n_fields")
+    return marks.withColumns({"n_odd": F.count_if("is_odd").over(so_far), "tally": tally}).select(
         *_SPLIT,
-        (_sum_before("n_lines", _FILE, "split_start") - F.col("first_place")).alias("line_offset"),
-        _sum_before("n_odd", _FILE, "split_start").alias("odd_offset"),
+        "place",
+        "n_odd",
+        "tally",
+        F.when(F.col("is_odd"), F.col("tally")).alias("closes_at"),
+        (F.col("tally") + F.col("n_fields") - F.col("n_opening")).alias("due_at"),
     )
-    odd_before = F.col("odd_offset") + _sum_before(F.col("is_odd").cast("long"), _SPLIT, "place")
-    number = F.col("line_offset") + F.col("place")
-    fragments = marks.where(F.col("text").isNotNull()).join(offsets, _SPLIT)
-    return fragments.select(*_SPLIT, "text", "is_odd", number.alias("number"), odd_before.alias("odd_before"))
 
 
-def _candidates(fragments: DataFrame) -> DataFrame:
-    """Each ``candidate``, numbered as its opening odd line, with its ``first_line`` and whether it ``is_record``.
+def _dead_ends(tallied: DataFrame) -> DataFrame:
+    """The ``place`` of each ``dead_end``, numbered among the odd lines of its split from 1.
 
-    A line's fields are counted by supplying the quote that it finds open or leaves open.
+    Each split also gets an opening row without a place. It has the last dead end before the split, numbered 0 or less,
+    and the ``last_odd`` line before it.
     """
-    text, is_odd, into_quotes, out_of_quotes = F.col("text"), F.col("is_odd"), F.lit('" '), F.lit(' "')
-    parts = fragments.withColumn("opens", F.explode(F.when(is_odd, F.lit([False, True])).otherwise(F.lit([False]))))
-    continued = F.concat(into_quotes, F.when(is_odd, without_line_end(text)).otherwise(F.concat(text, out_of_quotes)))
-    parts = parts.withColumn("alone", F.when(F.col("opens"), F.concat(text, out_of_quotes)).otherwise(continued))
-    goes_on = (~F.col("opens")).cast("int")
-    parts = parts.withColumns({"candidate": F.col("odd_before") - goes_on, "n": field_count(F.col("alone")) - goes_on})
-    is_unbroken = F.count("n") == F.max("number") - F.min("number") + 1
-    is_record = is_unbroken & (F.count_if(is_odd) == 2) & (F.sum("n") == F.col("n_fields"))
-    return parts.groupBy(*_FILE, "candidate").agg(
-        F.min("split_start").alias("split_start"), F.min("number").alias("first_line"), is_record.alias("is_record")
+    is_odd, next_close = F.col("closes_at").isNotNull(), F.col("next_close")
+    misses = ~F.col("due_at").eqNullSafe(next_close)
+    judged = tallied.withColumn("next_close", _next_value("closes_at", _SPLIT, "place"))
+    judged = judged.withColumn("dead_end", F.when(is_odd & next_close.isNotNull() & misses, F.col("n_odd")))
+    inner = judged.where(F.col("dead_end").isNotNull()).select(*_SPLIT, "place", "dead_end")
+
+    # With a struct among its values, the aggregate streams over the rows as they are sorted and needs no hash table.
+    splits = judged.groupBy(*_SPLIT).agg(
+        *[F.max(name).alias(name) for name in ("n_odd", "tally", "dead_end")],
+        F.min("closes_at").alias("closes_at"),
+        F.max(F.when(is_odd, F.struct("place", "due_at"))).alias("last"),
     )
+    return inner.unionByName(_across_splits(splits.select("*", "last.*")), allowMissingColumns=True)
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    """Neighbouring candidates share an odd line, so of those that are records in a row, every other one wins."""
-    failed = F.max(F.when(~F.col("is_record"), F.col("candidate")))
-    splits = candidates.groupBy(*_SPLIT).agg(failed.alias("failed"))
-    splits = splits.withColumn("failed", F.max("failed").over(_earlier(_FILE, "split_start")))
-    last_failed = F.coalesce(failed.over(_earlier(_SPLIT, "candidate")), F.col("failed"), F.lit(-1))
-    in_a_row = candidates.join(splits, _SPLIT).withColumn("in_a_row", F.col("candidate") - last_failed)
-    return in_a_row.where(F.col("is_record") & (F.col("in_a_row") % 2 == 1))
+def _across_splits(splits: DataFrame) -> DataFrame:
+    """The rows of :func:`_dead_ends` that depend on other splits: each opening row, and each split's last odd line.
+
+    A split comes with its totals, the ``closes_at`` of its first odd line and the ``due_at`` and ``place`` of its last.
+    """
+    tally_before, odd_before = [_sum_before(name, _FILE, "split_start") for name in ("tally", "n_odd")]
+    in_file = {name: tally_before + F.col(name) for name in ("closes_at", "due_at")}
+    splits = splits.withColumns({**in_file, "odd_before": odd_before})
+
+    has_odd, is_closed = F.col("n_odd") > 0, F.col("due_at") == _next_value("closes_at", _FILE, "split_start")
+    splits = splits.withColumn("dead_end", F.when(is_closed, F.col("dead_end")).when(has_odd, F.col("n_odd")))
+
+    earlier = _earlier(_FILE, "split_start")
+    carried = F.coalesce(F.max(F.col("odd_before") + F.col("dead_end")).over(earlier), F.lit(0)) - F.col("odd_before")
+    last_odd = F.max(F.when(has_odd, F.struct("split_start", "place"))).over(earlier)
+    splits = splits.withColumns({"carried": carried, "last_odd": last_odd})
+    opening = F.struct(F.lit(None).alias("place"), F.col("carried").alias("dead_end"))
+    return splits.select(*_SPLIT, "last_odd", F.inline(F.array(opening, F.struct("place", "dead_end"))))
+
+
+def _with_first_line(fragments: DataFrame, dead_ends: DataFrame) -> DataFrame:
+    """Give each fragment the ``first_line`` of its record, which is its own line unless a record is open before it."""
+    rows = fragments.unionByName(dead_ends, allowMissingColumns=True)
+    # Nulls sort first, so a split starts with its opening row, and a dead end follows the fragment that it stands for.
+    earlier, own_line = _earlier(_SPLIT, "place", "dead_end"), F.struct("split_start", "place")
+    is_open = (F.count_if("is_odd").over(earlier) - F.max("dead_end").over(earlier)) % 2 == 1
+    last_odd = F.max(F.when(F.col("is_odd"), own_line).otherwise(F.col("last_odd"))).over(earlier)
+    placed = rows.withColumn("first_line", F.when(is_open, last_odd).otherwise(own_line))
+    return placed.where(F.col("text").isNotNull()).select(*_SPLIT, "place", "text", "first_line")

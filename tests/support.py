@@ -90,8 +90,7 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
-def most_read_by_a_task(spark: SparkSession, work: Callable[[], object], metric: str) -> int:
-    """The most ``input_bytes``, cached ones included, or ``shuffled_rows`` that any task of ``work`` reads."""
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -99,11 +98,24 @@ def most_read_by_a_task(spark: SparkSession, work: Callable[[], object], metric:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, most = context.statusTracker(), context._jsc.sc().statusStore(), 0
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    tracker = context.statusTracker()
+    return sorted({stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds})
+
+
+def most_read_by_a_task(spark: SparkSession, work: Callable[[], object], metric: str) -> int:
+    """The most ``input_bytes``, cached ones included, or ``shuffled_rows`` that any task of ``work`` reads."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, work):
         tasks = store.taskList(stage, 0, 10_000)
         for place in range(tasks.size()):
             measured = tasks.apply(place).taskMetrics()
             if measured.isDefined():
                 most = max(most, _TASK_METRICS[metric](measured.get()))
     return most
+
+
+def rows_read_by_stage(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The rows that each stage of ``work`` reads from files. Stages that Spark skips are left out."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = [store.lastStageAttempt(stage) for stage in _stages_of(spark, work)]
+    return [stage.inputRecords() for stage in stages if stage.numCompleteTasks()]
