header_csv_load: look each field up once when making columns

Symptom: Turning split lines into 43 columns and writing them took half of the load's CPU time.
Evidence: Each field was looked up twice, and all columns landed in one generated method that was too long for the JVM to compile. the profiler on 1.7 million records showed 60 CPU s in that stage and 1,582 CPU s a GB in all.
Fix: Unquote each field once and null empty values in a second step, which Spark generates as two short methods. Both CSV readers share this, and unused columns are still pruned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1497 -> 961 s, shuffle 0.46 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 10.22 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7420 -> 4446 s, shuffle 2.76 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 62.07 -> 61.59 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1474 -> 1001 s, shuffle 0.44 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 10.18 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -44,7 +44,7 @@ def without_line_end(text: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """A split field with its inner quotes undone; null when it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
 
 
 def why_no_record(line: Column, fields: Column, n_fields: Column | int) -> Column:

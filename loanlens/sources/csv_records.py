@@ -13,13 +13,14 @@ the file, so however much of a file is damaged, no window or group holds more th
 """
 
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens import settings
-from loanlens.functions.csv_lines import field_count, split_fields, why_no_record, without_line_end
+from loanlens.functions.csv_lines import field_count, field_text, split_fields, why_no_record, without_line_end
 from loanlens.operators.joins import look_up
 from loanlens.sources.workspace import materialize
 
@@ -78,6 +79,14 @@ def find_records(lines: DataFrame, whole_lines_win: bool) -> CsvFiles:
     )
 
 
+def as_columns(records: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:
+    """The ``file_name`` of each of the records that were found, and the text of its field at each named position."""
+    # A file name is never empty. But only if all columns take this last step does Spark generate it as a method of its
+    # own, and a single method for all the steps of a wide record is too long for the JVM to compile.
+    file_name = F.nullif("file_name", F.lit("")).alias("file_name")
+    return records.select(file_name, *[field_text(F.get("fields", at)).alias(name) for name, at in positions.items()])
+
+
 def _is_odd() -> Column:
     return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
 

@@ -19,7 +19,7 @@ from loanlens.operators.joins import look_up
 from loanlens.parallel import in_parallel
 from loanlens.schema import AMOUNT
 from loanlens.sources import filesystem
-from loanlens.sources.csv_records import CsvFiles, file_lines, find_records
+from loanlens.sources.csv_records import CsvFiles, as_columns, file_lines, find_records
 from loanlens.sources.workspace import materialize, small_frame
 
 _ABSENT = -1
@@ -55,13 +55,10 @@ def read_header_csv(spark: SparkSession, path: str) -> CsvFiles:
     n_fields = _by_layout([len(layout.names) for layout in layouts], "int")
     records, rejected = find_records(lines.withColumn("n_fields", n_fields), whole_lines_win=True)
 
-    def field(positions: list[int]) -> Column:
-        return field_text(F.get("fields", _by_layout(positions, "int")))
-
-    marker = field([layout.position(layout.marker) for layout in layouts])
+    marker = field_text(F.get("fields", _by_layout([layout.position(layout.marker) for layout in layouts], "int")))
     is_header = marker.eqNullSafe(_by_layout([layout.marker for layout in layouts], "string"))
-    columns = [field([layout.position(name) for layout in layouts]).alias(name) for name in all_columns(layouts)]
-    return CsvFiles(records.where(~is_header).select("file_name", *columns), rejected)
+    places = {name: _by_layout([layout.position(name) for layout in layouts], "int") for name in all_columns(layouts)}
+    return CsvFiles(as_columns(records.where(~is_header), places), rejected)
 
 
 def read_layouts(spark: SparkSession, path: str) -> list[Layout]:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.csv_lines import field_count, field_text, without_line_end
-from loanlens.sources.csv_records import CsvFiles, file_lines, find_records
+from loanlens.functions.csv_lines import field_count, without_line_end
+from loanlens.sources.csv_records import CsvFiles, as_columns, file_lines, find_records
 
 
 def read_positional_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> CsvFiles:
@@ -28,5 +28,4 @@ def read_positional_csv(spark: SparkSession, path: str, names: Sequence[str] | N
         raise ValueError(f"name the columns of {path}, each differently and none of them file_name")
     laid_out = lines.withColumns({"layout": F.lit(0), "n_fields": F.lit(len(names))})
     records, rejected = find_records(laid_out, whole_lines_win=False)
-    columns = [field_text(F.get("fields", position)).alias(name) for position, name in enumerate(names)]
-    return CsvFiles(records.select("file_name", *columns), rejected)
+    return CsvFiles(as_columns(records, {name: position for position, name in enumerate(names)}), rejected)

@@ -1,6 +1,7 @@
 """Comparing frames with DuckDB, and looking at written files and plans."""
 
 import math
+import re
 from collections.abc import Callable
 from pathlib import Path
 from uuid import uuid4
@@ -83,6 +84,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_generated_method(frame: DataFrame) -> int:
+    """The bytes of the longest method that Spark generates for a frame."""
+    code = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 def shuffled_bytes(spark: SparkSession) -> int:
     """All bytes that a local session has written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()

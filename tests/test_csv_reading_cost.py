@@ -1,14 +1,21 @@
 """Reading CSV repeats little work, and odd rows come back as they were. All lines are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pytest
 
+from loanlens.schema import LOAN_COLUMNS, LOAN_SCHEMA
+from loanlens.sources.header_csv import read_header_csv
 from loanlens.sources.positional_csv import read_positional_csv
-from tests.support import rows_read_by_stage
+from loanlens.sources.readers import read_headerless_csv
+from tests.support import longest_generated_method, physical_plan, rows_read_by_stage
 
 NAMES = ["loan_id", "title", "total_loan"]
 
+# The JVM only interprets a method of more bytes than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 def csv_file(tmp_path, text):
     (tmp_path / "loans.csv").write_bytes(text.encode())
@@ -41,3 +48,20 @@ def test_null_repeated_and_overlapping_rows_are_read_alike_from_any_splits(spark
         ('",5,6', "bad_quotes"),
         ('9,"cut', "bad_quotes"),
     ]
+
+
+def test_the_code_for_a_whole_loan_record_is_short_enough_to_be_compiled(spark, tmp_path):
+    path = csv_file(tmp_path, ",".join(LOAN_COLUMNS) + "\n")
+    by_header, by_position = read_header_csv(spark, path), read_positional_csv(spark, path, LOAN_COLUMNS)
+    for records in (by_header.records, by_position.records, read_headerless_csv(spark, path, LOAN_SCHEMA)):
+        assert longest_generated_method(records) <= LONGEST_COMPILED_METHOD
+
+
+def test_only_the_wanted_fields_are_unquoted_and_each_once(spark, tmp_path):
+    lines = [",".join(NAMES), ",,", '"","",""', *['1,"""", '] * 2, '2,"""""",3']
+    records = read_header_csv(spark, csv_file(tmp_path, "\n".join(lines))).records
+    expected = {(None, None, None): 2, ("1", '"', " "): 2, ("2", '""', "3"): 1}
+    assert Counter(row[1:] for row in records.collect()) == expected
+    assert all(row.file_name.endswith("/loans.csv") for row in records.collect())
+    positions = re.findall(r"fields#\d+\[(\d)\]", physical_plan(records.select("title")))
+    assert positions.count("1") == 1 and "0" not in positions
