@@ -36,6 +36,14 @@ class CsvFiles(NamedTuple):
     rejected: DataFrame
 
 
+class _Settled(NamedTuple):
+    """Stored ``rows`` with a ``text`` that ``is_record`` or is rejected, and the counts of rejected and odd ones."""
+
+    rows: DataFrame
+    n_rejected: int
+    n_odd: int
+
+
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``text`` of each line at or below a path, its ``file_name`` and ``split_start``, and its ``place``.
 
@@ -55,27 +63,25 @@ def find_records(lines: DataFrame, whole_lines_win: bool) -> CsvFiles:
     With ``whole_lines_win``, no record reaches across a whole line, so a cut-off quote never swallows the records after
     it. Without, a quoted field may hold anything. Records that span lines come after the others.
     """
-    line = without_line_end(F.col("text"))
-    is_fragment = ~field_count(line).eqNullSafe(F.col("n_fields"))
-    settled = _settled(lines, is_fragment)
-    if not whole_lines_win:
+    line, is_record = without_line_end(F.col("text")), F.col("is_record")
+    settled, n_rejected, n_odd = _settled(lines, ~_is_whole())
+    if n_odd and not whole_lines_win:
         # Whole lines can lie inside quotes only in a file that is left with an odd line. There, all lines are settled.
-        unsure = settled.where(~F.col("is_joined") & _is_odd()).select("file_name")
-        if not unsure.isEmpty():
-            unsure = materialize(unsure.distinct(), "unsure-files")
-            again = _settled(look_up(lines, unsure, ["file_name"], "left_semi", from_files=True), F.lit(True))
-            lines, settled = [
-                look_up(rows, unsure, ["file_name"], "left_anti", from_files=True) for rows in (lines, settled)
-            ]
-            settled = settled.union(again)
-
-    texts = lines.select(*_FILE, "text").union(settled.where(~is_fragment).select(*_FILE, "text"))
+        unsure = materialize(settled.where(~is_record & _is_odd()).select("file_name").distinct(), "unsure-files")
+        again = _settled(look_up(lines, unsure, ["file_name"], "left_semi", from_files=True), F.lit(True))
+        lines, settled = [
+            look_up(rows, unsure, ["file_name"], "left_anti", from_files=True) for rows in (lines, settled)
+        ]
+        settled = settled.union(again.rows)
+
+    texts = lines.select(*_FILE, "text").union(settled.where(is_record).select(*_FILE, "text"))
     # The one-element explode stops Spark from copying the split into the filter and into every column.
     split = texts.select(*_FILE, F.explode(F.array(split_fields(line))).alias("fields"))
+    rejected = settled.where(~is_record) if n_rejected else settled.limit(0)
     reason = why_no_record(line, split_fields(line), F.col("n_fields"))
     return CsvFiles(
         split.where(F.size("fields") == F.col("n_fields")).drop("n_fields"),
-        settled.where(is_fragment).select("file_name", line.alias("line"), reason.alias("reason")),
+        rejected.select("file_name", line.alias("line"), reason.alias("reason")),
     )
 
 
@@ -87,6 +93,10 @@ def as_columns(records: DataFrame, positions: Mapping[str, Column | int]) -> Dat
     return records.select(file_name, *[field_text(F.get("fields", at)).alias(name) for name, at in positions.items()])
 
 
+def _is_whole() -> Column:
+    return field_count(without_line_end(F.col("text"))).eqNullSafe(F.col("n_fields"))
+
+
 def _is_odd() -> Column:
     return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
 
@@ -107,17 +117,24 @@ def _next_value(name: str, group: list[str], order: str) -> Column:
     return F.expr(f"lead({name}) IGNORE NULLS").over(_in_order(group, order))
 
 
-def _settled(lines: DataFrame, is_fragment: Column) -> DataFrame:
-    """The stored ``text`` of each record that ``is_joined`` from fragments, and of each fragment that stays alone."""
-    seen, counts = Observation(), [F.count("*").alias("n_marks"), F.count_if("is_odd").alias("n_odd")]
-    marks = materialize(_marks(lines, is_fragment).observe(seen, *counts), "fragments")
-    fragments = marks.where(F.col("text").isNotNull()).select(*_SPLIT, "place", "text", "is_odd")
-    if not seen.get["n_odd"]:
-        return fragments.select(*_FILE, "text", F.lit(False).alias("is_joined"))
+def _stored(rows: DataFrame, purpose: str, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store the rows, and count on the way how many of them meet each named condition."""
+    seen, counts = Observation(), [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    stored = materialize(rows.observe(seen, *counts), purpose)
+    return stored, seen.get
+
+
+def _settled(lines: DataFrame, is_fragment: Column) -> _Settled:
+    """Each record that is joined from fragments, and each fragment that stays alone."""
+    has_text, is_odd = F.col("text").isNotNull(), F.col("is_odd")
+    marks, counts = _stored(_marks(lines, is_fragment), "fragments", marks=F.lit(True), fragments=has_text, odd=is_odd)
+    fragments = marks.where(has_text).select(*_SPLIT, "place", "text", "is_odd")
+    if not counts["odd"]:
+        return _Settled(fragments.select(*_FILE, "text", _is_whole().alias("is_record")), counts["fragments"], 0)
 
     # Marks without their text compress so well that Spark, going by bytes, would give one task too many of them.
     spark = lines.sparkSession
-    n_blocks = math.ceil(seen.get["n_marks"] / settings.ROWS_PER_BLOCK.read(spark))
+    n_blocks = math.ceil(counts["marks"] / settings.ROWS_PER_BLOCK.read(spark))
     tallied = _tallied(marks.drop("text").repartition(max(n_blocks, spark.sparkContext.defaultParallelism), *_SPLIT))
     # Collecting lines before the shuffle would not shrink them, only hold a split's fragments in memory once more.
     record = [*_FILE, "first_line"]
@@ -126,7 +143,9 @@ def _settled(lines: DataFrame, is_fragment: Column) -> DataFrame:
     together = placed.groupBy(*record).agg(
         F.array_join(in_order["text"], "\n").alias("text"), (F.count("*") > 1).alias("is_joined")
     )
-    return materialize(together.drop("first_line"), "settled-fragments")
+    judged = together.select(*_FILE, "text", (F.col("is_joined") | _is_whole()).alias("is_record"))
+    settled, counts = _stored(judged, "settled-fragments", rejected=~F.col("is_record"), odd=_is_odd())
+    return _Settled(settled, counts["rejected"], counts["odd"])
 
 
 def _marks(lines: DataFrame, is_fragment: Column) -> DataFrame:

@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 
+from loanlens.plans import ingest
 from loanlens.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from loanlens.sources.header_csv import read_header_csv
 from loanlens.sources.positional_csv import read_positional_csv
 from loanlens.sources.readers import read_headerless_csv
+from loanlens.sources.workspace import small_frame
 from tests.support import longest_generated_method, physical_plan, rows_read_by_stage
 
 NAMES = ["loan_id", "title", "total_loan"]
@@ -25,7 +27,7 @@ def csv_file(tmp_path, text):
 def test_lines_are_joined_into_records_in_few_passes(spark, tmp_path):
     path, n_lines = csv_file(tmp_path, '1,"two\nlines",5\n' * 500), 1000
     rows_read = rows_read_by_stage(spark, lambda: read_positional_csv(spark, path, NAMES))
-    assert len(rows_read) <= 9 and sum(rows_read) <= 3 * n_lines
+    assert len(rows_read) <= 7 and sum(rows_read) <= 3 * n_lines
 
 
 @pytest.mark.parametrize("split_bytes", [5, 64, 1 << 27])
@@ -65,3 +67,27 @@ def test_only_the_wanted_fields_are_unquoted_and_each_once(spark, tmp_path):
     assert all(row.file_name.endswith("/loans.csv") for row in records.collect())
     positions = re.findall(r"fields#\d+\[(\d)\]", physical_plan(records.select("title")))
     assert positions.count("1") == 1 and "0" not in positions
+
+
+@pytest.mark.parametrize("title", ["car", '"two\nlines"'])
+def test_telling_that_no_line_is_damaged_reads_nothing_again(spark, tmp_path, title):
+    path = csv_file(tmp_path, f"1,{title},5\n" * 3)
+    rejected = read_positional_csv(spark, path, NAMES).rejected
+    assert rows_read_by_stage(spark, rejected.first) == [] and rejected.first() is None
+    ingest.load_headerless_csv(spark, path, str(tmp_path / "loaded"), NAMES)
+    quarantine = spark.read.parquet(str(tmp_path / "loaded" / "quarantine"))
+    assert quarantine.columns == ["file_name", "line", "reason"] and quarantine.isEmpty()
+
+
+@pytest.mark.parametrize("damaged, reason", [("2,5", "too_few_fields"), ('2,"cut', "bad_quotes")])
+def test_one_damaged_line_among_joined_records_is_refused(spark, tmp_path, damaged, reason):
+    path = csv_file(tmp_path, '1,"two\nlines",5\n1,car,5\n' * 3 + damaged)
+    with pytest.raises(ValueError, match=reason):
+        read_headerless_csv(spark, path)
+
+
+def test_an_export_brings_back_null_repeated_and_record_like_rows(spark, tmp_path):
+    rows = [(None, None, None)] * 2 + [(1, "a\r\nb", "5")] * 2 + [(1, "", " "), (None, "\n2,car,6\n", '"')]
+    small_frame(spark, rows, "loan_id long, title string, total_loan string").write.parquet(str(tmp_path / "loans"))
+    back = ingest.export_loans(spark, str(tmp_path / "loans"), str(tmp_path / "export"))
+    assert Counter(map(tuple, back.collect())) == Counter(tuple(value or None for value in row) for row in rows)
